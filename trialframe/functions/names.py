@@ -1,0 +1,15 @@
+"""Addressing columns whose names come from the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    """Return a column as it is, and take a name literally even if it holds dots or backticks."""
+    if isinstance(value, Column):
+        return value
+    return F.col("`" + value.replace("`", "``") + "`")
