@@ -1,0 +1,75 @@
+"""Listing, reading and writing plain files inside Spark tasks, through Arrow's file systems.
+
+Tasks receive this module by value, so executors do not need the package installed. It must
+therefore import nothing from the package.
+"""
+
+from __future__ import annotations
+
+import sys
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from posixpath import dirname
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+ENTRY_SCHEMA = "path string, is_file boolean, n_bytes long, modified long"
+
+
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system for a fully qualified location, and the path within it."""
+    scheme, rest = uri.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def list_entries(file_system: FileSystem, folders: Batches) -> Batches:
+    """For each ``path``, yield the entries in it, except hidden ones such as ``_SUCCESS``."""
+    for folder in _rows(folders):
+        entries = [
+            {"path": e.path, "is_file": e.is_file, "n_bytes": e.size or 0, "modified": e.mtime_ns or 0}
+            for e in file_system.get_file_info(FileSelector(folder["path"]))
+            if not e.base_name.startswith((".", "_"))
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def read_ranges(file_system: FileSystem, requests: Batches) -> Batches:
+    """To each row, append as ``bytes`` the ``length`` bytes at ``offset`` of the file ``path``."""
+    for batch in requests:
+        for i, request in enumerate(batch.select(["path", "offset", "length"]).to_pylist()):
+            data = b""
+            if request["length"]:
+                with file_system.open_input_file(request["path"]) as file:
+                    data = file.read_at(request["length"], request["offset"])
+            if len(data) != request["length"]:
+                raise OSError(f"{request['path']} has changed since it was listed")
+            yield batch.slice(i, 1).append_column("bytes", pa.array([data], pa.binary()))
+
+
+def write_files(file_system: FileSystem, pieces: Batches) -> Batches:
+    """Stream each ``path``'s consecutive ``bytes`` into that file, and yield the finished paths.
+
+    A file gets its name only when it is complete, so a lost or repeated task does no harm.
+    """
+    for path, rows in groupby(_rows(pieces), itemgetter("path")):
+        file_system.create_dir(dirname(path))
+        unfinished = f"{dirname(path)}/.{uuid.uuid4().hex}.part"
+        with file_system.open_output_stream(unfinished, compression=None) as file:
+            for row in rows:
+                file.write(row["bytes"])
+        file_system.move(unfinished, path)
+        yield pa.RecordBatch.from_pydict({"path": [path]})
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
