@@ -61,8 +61,10 @@ def describe_columns(df: DataFrame) -> DataFrame:
         .alias(f.name)
         for f in measurable_fields(df)
     ]
-    long = df.select(*values).unpivot([], None, "column_name", "value")
-    return describe(long, "value", ["column_name"])
+    # A row of nulls changes no statistic, and gives the columns of an empty table their rows.
+    nulls = df.sparkSession.range(1, numPartitions=1).select()
+    wide = df.select(*values).unionByName(nulls, allowMissingColumns=True)
+    return describe(wide.unpivot([], None, "column_name", "value"), "value", ["column_name"])
 
 
 def measurable_fields(df: DataFrame) -> list[T.StructField]:

@@ -77,8 +77,8 @@ def estimate_frequent_wordings(ae: DataFrame, min_share: float) -> DataFrame:
         )
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
-        .where(F.col("n_total") > 0)
         .select(F.inline(leading), "n_total")
         .toDF("wording", "approx_n", "n_total")
         .where(F.col("approx_n") >= 0.75 * min_share * F.col("n_total"))

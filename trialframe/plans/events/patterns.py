@@ -79,7 +79,7 @@ def compare_site_reporting(
 
 def find_term_pairs(ae: DataFrame, min_subjects: int) -> DataFrame:
     """Pairs of terms that at least ``min_subjects`` subjects both have, with their lift."""
-    members = checkpoint(_subject_terms(ae))
+    members = checkpoint(_subject_terms(ae.where(is_filled("usubjid"))))
     n_subjects = members.select("usubjid").distinct().count()
     lift = F.col("n_both") * float(n_subjects) / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
@@ -90,5 +90,4 @@ def find_term_pairs(ae: DataFrame, min_subjects: int) -> DataFrame:
 
 
 def _subject_terms(ae: DataFrame) -> DataFrame:
-    coded = ae.where(is_filled("usubjid") & is_filled("aedecod"))
-    return coded.select("usubjid", "aedecod").distinct()
+    return ae.where(is_filled("aedecod")).select("usubjid", "aedecod").distinct()

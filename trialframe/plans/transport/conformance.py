@@ -239,7 +239,7 @@ def _orphan_qualifiers(records: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    number = (parse_number("idvarval") + 0.0).cast("string")
+    number = cells.number_as_text(parse_number("idvarval"))
     key = F.when(F.col("idvar").endswith("SEQ"), number).otherwise(F.col("idvarval"))
     orphans = (
         records.where(F.col("has_parent") & has_content("idvar"))

@@ -118,13 +118,13 @@ def unpack(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
 def _read_qualifiers(files: TransportFiles, tables: DataFrame) -> DataFrame:
     """Spell each key as the parent's cell would be spelt; it is null if it cannot be used."""
     parent = F.col("parent.variables")
-    key_types = F.map_from_arrays(parent["name"], parent.is_text).alias("key_is_text")
+    key_types = F.map_from_arrays(cells.upper_names(parent), parent.is_text).alias("key_is_text")
     is_text = F.try_element_at("key_is_text", F.col("idvar"))
     key = first_match(
         [
             (F.col("idvar") == WHOLE_SUBJECT, ""),
             (is_text, F.col("idvarval")),
-            (~is_text, (parse_number("idvarval") + 0.0).cast("string")),
+            (~is_text, cells.number_as_text(parse_number("idvarval"))),
         ]
     )
     return (

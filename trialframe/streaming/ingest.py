@@ -33,8 +33,12 @@ class IngestedFiles:
         """The unsound files, with their bytes and ``status``."""
         return StoredTable(self.spark, f"{self.path}/quarantine")
 
-    def ledger(self) -> DataFrame:
-        """Per study and data set: deliveries, rejections, and the file whose records count."""
+    def exists(self) -> bool:
+        """Whether any batch has been booked."""
+        return self._ledger.exists()
+
+    def read(self) -> DataFrame:
+        """The ledger: each data set's deliveries, rejections, and the file that is loaded."""
         loaded = F.col("loaded")
         return self._ledger.read().select(
             *[*_DATASET, "n_deliveries", "n_rejected"],
@@ -46,7 +50,8 @@ class IngestedFiles:
     def current_records(self) -> DataFrame:
         """The packed records of every data set's latest sound delivery."""
         current = self._ledger.read().select("loaded.file_id")
-        return salted_join(self._records.read(), current, ["file_id"], "left_semi", None, ["row_no"])
+        stored = self._records.read()
+        return salted_join(stored, current, ["file_id"], "left_semi", spread_by=["row_no"])
 
     def table(self, folder: str, file_name: str) -> DataFrame:
         """One study's current data set as a typed table."""
@@ -57,20 +62,20 @@ class IngestedFiles:
         records = self._records.read().where(F.col("file_id") == entry.loaded.file_id)
         return unpack(records, entry.loaded.variables)
 
-    def add(self, deliveries: DataFrame, batch_no: int) -> None:
+    def add(self, deliveries: DataFrame, batch_id: int | str) -> None:
         """Check, decode and book a batch of delivered files, once."""
-        if self._ledger.has_batch(batch_no):
+        if self._ledger.has_batch(batch_id):
             return
         files = TransportFiles.stage(Deliveries.from_table(deliveries))
         catalogue = files.catalogue.withColumn("file_name", F.col("dataset"))
         is_sound = F.col("status") == SOUND
         unsound = catalogue.where(~is_sound).select("file_id", "status")
-        self.quarantine.write(batch_no, deliveries.join(unsound, "file_id"))
+        self.quarantine.write(batch_id, deliveries.join(unsound, "file_id"))
 
         places = cells.placements("variables").alias("places")
         packed = F.transform("places", lambda place: cells.cell_as_text(place)).alias("cells")
         records = files.raw_records(catalogue, [*_DATASET, "file_id", places])
-        self._records.write(batch_no, records.select(*_DATASET, "file_id", "row_no", packed))
+        self._records.write(batch_id, records.select(*_DATASET, "file_id", "row_no", packed))
 
         subjects = (
             files.records(catalogue, ["usubjid"], keep=["file_id"], convert=True)
@@ -96,7 +101,7 @@ class IngestedFiles:
             F.sum("n_rejected").alias("n_rejected"),
             F.max_by("loaded", "loaded.file_id").alias("loaded"),
         )
-        self._ledger.write(batch_no, booked)
+        self._ledger.write(batch_id, booked)
 
     @property
     def _ledger(self) -> StoredTable:

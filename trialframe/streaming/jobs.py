@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialframe.sources.tables import read_domain
 from trialframe.streaming import monitors
 from trialframe.streaming.ingest import IngestedFiles
-from trialframe.streaming.runner import keep_current, read_feed, run_available
+from trialframe.streaming.runner import TableSink, read_feed, run_available
 from trialframe.streaming.severity import SeverityCounts
 from trialframe.workspace import fresh_folder
 
@@ -21,8 +21,7 @@ def stream_xpt_ingest(
 ) -> DataFrame:
     """Ingest transport files as they arrive, setting bad ones aside, and return the ledger."""
     ingested = IngestedFiles(spark, output_dir or fresh_folder(spark, "xpt-ingest"))
-    run_available(read_feed(spark, data_dir, "xpt_files"), ingested.add, ingested.path, "append")
-    return ingested.ledger()
+    return run_available(read_feed(spark, data_dir, "xpt_files"), ingested, ingested.path, "append")
 
 
 def stream_severity_by_arm(
@@ -31,8 +30,7 @@ def stream_severity_by_arm(
     """Keep running counts of event records by study, actual arm and severity."""
     output_dir = output_dir or fresh_folder(spark, "severity-stream")
     stored = SeverityCounts(read_domain(spark, data_dir, "dm"), output_dir)
-    run_available(read_feed(spark, data_dir, "sdtm_ae"), stored.add, output_dir, "append")
-    return stored.counts.read()
+    return run_available(read_feed(spark, data_dir, "sdtm_ae"), stored, output_dir, "append")
 
 
 def stream_ae_dedupe(
@@ -41,7 +39,7 @@ def stream_ae_dedupe(
     """Pass each event record on once, dropping resent copies but keeping corrections."""
     new_records = monitors.first_sightings(read_feed(spark, data_dir, "sdtm_ae"))
     output_dir = output_dir or fresh_folder(spark, "dedupe-stream")
-    return keep_current(new_records, output_dir, "events", "update")
+    return run_available(new_records, TableSink(spark, f"{output_dir}/events"), output_dir, "update")
 
 
 def stream_end_of_study(
@@ -50,7 +48,8 @@ def stream_end_of_study(
     """Keep each subject's end-of-study status current as records arrive late and out of order."""
     status = monitors.end_of_study_status(read_feed(spark, data_dir, "sdtm_ds"))
     output_dir = output_dir or fresh_folder(spark, "status-stream")
-    return keep_current(status, output_dir, "status", "update", keys=("usubjid",))
+    stored = TableSink(spark, f"{output_dir}/status", keys=["usubjid"])
+    return run_available(status, stored, output_dir, "update")
 
 
 def stream_serious_windows(
@@ -64,7 +63,8 @@ def stream_serious_windows(
     ae = read_feed(spark, data_dir, "sdtm_ae")
     windows = monitors.serious_event_windows(ae, weeks, late_after_days)
     output_dir = output_dir or fresh_folder(spark, "serious-stream")
-    return keep_current(windows, output_dir, "windows", "update", keys=("studyid", "window_start"))
+    stored = TableSink(spark, f"{output_dir}/windows", keys=["studyid", "window_start"])
+    return run_available(windows, stored, output_dir, "update")
 
 
 def stream_withdrawal_match(
@@ -73,4 +73,5 @@ def stream_withdrawal_match(
     """Match withdrawals and deaths with the events that preceded them, whichever arrives first."""
     ds, ae = (read_feed(spark, data_dir, name) for name in ("sdtm_ds", "sdtm_ae"))
     pairs = monitors.match_withdrawals(ds, ae, max_days_before)
-    return keep_current(pairs, output_dir or fresh_folder(spark, "exit-stream"), "pairs", "append")
+    output_dir = output_dir or fresh_folder(spark, "exit-stream")
+    return run_available(pairs, TableSink(spark, f"{output_dir}/pairs"), output_dir, "append")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,17 +40,37 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return standardise(reader.parquet(table_path(folder, f"{{{name}}}")))
 
 
-def run_available(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, output_mode: str
-) -> None:
-    """Hand every batch that has arrived since the last run to ``store``, and then stop.
+class Sink(Protocol):
+    """Where a stream's batches go."""
 
-    After a stop the unfinished batch comes again under its number, so ``store`` has to skip
-    what it has stored already, as :class:`StoredTable` does.
-    """
+    def add(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Store a batch. After a stop it comes again under the same id, and must count once."""
+
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+
+    def read(self) -> DataFrame:
+        """The current result."""
+
+
+@dataclass(frozen=True)
+class TableSink(StoredTable):
+    """A stored table that takes a stream's output as it is."""
+
+    def add(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Append a batch, or upsert it if the table has keys."""
+        if self.has_batch(batch_id):
+            # The stream's own state only advances if the batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            self.write(batch_id, batch)
+
+
+def run_available(stream: DataFrame, sink: Sink, output_dir: str, output_mode: str) -> DataFrame:
+    """Feed the sink all that has arrived since the last run, stop, and return its result."""
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store)
+        .foreachBatch(sink.add)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -58,21 +79,6 @@ def run_available(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def keep_current(
-    stream: DataFrame, output_dir: str, name: str, output_mode: str, keys: tuple[str, ...] = ()
-) -> DataFrame:
-    """Run a stream into the stored table ``name``, by upsert if it has ``keys``; return that."""
-    spark = stream.sparkSession
-    table = StoredTable(spark, f"{output_dir}/{name}", keys)
-
-    def store(changes: DataFrame, batch_no: int) -> None:
-        if table.has_batch(batch_no):
-            # The stream's own state only advances if the batch is computed.
-            changes.write.format("noop").mode("overwrite").save()
-        else:
-            table.write(batch_no, changes)
-
-    run_available(stream, store, output_dir, output_mode)
-    return table.read() if table.exists() else spark.createDataFrame([], stream.schema)
+    if not sink.exists():
+        sink.add(stream.sparkSession.createDataFrame([], stream.schema), "nothing-yet")
+    return sink.read()

@@ -36,11 +36,19 @@ class SeverityCounts:
         """The events that belong to no subject."""
         return StoredTable(self.dm.sparkSession, f"{self.path}/quarantine")
 
-    def add(self, events: DataFrame, batch_no: int) -> None:
+    def exists(self) -> bool:
+        """Whether any batch has been counted."""
+        return self.counts.exists()
+
+    def read(self) -> DataFrame:
+        """The current counts."""
+        return self.counts.read()
+
+    def add(self, events: DataFrame, batch_id: int | str) -> None:
         """Count a batch of events, once."""
-        if self.counts.has_batch(batch_no):
+        if self.counts.has_batch(batch_id):
             return
-        self.quarantine.write(batch_no, events_without_subject(events, self.dm))
+        self.quarantine.write(batch_id, events_without_subject(events, self.dm))
         per_subject = events.groupBy("usubjid", "aesev").agg(
             F.count("*").alias("n"), F.max("loaded_at").alias("last_loaded_at")
         )
@@ -48,7 +56,7 @@ class SeverityCounts:
         if self.counts.exists():
             cells = checkpoint(cells)
             cells = _total(cells.unionByName(self.counts.read(only=cells)))
-        self.counts.write(batch_no, cells)
+        self.counts.write(batch_id, cells)
 
 
 def _total(counts: DataFrame) -> DataFrame:
