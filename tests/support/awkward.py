@@ -23,7 +23,9 @@ _ODD_DATES = [
     *["2020-03-05T10", "2020-03-05x", "2020-03-05T10:30\n", "2020\n", "２０２０-03-05"],
 ]
 _ODD_KEYS = [None, "", "n/a", " 1", "1.0", "2 ", "+3", "1.5", "NaN", "1d", "-0", "\t1", "0x1"]
-_FREE_TEXT = ['a "b", c', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "  padded  ", "#x", '""']
+_FREE_TEXT = [
+    'a "b", c', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "  padded  ", "#x", '""'
+]
 _BAD_BYTES = [b"\x92", b"caf\xc3", b"\xc0\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
 
 
@@ -70,7 +72,9 @@ class _Maker(Random):
             "exdose": self.pick([0.0, 54.0, 81.0, 0.1], [None, NAN, -5.0]),
             "exdosu": "mg",
             "exstdtc": self.pick([self.day(start, start)], ["1969-12-20"], 0.01),
-            "exendtc": self.pick([self.day(start - 3, start + self.choice([5, 30, 150]))], ["", None]),
+            "exendtc": self.pick(
+                [self.day(start - 3, start + self.choice([5, 30, 150]))], ["", None]
+            ),
         }
 
     def ds(self) -> dict:
@@ -79,7 +83,9 @@ class _Maker(Random):
             "usubjid": self.subject(),
             "dsseq": self.seq(),
             "dsgrpid": self.pick(["SCR", "TRT", ""]),
-            "dscat": self.pick(["DISPOSITION EVENT"], ["OTHER EVENT", "Disposition Event", None], 0.3),
+            "dscat": self.pick(
+                ["DISPOSITION EVENT"], ["OTHER EVENT", "Disposition Event", None], 0.3
+            ),
             "dsterm": self.pick(_FREE_TEXT),
             "dsdecod": self.pick(terms),
             "dsstdtc": self.day(*[self.randrange(60, 260, 20)] * 2),
@@ -112,7 +118,9 @@ class _Maker(Random):
             "idvarval": self.pick(keys, _ODD_KEYS, 0.3),
             "qnam": qnam,
             "qlabel": self.pick(["Label", "Other label"]),
-            "qval": self.subject() if qnam == "PREVSUBJ" else self.pick(["Y", "Y", "N", "y"], share=0.3),
+            "qval": self.subject() if qnam == "PREVSUBJ" else self.pick(
+                ["Y", "Y", "N", "y"], share=0.3
+            ),
         }
 
     def undecoded(self) -> dict:
@@ -131,7 +139,9 @@ class _Maker(Random):
             for n, row in enumerate(rows)
         ]
 
-    def transport(self, member: str, rows: list[dict], drop: str = "", empty: bool = False) -> bytes:
+    def transport(
+        self, member: str, rows: list[dict], drop: str = "", empty: bool = False
+    ) -> bytes:
         """A file with these rows, and its variables in a random order and width."""
         variables = []
         for name in self.sample(sorted(set(rows[0]) - {drop}), len(set(rows[0]) - {drop})):

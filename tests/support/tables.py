@@ -35,7 +35,9 @@ SCHEMAS = {
     "sdtm_suppds": _SUPP,
     "sdtm_suppae": _SUPP,
     "xpt_files": _schema("file_id folder file_name received_at file_bytes"),
-    "ae_undecoded": _schema("rec_no studyid usubjid aeseq aeterm aedecod aesev aestdtc", pa.binary()),
+    "ae_undecoded": _schema(
+        "rec_no studyid usubjid aeseq aeterm aedecod aesev aestdtc", pa.binary()
+    ),
 }
 
 

@@ -96,7 +96,9 @@ def parse_xpt(data: bytes) -> ParsedFile:
     size, variables = int(records[3][74:78]), []
     for i in range(int(records[7][54:58])):
         kind, _, length, _, name, label = struct.unpack_from(">hhhh8s40s", data, 640 + i * size)
-        variables.append(Var(name.decode().rstrip(" "), kind == 2, length, label.decode().rstrip(" ")))
+        variables.append(
+            Var(name.decode().rstrip(" "), kind == 2, length, label.decode().rstrip(" "))
+        )
     width = sum(v.length for v in variables)
     rest, raw_rows = data[80 * (records.index(_marker("OBS")) + 1) :], []
     while len(rest) >= 80 or rest.strip(b" "):

@@ -19,7 +19,9 @@ from trialframe.plans.subjects.spec import DEFAULT_SPEC, AdslSpec
 def study() -> dict[str, list[dict]]:
     """Seven made-up subjects; Z is dosed but has no demographics."""
     ages = {"A": 64, "B": 65, "C": 75, "D": 76, "E": 0, "F": None, "G": -1}
-    flags = [("A", "DM", None), ("A", "DM", "Y"), ("A", "DM", "N"), ("B", "DM", ""), ("C", "AE", "Y")]
+    flags = [
+        ("A", "DM", None), ("A", "DM", "Y"), ("A", "DM", "N"), ("B", "DM", ""), ("C", "AE", "Y")
+    ]
     doses = [
         ("A", "2020-01-01", "2020-01-31"),
         ("A", "2020-02-01", "2020-06-30"),
@@ -132,7 +134,9 @@ def test_missing_input_is_named(spark, study_dir, tmp_path):
         jobs.adsl_build(spark, data_dir)
 
 
-def test_stored_table_equals_a_full_build_after_every_delivery(spark, awkward_dir, tmp_path, stop_at):
+def test_stored_table_equals_a_full_build_after_every_delivery(
+    spark, awkward_dir, tmp_path, stop_at
+):
     cuts = ["2010-01-01", "2020-01-01", "2030-01-01"]
     sources, stored = read_sources(spark, awkward_dir), StoredAdsl(spark, str(tmp_path))
     for cut, (number, period) in zip(cuts, delivery_periods(cuts).items()):

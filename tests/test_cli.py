@@ -32,7 +32,9 @@ def test_options_reach_the_job(spark, sample_dir, tmp_path):
     spec = tmp_path / "spec.json"
     spec.write_text(json.dumps({"age_edges": [0, 200], "age_labels": ["any"]}))
     main(["age_group_counts", sample_dir, f"{tmp_path}/a", "--spec", str(spec), "--format", "csv"])
-    assert {r.agegrp1 for r in spark.read.csv(f"{tmp_path}/a/result", header=True).collect()} == {"any"}
+    assert {
+        r.agegrp1 for r in spark.read.csv(f"{tmp_path}/a/result", header=True).collect()
+    } == {"any"}
 
     options = ["--keep", "sex", "race", "--renames", '{"sex": "gender"}']
     main(["rename_and_fill", sample_dir, f"{tmp_path}/b", *options])

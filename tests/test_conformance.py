@@ -3,7 +3,7 @@
 from tests.support.compare import assert_rows
 from tests.support.tables import write_tables
 from tests.support.xpt import Var, make_xpt
-from trialframe.plans.transport.conformance import RULES
+from trialframe.plans.transport.conformance import ERRORS, WARNINGS
 from trialframe.plans.transport.jobs import sdtm_conformance_report
 from trialframe.plans.transport.standard import DATASET_VARIABLES
 
@@ -26,7 +26,11 @@ def test_planted_faults_are_found(spark, tmp_path):
     clean["suppds"] = standard_file("suppds", {"idvar": "DSGRPID", "idvarval": "S1"})
     faulty = {
         "dm": standard_file(
-            "dm", {"age": -1.0, "siteid": 1.0}, subjid=None, arm=None, siteid=Var("SITEID", False, 8)
+            "dm",
+            {"age": -1.0, "siteid": 1.0},
+            subjid=None,
+            arm=None,
+            siteid=Var("SITEID", False, 8),
         ),
         "ex": clean["ex"][:-1],
         "ae": standard_file(
@@ -65,7 +69,7 @@ def test_planted_faults_are_found(spark, tmp_path):
         ("AE", "USUBJID", "subject_not_in_dm", 1, 4, "S2"),
         ("SUPPAE", "IDVARVAL", "parent_record_missing", 1, 2, "S1 / AESEQ / 9"),
     ]
-    assert {finding[2] for finding in expected} == set(RULES)
+    assert {finding[2] for finding in expected} == set(ERRORS | WARNINGS)
     assert_rows(report.drop("severity", "message"), [("faulty", *finding) for finding in expected])
     for row in report.collect():
-        assert (row.severity, row.message) == RULES[row.rule_name]
+        assert row.message == {"error": ERRORS, "warning": WARNINGS}[row.severity][row.rule_name]

@@ -50,7 +50,9 @@ def test_duration_quartiles(spark, data_dir):
 
 
 def assert_frequent(found: list[tuple], terms: list[str | None]) -> None:
-    counts = Counter(filter(None, ((term or "").strip(" ").encode().upper().decode() for term in terms)))
+    counts = Counter(
+        filter(None, ((term or "").strip(" ").encode().upper().decode() for term in terms))
+    )
     total = counts.total()
     assert {w for w, n in counts.items() if n >= 0.002 * total} <= {row[0] for row in found}
     for wording, estimate, n_total in found:
@@ -65,7 +67,9 @@ def test_frequent_wordings(spark, data_dir):
 
 def test_frequent_wordings_among_far_more_than_the_sketch_holds(spark):
     slot = F.col("id") % 500
-    wording = F.when(slot < 20, F.concat(F.lit("often "), slot)).otherwise(F.col("id").cast("string"))
+    wording = F.when(
+        slot < 20, F.concat(F.lit("often "), slot)
+    ).otherwise(F.col("id").cast("string"))
     ae = spark.range(200_000, numPartitions=5).select(wording.alias("aeterm"))
     found = rows_of(estimates.estimate_frequent_wordings(ae, 0.002))
     assert len(found) == 20

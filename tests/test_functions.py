@@ -78,7 +78,9 @@ def test_keys_are_cast_to_the_parent_type(check):
 
 
 def test_whole_numbers_are_written_in_plain_digits(check):
-    cases = {3.0: "3", -0.0: "0", 1e15: "1000000000000000", 1.5: "1.5", 1e300: "1.0E300", None: None}
+    cases = {
+        3.0: "3", -0.0: "0", 1e15: "1000000000000000", 1.5: "1.5", 1e300: "1.0E300", None: None
+    }
     check(numbers.format_number, cases, "double")
 
 
@@ -99,7 +101,8 @@ def test_the_first_true_rule_wins_even_with_a_null_value(check):
 
 @pytest.mark.parametrize(("closed", "on_the_edge"), [("right", "low"), ("left", "high")])
 def test_bins_include_the_outermost_edges(check, closed, on_the_edge):
-    cases = {0.0: "low", 5.0: on_the_edge, 10.0: "high"} | dict.fromkeys([-0.1, 10.1, math.nan, None])
+    cases = {0.0: "low", 5.0: on_the_edge, 10.0: "high"}
+    cases |= dict.fromkeys([-0.1, 10.1, math.nan, None])
     check(lambda v: codes.bin_numeric(v, [0, 5, 10], ["low", "high"], closed), cases, "double")
 
 

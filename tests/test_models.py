@@ -53,12 +53,18 @@ def test_cox_model_maximises_the_partial_likelihood(spark, data_dir):
     [
         pytest.param([("s", 1, False, 0.0), ("s", 2, False, 1.0)], id="no events"),
         pytest.param([("s", 1, True, 1.0), ("s", 2, True, 1.0)], id="constant"),
-        pytest.param([(s, d, True, x) for s, x in [("a", 0.1), ("b", 0.7)] for d in (1, 2)], id="by stratum"),
-        pytest.param([("s", 1, True, 1.0), ("s", 2, True, 1.0), ("s", 3, True, 0.0)], id="separated"),
+        pytest.param(
+            [(s, d, True, x) for s, x in [("a", 0.1), ("b", 0.7)] for d in (1, 2)], id="by stratum"
+        ),
+        pytest.param(
+            [("s", 1, True, 1.0), ("s", 2, True, 1.0), ("s", 3, True, 0.0)], id="separated"
+        ),
     ],
 )
 def test_cox_model_without_a_unique_finite_maximum(spark, subjects):
-    followed = spark.createDataFrame(subjects, "study string, day_no int, dropout boolean, x double")
+    followed = spark.createDataFrame(
+        subjects, "study string, day_no int, dropout boolean, x double"
+    )
     fit = fit_cox(followed, ["x"], "study")
     assert not fit.converged and fit.n_subjects == len(subjects)
 
@@ -66,13 +72,17 @@ def test_cox_model_without_a_unique_finite_maximum(spark, subjects):
 def test_dropout_risk_is_the_maximum_likelihood_fit(spark, data_dir, tmp_path):
     source = f"({statement('subjects')}) LEFT JOIN ({statement('final_events')}) USING (usubjid)"
     outcome = "CASE eosstt WHEN 'COMPLETED' THEN 0 WHEN 'DISCONTINUED' THEN 1 END"
-    rows = query(data_dir, f"SELECT usubjid, {outcome}, 1, {MODELLED.format(arm='arm', source=source)}")
-    everyone, y = np.array([row[2:] for row in rows], float), np.array([row[1] for row in rows], float)
+    rows = query(
+        data_dir, f"SELECT usubjid, {outcome}, 1, {MODELLED.format(arm='arm', source=source)}"
+    )
+    everyone = np.array([row[2:] for row in rows], float)
+    y = np.array([row[1] for row in rows], float)
     x, y, beta = everyone[~np.isnan(y)], y[~np.isnan(y)], np.zeros(5)
     for _ in range(15):
         p = 1 / (1 + np.exp(-x @ beta))
         beta += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ (y - p))
-    expected = [(*row[:2], risk) for row, risk in zip(rows, (1 / (1 + np.exp(-everyone @ beta))).tolist())]
+    risks = 1 / (1 + np.exp(-everyone @ beta))
+    expected = [(*row[:2], risk) for row, risk in zip(rows, risks.tolist())]
     assert_rows(jobs.dropout_risk_model(spark, data_dir, str(tmp_path)), expected)
 
     later = label_subjects(*read_domains(spark, data_dir, "dm", "ds"))
@@ -90,7 +100,9 @@ def test_dropout_risk_is_the_maximum_likelihood_fit(spark, data_dir, tmp_path):
     ],
 )
 def test_degenerate_training_data_still_gives_probabilities(spark, subjects):
-    df = spark.createDataFrame(subjects, ", ".join(f"{name} int" for name in [*COVARIATES, "outcome"]))
+    df = spark.createDataFrame(
+        subjects, ", ".join(f"{name} int" for name in [*COVARIATES, "outcome"])
+    )
     assert all(0 <= risk <= 1 for (risk,) in rows_of(df.select(fit_dropout_model(df).risk())))
 
 
@@ -107,7 +119,9 @@ def test_autocoder_does_at_least_as_well_as_a_lookup(spark, data_dir, tmp_path):
 
     found = jobs.ae_autocode(spark, data_dir, str(tmp_path)).collect()
     assert sorted((row.rec_no, row.row_kind) for row in found) == sorted(kinds.items())
-    assert {row.suggested_term for row in found} <= {term for terms in seen.values() for term in terms}
+    assert {row.suggested_term for row in found} <= {
+        term for terms in seen.values() for term in terms
+    }
     assert all(0 <= row.confidence <= 1 for row in found)
     answers = {(wording[row.rec_no], row.suggested_term, row.confidence) for row in found}
     assert len(answers) == len({wording[row.rec_no] for row in found})
@@ -120,7 +134,8 @@ def test_autocoder_does_at_least_as_well_as_a_lookup(spark, data_dir, tmp_path):
 
 def test_a_saved_autocoder_sees_through_typing_errors(spark, tmp_path):
     # The wordings and their typing errors are made up.
-    coded = [("head ache", "HEADACHE"), ("felt dizzy", "DIZZINESS")] + [("itchy skin", "PRURITUS")] * 3
+    coded = [("head ache", "HEADACHE"), ("felt dizzy", "DIZZINESS")]
+    coded += [("itchy skin", "PRURITUS")] * 3
     TermCoder.fit(spark.createDataFrame(coded, "aeterm string, aedecod string")).save(str(tmp_path))
     later = [("haed ache", "HEADACHE"), ("x" * 3000 + " Dizzy", "DIZZINESS"), ("?", "PRURITUS")]
     events = spark.createDataFrame([(text,) for text, _ in later], "aeterm string")
@@ -160,10 +175,14 @@ def test_clusters_are_settled_and_repeatable(spark, data_dir, tmp_path):
 def test_few_profiles_are_each_their_own_cluster(spark):
     events = [("a", "GUT"), ("b", "GUT"), ("b", "GUT"), ("c", "GUT"), ("c", "SKIN")]
     ae = frame(spark, "ae", [{"usubjid": s, "aebodsys": system} for s, system in events])
-    assert_rows(cluster_subjects(ae, 5, 1).subjects, [("a", 1, 2, 0.0), ("b", 2, 2, 0.0), ("c", 2, 1, 0.0)])
+    assert_rows(
+        cluster_subjects(ae, 5, 1).subjects, [("a", 1, 2, 0.0), ("b", 2, 2, 0.0), ("c", 2, 1, 0.0)]
+    )
 
 
 def test_models_of_no_data(spark, empty_dir):
     for job in (jobs.dropout_risk_model, jobs.ae_autocode, jobs.subject_ae_clusters):
         assert job(spark, empty_dir).isEmpty()
-    assert_rows(jobs.dropout_cox_model(spark, empty_dir), [(c, None, None, 0, 0) for c in COVARIATES])
+    assert_rows(
+        jobs.dropout_cox_model(spark, empty_dir), [(c, None, None, 0, 0) for c in COVARIATES]
+    )

@@ -41,7 +41,9 @@ def skewed(spark, configure):
 def test_salting_does_not_change_a_join(spark, how):
     facts = [(n, key) for n, key in enumerate(["hot"] * 9 + [None] * 9 + ["lost"] * 9 + ["a", "b"])]
     facts = spark.createDataFrame(facts, "rec_no long, key string")
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, v int")
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, v int"
+    )
     assert len(find_hot_keys(facts, ["key"]).hashes) == 3
     assert_rows(salted_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
@@ -57,7 +59,9 @@ def test_scanning_spreads_a_hot_group(skewed):
     assert largest_share(scanned.where("no > 0")) < 0.2
 
 
-@given(st.lists(st.tuples(st.sampled_from([None, "a", "a", "b", "c"]), st.integers(0, 5)), min_size=12))
+@given(
+    st.lists(st.tuples(st.sampled_from([None, "a", "a", "b", "c"]), st.integers(0, 5)), min_size=12)
+)
 def test_scan_groups(spark, rows):
     table = [(group, n, weight, weight or None) for n, (group, weight) in enumerate(rows)]
     measures = {
@@ -91,7 +95,9 @@ def test_the_first_row_of_a_key_is_kept_whole(spark):
         "rec_no long, key string, value string",
     )
     assert_rows(keys.first_per_key(df, ["key"]), [(1, "a", None), (4, None, "y")])
-    assert_rows(keys.last_per_key(df, ["key"], n=F.count("*")), [(3, "a", "late", 2), (5, None, "x", 2)])
+    assert_rows(
+        keys.last_per_key(df, ["key"], n=F.count("*")), [(3, "a", "late", 2), (5, None, "x", 2)]
+    )
 
 
 def test_two_null_keys_are_a_repeat(spark):
@@ -119,10 +125,13 @@ def test_left_join_suffixes_names_and_matches_nulls_on_request(spark):
     assert_rows(joins.keep_members(left, right.union(right), ["k"]), [(1, "a")])
 
 
-def test_pivot_takes_the_first_value_that_is_not_null(spark):
+@pytest.mark.parametrize("n_others", [1, reshape.NARROW_PIVOT_COLUMNS])
+def test_pivot_takes_the_first_value_that_is_not_null(spark, n_others):
     rows = [(1, "a", "X", None), (3, "a", "X", "late"), (2, "a", "X", ""), (4, None, "X", "lost")]
     df = spark.createDataFrame(rows, "rec_no long, k string, name string, value string")
-    assert_rows(reshape.pivot_first(df, ["k"], "name", "value", {"X": "x", "Y": "y"}), [("a", "", None)])
+    targets = {"X": "x"} | {f"Y{n}": f"y{n}" for n in range(n_others)}
+    pivot = reshape.pivot_first(df, ["k"], "name", "value", targets)
+    assert_rows(pivot, [("a", "", *[None] * n_others)])
 
 
 def test_ties_never_extend_the_top_values(spark):
@@ -149,7 +158,11 @@ def test_describe_is_exact(spark, values):
     spread = [np.mean(values), np.std(values, ddof=1), *np.percentile(values, [0, 25, 50, 75, 100])]
     assert_rows(
         describe(spark.createDataFrame(rows, "g string, v double"), "v", ["g"]),
-        [("a", len(values), *map(float, spread)), ("b", 0, *[None] * 7), ("c", 1, 0.1, None, *[0.1] * 5)],
+        [
+            ("a", len(values), *map(float, spread)),
+            ("b", 0, *[None] * 7),
+            ("c", 1, 0.1, None, *[0.1] * 5),
+        ],
     )
 
 
@@ -186,7 +199,9 @@ def test_intervals_agree_with_a_walk_over_the_days(spark, spans):
         [("s", no, day(a[-1] + 1), day(b[0] - 1)) for no, (a, b) in enumerate(pairwise(runs), 1)],
     )
     assigned = intervals.assign_days(df, ["k"], F.col("n")).collect()
-    days = [(r.page * 64 + bit, r.winner) for r in assigned for bit in range(64) if r.days >> bit & 1]
+    days = [
+        (r.page * 64 + bit, r.winner) for r in assigned for bit in range(64) if r.days >> bit & 1
+    ]
     assert sorted(days) == sorted(winners.items())
 
 
@@ -197,7 +212,9 @@ def test_components_of_chains_cycles_and_hubs(spark):
     links += [(2099, leaf) for leaf in range(2000, 2099)] + links[:20] + [(7, None)]
     expected = [(n, 0) for n in range(1, 150)] + [(n, 1000) for n in range(1001, 1200)]
     expected += [(n, 2000) for n in range(2001, 2100)]
-    assert_rows(connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b"), expected)
+    assert_rows(
+        connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b"), expected
+    )
 
 
 @pytest.mark.parametrize("min_groups", [1, 3])

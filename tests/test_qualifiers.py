@@ -23,7 +23,9 @@ def supp(spark):
     def make(*rows, rdomain="DS"):
         names = "rdomain usubjid idvar idvarval qnam qval".split()
         schema = ", ".join(["rec_no long", *(f"{name} string" for name in names)])
-        return spark.createDataFrame([(n, rdomain, "a", *row) for n, row in enumerate(rows)], schema)
+        return spark.createDataFrame(
+            [(n, rdomain, "a", *row) for n, row in enumerate(rows)], schema
+        )
 
     return make
 
@@ -44,11 +46,14 @@ def test_without_a_key_column_qualifiers_reach_the_whole_subject(parent, supp):
     qualifiers = supp((None, None, "Z", "z"), ("  ", "9", "A", "a"))
     for table in (qualifiers, qualifiers.drop("idvar", "idvarval")):
         columns = added(attach_qualifiers(parent, table, "ds"))
-        assert list(columns.items()) == [("a", ["a", "a", None, None]), ("z", ["z", "z", None, None])]
+        assert list(columns) == ["a", "z"]
+        assert columns == {"a": ["a", "a", None, None], "z": ["z", "z", None, None]}
 
 
 def test_spellings_of_a_number_are_one_key(parent, supp):
-    qualifiers = supp(("DSSEQ", "1", "Q", None), ("DSSEQ", "  1", "Q", ""), ("DSSEQ", "1.0", "Q", "x"))
+    qualifiers = supp(
+        ("DSSEQ", "1", "Q", None), ("DSSEQ", "  1", "Q", ""), ("DSSEQ", "1.0", "Q", "x")
+    )
     for table in (parent, parent.withColumn("dsseq", F.col("dsseq").cast("long"))):
         assert added(attach_qualifiers(table, qualifiers, "DS")) == {"q": ["", None, None, None]}
 
@@ -98,8 +103,11 @@ def test_too_many_names_fail_instead_of_being_cut(parent, supp, configure):
 
 def test_demographics_are_exported_with_sorted_qualifiers(spark, sample_dir, tmp_path):
     jobs.merge_supp_subject(spark, sample_dir, str(tmp_path))
-    dm, exported = read_domain(spark, sample_dir, "dm"), spark.read.csv(f"{tmp_path}/dm_csv", header=True)
-    found = query(sample_dir, "SELECT DISTINCT lower(qnam) FROM sdtm_suppdm WHERE qnam <> '' ORDER BY 1")
+    dm = read_domain(spark, sample_dir, "dm")
+    exported = spark.read.csv(f"{tmp_path}/dm_csv", header=True)
+    found = query(
+        sample_dir, "SELECT DISTINCT lower(qnam) FROM sdtm_suppdm WHERE qnam <> '' ORDER BY 1"
+    )
     assert exported.columns == dm.columns + [name for (name,) in found]
     assert exported.count() == dm.count()
 

@@ -18,7 +18,7 @@ from trialframe.sources.stored import StoredTable
 from trialframe.sources.tables import read_domain, read_table
 from trialframe.workspace import fresh_folder, shared_folder
 
-TROUBLESOME = [None, "", " ", "\r", "\n", "a\rb", "a\r\n", '"', '""', "\\", '\\"', "#", "\ufeff", "\0", "\t"]
+TROUBLESOME = [None, "", "a\rb", "a\r\n", '""', '\\"', *' \r\n"\\#\ufeff\0\t']
 
 
 def csv_lines(path) -> list[list[str]]:
@@ -29,7 +29,9 @@ def csv_lines(path) -> list[list[str]]:
 @example(TROUBLESOME)
 @given(st.lists(st.none() | st.text(' ,"\\\r\n#aé\U0001f600'), min_size=20))
 def test_csv_keeps_text_for_spark_and_other_readers(spark, tmp_path, texts):
-    df = spark.createDataFrame([(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
+    df = spark.createDataFrame(
+        [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string"
+    )
     export_csv({"T": df.repartition(2)}, str(tmp_path))
     expected = [(t or None, n, t or None) for n, t in enumerate(texts)]
     assert_rows(read_csv(spark, f"{tmp_path}/t", df.schema), expected)
@@ -66,7 +68,8 @@ def test_stored_table_follows_upserts_and_removals_across_snapshots(spark, tmp_p
     table, state = StoredTable(spark, str(tmp_path), ["k"], snapshot_every=2), {}
     with pytest.raises(MissingInputError):
         table.read()
-    for batch, changes in enumerate([{1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B"}, {}, {1: "A", 3: None}]):
+    batches = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {2: "B"}, {}, {1: "A", 3: None}]
+    for batch, changes in enumerate(batches):
         rows = spark.createDataFrame(list(changes.items()), "k int, v string")
         table.write(batch, rows.withColumn("keep", F.isnotnull("v")), keep_column="keep")
         state = {k: v for k, v in (state | changes).items() if v}
@@ -119,7 +122,9 @@ def test_undecodable_rows_are_quarantined_with_their_bytes(spark, awkward_dir, t
         JOBS["decode_byte_columns"](spark, awkward_dir, strict=True)
     decoded = JOBS["decode_byte_columns"](spark, awkward_dir, str(tmp_path))
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").collect()
-    assert [(decoded.count() + len(quarantined),)] == query(awkward_dir, "SELECT count(*) FROM ae_undecoded")
+    assert [(decoded.count() + len(quarantined),)] == query(
+        awkward_dir, "SELECT count(*) FROM ae_undecoded"
+    )
     for row in quarantined:
         with pytest.raises(UnicodeDecodeError):
             row[row.failing_columns[0]].decode()
@@ -127,7 +132,9 @@ def test_undecodable_rows_are_quarantined_with_their_bytes(spark, awkward_dir, t
 
 def test_every_event_is_in_adae_or_reported(spark, awkward_dir, tmp_path):
     adae = JOBS["adae_build"](spark, awkward_dir, str(tmp_path))
-    both = adae.select("rec_no").union(spark.read.parquet(f"{tmp_path}/no_subject").select("rec_no"))
+    both = adae.select("rec_no").union(
+        spark.read.parquet(f"{tmp_path}/no_subject").select("rec_no")
+    )
     assert_rows(both, query(awkward_dir, "SELECT rec_no FROM sdtm_ae"))
 
 
@@ -135,3 +142,13 @@ def test_strict_key_check_fails_on_a_repeat(spark, awkward_dir, empty_dir):
     assert JOBS["unique_key_check"](spark, empty_dir, strict=True).isEmpty()
     with pytest.raises(KeyViolationError, match="sdtm_dm"):
         JOBS["unique_key_check"](spark, awkward_dir, strict=True)
+
+
+def test_data_checks_show_types_and_first_rows(spark, sample_dir, tmp_path):
+    JOBS["adsl_data_checks"](spark, sample_dir, str(tmp_path))
+    (types,), (rows,) = (
+        map(csv_lines, tmp_path.glob(f"{name}/part-*")) for name in ("column_types", "first_rows")
+    )
+    assert {(line[0], line[2]) for line in types} >= {("age", "double"), ("trtsdt", "date")}
+    first = query(sample_dir, "SELECT coalesce(usubjid, '') FROM sdtm_dm ORDER BY rec_no LIMIT 5")
+    assert [(line[1],) for line in rows[1:]] == first

@@ -37,7 +37,9 @@ def run_with_mishaps(spark, tmp_path, configure, stop_at):
         data_dir = write_tables(tmp_path / "in", sdtm_dm=tables["sdtm_dm"], sdtm_ex=[])
         shuffled = {feed: Random(1).sample(tables[feed], len(tables[feed])) for feed in feeds}
         for part in range(3):
-            write_tables(tmp_path / "in", **{feed: rows[part::3] for feed, rows in shuffled.items()})
+            write_tables(
+                tmp_path / "in", **{feed: rows[part::3] for feed, rows in shuffled.items()}
+            )
             if part == 1:
                 with stop_at(r"/(?!quarantine|records)\w+/\d+-changes"):
                     JOBS[name](spark, data_dir, str(output))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.support.compare import assert_rows, query, rows_of
+from tests.support.compare import assert_matches_statement, assert_rows, query, rows_of
 from tests.support.studies import (
     current_studies,
     delivered_files,
@@ -16,12 +16,14 @@ from tests.support.studies import (
     unpack_to_folders,
 )
 from tests.support.tables import write_tables
-from tests.support.xpt import parse_xpt
+from tests.support.xpt import Var, make_xpt, parse_xpt
 from trialframe.errors import DataError, MissingInputError
 from trialframe.operators.qualifiers import suffix_clashes
+from trialframe.plans.subjects.jobs import adsl_minimal
 from trialframe.plans.subjects.spec import DEFAULT_SPEC, SOURCE_COLUMNS
 from trialframe.plans.transport import jobs
 from trialframe.plans.transport.loading import LoadedStudies, load_study
+from trialframe.sources.tables import read_domain
 from trialframe.statements import statement
 
 
@@ -59,11 +61,11 @@ def as_fields(values) -> list[str]:
 
 
 def test_file_check(spark, data_dir):
-    expected = [
-        (file["file_id"], file["folder"], file["file_name"], len(file["file_bytes"]), parsed.status)
-        + ((parsed.member, len(parsed.variables), len(parsed.rows)) if parsed.has() else (None,) * 3)
-        for file, parsed in delivered_files(data_dir)
-    ]
+    expected = []
+    for file, parsed in delivered_files(data_dir):
+        identity = file["file_id"], file["folder"], file["file_name"], len(file["file_bytes"])
+        content = parsed.member, len(parsed.variables), len(parsed.rows)
+        expected.append((*identity, parsed.status, *(content if parsed.has() else [None] * 3)))
     assert_rows(jobs.xpt_file_check(spark, data_dir), expected)
 
 
@@ -104,19 +106,58 @@ def test_schema_drift(spark, data_dir):
     for file in files:
         for variable in file.variables:
             uses[file.member, variable.name].append(variable)
-    expected = [
-        (member, name, len(found), n_files[member] - len(found), sum(not v.is_text for v in found))
-        + (min(v.length for v in found), max(v.length for v in found), len({v.label for v in found}))
-        for (member, name), found in uses.items()
-    ]
+    expected = []
+    for (member, name), found in uses.items():
+        _, is_text, lengths, labels = zip(*found)
+        counts = len(found), n_files[member] - len(found), is_text.count(False)
+        expected.append((member, name, *counts, min(lengths), max(lengths), len(set(labels))))
     assert_rows(jobs.xpt_schema_drift(spark, data_dir), expected)
 
 
+def test_pooled_studies_feed_the_other_jobs(spark, awkward_dir, at_scale, tmp_path):
+    contributions = jobs.xpt_pool_studies(spark, awkward_dir, str(tmp_path)).collect()
+    parsed = {file["file_id"]: parsed for file, parsed in delivered_files(awkward_dir)}
+    assert len(contributions) == sum(
+        name != "notes.txt" for study in current_studies(awkward_dir).values() for name in study
+    )
+    for domain in ("dm", "ds", "suppae"):
+        table = read_domain(spark, str(tmp_path), domain)
+        assert table.dtypes == read_domain(spark, awkward_dir, domain).dtypes
+        expected = [
+            (rec_no, *[row.get(name.upper()) for name in table.columns[1:-1]])
+            for file in contributions
+            if file.file_name.lower() == f"{domain}.xpt" and file.n_rows
+            for rec_no, row in enumerate(parsed[file.file_id].rows, file.first_rec_no)
+        ]
+        assert sorted(row[0] for row in expected) == list(range(1, len(expected) + 1))
+        assert_rows(table.drop("loaded_at"), expected)
+    assert_matches_statement(adsl_minimal(spark, str(tmp_path)), "adsl_minimal", tmp_path)
+
+
+def test_redeliveries_are_compared_by_their_shared_variables(spark, tmp_path):
+    x, text = Var("X", False, 8), Var("T", True, 3)
+    deliveries = [
+        ("ae.xpt", make_xpt("AE", [x], [[9.0]])),
+        (
+            "AE.xpt",
+            make_xpt("AE", [x, text, Var("OLD", True, 1)], [[1, "a", ""]] * 3 + [[2, "b", ""]]),
+        ),
+        ("ae.xpt", make_xpt("AE", [text._replace(length=9), x], [["a", 1]] * 2 + [["c", 2]])),
+        ("ae.xpt", b""),
+        ("dm.xpt", make_xpt("DM", [x], [])),
+    ]
+    files = [{"folder": "f", "file_name": name, "file_bytes": data} for name, data in deliveries]
+    changes = jobs.xpt_redelivery_changes(spark, write_tables(tmp_path, xpt_files=files))
+    assert_rows(changes, [("f", "ae.xpt", 2, 3, 2, 1, 2, "", "OLD")])
+
+
 def test_event_analysis(spark, data_dir, tmp_path):
     expected, skipped = [], []
     for folder, study in current_studies(data_dir).items():
         ae, dm = study.get("ae"), study.get("dm")
-        if not (ae and dm and ae.has("USUBJID", "AESEV", "AEDECOD") and dm.has("USUBJID", "ACTARM")):
+        if not (
+            ae and dm and ae.has("USUBJID", "AESEV", "AEDECOD") and dm.has("USUBJID", "ACTARM")
+        ):
             skipped.append((folder,))
             continue
         merged = [
@@ -139,7 +180,9 @@ def test_study_load(spark, data_dir, tmp_path):
         for domain in ("DM", "EX", "DS", "AE"):
             status, names, cells = merge_domain(study, domain)
             counts = len(cells), len(names), sum(v is not None for row in cells for v in row)
-            expected.append((folder, domain, status, *(counts if status == "loaded" else [None] * 3)))
+            expected.append(
+                (folder, domain, status, *(counts if status == "loaded" else [None] * 3))
+            )
     assert_rows(jobs.study_load(spark, data_dir, str(tmp_path)), expected)
 
     loaded = LoadedStudies.open(spark, str(tmp_path))
@@ -174,7 +217,7 @@ def test_adsl_of_every_study(spark, data_dir, tmp_path):
             assert header == names + derived
             for line, own, added in zip(lines, parent.rows, merged.added_cells, strict=True):
                 for field, value in zip(line, [*own.values(), *added]):
-                    assert float(field) == value if isinstance(value, float) else field == (value or "")
+                    assert field == "" if value is None else type(value)(field) == value
 
 
 def test_adsl_from_real_folders_replaces_earlier_output(spark, awkward_dir, tmp_path):
@@ -243,6 +286,7 @@ def test_export_writes_one_valid_file_per_study(spark, sample_dir, awkward_dir,
         jobs.xpt_scan,
         jobs.xpt_pool_domain,
         jobs.xpt_schema_drift,
+        jobs.xpt_redelivery_changes,
         jobs.sdtm_conformance_report,
     ],
 )

@@ -1,4 +1,4 @@
-"""The transport format itself. All files, and the damage done to them, are made up for the tests."""
+"""The transport format itself. The files and the damage done to them are made up for the tests."""
 
 import io
 from dataclasses import replace
@@ -28,6 +28,7 @@ from trialframe.sources.xpt import (
 VARIABLES = [Var("ID", True, 7, "An id"), Var("X", False, 5)]
 SOUND = make_xpt("T", VARIABLES, [(f" r{n}", n / 4) for n in range(1, 30)])
 MEMBER_HEADER = SOUND[240:320]
+MAGNITUDES = st.floats(cells.SMALLEST_MAGNITUDE, cells.MAGNITUDE_LIMIT, exclude_max=True)
 
 
 def deliveries(spark, *files: bytes) -> Deliveries:
@@ -52,7 +53,9 @@ def test_the_test_files_are_what_pandas_understands():
 
 
 def test_published_number_patterns(spark):
-    patterns = {"4110": 1.0, "4080": 0.5, "4264": 100.0, "c276a0": -118.625, "0000": 0.0, "8000": 0.0}
+    patterns = {
+        "4110": 1.0, "4080": 0.5, "4264": 100.0, "c276a0": -118.625, "0000": 0.0, "8000": 0.0
+    }
     patterns |= dict.fromkeys(["2e00", "5f00", "4100", "5a00"])
     stored = [(bytes.fromhex(p).ljust(width, b"\0"),) for width in (2, 5, 8) for p in patterns]
     decoded = spark.createDataFrame(stored, "b binary").select(cells.decode_number(F.col("b")))
@@ -60,7 +63,7 @@ def test_published_number_patterns(spark):
 
 
 @example([16.0**e * f for e in range(-64, 63) for f in (1, 1 - 2**-53, 1 + 2**-52)] + [16.0**-65])
-@given(st.lists(st.floats(cells.SMALLEST_MAGNITUDE, cells.MAGNITUDE_LIMIT, exclude_max=True), min_size=50))
+@given(st.lists(MAGNITUDES, min_size=50))
 def test_numbers_survive_a_round_trip_exactly(spark, sizes):
     numbers = [None, 0.0, *sizes, *(-size for size in sizes)]
     df = spark.createDataFrame([(number,) for number in numbers], "x double")
@@ -101,7 +104,9 @@ def test_each_kind_of_damage_gets_its_status(spark, tmp_path):
     }
     in_table = inspect_files(deliveries(spark, *(data for data, _ in cases.values())))
     statuses = {name: status for name, (_, status) in cases.items()}
-    assert dict(zip(cases, (row.status for row in in_table.orderBy("file_id").collect()))) == statuses
+    assert dict(
+        zip(cases, (row.status for row in in_table.orderBy("file_id").collect()))
+    ) == statuses
     root = store(tmp_path, **{name: data for name, (data, _) in cases.items()})
     on_disk = inspect_files(Deliveries.from_folder(spark, root))
     assert dict(rows_of(on_disk.select("folder", "status"))) == statuses
@@ -131,7 +136,9 @@ def test_a_folder_is_read_as_one_typed_table(spark, tmp_path):
     root = store(
         tmp_path,
         a=make_xpt("T", VARIABLES, [(" a  ", 1.5)]),
-        b=make_xpt("T", [Var("ID", False, 8), Var("x", False, 3), Var("NEW", True, 2)], [(7.0, 2.0, "")]),
+        b=make_xpt(
+            "T", [Var("ID", False, 8), Var("x", False, 3), Var("NEW", True, 2)], [(7.0, 2.0, "")]
+        ),
         c=SOUND[:-1],
     )
     with pytest.raises(DataError, match="broken"):
@@ -151,7 +158,9 @@ def test_text_as_raw_bytes_or_in_a_code_page(spark, tmp_path, encoding, expected
 
 def test_a_large_group_is_written_as_one_ordered_file(spark, tmp_path, at_scale):
     rows = [("BIG", n, "é" * (n % 7) or None, date(1960, 1, 2)) for n in range(1_300)]
-    df = spark.createDataFrame([*rows, ("a/b", None, None, None)], "g string, n int, t string, d date")
+    df = spark.createDataFrame(
+        [*rows, ("a/b", None, None, None)], "g string, n int, t string, d date"
+    )
     write_xpt(df, str(tmp_path), "T", "g", ["n"], {"n": "Number"})
 
     index = {row.g: row.file for row in spark.read.csv(f"{tmp_path}/*.csv", header=True).collect()}

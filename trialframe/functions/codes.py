@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 from typing import Any, Literal
 
 from pyspark.sql import Column
@@ -20,6 +22,11 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     return F.lit(default) if chain is None else chain.otherwise(default)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; never null."""
+    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
+
+
 def all_matches(rules: Mapping[str, Column]) -> Column:
     """Return an array with the name of every rule whose condition holds."""
     return F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))

@@ -1,7 +1,9 @@
-"""Addressing columns whose names come from the data."""
+"""Naming columns and struct fields."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def column(value: ColumnOrName) -> Column:
     if isinstance(value, Column):
         return value
     return F.col("`" + value.replace("`", "``") + "`")
+
+
+def struct_of(**fields: Any) -> Column:
+    """A struct of columns or constants, named by keyword. Text is a constant here, not a name."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

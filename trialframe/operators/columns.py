@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from trialframe.errors import MissingInputError
 from trialframe.functions.binary import is_utf8
-from trialframe.functions.codes import all_matches
+from trialframe.functions.codes import all_matches, any_of
 from trialframe.functions.names import column
 
 
@@ -61,7 +61,4 @@ def _binary_columns(df: DataFrame) -> list[str]:
 
 
 def _any_invalid(df: DataFrame) -> Column:
-    invalid = F.lit(False)
-    for name in _binary_columns(df):
-        invalid |= is_utf8(name).eqNullSafe(False)
-    return invalid
+    return any_of(~is_utf8(name) for name in _binary_columns(df))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions.codes import bin_numeric
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.names import ColumnOrName, column, struct_of
 from trialframe.functions.numbers import is_finite
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.ordering import position, scan_groups, top_rows
@@ -94,13 +95,8 @@ def histogram(df: DataFrame, name: str, bins: int = 20) -> DataFrame:
     numbers = range(1, bins + 1)
     binned = values.select(bin_numeric("value", [*edges[:-1], high], numbers, "left").alias("bin"))
     cells = [
-        F.struct(
-            F.lit(number).alias("bin_no"),
-            F.lit(edges[number - 1]).alias("bin_lower"),
-            F.lit(edges[number]).alias("bin_upper"),
-            F.count_if(F.col("bin") == number).alias("n"),
-        )
-        for number in numbers
+        struct_of(bin_no=no, bin_lower=lower, bin_upper=upper, n=F.count_if(F.col("bin") == no))
+        for no, (lower, upper) in zip(numbers, pairwise(edges))
     ]
     counted = binned.agg(F.array(*cells).alias("cells"), F.count("*").alias("n_values"))
     return counted.where(F.col("n_values") > 0).select(F.inline("cells"))

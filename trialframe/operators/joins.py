@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import column
+from trialframe.functions.names import column, struct_of
 from trialframe.operators.columns import rename_columns
 from trialframe.operators.skew import salted_join
 
@@ -49,18 +49,11 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     names = [name for name in new.columns if name not in keys]
     before, after = F.col("_old"), F.col("_new")
 
-    def change(kind, name="", old_value=None, new_value=None):
-        return F.struct(
-            F.lit(kind).alias("change_kind"),
-            F.lit(name).alias("variable_name"),
-            F.lit(old_value).cast("string").alias("old_value"),
-            F.lit(new_value).cast("string").alias("new_value"),
-        )
+    def change(kind: str, name: str = "") -> Column:
+        was, now = (F.lit(row[name] if name else None).cast("string") for row in (before, after))
+        return struct_of(change_kind=kind, variable_name=name, old_value=was, new_value=now)
 
-    cells = [
-        F.when(~before[n].eqNullSafe(after[n]), change("changed", n, before[n], after[n]))
-        for n in names
-    ]
+    cells = [F.when(~before[n].eqNullSafe(after[n]), change("changed", n)) for n in names]
     changes = (
         F.when(before.isNull(), F.array(change("added")))
         .when(after.isNull(), F.array(change("removed")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialframe.functions.names import ColumnOrName, column
-from trialframe.operators.skew import HotKeys, find_hot_keys
+from trialframe.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from trialframe.workspace import checkpoint
 
 
@@ -141,7 +141,7 @@ def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
     Range bounds are sampled anew on every run; the checkpoint pins them for all later readers.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(shuffle_partitions(df), *order).sortWithinPartitions(*order)
     return checkpoint(
         ranged.withColumns(
             {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}

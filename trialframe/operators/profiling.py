@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.functions.codes import any_of
 from trialframe.functions.names import column
 from trialframe.functions.numbers import nan_to_null
 from trialframe.functions.text import is_blank
 from trialframe.operators.counts import value_counts
-from trialframe.operators.reshape import stack, stack_named
+from trialframe.operators.reshape import literal_table, stack, stack_named
 from trialframe.operators.statistics import describe_columns, measurable_fields
 
 _KINDS = {
@@ -54,15 +55,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def list_columns(df: DataFrame) -> DataFrame:
     """A table's schema as rows: ``column_name``, ``column_no``, ``data_type``, ``data_kind``."""
     fields = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(_kind(field.dataType)).alias("data_kind"),
-        )
+        (field.name, number, field.dataType.simpleString(), _kind(field.dataType))
         for number, field in enumerate(df.schema, 1)
     ]
-    return df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*fields)))
+    schema = "column_name string, column_no int, data_type string, data_kind string"
+    return literal_table(df.sparkSession, fields, schema)
 
 
 def check_report(df: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
@@ -109,9 +106,7 @@ def _cells(df: DataFrame) -> DataFrame:
         for number, field in enumerate(df.schema, 1)
         for part in (F.lit(number), *(empty | {field.dataType: _value(field)}).values())
     ]
-    missing = F.lit(True)
-    for slot in slots.values():
-        missing &= F.col(slot).isNull()
+    missing = ~any_of(map(F.isnotnull, slots.values()))
     return (
         df.select(F.stack(F.lit(len(df.schema)), *cells).alias("column_no", *slots.values()))
         .groupBy("column_no", *slots.values())

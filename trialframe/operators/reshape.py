@@ -1,15 +1,18 @@
-"""Stacking tables, and turning name/value rows into columns."""
+"""Making and stacking tables, and turning name/value rows into columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialframe.operators import INPUT_ORDER
 
+NARROW_PIVOT_COLUMNS = 12
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Put tables below each other by column name; a column that one lacks is null there."""
@@ -34,9 +37,25 @@ def pivot_first(
     ``columns`` maps the names found in ``name_column`` to the columns they become.
     """
     name = F.col(name_column)
-    firsts = [
-        F.min_by(value_column, F.when(name == found, F.col(order))).alias(target)
-        for found, target in columns.items()
-    ]
     usable = df.dropna(subset=[*keys, value_column]).where(name.isin(*columns))
-    return usable.groupBy(*keys).agg(*firsts)
+    if len(columns) <= NARROW_PIVOT_COLUMNS:
+        firsts = [
+            F.min_by(value_column, F.when(name == found, F.col(order))).alias(target)
+            for found, target in columns.items()
+        ]
+        return usable.groupBy(*keys).agg(*firsts)
+    # With an aggregate per column every row pays for all columns; a second shuffle is cheaper.
+    return (
+        usable.groupBy(*keys, name)
+        .agg(F.min_by(value_column, order).alias("_first"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct(name, "_first"))).alias("_firsts"))
+        .select(*keys, *[F.col("_firsts")[found].alias(to) for found, to in columns.items()])
+    )
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table that, unlike ``createDataFrame``, needs no Python worker to read."""
+    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    typed = values.cast(T.ArrayType(T.StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

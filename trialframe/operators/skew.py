@@ -75,7 +75,7 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    n_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 4 * shuffle_partitions(facts)
     if spread_by is None:
         spread_by = [INPUT_ORDER] if INPUT_ORDER in facts.columns else facts.columns
     own_salt = F.pmod(F.hash(*map(column, spread_by)), n_salts)
@@ -85,5 +85,18 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, where each stands for more work than its size.
+
+    The number is given explicitly to keep adaptive execution from merging them again.
+    """
+    return df.repartition(shuffle_partitions(df), *keys)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session shares a shuffle among."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(column, keys))

@@ -18,8 +18,8 @@ def loaded_before(cut: str) -> Column:
     return F.col("loaded_at") < moment
 
 
-def delivery_periods(cuts: Sequence[str]) -> dict[int, Column]:
-    """One filter per delivery, numbered from 1: up to the first cut, between cuts, and after."""
+def delivery_periods(cuts: Sequence[str], first_no: int = 1) -> dict[int, Column]:
+    """One filter per numbered delivery: up to the first cut, between cuts, and after."""
     ordered = sorted(cuts, key=datetime.fromisoformat)
     before = [F.lit(False), *map(loaded_before, ordered), F.lit(True)]
-    return {no: ~start & end for no, (start, end) in enumerate(pairwise(before), 1)}
+    return {no: ~start & end for no, (start, end) in enumerate(pairwise(before), first_no)}

@@ -10,7 +10,7 @@ from trialframe.functions.dates import days_spanned, parse_date, study_day
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.intervals import assign_days, holds_day, merge_intervals, page_of
-from trialframe.operators.skew import find_hot_keys, salted_join
+from trialframe.operators.skew import salted_join
 from trialframe.plans.events.severity import severity_grade, severity_name
 from trialframe.plans.exposure.dosing import dosing_intervals
 from trialframe.plans.subjects import facts
@@ -26,10 +26,10 @@ def with_onset(ae: DataFrame) -> DataFrame:
     return ae.withColumn("astdt", parse_date("aestdtc"))
 
 
-def events_without_subject(ae: DataFrame, dm: DataFrame) -> DataFrame:
-    """The events whose id is null, unknown to demographics, or repeated there."""
-    subjects = facts.unique_subjects(dm.select("usubjid"))
-    return salted_join(ae, subjects, facts.SUBJECT, "left_anti").select(*ae.columns)
+def events_without_subject(ae: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The events whose id is null or none of the ``subjects``."""
+    orphans = salted_join(ae, subjects.select("usubjid"), facts.SUBJECT, "left_anti")
+    return orphans.select(*ae.columns)
 
 
 def build_adae(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def build_adae(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
         events.join(first_of_term, INPUT_ORDER, "left")
         .withColumn("aendt", parse_date("aeendtc"))
         .select(
-            *[INPUT_ORDER, "usubjid", "aeseq", "aedecod", "aesev"],
-            *["trta", "trtsdt", "astdt", "aendt"],
+            INPUT_ORDER, "usubjid", "aeseq", "aedecod", "aesev",
+            "trta", "trtsdt", "astdt", "aendt",
             study_day("astdt", "trtsdt").alias("astdy"),
             F.when(duration >= 1, duration).alias("adurn"),
             yes_no(is_emergent()).alias("trtemfl"),
@@ -91,16 +91,17 @@ def build_adtte(ae: DataFrame, dm: DataFrame, ex: DataFrame, ds: DataFrame) -> D
         .groupBy("usubjid")
         .agg(*earliest)
     )
-    last_seen = facts.disposition_events(ds).groupBy("usubjid").agg(F.max("eosdt").alias("eosdt"))
+    last_status = facts.disposition_events(ds).groupBy("usubjid").agg(F.max("eosdt").alias("eosdt"))
     event = F.col("event")
-    date = F.coalesce(event.astdt, F.greatest("trtsdt", "trtedt", "eosdt"))
+    date = F.coalesce(event.astdt, "last_seen")
     return (
         facts.treated_subjects(dm, ex)
         .join(first_events, "usubjid", "left")
-        .join(last_seen, "usubjid", "left")
-        .unpivot(["usubjid", "actarm", "trtsdt", "trtedt", "eosdt"], [*parameters], "paramcd", "event")
+        .join(last_status, "usubjid", "left")
+        .withColumn("last_seen", F.greatest("trtsdt", "trtedt", "eosdt"))
+        .unpivot(["usubjid", "actarm", "trtsdt", "last_seen"], [*parameters], "paramcd", "event")
         .select(
-            *["usubjid", "paramcd", "actarm"],
+            "usubjid", "paramcd", "actarm",
             date.alias("adt"),
             days_spanned("trtsdt", date).alias("aval"),
             event.isNull().cast("int").alias("cnsr"),
@@ -125,8 +126,8 @@ def collapse_episodes(ae: DataFrame) -> DataFrame:
     )
     totals = {"n_records": F.sum, "grade": F.max}
     return merge_intervals(spans, ["usubjid", "aedecod"], totals).select(
-        *["usubjid", "aedecod", F.col("run_no").alias("episode_no")],
-        *["start_date", "end_date", "n_records"],
+        "usubjid", "aedecod", F.col("run_no").alias("episode_no"),
+        "start_date", "end_date", "n_records",
         severity_name("grade").alias("worst_aesev"),
     )
 
@@ -155,7 +156,7 @@ def add_dose_at_onset(ae: DataFrame, ex: DataFrame) -> DataFrame:
         salted_join(events, pages, ["usubjid", "page"])
         .withColumn("dose", covering)
         .select(
-            *[INPUT_ORDER, "usubjid", "astdt"],
+            INPUT_ORDER, "usubjid", "astdt",
             dose[INPUT_ORDER].alias("ex_rec_no"),
             dose.extrt.alias("extrt"),
             dose.exdose.alias("exdose"),

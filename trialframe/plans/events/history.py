@@ -37,7 +37,7 @@ def trace_versions(ae: DataFrame) -> DataFrame:
     )
     measures = {"version_no": position(), "valid_to": following("loaded_at")}
     return scan_groups(changes, RECORD_KEY, ARRIVAL_ORDER, measures, hot).select(
-        *[*RECORD_KEY, F.col("version_no").cast("int"), INPUT_ORDER, *AUDITED_COLUMNS],
+        *RECORD_KEY, F.col("version_no").cast("int"), INPUT_ORDER, *AUDITED_COLUMNS,
         F.col("loaded_at").alias("valid_from"),
         "valid_to",
     )

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.operators.counts import rank_counts
 from trialframe.plans.deliveries import DEFAULT_CUTS, delivery_periods
-from trialframe.plans.events import analysis, estimates, frequencies, history, patterns, safety
+from trialframe.plans.events import (
+    analysis,
+    estimates,
+    frequencies,
+    history,
+    patterns,
+    review,
+    safety,
+)
+from trialframe.plans.subjects.facts import unique_subjects
 from trialframe.plans.terminology import ACTIVE_ARMS, PLACEBO
 from trialframe.sources.tables import read_domain, read_domains, write_report, write_table
 from trialframe.workspace import fresh_folder
@@ -47,7 +56,7 @@ def adae_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     output_dir = output_dir or fresh_folder(spark, "adae")
     ae, dm, ex = read_domains(spark, data_dir, "ae", "dm", "ex")
-    orphans = analysis.events_without_subject(ae, dm)
+    orphans = analysis.events_without_subject(ae, unique_subjects(dm))
     write_report(orphans, f"{output_dir}/no_subject", "events belong to no subject")
     return write_table(analysis.build_adae(ae, dm, ex), f"{output_dir}/adae")
 
@@ -121,6 +130,16 @@ def ae_term_pairs(spark: SparkSession, data_dir: str, min_subjects: int = 5) ->
     return patterns.find_term_pairs(read_domain(spark, data_dir, "ae"), min_subjects)
 
 
+def ae_narrative_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all events of the subjects for whom a study report needs a safety narrative."""
+    return review.list_narrative_events(*read_domains(spark, data_dir, "ae", "ds"))
+
+
+def ae_coding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wordings that a study coded to different terms, for coders to reconcile."""
+    return review.find_coding_conflicts(read_domain(spark, data_dir, "ae"))
+
+
 def approx_subjects_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct subjects per term, per body system and overall."""
     return estimates.estimate_subjects(read_domain(spark, data_dir, "ae"))
@@ -148,14 +167,16 @@ def ae_upsert(
     data_dir: str,
     output_dir: str | None = None,
     cuts: Sequence[str] = DEFAULT_CUTS,
+    first_delivery: int = 1,
 ) -> DataFrame:
     """Merge deliveries of new and corrected events into a stored table of latest versions.
 
-    ``cuts`` divide the input into deliveries by arrival time. A rerun with the same
-    ``output_dir`` goes on at the first unfinished one.
+    ``cuts`` divide the input by arrival time into deliveries, numbered from ``first_delivery``.
+    Numbers that ``output_dir`` already holds are skipped, so a rerun goes on where it stopped,
+    and later input needs the next free number.
     """
     stored = history.StoredEvents(spark, output_dir or fresh_folder(spark, "ae-upsert"))
     ae = read_domain(spark, data_dir, "ae")
-    for delivery_no, period in delivery_periods(cuts).items():
+    for delivery_no, period in delivery_periods(cuts, first_delivery).items():
         stored.apply(delivery_no, ae.where(period))
     return stored.latest.read()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.codes import first_match
 from trialframe.functions.dates import days_spanned
+from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import percent
 from trialframe.functions.text import filled_or, is_filled
 from trialframe.operators import INPUT_ORDER
@@ -31,8 +32,9 @@ def tabulate_incidence(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame
     events = with_onset(ae).select(INPUT_ORDER, "usubjid", "aeseq", "aebodsys", "aedecod", "astdt")
     system, term = filled_or("aebodsys", "UNCODED"), filled_or("aedecod", "UNCODED")
     levels = [
-        F.struct(F.lit(kind).alias("row_kind"), F.lit(s).alias("aebodsys"), F.lit(t).alias("aedecod"))
-        for kind, s, t in [("any", "", ""), ("system", system, ""), ("term", system, term)]
+        struct_of(row_kind="any", aebodsys="", aedecod=""),
+        struct_of(row_kind="system", aebodsys=system, aedecod=""),
+        struct_of(row_kind="term", aebodsys=system, aedecod=term),
     ]
     row = ["actarm", "row_kind", "aebodsys", "aedecod"]
     counts = (
@@ -113,7 +115,7 @@ def tabulate_rates(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
     arm_days = exposed.groupBy("actarm").agg(F.sum(days_spanned("trtsdt", "trtedt")).alias("days"))
     at_risk = F.col("days") - F.col("days_after")
     return affected.join(arm_days, "actarm").select(
-        *["actarm", "aedecod", "n_subjects"],
+        "actarm", "aedecod", "n_subjects",
         at_risk.alias("days_at_risk"),
         (100 * 365.25 * F.col("n_subjects") / at_risk).alias("rate"),
     )
@@ -163,7 +165,7 @@ def estimate_risk_ratios(
     ratio = F.try_divide("r", "s")
     spread = F.exp(Z_95 * F.sqrt(F.try_divide("p", F.col("r") * F.col("s"))))
     return sums.select(
-        *["actarm", "aedecod", "n_active", "n_placebo"],
+        "actarm", "aedecod", "n_active", "n_placebo",
         ratio.alias("risk_ratio"),
         (ratio / spread).alias("ci_low"),
         (ratio * spread).alias("ci_high"),

@@ -1,5 +1,6 @@
 WITH worst AS (
-  SELECT actarm, aedecod, usubjid, max(list_position(['MILD', 'MODERATE', 'SEVERE'], aesev)) AS grade
+  SELECT actarm, aedecod, usubjid, max(list_position(['MILD', 'MODERATE', 'SEVERE'], aesev))
+    AS grade
   FROM ${emergent_events} WHERE aedecod <> '' AND actarm IS NOT NULL GROUP BY ALL
 )
 SELECT actarm, aedecod, count(*) AS n_subjects, count(*) FILTER (grade = 1) AS n_mild,

@@ -10,7 +10,8 @@ from trialframe.functions.numbers import nan_to_null
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.intervals import assign_days, find_gaps, first_day_in, last_day_in
-from trialframe.plans.subjects.facts import SUBJECT, treated_subjects
+from trialframe.operators.statistics import describe
+from trialframe.plans.subjects.facts import SUBJECT, treated_subjects, unique_subjects
 
 
 def dosing_intervals(ex: DataFrame) -> DataFrame:
@@ -79,3 +80,15 @@ def count_daily_treatment(dm: DataFrame, ex: DataFrame) -> DataFrame:
         "n_started_total",
         (F.col("staying") + F.col("ended") * is_change_day).alias("n_on_treatment"),
     )
+
+
+def tabulate_exposure(dm: DataFrame, ex: DataFrame) -> DataFrame:
+    """Per study and actual arm, statistics of the subjects' days dosed and cumulative dose."""
+    arm = ["studyid", "actarm"]
+    measures = (
+        unique_subjects(dm)
+        .dropna(subset=arm)
+        .join(summarise_exposure(ex), "usubjid")
+        .unpivot(arm, ["dosed_days", "total_dose", "mean_daily_dose"], "variable_name", "value")
+    )
+    return describe(measures, "value", [*arm, "variable_name"])

@@ -13,6 +13,11 @@ def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dosing.summarise_exposure(read_domain(spark, data_dir, "ex"))
 
 
+def exposure_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each study's extent-of-exposure table: days dosed and dose by actual arm."""
+    return dosing.tabulate_exposure(*read_domains(spark, data_dir, "dm", "ex"))
+
+
 def dosing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every interruption in dosing with its dates and length."""
     return dosing.list_gaps(read_domain(spark, data_dir, "ex"))

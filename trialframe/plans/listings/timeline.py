@@ -37,7 +37,7 @@ def build_timeline(ex: DataFrame, ae: DataFrame, ds: DataFrame) -> DataFrame:
         "first_dose": overall(F.min, F.when(F.col("domain_code") == "EX", F.col("on_date"))),
     }
     return scan_groups(entries, ["usubjid"], order, measures).select(
-        *["usubjid", "entry_no", "domain_code", INPUT_ORDER, "on_date", "description"],
+        "usubjid", "entry_no", "domain_code", INPUT_ORDER, "on_date", "description",
         study_day("on_date", "first_dose").alias("study_day"),
         F.datediff("on_date", "date_before").alias("days_since_previous"),
     )

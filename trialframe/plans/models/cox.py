@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, zip_longest
 from operator import mul
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.operators.reshape import literal_table
 from trialframe.plans.models.retention import still_followed
 from trialframe.workspace import checkpoint
 
@@ -25,22 +26,41 @@ STEP_TOLERANCE = 1e-9
 _MAX_COEFFICIENT_SUM = 500.0
 # Less information per event than this in some direction is rounding noise.
 _MIN_INFORMATION = 1e-11
+# A step that lowers the likelihood by more than this share of it went too far and is halved.
+_LIKELIHOOD_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
 class CoxFit:
-    """The estimates by covariate; both are empty if there is no unique finite maximum."""
+    """A fitted model. It has no estimates if there is no unique finite maximum."""
 
-    coefficients: dict[str, float]
-    std_errors: dict[str, float]
+    covariates: Sequence[str]
     n_subjects: int
     n_events: int
-    iterations: int
+    iterations: int = 0
+    hazard_ratios: Sequence[float] = ()
+    std_errors: Sequence[float] = ()
+    """Of the coefficients, that is, of the logarithms of the hazard ratios."""
 
     @property
     def converged(self) -> bool:
         """Whether a unique finite maximum was found."""
-        return bool(self.coefficients)
+        return bool(self.hazard_ratios)
+
+    def estimates(self, spark: SparkSession) -> DataFrame:
+        """One row per covariate."""
+        rows = zip_longest(self.covariates, self.hazard_ratios, self.std_errors)
+        return literal_table(
+            spark,
+            [(*row, self.n_subjects, self.n_events) for row in rows],
+            "covariate string, hazard_ratio double, std_error double,"
+            " n_subjects long, n_dropouts long",
+        )
+
+    def convergence(self, spark: SparkSession) -> DataFrame:
+        """One row that says how the fit ended."""
+        outcome = [(self.converged, self.iterations)]
+        return literal_table(spark, outcome, "converged boolean, iterations int")
 
 
 class _Likelihood(NamedTuple):
@@ -63,7 +83,7 @@ def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> Cox
         F.array(*map(F.max, covariates)),
     ).first()
     if not n_events or any(low == high for low, high in zip(lows, highs)):
-        return CoxFit({}, {}, n_subjects or 0, n_events or 0, 0)
+        return CoxFit(covariates, n_subjects or 0, n_events or 0)
 
     ranges = np.subtract(highs, lows)
     scaled = {
@@ -77,7 +97,7 @@ def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> Cox
         while np.abs(beta + step).sum() > _MAX_COEFFICIENT_SUM:
             step /= 2
         at = _evaluate(patterns, covariates, beta + step)
-        if at.value < best - 1e-10 * abs(best):
+        if at.value < best - _LIKELIHOOD_NOISE * abs(best):
             step /= 2
             continue
         beta, best = beta + step, at.value
@@ -86,14 +106,10 @@ def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> Cox
         covariance = np.linalg.inv(at.information)
         step = covariance @ at.gradient
         if np.abs(step).max() < STEP_TOLERANCE:
-            return CoxFit(
-                dict(zip(covariates, ((beta + step) / ranges).tolist())),
-                dict(zip(covariates, (np.sqrt(np.diag(covariance)) / ranges).tolist())),
-                n_subjects,
-                n_events,
-                iteration,
-            )
-    return CoxFit({}, {}, n_subjects, n_events, iteration)
+            ratios = np.exp((beta + step) / ranges).tolist()
+            errors = (np.sqrt(np.diag(covariance)) / ranges).tolist()
+            return CoxFit(covariates, n_subjects, n_events, iteration, ratios, errors)
+    return CoxFit(covariates, n_subjects, n_events, iteration)
 
 
 def _evaluate(patterns: DataFrame, covariates: Sequence[str], beta: np.ndarray) -> _Likelihood:
@@ -117,7 +133,7 @@ def _evaluate(patterns: DataFrame, covariates: Sequence[str], beta: np.ndarray)
         .where(events > 0)
     )
 
-    def mean(suffix: int | str):
+    def mean(suffix: int | str) -> Column:
         return F.col(f"s{suffix}") / F.col("s")
 
     normaliser, observed, expected, spread = risk_sets.agg(

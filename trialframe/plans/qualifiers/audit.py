@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.functions.codes import first_match, recode
+from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import cast_like, format_number
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.columns import fill_missing
 from trialframe.operators.qualifiers import WHOLE_SUBJECT, key_column_name
-from trialframe.operators.reshape import stack, stack_named
+from trialframe.operators.reshape import stack_named
 from trialframe.operators.skew import find_hot_keys, salted_join
 
 
@@ -32,22 +33,21 @@ def catalogue(supps: Mapping[str, DataFrame]) -> DataFrame:
     """Per named table, the qualifiers that occur, how they are keyed and how well filled."""
     qualifier = ["table_name", "rdomain", "idvar", "qnam"]
     rows = fill_missing(stack_named(supps, "table_name"), {"rdomain": "", "qnam": ""})
+    groups = rows.withColumn("idvar", key_column_name()).groupBy(*qualifier)
+    # Picking a text makes an aggregation sort its input, so the distinct counts stay apart.
+    labels = groups.agg(F.min_by("qlabel", INPUT_ORDER).alias("qlabel"))
+    counts = groups.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("usubjid").alias("n_subjects"),
+        F.count_distinct("qval").alias("n_values"),
+        F.count_if(F.col("qval").isNull()).alias("n_null"),
+        F.min(INPUT_ORDER).alias("first_rec_no"),
+    )
     by_subject = F.bool_and(F.col("idvar") == WHOLE_SUBJECT).over(
         Window.partitionBy("table_name", "rdomain")
     )
-    return (
-        rows.withColumn("idvar", key_column_name())
-        .groupBy(*qualifier)
-        .agg(
-            F.min_by("qlabel", INPUT_ORDER).alias("qlabel"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("usubjid").alias("n_subjects"),
-            F.count_distinct("qval").alias("n_values"),
-            F.count_if(F.col("qval").isNull()).alias("n_null"),
-            F.min(INPUT_ORDER).alias("first_rec_no"),
-        )
-        .withColumn("merge_mode", F.when(by_subject, "subject").otherwise("record"))
-    )
+    merge_mode = F.when(by_subject, "subject").otherwise("record")
+    return labels.join(counts, qualifier).withColumn("merge_mode", merge_mode)
 
 
 def find_conflicts(supp: DataFrame, domain: str) -> DataFrame:
@@ -77,10 +77,12 @@ def find_conflicts(supp: DataFrame, domain: str) -> DataFrame:
 def audit_links(domains: Mapping[str, QualifiedDomain]) -> DataFrame:
     """The qualifiers of each named table that are wrongly keyed or reach no parent record."""
     subject, record = ["table_name", "usubjid"], ["table_name", "usubjid", "idvar", "key"]
-    links = stack_named({name: _links(d) for name, d in domains.items()}, "table_name")
-    targets = stack_named({name: _targets(d) for name, d in domains.items()}, "table_name")
-    subjects = stack_named({n: d.parent.select("usubjid") for n, d in domains.items()}, "table_name")
 
+    def of_all(part: Callable[[QualifiedDomain], DataFrame]) -> DataFrame:
+        return stack_named({name: part(domain) for name, domain in domains.items()}, "table_name")
+
+    links, targets = of_all(_links), of_all(_targets)
+    subjects = of_all(lambda domain: domain.parent.select("usubjid"))
     found = F.lit(True)
     suspects = salted_join(links, targets.distinct().withColumn("has_target", found), record).where(
         F.col("flaw").isNotNull() | F.col("has_target").isNull()
@@ -117,7 +119,7 @@ def _targets(domain: QualifiedDomain) -> DataFrame:
     keys = {WHOLE_SUBJECT: F.lit("")}
     for name in domain.record_keys:
         keys[name.upper()] = _as_key(F.col(name), domain.parent.schema[name].dataType)
-    ways = [F.struct(F.lit(name).alias("idvar"), key.alias("key")) for name, key in keys.items()]
+    ways = [struct_of(idvar=name, key=key) for name, key in keys.items()]
     return domain.parent.select("usubjid", F.inline(F.array(*ways)))
 
 

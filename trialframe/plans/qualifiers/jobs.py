@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from trialframe.workspace import fresh_folder
 # The domains that have a qualifier table, and the columns by which it may pick records.
 RECORD_KEYS = {"DM": (), "DS": ("dsseq", "dsgrpid"), "AE": ("aeseq",)}
 DEMOGRAPHICS_QUALIFIERS = tuple(sorted([*POPULATION_FLAGS, "PREVSUBJ", "RACEOTH"]))
+EVENT_QUALIFIERS = MappingProxyType({"AESEQ": ("AESI", "AESOURCE"), WHOLE_SUBJECT: ("AEREVIEW",)})
 
 
 def merge_supp_subject(
@@ -54,10 +56,12 @@ def merge_supp_record(
     Writes ``ds`` with every qualifier found in the data, and returns the standard ones. Those
     with an unusable key go to ``quarantine``, or fail the run with ``strict``.
     """
+    output_dir = output_dir or fresh_folder(spark, "ds-merged")
     merge = attach_qualifiers(*read_domains(spark, data_dir, "ds", "suppds"), "DS", strict=strict)
+    _quarantine(merge, output_dir)
     keys = ["DSSEQ", "DSGRPID"]
     first_key, second_key = sorted(keys, key=[*merge.idvars, *keys].index)
-    return _deliver(merge, output_dir or fresh_folder(spark, "ds-merged"), "ds").select(
+    return write_table(merge.table, f"{output_dir}/ds").select(
         *merge.parent_values("rec_no", "usubjid", "dsseq", "dsgrpid"),
         merge.value("DSSEQ", "CRITNUM").alias("critnum"),
         merge.value("DSSEQ", "DSNOTE").alias("dsnote"),
@@ -71,22 +75,19 @@ def merge_supp_mixed(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    names: Mapping[str, Sequence[str]] | None = None,
+    names: Mapping[str, Sequence[str]] | None = EVENT_QUALIFIERS,
     strict: bool = False,
 ) -> DataFrame:
     """Attach both record-level and subject-level qualifiers to the adverse events.
 
-    Writes ``ae`` with the qualifiers in ``names`` (per key column) or else all in the data, and
-    returns the standard ones. Unusable keys go to ``quarantine``, or fail a ``strict`` run.
+    ``names`` lists the qualifiers per key column; with ``None``, all in the data are attached.
+    Those with an unusable key go to ``quarantine``, or fail the run with ``strict``.
     """
     ae, suppae = read_domains(spark, data_dir, "ae", "suppae")
     merge = attach_qualifiers(ae, suppae, "AE", names=names, level="both", strict=strict)
-    return _deliver(merge, output_dir or fresh_folder(spark, "ae-merged"), "ae").select(
-        *merge.parent_values("rec_no", "usubjid", "aeseq", "aedecod"),
-        merge.value("AESEQ", "AESI").alias("aesi"),
-        merge.value("AESEQ", "AESOURCE").alias("aesource"),
-        merge.value(WHOLE_SUBJECT, "AEREVIEW").alias("aereview"),
-    )
+    _quarantine(merge, output_dir or fresh_folder(spark, "ae-merged"))
+    event = merge.parent_values("rec_no", "usubjid", "aeseq", "aedecod")
+    return merge.table.select(*event, *[merge.value(*qualifier) for qualifier in merge.columns])
 
 
 def supp_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,5 @@ def ae_full_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     return reassemble_terms(*read_domains(spark, data_dir, "ae", "suppae"))
 
 
-def _deliver(merge: QualifierMerge, output_dir: str, name: str) -> DataFrame:
+def _quarantine(merge: QualifierMerge, output_dir: str) -> None:
     write_report(merge.rejected, f"{output_dir}/quarantine", "qualifiers have an unusable key")
-    return write_table(merge.table, f"{output_dir}/{name}")

@@ -1,5 +1,6 @@
 WITH qualifiers AS (
-  SELECT * REPLACE (coalesce(rdomain, '') AS rdomain, key_column AS idvar, coalesce(qnam, '') AS qnam)
+  SELECT * REPLACE (coalesce(rdomain, '') AS rdomain, key_column AS idvar, coalesce(qnam, '')
+    AS qnam)
   FROM ${supp}
 )
 SELECT table_name, rdomain, idvar, qnam, first(qlabel ORDER BY rec_no) AS qlabel,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.codes import all_matches
+from trialframe.functions.codes import all_matches, any_of
 from trialframe.functions.dates import parse_date
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
@@ -66,8 +66,10 @@ def find_contradictions(dm: DataFrame, ex: DataFrame, ds: DataFrame, ae: DataFra
         "dosed_screen_failure": (table == doses) & F.col("screen_failure"),
         "fatal_without_death": F.col("fatal") & F.col("n_deaths").isNull(),
     }
-    return salted_join(records, _subject_facts(dm, ds), ["usubjid"]).select(
-        "table_name", *record, F.explode(all_matches(rules)).alias("rule_name")
+    return (
+        salted_join(records, _subject_facts(dm, ds), ["usubjid"])
+        .where(any_of(rules.values()))
+        .select("table_name", *record, F.explode(all_matches(rules)).alias("rule_name"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,22 @@ from trialframe.operators import INPUT_ORDER
 from trialframe.operators.columns import rename_columns
 from trialframe.operators.counts import category_counts, histogram, number_by_appearance
 from trialframe.operators.keys import assert_unique
-from trialframe.operators.profiling import check_report, profile_columns
+from trialframe.operators.profiling import check_report, list_columns, profile_columns
 from trialframe.operators.reshape import stack, stack_named
 from trialframe.operators.statistics import describe
 from trialframe.plans.quality.consistency import describe_repeats, find_contradictions
 from trialframe.plans.subjects.adsl import build_minimal_adsl
-from trialframe.sources.tables import domain_table, read_domain, read_domains
-from trialframe.workspace import checkpoint
-
-log = logging.getLogger(__name__)
-
-POOLED_DOMAINS = ("dm", "ex", "ds", "ae", "suppdm", "suppds", "suppae")
+from trialframe.sources.csv import export_csv
+from trialframe.sources.tables import (
+    ARRIVAL_COLUMNS,
+    domain_table,
+    read_domain,
+    read_domains,
+    read_table,
+)
+from trialframe.workspace import checkpoint, fresh_folder
+
+POOLED_TABLES = tuple(map(domain_table, ("dm", "ex", "ds", "ae", "suppdm", "suppds", "suppae")))
 NATURAL_KEYS = {
     "dm": ("usubjid",),
     "ex": ("usubjid", "exseq"),
@@ -32,23 +37,53 @@ CATEGORY_COLUMNS = {"dm": ("sex", "race", "arm", "actarm"), "ds": ("dsdecod",),
 MEASUREMENT_DOMAINS = {"age": "dm", "exdose": "ex"}
 
 
-def adsl_data_checks(spark: SparkSession, data_dir: str, preview_rows: int = 5) -> DataFrame:
+def adsl_data_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, preview_rows: int = 5
+) -> DataFrame:
     """Check the minimal subject table: size, nulls, statistics of age and dates, sex and race.
 
-    The column types and the first rows in input order go to the log.
+    Also writes its ``column_types`` and its ``first_rows`` in input order, both as CSV.
     """
     dm, ex = read_domains(spark, data_dir, "dm", "ex")
     ordered = checkpoint(build_minimal_adsl(dm, ex, also=[INPUT_ORDER]))
     table = ordered.drop(INPUT_ORDER)
-    log.info("column types: %s", dict(table.dtypes))
-    for row in ordered.orderBy(INPUT_ORDER).take(preview_rows):
-        log.info("first rows: %s", row.asDict())
+    previews = {
+        "column_types": list_columns(table),
+        "first_rows": ordered.orderBy(INPUT_ORDER).limit(preview_rows).drop(INPUT_ORDER),
+    }
+    export_csv(previews, output_dir or fresh_folder(spark, "adsl-checks"))
     return check_report(table, categories=["sex", "race"])
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the pooled tables: kind, nulls, blanks, distinct values, width."""
-    return profile_columns({domain_table(d): read_domain(spark, data_dir, d) for d in POOLED_DOMAINS})
+def data_check_report(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "sdtm_ex",
+    categories: Sequence[str] = ("extrt", "exdosu"),
+) -> DataFrame:
+    """Run the usual first checks on any table: size, nulls, statistics and category counts."""
+    content = read_table(spark, data_dir, table, categories).drop(*ARRIVAL_COLUMNS)
+    return check_report(content, categories)
+
+
+def frequency_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "sdtm_ae",
+    by: Sequence[str] = ("aebodsys", "aesev"),
+) -> DataFrame:
+    """Count the records and the distinct subjects for each combination of values in any table."""
+    rows = read_table(spark, data_dir, table, ["usubjid", *by]).dropna(subset=list(by))
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("n_records"), F.count_distinct("usubjid").alias("n_subjects")
+    )
+
+
+def column_profile(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = POOLED_TABLES
+) -> DataFrame:
+    """Profile every column of some tables: kind, nulls, blanks, distinct values, width."""
+    return profile_columns({name: read_table(spark, data_dir, name) for name in tables})
 
 
 def describe_by_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,8 +106,8 @@ def build_core_adsl(dm: DataFrame, ex: DataFrame, spec: AdslSpec = DEFAULT_SPEC)
         .join(facts.treatment_dates(ex), "usubjid", "left")
         .withColumns(baseline_columns(spec))
         .select(
-            *["studyid", "usubjid", "subjid", "ageu", "age", "agegrp1", "sex", "race"],
-            *["trtsdt", "trtedt", "trt01p", "trt01a", "fasfl"],
+            "studyid", "usubjid", "subjid", "ageu", "age", "agegrp1", "sex", "race",
+            "trtsdt", "trtedt", "trt01p", "trt01a", "fasfl",
         )
     )
 

@@ -58,7 +58,7 @@ def treated_subjects(dm: DataFrame, ex: DataFrame) -> DataFrame:
 
 
 def arm_comparisons(rows: DataFrame, active_arms: Sequence[str], control_arm: str) -> DataFrame:
-    """Name the within-study ``comparison`` that a row enters: its own arm's, or for controls all."""
+    """Enter each row in its own active arm's ``comparison``, and each control in all of them."""
     in_control = F.col("actarm") == control_arm
     comparisons = F.when(in_control, F.lit(list(active_arms))).otherwise(F.array("actarm"))
     compared = F.col("studyid").isNotNull() & F.col("actarm").isin(control_arm, *active_arms)

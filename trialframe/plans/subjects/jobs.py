@@ -93,16 +93,18 @@ def adsl_incremental_refresh(
     data_dir: str,
     output_dir: str | None = None,
     cuts: Sequence[str] = DEFAULT_CUTS,
+    first_delivery: int = 1,
     spec: AdslSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Bring a stored ADSL up to date delivery by delivery, touching only affected subjects.
 
-    ``cuts`` divide the input into deliveries by arrival time. A rerun with the same
-    ``output_dir`` goes on at the first unfinished one.
+    ``cuts`` divide the input by arrival time into deliveries, numbered from ``first_delivery``.
+    Numbers that ``output_dir`` already holds are skipped, so a rerun goes on where it stopped,
+    and later input needs the next free number.
     """
     stored = StoredAdsl(spark, output_dir or fresh_folder(spark, "adsl-refresh"), spec)
     sources = adsl.read_sources(spark, data_dir)
-    for delivery_no, period in delivery_periods(cuts).items():
+    for delivery_no, period in delivery_periods(cuts, first_delivery).items():
         stored.apply(delivery_no, sources.where(period))
     return stored.read()
 

@@ -22,7 +22,8 @@ def link_persons(dm: DataFrame, suppdm: DataFrame) -> DataFrame:
     ).select("usubjid", "qval")
     links = claimed.distinct()
     for end in claimed.columns:
-        links = salted_join(links, known.toDF(end), [end], "left_semi", find_hot_keys(claimed, [end]))
+        hot = find_hot_keys(claimed, [end])
+        links = salted_join(links, known.toDF(end), [end], "left_semi", hot)
 
     later_ids = connected_components(links, "usubjid", "qval")
     roots = later_ids.groupBy("root").agg((F.count("*") + 1).alias("n_enrolments"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import INPUT_ORDER
@@ -59,7 +59,7 @@ class StoredAdsl:
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", facts.SUBJECT)
 
-    def _row(self):
+    def _row(self) -> Column:
         return F.struct(*self.spec.columns)
 
     def _facts_in(self, delivery: AdslSources) -> DataFrame:
@@ -94,5 +94,6 @@ class StoredAdsl:
         first_dm = F.col("first_dm")
         unpacked = {name: first_dm[name] for name in SOURCE_COLUMNS["dm"] if name != "usubjid"}
         unpacked |= {name: F.col(name).qval for name in self.spec.flags.values()}
-        unpacked["_is_subject"] = (first_dm[INPUT_ORDER] == F.col("last_dm_rec_no")).eqNullSafe(True)
+        has_one_row = first_dm[INPUT_ORDER] == F.col("last_dm_rec_no")
+        unpacked["_is_subject"] = has_one_row.eqNullSafe(True)
         return derive_variables(known.withColumns(unpacked), self.spec)

@@ -41,10 +41,10 @@ class AdslSpec:
     def columns(self) -> list[str]:
         """The columns of the full table, in order."""
         return [
-            *["studyid", "usubjid", "subjid", "age", "ageu", "agegrp1", "sex", "race"],
-            *["trtsdt", "trtedt", "trt01p", "trt01pn", "trt01a", "trt01an"],
-            *["fasfl", *self.flags.values()],
-            *["eosstt", "eosdt", "dcsreas", "eotstt", "dctreas"],
+            "studyid", "usubjid", "subjid", "age", "ageu", "agegrp1", "sex", "race",
+            "trtsdt", "trtedt", "trt01p", "trt01pn", "trt01a", "trt01an",
+            "fasfl", *self.flags.values(),
+            "eosstt", "eosdt", "dcsreas", "eotstt", "dctreas",
         ]
 
 

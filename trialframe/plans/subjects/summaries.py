@@ -56,9 +56,9 @@ def tabulate_demographics(dm: DataFrame) -> DataFrame:
         stack([ages, shares])
         .withColumn("n_subjects", arm_size)
         .select(
-            *[*_ARM, "variable_name", "category", "n_subjects", "n"],
+            *_ARM, "variable_name", "category", "n_subjects", "n",
             percent("n", "n_subjects").alias("pct"),
-            *["mean", "std", "median", "min_value", "max_value"],
+            "mean", "std", "median", "min_value", "max_value",
         )
     )
 

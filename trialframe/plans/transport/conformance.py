@@ -7,55 +7,57 @@ to the few keys that the rules across records need.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.codes import first_match
+from trialframe.functions.codes import first_match, recode
 from trialframe.functions.dates import date_precision, parse_date
+from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import parse_number
 from trialframe.functions.text import has_content
 from trialframe.operators.reshape import stack
 from trialframe.plans.transport.folders import StudyFolders
-from trialframe.plans.transport.standard import DATASET_VARIABLES, DOMAIN_VARIABLES
+from trialframe.plans.transport.standard import DATASET_VARIABLES, DOMAIN_VARIABLES, Variable
 from trialframe.sources.xpt import TransportFiles, cells, layout
 from trialframe.sources.xpt.reader import SOUND
 from trialframe.workspace import checkpoint
 
-# Each rule's severity and what it means.
-RULES = {
-    "dataset_missing": ("error", "the domain was not delivered"),
-    "file_unsound": ("error", "not a complete one-member version 5 file with UTF-8 text"),
-    "member_misnamed": ("warning", "the data set in the file is not named like the file"),
-    "required_variable_absent": ("error", "the file lacks a required variable"),
-    "expected_variable_absent": ("warning", "the file lacks an expected variable"),
-    "wrong_type": ("error", "text is stored as a number, or a number as text"),
-    "text_too_wide": ("error", f"the variable is wider than {layout.MAX_TEXT_BYTES} bytes"),
-    "label_missing": ("warning", "the variable has no label"),
-    "required_value_missing": ("error", "a required variable has no value"),
-    "term_not_controlled": ("error", "the value is not one of the controlled terms"),
-    "date_not_iso8601": ("error", "the text is no whole or partial ISO 8601 date"),
-    "number_negative": ("error", "an age, dose or sequence number is below zero"),
-    "ends_before_start": ("error", "the end date precedes the start date"),
-    "key_repeated": ("error", "several records have the same key"),
-    "subject_not_in_dm": ("error", "demographics has no such subject in this study"),
-    "parent_record_missing": ("error", "the qualifier points to no record of its domain"),
+ERRORS = {
+    "dataset_missing": "the domain was not delivered",
+    "file_unsound": "not a complete one-member version 5 file with UTF-8 text",
+    "required_variable_absent": "the file lacks a required variable",
+    "wrong_type": "text is stored as a number, or a number as text",
+    "text_too_wide": f"the variable is wider than {layout.MAX_TEXT_BYTES} bytes",
+    "required_value_missing": "a required variable has no value",
+    "term_not_controlled": "the value is not one of the controlled terms",
+    "date_not_iso8601": "the text is no whole or partial ISO 8601 date",
+    "number_negative": "an age, dose or sequence number is below zero",
+    "ends_before_start": "the end date precedes the start date",
+    "key_repeated": "several records have the same key",
+    "subject_not_in_dm": "demographics has no such subject in this study",
+    "parent_record_missing": "the qualifier points to no record of its domain",
+}
+WARNINGS = {
+    "member_misnamed": "the data set in the file is not named like the file",
+    "expected_variable_absent": "the file lacks an expected variable",
+    "label_missing": "the variable has no label",
 }
 
 _FILE = ("folder", "dataset")
 _SUBJECT = (*_FILE, "usubjid")
-# What a variable is for, by its name with ``--`` for the domain code.
-_ROLES = {
+# The variables that identify a record, with ``--`` for the domain code.
+_KEYS = {
     "usubjid": "USUBJID",
     "seq": "--SEQ",
     "group_id": "--GRPID",
-    "start": "--STDTC",
-    "end": "--ENDTC",
     "idvar": "IDVAR",
     "idvarval": "IDVARVAL",
     "qnam": "QNAM",
 }
+_DATES = {"start": "--STDTC", "end": "--ENDTC"}
 
 
 def check_conformance(folders: StudyFolders) -> DataFrame:
@@ -68,171 +70,127 @@ def check_conformance(folders: StudyFolders) -> DataFrame:
     records = checkpoint(_check_values(folders.files, files))
     findings = [
         _check_headers(files),
-        _per_record(records.select(*_FILE, "row_no", F.inline("findings"))),
+        records.select(*_FILE, "row_no", F.lit(1).alias("n_records"), F.inline("findings")),
         _repeated_keys(records),
         _unknown_subjects(records),
         _orphan_qualifiers(records),
     ]
-    meanings = F.create_map(*[F.lit(x) for rule, facts in RULES.items() for x in (rule, [*facts])])
+    severity = F.when(F.col("rule_name").isin(*WARNINGS), "warning").otherwise("error")
     return (
         stack(findings)
-        .groupBy(*_FILE, "rule_name", "variable_name")
+        .groupBy(*_FILE, "variable_name", "rule_name")
         .agg(
             F.sum("n_records").alias("n_records"),
-            F.min(F.struct("row_no", "example")).alias("first"),
-        )
-        .select(
-            *[*_FILE, "variable_name", "rule_name"],
-            meanings[F.col("rule_name")][0].alias("severity"),
-            "n_records",
-            F.col("first.row_no").alias("first_row_no"),
-            F.col("first.example").alias("example"),
-            meanings[F.col("rule_name")][1].alias("message"),
+            F.min("row_no").alias("first_row_no"),
+            F.min(F.struct("row_no", "example")).example.alias("example"),
         )
+        .withColumns({"severity": severity, "message": recode("rule_name", ERRORS | WARNINGS)})
     )
 
 
 def _expected_files(studies: DataFrame) -> DataFrame:
     """One row per study and standard data set: its catalogue entry, if any, and its standard."""
-    rows = []
-    for dataset, variables in DATASET_VARIABLES.items():
-        standard = F.from_json(
-            F.lit(json.dumps([asdict(v) | {"name": v.name.upper()} for v in variables])),
-            "array<struct<name string, core string, is_text boolean, terms array<string>>>",
-        )
-        rows.append(
-            F.struct(
-                F.lit(dataset.upper()).alias("dataset"),
-                F.col(dataset).dropFields("dataset").alias("entry"),
-                standard.alias("standard"),
-                (F.col("dm.status") == SOUND).alias("has_dm"),
-                (F.col(dataset.removeprefix("supp")).status == SOUND).alias("has_parent"),
-            )
+    datasets = [
+        struct_of(
+            dataset=dataset.upper(),
+            entry=F.col(dataset).dropFields("dataset"),
+            standard=_as_literal(variables),
+            has_dm=F.col("dm").status == SOUND,
+            has_parent=F.col(dataset.removeprefix("supp")).status == SOUND,
         )
-    return studies.select("folder", F.inline(F.array(*rows))).select("*", "entry.*")
-
-
-def _finding(rule: str, broken: Column, variable: Column | str = "", example=None) -> Column:
-    fields = {"rule_name": rule, "variable_name": variable, "example": example}
-    return F.when(broken, F.struct(*[F.lit(v).cast("string").alias(k) for k, v in fields.items()]))
-
-
-def _found(*findings: Column) -> Column:
-    return F.array_compact(F.array(*findings))
+        for dataset, variables in DATASET_VARIABLES.items()
+    ]
+    return studies.select("folder", F.inline(F.array(*datasets))).select("*", "entry.*")
 
 
 def _check_headers(files: DataFrame) -> DataFrame:
-    dataset, status = F.col("dataset"), F.col("status")
+    dataset, status, member = F.col("dataset"), F.col("status"), F.col("member_name")
 
     def against_standard(wanted: Column) -> Column:
-        stored, name = cells.find_variable("variables", wanted["name"]), wanted["name"]
+        name, stored = wanted["name"], cells.place_of(wanted["name"])
         absent = (status == SOUND) & stored.isNull()
-        return _found(
-            _finding("required_variable_absent", absent & (wanted.core == "required"), name),
-            _finding("expected_variable_absent", absent & (wanted.core == "expected"), name),
-            _finding("wrong_type", stored.is_text != wanted.is_text, name),
+        return _those_found(
+            (absent & (wanted.core == "required"), _finding("required_variable_absent", name)),
+            (absent & (wanted.core == "expected"), _finding("expected_variable_absent", name)),
+            (stored.is_text != wanted.is_text, _finding("wrong_type", name)),
         )
 
     def in_itself(stored: Column) -> Column:
-        too_wide = stored.length > layout.MAX_TEXT_BYTES
-        return _found(
-            _finding("text_too_wide", too_wide, stored["name"], stored.length),
-            _finding("label_missing", stored.label == "", stored["name"]),
+        name, width = stored["name"], stored.length
+        return _those_found(
+            (width > layout.MAX_TEXT_BYTES, _finding("text_too_wide", name, width)),
+            (stored.label == "", _finding("label_missing", name)),
         )
 
-    is_domain = F.lower(dataset).isin(*DOMAIN_VARIABLES)
-    findings = F.concat(
-        _found(
-            _finding("dataset_missing", is_domain & status.isNull()),
-            _finding("file_unsound", status != SOUND, example=status),
-            _finding("member_misnamed", F.col("member_name") != dataset, "", F.col("member_name")),
-        ),
-        F.flatten(F.transform("standard", against_standard)),
-        F.flatten(F.transform(F.coalesce("variables", F.array()), in_itself)),
+    about_file = _those_found(
+        (F.lower(dataset).isin(*DOMAIN_VARIABLES) & status.isNull(), _finding("dataset_missing")),
+        (status != SOUND, _finding("file_unsound", example=status)),
+        (member != dataset, _finding("member_misnamed", example=member)),
+    )
+    about_variables = F.concat(
+        F.transform("standard", against_standard),
+        F.transform(F.coalesce("variables", F.array()), in_itself),
     )
-    return files.select(*_FILE, F.inline(findings))
+    return files.select(*_FILE, F.inline(F.concat(about_file, F.flatten(about_variables))))
 
 
 def _check_values(staged: TransportFiles, files: DataFrame) -> DataFrame:
     """Each record's keys, and its ``findings`` under the rules that need no other record."""
+    located = F.transform("standard", lambda v: v.withField("place", cells.place_of(v["name"])))
+    present = F.filter(located, lambda v: v.place.isNotNull()).alias("present")
+    places = [cells.place_of(_named(name)).alias(role) for role, name in (_KEYS | _DATES).items()]
+    per_file = [*_FILE, "has_dm", "has_parent"]
 
-    def locate(wanted: Column) -> Column:
-        return wanted.withField("place", cells.find_variable("variables", wanted["name"]))
-
-    def check(wanted: Column, value: Column) -> Column:
-        name, given = wanted["name"], has_content(value)
-        rule = first_match(
-            [
-                (~given, F.when(wanted.core == "required", "required_value_missing")),
-                (F.size(wanted.terms) > 0, F.when(~F.array_contains(wanted.terms, value), "term_not_controlled")),
-                (name.endswith("DTC"), F.when(date_precision(value) == "invalid", "date_not_iso8601")),
-                (~wanted.is_text & value.startswith("-"), "number_negative"),
-            ]
-        )
-        return F.struct(rule.alias("rule_name"), name.alias("variable_name"), value.alias("example"))
-
-    def role(name: str) -> Column:
-        return cells.cell_as_text(F.col(name))
-
-    present = F.filter(F.transform("standard", locate), lambda wanted: wanted.place.isNotNull())
-    places = [cells.find_variable("variables", _named(n)).alias(r) for r, n in _ROLES.items()]
-    values = F.transform("present", lambda wanted: cells.cell_as_text(wanted.place))
-    reversed_dates = parse_date(role("end")) < parse_date(role("start"))
+    value_of = {role: cells.cell_as_text(F.col(role)) for role in _KEYS | _DATES}
+    values = F.transform("present", lambda v: cells.cell_as_text(v.place))
+    judged = F.zip_with("present", values, _judge_value)
+    start, end = value_of["start"], value_of["end"]
+    reversal = _finding("ends_before_start", _named(_DATES["end"]), end)
     findings = F.concat(
-        F.filter(F.zip_with("present", values, check), lambda found: found.rule_name.isNotNull()),
-        _found(_finding("ends_before_start", reversed_dates, _named("--ENDTC"), role("end"))),
+        F.filter(judged, lambda finding: finding.rule_name.isNotNull()),
+        _those_found((parse_date(end) < parse_date(start), reversal)),
     )
-    per_file = [*_FILE, "has_dm", "has_parent"]
-    return staged.raw_records(files, [*per_file, present.alias("present"), *places]).select(
-        *[*per_file, "row_no", findings.alias("findings")],
-        *[role(name).alias(name) for name in _ROLES if name not in ("start", "end")],
+    keys = [value_of[role].alias(role) for role in _KEYS]
+    return staged.raw_records(files, [*per_file, present, *places]).select(
+        *per_file, "row_no", *keys, findings.alias("findings")
     )
 
 
-def _named(pattern: str) -> Column:
-    return F.replace(F.lit(pattern), F.lit("--"), F.col("dataset"))
-
-
-def _per_record(findings: DataFrame) -> DataFrame:
-    return findings.withColumn("n_records", F.lit(1))
-
-
-def _report(records: DataFrame, rule: str, variable: str, example: Column) -> DataFrame:
-    finding = F.array(_finding(rule, F.lit(True), variable, example))
-    return records.select(*_FILE, "row_no", "n_records", F.inline(finding))
+def _judge_value(wanted: Column, value: Column) -> Column:
+    """A finding whose rule is null if the value is fine."""
+    is_uncontrolled = (F.size(wanted.terms) > 0) & ~F.array_contains(wanted.terms, value)
+    is_bad_date = wanted["name"].endswith("DTC") & (date_precision(value) == "invalid")
+    rule = first_match(
+        [
+            (~has_content(value), F.when(wanted.core == "required", "required_value_missing")),
+            (is_uncontrolled, "term_not_controlled"),
+            (is_bad_date, "date_not_iso8601"),
+            (~wanted.is_text & value.startswith("-"), "number_negative"),
+        ]
+    )
+    return _finding(rule, wanted["name"], value)
 
 
 def _repeated_keys(records: DataFrame) -> DataFrame:
-    key = ["usubjid", "seq", "idvar", "idvarval", "qnam"]
+    key = [role for role in _KEYS if role != "group_id"]
     has_key = (F.col("dataset") == "DM") | F.coalesce("seq", "qnam").isNotNull()
-    repeats = (
-        records.where(has_content("usubjid") & has_key)
-        .groupBy(*_FILE, *key)
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_records"))
-        .where(F.col("n_records") > 1)
-    )
-    return _report(repeats, "key_repeated", "", F.concat_ws(" / ", *key))
+    repeats = _tally(records.where(has_content("usubjid") & has_key), [*_FILE, *key])
+    finding = _finding("key_repeated", example=F.concat_ws(" / ", *key))
+    return _report(repeats.where(F.col("n_records") > 1), finding)
 
 
 def _unknown_subjects(records: DataFrame) -> DataFrame:
     is_dm = F.col("dataset") == "DM"
     enrolled = records.where(is_dm).select("folder", "usubjid").distinct()
-    unknown = (
-        records.where(~is_dm & F.col("has_dm") & has_content("usubjid"))
-        .groupBy(*_SUBJECT)
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_records"))
-        .join(enrolled, ["folder", "usubjid"], "left_anti")
-    )
-    return _report(unknown, "subject_not_in_dm", "USUBJID", F.col("usubjid"))
+    mentioned = _tally(records.where(~is_dm & F.col("has_dm") & has_content("usubjid")), _SUBJECT)
+    unknown = mentioned.join(enrolled, ["folder", "usubjid"], "left_anti")
+    return _report(unknown, _finding("subject_not_in_dm", "USUBJID", F.col("usubjid")))
 
 
 def _orphan_qualifiers(records: DataFrame) -> DataFrame:
     """The standard lets a qualifier pick records by sequence number or by group id."""
     link = [*_SUBJECT, "idvar", "key"]
-    ways = [
-        F.struct(_named(_ROLES[role]).alias("idvar"), F.col(role).alias("key"))
-        for role in ("seq", "group_id")
-    ]
+    ways = [struct_of(idvar=_named(_KEYS[role]), key=F.col(role)) for role in ("seq", "group_id")]
     targets = (
         records.select(*_SUBJECT, F.inline(F.array(*ways)))
         .withColumn("dataset", F.concat(F.lit("SUPP"), "dataset"))
@@ -241,12 +199,34 @@ def _orphan_qualifiers(records: DataFrame) -> DataFrame:
     )
     number = cells.number_as_text(parse_number("idvarval"))
     key = F.when(F.col("idvar").endswith("SEQ"), number).otherwise(F.col("idvarval"))
-    orphans = (
-        records.where(F.col("has_parent") & has_content("idvar"))
-        .withColumn("key", key)
-        .groupBy(*link, "idvarval")
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("n_records"))
-        .join(targets, link, "left_anti")
-    )
+    keyed = records.where(F.col("has_parent") & has_content("idvar")).withColumn("key", key)
+    orphans = _tally(keyed, [*link, "idvarval"]).join(targets, link, "left_anti")
     example = F.concat_ws(" / ", "usubjid", "idvar", "idvarval")
-    return _report(orphans, "parent_record_missing", "IDVARVAL", example)
+    return _report(orphans, _finding("parent_record_missing", "IDVARVAL", example))
+
+
+def _as_literal(variables: Sequence[Variable]) -> Column:
+    fields = [asdict(variable) | {"name": variable.name.upper()} for variable in variables]
+    schema = "array<struct<name string, core string, is_text boolean, terms array<string>>>"
+    return F.from_json(F.lit(json.dumps(fields)), schema)
+
+
+def _named(pattern: str) -> Column:
+    return F.replace(F.lit(pattern), F.lit("--"), F.col("dataset"))
+
+
+def _finding(rule: Column | str, name: Column | str = "", example: Column | None = None) -> Column:
+    return struct_of(rule_name=rule, variable_name=name, example=F.lit(example).cast("string"))
+
+
+def _those_found(*checks: tuple[Column, Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(broken, finding) for broken, finding in checks]))
+
+
+def _tally(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    first_row = F.min("row_no").alias("row_no")
+    return records.groupBy(*by).agg(first_row, F.count("*").alias("n_records"))
+
+
+def _report(tallied: DataFrame, finding: Column) -> DataFrame:
+    return tallied.select(*_FILE, "row_no", "n_records", F.inline(F.array(finding)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.binary import once
 from trialframe.functions.codes import first_match
+from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import parse_number
 from trialframe.operators.qualifiers import CLASH_SUFFIXES, WHOLE_SUBJECT, key_column_name
 from trialframe.operators.skew import salted_join
@@ -49,43 +50,37 @@ class MergedDomains:
     def plan(cls, folders: StudyFolders, domains: Sequence[str]) -> MergedDomains:
         """Read the qualifier files and work out each table's status and columns."""
         pairs = [
-            F.struct(
-                F.lit(domain.upper()).alias("domain_code"),
-                F.col(domain.lower()).alias("parent"),
-                F.col(f"supp{domain.lower()}").alias("supp"),
-            )
-            for domain in domains
+            struct_of(domain_code=name.upper(), parent=F.col(name), supp=F.col(f"supp{name}"))
+            for name in map(str.lower, domains)
         ]
         tables = folders.studies.select("folder", F.inline(F.array(*pairs)))
         supp_files = folders.files.only(*[file_name(f"supp{domain}") for domain in domains])
         qualifiers = checkpoint(_read_qualifiers(supp_files, tables))
         return cls(folders.files, checkpoint(_manifest(tables, qualifiers)), qualifiers)
 
-    def records(self, tables: DataFrame, domains: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    def records(
+        self, tables: DataFrame, domains: Sequence[str], also: Sequence[str] = ()
+    ) -> DataFrame:
         """The ``row_no`` and ``cells`` of every record in these rows of the manifest.
 
         ``n_filled`` counts a record's qualifier values. The parent's variables listed in
         ``also`` are added as text columns of their own.
         """
         loaded = tables.where((F.col("status") == LOADED) & F.col("domain_code").isin(*domains))
-        named = {name: F.col(f"_place_{name}") for name in ("usubjid", *also)}
-        per_file = [
-            *[*TABLE, "keys", cells.placements("variables").alias("places")],
-            *[cells.find_variable("variables", n.upper()).alias(f"_place_{n}") for n in named],
-        ]
+        named = [cells.cell_as_text(cells.place_of(n.upper())).alias(n) for n in ("usubjid", *also)]
         by = F.col("by")
         key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
-        own_cells = F.transform("places", lambda place: cells.cell_as_text(place))
+        own_cells = F.when(F.col("key_no") > 0, F.array()).otherwise(cells.all_cells())
         # A record is looked up once per key column, and its own cells travel with the first.
         lookups = (
             self.files.only(*map(file_name, domains))
-            .raw_records(loaded.select(*TABLE, "keys", "parent.*"), per_file)
+            .raw_records(loaded.select(*TABLE, "keys", "parent.*"), [*TABLE, "keys", "places"])
             .select("*", F.posexplode_outer("keys").alias("key_no", "by"))
             .select(
-                *[*TABLE, "row_no", "key_no", by.idvar.alias("idvar"), by.qnams.alias("qnams")],
-                *[cells.cell_as_text(place).alias(name) for name, place in named.items()],
+                *TABLE, "row_no", "key_no", by.idvar.alias("idvar"), by.qnams.alias("qnams"),
+                *named,
                 key.alias("key"),
-                F.when(F.col("key_no") > 0, F.array()).otherwise(own_cells).alias("own_cells"),
+                own_cells.alias("own_cells"),
             )
         )
         values = (
@@ -117,8 +112,8 @@ def unpack(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
 
 def _read_qualifiers(files: TransportFiles, tables: DataFrame) -> DataFrame:
     """Spell each key as the parent's cell would be spelt; it is null if it cannot be used."""
-    parent = F.col("parent.variables")
-    key_types = F.map_from_arrays(cells.upper_names(parent), parent.is_text).alias("key_is_text")
+    parent = F.col("parent.places")
+    key_types = F.transform_values(parent, lambda _, place: place.is_text).alias("key_is_text")
     is_text = F.try_element_at("key_is_text", F.col("idvar"))
     key = first_match(
         [
@@ -168,7 +163,7 @@ def _manifest(tables: DataFrame, qualifiers: DataFrame) -> DataFrame:
     # Subject-level qualifiers are merged only where there are no others.
     in_use = F.filter(idvars, lambda by: (by.idvar != WHOLE_SUBJECT) | (F.size(idvars) == 1))
     keys = F.transform(
-        in_use, lambda by: by.withField("place", cells.find_variable(parent.variables, by.idvar))
+        in_use, lambda by: by.withField("place", cells.place_of(by.idvar, parent.places))
     )
     added = F.flatten(F.col("keys").qnams)
     if_loaded = {

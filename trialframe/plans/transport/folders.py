@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions.codes import first_match
-from trialframe.sources.xpt import Deliveries, TransportFiles, cells
+from trialframe.sources.xpt import Deliveries, TransportFiles
 from trialframe.sources.xpt.reader import SOUND
 from trialframe.workspace import checkpoint
 
@@ -53,7 +53,7 @@ def input_problem(needs: Mapping[str, Sequence[str]], optional: Sequence[str] =
     rules = []
     for dataset, names in needs.items():
         entry, file = F.col(dataset), file_name(dataset)
-        absent = F.array_except(F.lit([*map(str.upper, names)]), cells.upper_names(entry.variables))
+        absent = F.array_except(F.lit([*map(str.upper, names)]), F.map_keys(entry.places))
         if dataset not in optional:
             rules.append((entry.isNull(), f"{file} is missing"))
         rules += [

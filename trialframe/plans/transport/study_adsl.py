@@ -72,7 +72,7 @@ class CheckedStudies:
         return build_adsl(AdslSources(*sources), spec, within=["folder"], also=[INPUT_ORDER])
 
     def export(self, adsl: DataFrame, spec: AdslSpec, path: str) -> None:
-        """Write ``adsl``, ``dm`` and ``ds`` of every passed study as CSV, each with its own columns.
+        """Write ``adsl``, ``dm`` and ``ds`` of every passed study as CSV, with its own columns.
 
         Both domains carry their qualifiers, and disposition also the parsed date on every row.
         """

@@ -15,10 +15,10 @@ ANALYSIS_NEEDS = {"ae": ("usubjid", "aesev", "aedecod"), "dm": ("usubjid", "acta
 def analyse_events(folders: StudyFolders, studies: DataFrame, k: int) -> DataFrame:
     """Each study's records per severity, and per arm for its ``k`` most frequent terms."""
     ae, dm = (folders.read(studies, name, needed) for name, needed in ANALYSIS_NEEDS.items())
+    severities = count_severities(ae, dm, within=["folder"]).withColumn("actarm", F.lit(""))
+    top_terms = count_top_terms(ae, dm, k, within=["folder"])
     reports = {
-        "severity": count_severities(ae, dm, ["folder"]).withColumns(
-            {"category": F.col("aesev"), "actarm": F.lit("")}
-        ),
-        "top_terms": count_top_terms(ae, dm, k, ["folder"]).withColumn("category", F.col("aedecod")),
+        "severity": severities.withColumnRenamed("aesev", "category"),
+        "top_terms": top_terms.withColumnRenamed("aedecod", "category"),
     }
     return stack_named(reports, "report").select("folder", "report", "category", "actarm", "n")

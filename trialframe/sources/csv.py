@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.operators.skew import spread
+
 ROWS_PER_FILE = 250_000
 
 _DIALECT = {
@@ -68,8 +70,7 @@ def write_csv_per_group(
         *group, part_of("row_no").alias("part"), "row_no", _line("cells").alias("line")
     )
     lines = (
-        header_lines.unionByName(data_lines)
-        .repartition(*group, "part")
+        spread(header_lines.unionByName(data_lines), *group, "part")
         .sortWithinPartitions(*group, "part", "row_no")
         .select(*group, "line")
     )

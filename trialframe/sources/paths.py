@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """The sorted names within a folder; none if there is no such folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -21,16 +21,17 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path).close()
 
 
 def qualified_uri(spark: SparkSession, location: str) -> str:
     """Spell a location out with its scheme, as Spark would understand it."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

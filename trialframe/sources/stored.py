@@ -37,7 +37,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(self._live_folders())
+        return any(map(self._is_complete, self._folders()))
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether this batch has been stored completely."""

@@ -15,8 +15,9 @@ from trialframe.functions.binary import decode_code_page, equal_pieces, is_utf8,
 from trialframe.functions.codes import first_match
 from trialframe.functions.names import column
 from trialframe.operators.keys import EXAMPLES_IN_ERRORS, last_per_key
+from trialframe.operators.skew import spread
 from trialframe.sources.xpt import cells, layout
-from trialframe.sources.xpt.deliveries import FILE_COLUMNS, Deliveries, spread
+from trialframe.sources.xpt.deliveries import FILE_COLUMNS, Deliveries
 from trialframe.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,26 @@ class TransportFiles:
 
     catalogue: DataFrame
     """Per file: ``dataset`` (the lower-case name), ``status`` and, if that is 'ok', its
-    ``member_name``, ``variables`` and ``n_rows``. Otherwise the status is the first that applies
-    of 'not_v5', 'several_members', 'broken' and 'bad_text'."""
+    ``member_name``, ``variables``, their ``places`` and ``n_rows``. Otherwise the status is the
+    first that applies of 'not_v5', 'several_members', 'broken' and 'bad_text'."""
     blocks: DataFrame
 
     @classmethod
     def stage(
-        cls, deliveries: Deliveries, file_names: Sequence[str] | None = None, utf8: bool = True
+        cls,
+        deliveries: Deliveries,
+        file_names: Sequence[str] | None = None,
+        utf8: bool = True,
+        path: str | None = None,
     ) -> TransportFiles:
-        """Read and check the files, or just those of the given names, in a single pass."""
+        """Read and check the files, or just those of the given names, in a single pass.
+
+        The blocks go to ``path``, which must be new. Without ``utf8``, any text bytes are sound.
+        """
         spark = deliveries.files.sparkSession
         chosen = deliveries if file_names is None else deliveries.named(file_names)
-        checked, path = _check(chosen.blocks(), utf8), fresh_folder(spark, "xpt-blocks")
+        path = path or fresh_folder(spark, "xpt-blocks")
+        checked = _check(chosen.blocks(), utf8)
         writer = checked.write.options(**_STAGING_OPTIONS)
         writer.parquet(path, partitionBy=None if file_names is None else "dataset")
         staged = spark.read.schema(checked.schema).parquet(path)
@@ -79,8 +88,8 @@ class TransportFiles:
             F.explode(F.sequence(F.lit(0), "last_block")).alias("_block"),
         )
         blocks = self.blocks.select(
-            *[F.col("file_id").alias("_file"), F.col("block_no").alias("_block")],
-            *["data", "row_width", "rows_before", "n_block_rows"],
+            F.col("file_id").alias("_file"), F.col("block_no").alias("_block"),
+            "data", "row_width", "rows_before", "n_block_rows",
         )
         # Joining block by block keeps a large file spread over the cluster.
         return (
@@ -103,10 +112,7 @@ class TransportFiles:
         Those in ``numbers`` are doubles and the others text. A variable that a file lacks is
         null, and so is one that it stores in the other type, unless ``convert`` is set.
         """
-        places = [
-            cells.find_variable("variables", name.upper()).alias(f"_place{i}")
-            for i, name in enumerate(names)
-        ]
+        places = [cells.place_of(name.upper()).alias(f"_place{i}") for i, name in enumerate(names)]
         as_text = cells.cell_as_text if convert else cells.text_cell
         as_number = cells.cell_as_number if convert else cells.number_cell
         values = [
@@ -196,7 +202,7 @@ def _check(blocks: DataFrame, utf8: bool) -> DataFrame:
 
     file = F.struct(*FILE_COLUMNS, "header", "members_in_header")
     return blocks.withColumn("row_width", F.col("header.member.row_width")).select(
-        *["file_id", "block_no", "data", "row_width", "rows_before", "n_block_rows"],
+        "file_id", "block_no", "data", "row_width", "rows_before", "n_block_rows",
         F.when(F.col("block_no") == 0, file).alias("file"),
         layout.count_member_headers("data").alias("n_members"),
         (once(_block_records(), all_valid) if utf8 else F.lit(True)).alias("valid_text"),
@@ -234,4 +240,5 @@ def _catalogue(checked: DataFrame) -> DataFrame:
             if_sound.n_rows.alias("n_rows"),
             "last_block",
         )
+        .withColumn("places", cells.places_by_name(F.col("variables")))
     )

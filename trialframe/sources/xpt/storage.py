@@ -34,9 +34,14 @@ def list_entries(file_system: FileSystem, folders: Batches) -> Batches:
     """For each ``path``, yield the entries in it, except hidden ones such as ``_SUCCESS``."""
     for folder in _rows(folders):
         entries = [
-            {"path": e.path, "is_file": e.is_file, "n_bytes": e.size or 0, "modified": e.mtime_ns or 0}
-            for e in file_system.get_file_info(FileSelector(folder["path"]))
-            if not e.base_name.startswith((".", "_"))
+            {
+                "path": entry.path,
+                "is_file": entry.is_file,
+                "n_bytes": entry.size or 0,
+                "modified": (entry.mtime_ns or 0) // 1000,
+            }
+            for entry in file_system.get_file_info(FileSelector(folder["path"]))
+            if not entry.base_name.startswith((".", "_"))
         ]
         if entries:
             yield pa.RecordBatch.from_pylist(entries)

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.functions.codes import first_match
+from trialframe.functions.names import struct_of
 from trialframe.functions.text import is_filled
-from trialframe.operators.ordering import overall, position, scan_groups
+from trialframe.operators.ordering import position, scan_groups
+from trialframe.operators.skew import find_hot_keys, salted_join
 from trialframe.sources import paths
 from trialframe.sources.csv import write_csv
 from trialframe.sources.xpt import cells, layout, storage
-from trialframe.sources.xpt.deliveries import spread
+from trialframe.workspace import checkpoint
 
 ROWS_PER_BLOCK = 500
 # Dates are stored as days since 1960-01-01, which is this long before 1970-01-01.
@@ -69,46 +71,59 @@ def write_xpt(
     if invalid := [name for name in (member, *df.columns) if not _SAS_NAME.fullmatch(name)]:
         raise ValueError(f"names must be up to 8 letters, digits or underscores: {invalid}")
     file_system, base = storage.open_file_system(paths.qualified_uri(df.sparkSession, path))
-    file = F.concat(_folder_name(by), F.lit(f"/{member.lower()}.xpt"))
-
-    lengths = {
-        f"_width_{field.name}": overall(F.max, F.octet_length(field.name))
-        for field in filter(_is_text, df.schema)
-    }
-    widths = [
-        F.greatest(f"_width_{field.name}", F.lit(1)) if _is_text(field) else F.lit(layout.NUMBER_BYTES)
-        for field in df.schema
-    ]
-    reason = unwritable_reason(df, by)
-    record = F.when(reason.isNotNull(), F.raise_error(reason)).otherwise(
-        F.concat(*map(_encode, df.schema, widths))
-    )
-    rows = F.sort_array(F.collect_list(F.struct("_row_no", record.alias("record")))).record
-    blocks = (
-        scan_groups(df, [by], order, {"_row_no": position(), "_n": overall(F.sum, F.lit(1)), **lengths})
-        .groupBy(by, F.floor((F.col("_row_no") - 1) / ROWS_PER_BLOCK).alias("_block_no"))
-        .agg(
-            _join_bytes(rows).alias("rows"),
-            F.any_value(F.array(*widths)).alias("widths"),
-            F.max(F.when(F.col("_row_no") == F.col("_n"), F.col("_n"))).alias("n_rows_if_last"),
-        )
-    )
+    files = checkpoint(_plan_files(df, member, by))
+    write_csv(files.select(by, "file", "n_rows"), path)
 
     header = _header(member, df.schema, labels or {}, F.col("widths"))
-    n_spaces = F.pmod(-F.col("n_rows_if_last") * _total(F.col("widths")), layout.RECORD_BYTES)
+    n_spaces = F.pmod(-F.col("n_rows") * _total(F.col("widths")), layout.RECORD_BYTES)
     padding = F.repeat(F.lit(" "), n_spaces.cast("int")).cast("binary")
-    pieces = blocks.select(
-        F.concat(F.lit(f"{base}/"), file).alias("path"),
-        "_block_no",
-        _join_bytes(F.array(F.when(F.col("_block_no") == 0, header), "rows", padding)).alias("bytes"),
+    ends = F.array(
+        struct_of(block_no=-1, bytes=header), struct_of(block_no=F.col("n_rows"), bytes=padding)
     )
+    pieces = _encode_blocks(df, files, by, order).unionByName(files.select("file", F.inline(ends)))
 
-    write_csv(df.groupBy(by).agg(F.count("*").alias("n_rows")).withColumn("file", file), path)
-    in_order = spread(pieces, "path").sortWithinPartitions("path", "_block_no")
+    located = pieces.withColumn("path", F.concat(F.lit(f"{base}/"), "file"))
+    in_order = located.repartition("path").sortWithinPartitions("path", "block_no")
     written = in_order.mapInArrow(partial(storage.write_files, file_system), "path string")
     written.write.format("noop").mode("overwrite").save()
 
 
+def _plan_files(df: DataFrame, member: str, by: str) -> DataFrame:
+    """Each group's ``file``, ``n_rows`` and the ``widths`` of its variables."""
+
+    def width(field: T.StructField) -> Column:
+        if _is_text(field):
+            return F.greatest(F.max(F.octet_length(field.name)), F.lit(1))
+        return F.lit(layout.NUMBER_BYTES)
+
+    return (
+        df.groupBy(by)
+        .agg(F.count("*").alias("n_rows"), F.array(*map(width, df.schema)).alias("widths"))
+        .withColumn("file", F.concat(_folder_name(by), F.lit(f"/{member.lower()}.xpt")))
+    )
+
+
+def _encode_blocks(df: DataFrame, files: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+    """The ``file``, ``block_no`` and ``bytes`` of each run of consecutive rows."""
+    hot = find_hot_keys(df, [by])
+    numbered = scan_groups(df, [by], order, {"row_number": position()}, hot)
+    # These names are too long for variables, so they cannot clash with any.
+    layouts = files.select(by, "file", "widths").toDF(by, "target_file", "target_widths")
+    reason = unwritable_reason(df, by)
+    values = [_encode(field, F.col("target_widths")[i]) for i, field in enumerate(df.schema)]
+    record = F.when(reason.isNull(), F.concat(*values)).otherwise(F.raise_error(reason))
+    return (
+        salted_join(numbered, layouts, [by], hot=hot, spread_by=["row_number"])
+        .select(
+            F.col("target_file").alias("file"),
+            F.floor((F.col("row_number") - 1) / ROWS_PER_BLOCK).alias("block_no"),
+            F.struct("row_number", record.alias("record")).alias("row"),
+        )
+        .groupBy("file", "block_no")
+        .agg(_join_bytes(F.sort_array(F.collect_list("row")).record).alias("bytes"))
+    )
+
+
 def _is_text(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.StringType)
 

@@ -15,7 +15,8 @@ from string import Template
 def statement(name: str) -> str:
     """The complete statement of that name, over views named like the input tables."""
     template = Template(_files()[name].read_text(encoding="utf-8").strip())
-    return template.substitute({part: f"({statement(part)})" for part in template.get_identifiers()})
+    parts = {part: f"({statement(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)
 
 
 def has_statement(name: str) -> bool:

@@ -13,6 +13,7 @@ from trialframe.plans.transport.domains import unpack
 from trialframe.sources.stored import StoredTable
 from trialframe.sources.xpt import Deliveries, TransportFiles, cells
 from trialframe.sources.xpt.reader import SOUND
+from trialframe.workspace import scratch_folder
 
 _DATASET = ("folder", "file_name")
 
@@ -41,7 +42,7 @@ class IngestedFiles:
         """The ledger: each data set's deliveries, rejections, and the file that is loaded."""
         loaded = F.col("loaded")
         return self._ledger.read().select(
-            *[*_DATASET, "n_deliveries", "n_rejected"],
+            *_DATASET, "n_deliveries", "n_rejected",
             loaded.file_id.alias("loaded_file_id"),
             loaded.n_rows.alias("n_rows"),
             loaded.n_subjects.alias("n_subjects"),
@@ -66,22 +67,25 @@ class IngestedFiles:
         """Check, decode and book a batch of delivered files, once."""
         if self._ledger.has_batch(batch_id):
             return
-        files = TransportFiles.stage(Deliveries.from_table(deliveries))
-        catalogue = files.catalogue.withColumn("file_name", F.col("dataset"))
-        is_sound = F.col("status") == SOUND
-        unsound = catalogue.where(~is_sound).select("file_id", "status")
-        self.quarantine.write(batch_id, deliveries.join(unsound, "file_id"))
-
-        places = cells.placements("variables").alias("places")
-        packed = F.transform("places", lambda place: cells.cell_as_text(place)).alias("cells")
-        records = files.raw_records(catalogue, [*_DATASET, "file_id", places])
-        self._records.write(batch_id, records.select(*_DATASET, "file_id", "row_no", packed))
-
+        with scratch_folder(self.spark, "xpt-blocks") as staging:
+            files = TransportFiles.stage(Deliveries.from_table(deliveries), path=staging)
+            catalogue = files.catalogue.withColumn("file_name", F.col("dataset"))
+            unsound = catalogue.where(F.col("status") != SOUND).select("file_id", "status")
+            self.quarantine.write(batch_id, deliveries.join(unsound, "file_id"))
+
+            records = files.raw_records(catalogue, [*_DATASET, "file_id", "places"])
+            packed = records.withColumn("cells", cells.all_cells()).drop("places", "record")
+            self._records.write(batch_id, packed)
+            self._ledger.write(batch_id, self._book(files, catalogue))
+
+    def _book(self, files: TransportFiles, catalogue: DataFrame) -> DataFrame:
+        """The new ledger rows of the data sets that these files belong to."""
         subjects = (
             files.records(catalogue, ["usubjid"], keep=["file_id"], convert=True)
             .groupBy("file_id")
             .agg(F.count_distinct("usubjid").alias("n_subjects"))
         )
+        is_sound = F.col("status") == SOUND
         loaded = F.struct("file_id", "n_rows", "n_subjects", "variables")
         entries = (
             catalogue.join(subjects, "file_id", "left")
@@ -96,12 +100,11 @@ class IngestedFiles:
         if self._ledger.exists():
             touched = catalogue.select(*_DATASET).distinct()
             entries = entries.unionByName(self._ledger.read(only=touched))
-        booked = entries.groupBy(*_DATASET).agg(
+        return entries.groupBy(*_DATASET).agg(
             F.sum("n_deliveries").alias("n_deliveries"),
             F.sum("n_rejected").alias("n_rejected"),
             F.max_by("loaded", "loaded.file_id").alias("loaded"),
         )
-        self._ledger.write(batch_id, booked)
 
     @property
     def _ledger(self) -> StoredTable:

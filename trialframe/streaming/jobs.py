@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialframe.plans.subjects.facts import unique_subjects
 from trialframe.sources.tables import read_domain
 from trialframe.streaming import monitors
 from trialframe.streaming.ingest import IngestedFiles
 from trialframe.streaming.runner import TableSink, read_feed, run_available
 from trialframe.streaming.severity import SeverityCounts
-from trialframe.workspace import fresh_folder
+from trialframe.workspace import checkpoint, fresh_folder
 
 
 def stream_xpt_ingest(
@@ -29,7 +30,8 @@ def stream_severity_by_arm(
 ) -> DataFrame:
     """Keep running counts of event records by study, actual arm and severity."""
     output_dir = output_dir or fresh_folder(spark, "severity-stream")
-    stored = SeverityCounts(read_domain(spark, data_dir, "dm"), output_dir)
+    dm = read_domain(spark, data_dir, "dm").select("usubjid", "studyid", "actarm")
+    stored = SeverityCounts(checkpoint(unique_subjects(dm)), output_dir)
     return run_available(read_feed(spark, data_dir, "sdtm_ae"), stored, output_dir, "append")
 
 
@@ -39,7 +41,8 @@ def stream_ae_dedupe(
     """Pass each event record on once, dropping resent copies but keeping corrections."""
     new_records = monitors.first_sightings(read_feed(spark, data_dir, "sdtm_ae"))
     output_dir = output_dir or fresh_folder(spark, "dedupe-stream")
-    return run_available(new_records, TableSink(spark, f"{output_dir}/events"), output_dir, "update")
+    stored = TableSink(spark, f"{output_dir}/events")
+    return run_available(new_records, stored, output_dir, "update")
 
 
 def stream_end_of_study(

@@ -89,7 +89,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int) -> Dat
         ae.where(is_filled("usubjid"))
         .withColumn("onset", parse_date("aestdtc"))
         .select(
-            *[F.col(INPUT_ORDER).alias("ae_rec_no"), "usubjid", "aedecod", "onset"],
+            F.col(INPUT_ORDER).alias("ae_rec_no"), "usubjid", "aedecod", "onset",
             period("onset").alias("period"),
             F.pmod(F.hash(INPUT_ORDER), MATCH_SALTS).alias("salt"),
         )
@@ -99,7 +99,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int) -> Dat
         exits.join(events, ["usubjid", "period", "salt"])
         .where(days_before.between(0, max_days_before))
         .select(
-            *["ds_rec_no", "ae_rec_no", "usubjid", "dsdecod"],
+            "ds_rec_no", "ae_rec_no", "usubjid", "dsdecod",
             F.col("eosdt").alias("exit_date"),
             "aedecod",
             days_before.alias("days_before"),

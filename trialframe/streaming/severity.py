@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.plans.events.analysis import events_without_subject
-from trialframe.plans.subjects.facts import unique_subjects
 from trialframe.sources.stored import StoredTable
 from trialframe.workspace import checkpoint
 
@@ -17,24 +16,24 @@ _CELL = ("studyid", "actarm", "aesev")
 
 @dataclass(frozen=True)
 class SeverityCounts:
-    """The counts below ``path``, for the subjects in a fixed demographics table.
+    """The counts below ``path``, for a fixed table with one row per subject.
 
     The stored counts are the state. That lets a batch be counted per subject before it meets
     demographics, which a join in the stream itself would have to do row by row.
     """
 
-    dm: DataFrame
+    subjects: DataFrame
     path: str
 
     @property
     def counts(self) -> StoredTable:
         """``n`` and ``last_loaded_at`` per study, actual arm and severity."""
-        return StoredTable(self.dm.sparkSession, f"{self.path}/counts", _CELL)
+        return StoredTable(self.subjects.sparkSession, f"{self.path}/counts", _CELL)
 
     @property
     def quarantine(self) -> StoredTable:
         """The events that belong to no subject."""
-        return StoredTable(self.dm.sparkSession, f"{self.path}/quarantine")
+        return StoredTable(self.subjects.sparkSession, f"{self.path}/quarantine")
 
     def exists(self) -> bool:
         """Whether any batch has been counted."""
@@ -48,11 +47,11 @@ class SeverityCounts:
         """Count a batch of events, once."""
         if self.counts.has_batch(batch_id):
             return
-        self.quarantine.write(batch_id, events_without_subject(events, self.dm))
+        self.quarantine.write(batch_id, events_without_subject(events, self.subjects))
         per_subject = events.groupBy("usubjid", "aesev").agg(
             F.count("*").alias("n"), F.max("loaded_at").alias("last_loaded_at")
         )
-        cells = _total(per_subject.join(unique_subjects(self.dm), "usubjid"))
+        cells = _total(per_subject.join(self.subjects, "usubjid"))
         if self.counts.exists():
             cells = checkpoint(cells)
             cells = _total(cells.unionByName(self.counts.read(only=cells)))

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.errors import ConfigurationError
+from trialframe.sources import paths
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +38,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trialframe/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like :func:`fresh_folder`, but this new folder is removed when the block ends."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = paths.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
