@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, query, rows_of
-from trialframe.errors import DataError
+from trialframe.errors import DataError, MissingInputError
 from trialframe.operators.qualifiers import attach_qualifiers, suffix_clashes
 from trialframe.plans.qualifiers import jobs
+from trialframe.plans.qualifiers.loading import read_merged_domain
 from trialframe.sources.tables import read_domain
 
 
@@ -101,6 +102,14 @@ def test_too_many_names_fail_instead_of_being_cut(parent, supp, configure):
         attach_qualifiers(parent, supp(*[("", "", name, "x") for name in "ABC"]), "DS")
 
 
+def test_a_domain_must_exist_but_its_qualifiers_need_not(spark, sample_dir):
+    assert "safety" in read_merged_domain(spark, sample_dir, "DM").columns
+    ex = read_merged_domain(spark, sample_dir, "EX")
+    assert ex.columns == read_domain(spark, sample_dir, "EX").columns
+    with pytest.raises(MissingInputError, match="sdtm_lb"):
+        read_merged_domain(spark, sample_dir, "LB")
+
+
 def test_demographics_are_exported_with_sorted_qualifiers(spark, sample_dir, tmp_path):
     jobs.merge_supp_subject(spark, sample_dir, str(tmp_path))
     dm = read_domain(spark, sample_dir, "dm")
@@ -121,6 +130,13 @@ def test_record_merge_quarantines_or_fails(spark, awkward_dir, tmp_path):
     assert_rows(problems, [("bad_key",), ("unknown_idvar",)])
 
 
+def test_discovered_event_qualifiers_include_the_standard_ones(spark, larger_sample_dir, at_scale):
+    everything = jobs.merge_supp_mixed(spark, larger_sample_dir, names=None)
+    standard = jobs.merge_supp_mixed(spark, larger_sample_dir)
+    assert {"aeterm1", "aeterm10"} <= set(everything.columns)
+    assert_rows(everything.select(*standard.columns), rows_of(standard))
+
+
 def test_merging_split_qualifiers_restores_the_values(spark, awkward_dir, tmp_path):
     qualifiers = jobs.supp_split(spark, awkward_dir, str(tmp_path)).withColumn("rec_no", F.lit(1))
     narrow = spark.read.parquet(f"{tmp_path}/ae")

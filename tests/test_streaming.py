@@ -10,9 +10,11 @@ from tests.support.compare import assert_matches_statement, assert_rows, query
 from tests.support.studies import delivered_files
 from tests.support.tables import write_tables
 from trialframe.catalogue import JOBS
+from trialframe.session import RECOMMENDED_SETTINGS
 from trialframe.sources.stored import StoredTable
 from trialframe.statements import statement
 from trialframe.streaming.ingest import IngestedFiles
+from trialframe.streaming.runner import BATCH_BYTES_SETTING
 
 FEEDS = {
     "stream_severity_by_arm": ["sdtm_ae"],
@@ -62,6 +64,13 @@ def test_batches_and_stops_do_not_change_the_result(spark, run_with_mishaps, nam
         assert_rows(quarantine.select("rec_no"), query(data_dir, orphans))
 
 
+@pytest.mark.parametrize("name", ["stream_ae_dedupe", "stream_withdrawal_match"])
+def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path, configure, name):
+    configure(RECOMMENDED_SETTINGS | {BATCH_BYTES_SETTING: 1, "spark.sql.shuffle.partitions": 2})
+    assert_matches_statement(JOBS[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
+    assert len(list(tmp_path.glob("*/*-changes-*"))) == 3
+
+
 def test_ingest_keeps_the_latest_sound_delivery(spark, run_with_mishaps):
     ledger, data_dir, output = run_with_mishaps("stream_xpt_ingest", ["xpt_files"])
     files, by_name = delivered_files(data_dir), defaultdict(list)

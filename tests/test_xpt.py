@@ -3,6 +3,7 @@
 import io
 from dataclasses import replace
 from datetime import date
+from random import Random
 
 import pandas as pd
 import pytest
@@ -112,6 +113,21 @@ def test_each_kind_of_damage_gets_its_status(spark, tmp_path):
     assert dict(rows_of(on_disk.select("folder", "status"))) == statuses
 
 
+def test_no_random_damage_stops_a_scan(spark):
+    random, damaged = Random(3), []
+    for _ in range(1_500):
+        data = bytearray(SOUND)
+        for _ in range(random.randint(1, 3)):
+            data[random.randrange(len(data))] = random.choice(b"\0\x01\x7f\x80\xff 09")
+        length = random.choice([len(data), random.randrange(0, len(data), 40)])
+        damaged.append(bytes(data[:length]))
+    files = TransportFiles.stage(deliveries(spark, *damaged))
+    sound = files.catalogue.where("status = 'ok'").collect()
+    assert 0 < len(sound) < len(damaged)
+    n_cells = sum(file.n_rows * len(file.variables) for file in sound)
+    assert len(rows_of(files.cells(files.catalogue))) == n_cells
+
+
 def test_blank_rows_are_padding_only_within_the_last_79_bytes(spark):
     narrow = [Var("A", True, 10)]
     contents = [[], [""], ["a"], ["a", "", "b", ""], ["a"] * 8, ["a"] * 8 + [""] * 3]
@@ -152,8 +168,8 @@ def test_a_folder_is_read_as_one_typed_table(spark, tmp_path):
 
 @pytest.mark.parametrize(("encoding", "expected"), [(None, b"it\x92s"), ("cp1252", "it’s")])
 def test_text_as_raw_bytes_or_in_a_code_page(spark, tmp_path, encoding, expected):
-    root = store(tmp_path, a=make_xpt("T", VARIABLES, [(b"it\x92s", None)]))
-    assert_rows(read_xpt(spark, root, "t.xpt", encoding), [("a", 1, expected, None)])
+    root = store(tmp_path, a=make_xpt("T", VARIABLES, [(b"it\x92s", None)]), b=SOUND)
+    assert_rows(read_xpt(spark, f"{root}/a/T.xpt", encoding=encoding), [("a", 1, expected, None)])
 
 
 def test_a_large_group_is_written_as_one_ordered_file(spark, tmp_path, at_scale):

@@ -19,6 +19,12 @@ def nan_to_null(number: ColumnOrName) -> Column:
     return F.when(~F.isnan(column(number)), column(number))
 
 
+def field_value(field: T.StructField) -> Column:
+    """A column of any type, with NaN read as missing if it is a floating-point one."""
+    floating = isinstance(field.dataType, T.DoubleType | T.FloatType)
+    return nan_to_null(field.name) if floating else column(field.name)
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and the infinities."""
     return F.abs(column(number)) < float("inf")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.functions.codes import any_of
 from trialframe.functions.names import column
-from trialframe.functions.numbers import nan_to_null
+from trialframe.functions.numbers import field_value
 from trialframe.functions.text import is_blank
 from trialframe.operators.counts import value_counts
 from trialframe.operators.reshape import literal_table, stack, stack_named
@@ -91,11 +91,6 @@ def _kind(data_type: T.DataType) -> str:
     return next(matches, data_type.typeName())
 
 
-def _value(field: T.StructField) -> Column:
-    floating = isinstance(field.dataType, T.DoubleType | T.FloatType)
-    return nan_to_null(field.name) if floating else column(field.name)
-
-
 def _cells(df: DataFrame) -> DataFrame:
     """Count equal cells. Each type has a slot of its own, so no value is converted to compare."""
     types = dict.fromkeys([T.StringType(), *(field.dataType for field in df.schema)])
@@ -104,7 +99,7 @@ def _cells(df: DataFrame) -> DataFrame:
     cells = [
         part
         for number, field in enumerate(df.schema, 1)
-        for part in (F.lit(number), *(empty | {field.dataType: _value(field)}).values())
+        for part in (F.lit(number), *(empty | {field.dataType: field_value(field)}).values())
     ]
     missing = ~any_of(map(F.isnotnull, slots.values()))
     return (
@@ -116,7 +111,7 @@ def _cells(df: DataFrame) -> DataFrame:
 
 
 def _null_counts(df: DataFrame) -> DataFrame:
-    nulls = [F.count_if(_value(field).isNull()).alias(field.name) for field in df.schema]
+    nulls = [F.count_if(field_value(field).isNull()).alias(field.name) for field in df.schema]
     return (
         df.agg(F.count("*").alias("_rows"), *nulls)
         .unpivot("_rows", None, "column_name", "nulls")

@@ -22,6 +22,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Any key beyond this many heavier ones holds under 1/2000 of the rows and needs no help.
 MAX_HOT_KEYS = 2_000
+# Counting this many of a key's rows gives its size to within about 5%.
+_COUNTED_ROWS_PER_HOT_KEY = 500
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -42,13 +44,24 @@ class HotKeys:
         return _key_hash(self.keys).isin(*self.hashes)
 
 
+def hot_key_rows(df: DataFrame) -> int:
+    """The number of rows above which the session counts a key as hot."""
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count rows per key, reading only the key columns, and return those above the threshold."""
-    threshold = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """Estimate the rows per key, reading only the key columns, and return the hot keys.
+
+    A key near the threshold may fall on either side of it, which affects only where its rows go.
+    """
+    threshold = hot_key_rows(df)
+    share = _COUNTED_ROWS_PER_HOT_KEY / max(threshold, _COUNTED_ROWS_PER_HOT_KEY)
     heaviest = (
-        df.groupBy(_key_hash(keys).alias("key_hash"))
+        df.select(_key_hash(keys).alias("key_hash"))
+        .sample(share, seed=0)
+        .groupBy("key_hash")
         .count()
-        .where(F.col("count") > threshold)
+        .where(F.col("count") > share * threshold)
         .orderBy(F.desc("count"), "key_hash")
         .limit(MAX_HOT_KEYS)
     )

@@ -18,7 +18,7 @@ from trialframe.functions.codes import first_match
 from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import parse_number
 from trialframe.operators.qualifiers import CLASH_SUFFIXES, WHOLE_SUBJECT, key_column_name
-from trialframe.operators.skew import salted_join
+from trialframe.operators.skew import find_hot_keys, hot_key_rows, salted_join
 from trialframe.plans.transport.folders import StudyFolders, file_name
 from trialframe.sources.xpt import TransportFiles, cells
 from trialframe.sources.xpt.reader import SOUND
@@ -67,6 +67,7 @@ class MergedDomains:
         ``also`` are added as text columns of their own.
         """
         loaded = tables.where((F.col("status") == LOADED) & F.col("domain_code").isin(*domains))
+        parents = loaded.select(*TABLE, "keys", "parent.*")
         named = [cells.cell_as_text(cells.place_of(n.upper())).alias(n) for n in ("usubjid", *also)]
         by = F.col("by")
         key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
@@ -74,10 +75,10 @@ class MergedDomains:
         # A record is looked up once per key column, and its own cells travel with the first.
         lookups = (
             self.files.only(*map(file_name, domains))
-            .raw_records(loaded.select(*TABLE, "keys", "parent.*"), [*TABLE, "keys", "places"])
+            .raw_records(parents, [*TABLE, "n_rows", "keys", "places"])
             .select("*", F.posexplode_outer("keys").alias("key_no", "by"))
             .select(
-                *TABLE, "row_no", "key_no", by.idvar.alias("idvar"), by.qnams.alias("qnams"),
+                *TABLE, "n_rows", "row_no", "key_no", "by.idvar", "by.qnams",
                 *named,
                 key.alias("key"),
                 own_cells.alias("own_cells"),
@@ -91,8 +92,9 @@ class MergedDomains:
         added = F.transform(F.coalesce("qnams", F.array()), lambda q: F.try_element_at("values", q))
         part = F.struct("key_no", F.concat("own_cells", added).alias("cells"))
         n_filled = F.coalesce(F.array_size(F.map_keys("values")), F.lit(0))
+        hot = find_hot_keys(lookups.where(F.col("n_rows") > hot_key_rows(lookups)), _LINK)
         return (
-            salted_join(lookups, values, _LINK, spread_by=["row_no"])
+            salted_join(lookups, values, _LINK, hot=hot, spread_by=["row_no"])
             .groupBy(*TABLE, "row_no", *also)
             .agg(
                 F.flatten(F.sort_array(F.collect_list(part)).cells).alias("cells"),

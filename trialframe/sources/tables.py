@@ -6,11 +6,10 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from trialframe.errors import MissingInputError
 from trialframe.functions.names import column
-from trialframe.functions.numbers import nan_to_null
+from trialframe.functions.numbers import field_value
 from trialframe.operators.columns import require_columns
 from trialframe.sources import paths
 
@@ -30,14 +29,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table of that name."""
+    return paths.exists(spark, table_path(data_dir, name))
+
+
+def require_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise :class:`MissingInputError` unless the folder holds a table of that name."""
+    if not has_table(spark, data_dir, name):
+        raise MissingInputError(f"the table {name} is missing from {data_dir}")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:
     """Read a table, failing with a plain message if it or a ``required`` column is absent."""
-    path = table_path(data_dir, name)
-    if not paths.exists(spark, path):
-        raise MissingInputError(f"the table {name} is missing: there is no {path}")
-    table = standardise(spark.read.parquet(path))
+    require_table(spark, data_dir, name)
+    table = standardise(spark.read.parquet(table_path(data_dir, name)))
     require_columns(table, required, name)
     return table
 
@@ -54,15 +62,7 @@ def read_domains(spark: SparkSession, data_dir: str, *domains: str) -> list[Data
 
 def standardise(df: DataFrame) -> DataFrame:
     """Apply the library's conventions: lower-case names, and null for a missing number."""
-    floating = T.DoubleType | T.FloatType
-    return df.select(
-        *[
-            (nan_to_null if isinstance(f.dataType, floating) else column)(f.name).alias(
-                f.name.lower()
-            )
-            for f in df.schema
-        ]
-    )
+    return df.select(*[field_value(field).alias(field.name.lower()) for field in df.schema])
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

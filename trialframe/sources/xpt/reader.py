@@ -141,11 +141,11 @@ class TransportFiles:
 def read_xpt(
     spark: SparkSession,
     location: str,
-    file_name: str,
+    file_name: str | None = None,
     encoding: str | None = "utf-8",
     skip_unsound: bool = False,
 ) -> DataFrame:
-    """Read the current ``file_name`` of every study at ``location`` as one typed table.
+    """Read one file, or the current ``file_name`` of every study in a folder, as a typed table.
 
     The columns are ``folder``, ``row_no`` and every variable in the files' headers, in lower
     case. A variable that some files store as text and others as a number becomes text.
@@ -153,8 +153,11 @@ def read_xpt(
     :param encoding: UTF-8, a single-byte code page, or ``None`` to get text as raw bytes.
     :param skip_unsound: warn about unsound files and leave them out, instead of failing.
     """
+    if file_name is None and not location.lower().endswith(".xpt"):
+        raise ValueError(f"say which file of each study in {location} to read")
     utf8 = encoding is not None and codecs.lookup(encoding).name == "utf-8"
-    staged = TransportFiles.stage(Deliveries.at(spark, location), [file_name], utf8)
+    names = None if file_name is None else [file_name]
+    staged = TransportFiles.stage(Deliveries.at(spark, location), names, utf8)
     files = current_files(staged.catalogue)
     unsound = files.where(F.col("status") != SOUND).select("folder", "file_name", "status")
     if examples := unsound.take(EXAMPLES_IN_ERRORS):
@@ -164,7 +167,7 @@ def read_xpt(
 
     is_text = _pooled_variables(files)
     if not is_text:
-        raise MissingInputError(f"there is no readable {file_name} at {location}")
+        raise MissingInputError(f"there is no readable {file_name or 'file'} at {location}")
     numbers = [name for name, text in is_text.items() if not text]
     table = staged.records(files, list(is_text), numbers, convert=True)
     if utf8:

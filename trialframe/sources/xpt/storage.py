@@ -31,8 +31,10 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def list_entries(file_system: FileSystem, folders: Batches) -> Batches:
-    """For each ``path``, yield the entries in it, except hidden ones such as ``_SUCCESS``."""
+    """Yield what is in each ``path``, or the file itself, except hidden names like ``_SUCCESS``."""
     for folder in _rows(folders):
+        itself = file_system.get_file_info(folder["path"])
+        found = [itself] if itself.is_file else file_system.get_file_info(FileSelector(itself.path))
         entries = [
             {
                 "path": entry.path,
@@ -40,7 +42,7 @@ def list_entries(file_system: FileSystem, folders: Batches) -> Batches:
                 "n_bytes": entry.size or 0,
                 "modified": (entry.mtime_ns or 0) // 1000,
             }
-            for entry in file_system.get_file_info(FileSelector(folder["path"]))
+            for entry in found
             if not entry.base_name.startswith((".", "_"))
         ]
         if entries:

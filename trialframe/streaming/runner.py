@@ -8,10 +8,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialframe.errors import MissingInputError
-from trialframe.sources import paths
 from trialframe.sources.stored import StoredTable
-from trialframe.sources.tables import standardise, table_path
+from trialframe.sources.tables import require_table, standardise, table_path
 
 FEED_SCHEMAS = {
     "sdtm_ae": """
@@ -30,8 +28,7 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table by its declared schema. New files in its folder are new rows."""
-    if not paths.exists(spark, table_path(data_dir, name)):
-        raise MissingInputError(f"the table {name} is missing from {data_dir}")
+    require_table(spark, data_dir, name)
     # Spark streams a single file only if a pattern names it; a folder works either way.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).option(
