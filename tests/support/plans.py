@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ def plan_of(df: DataFrame) -> str:
 
 
 def assert_scalable(df: DataFrame) -> None:
-    """No join without a key, and no Python on the rows."""
+    """No join without a key, no window without a partition, and no Python on the rows."""
     plan = plan_of(df)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert not [operator for operator in _UNSCALABLE if operator in plan]

@@ -103,6 +103,13 @@ def test_each_source_is_shuffled_once(spark, sample_dir, at_scale):
     assert plan_of(build_adsl(read_sources(spark, sample_dir))).count("Exchange") == 4
 
 
+def test_scans_read_only_what_is_needed(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    plan = plan_of(build_adsl(read_sources(spark, sample_dir)))
+    assert "ReadSchema: struct<usubjid:string,exstdtc:string,exendtc:string>" in plan
+    assert "EqualTo(dscat,DISPOSITION EVENT)" in plan and "EqualTo(rdomain,DM)" in plan
+
+
 def test_bad_keys_are_withheld_or_fail_before_any_write(spark, study_dir, tmp_path):
     tables, output = study(), tmp_path / "out"
     tables["sdtm_dm"] += [{"usubjid": "A"}, {"usubjid": None}]

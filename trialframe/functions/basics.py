@@ -1,7 +1,8 @@
-"""Naming columns and struct fields."""
+"""Making columns from names and from Python values."""
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.sql import Column
@@ -20,3 +21,8 @@ def column(value: ColumnOrName) -> Column:
 def struct_of(**fields: Any) -> Column:
     """A struct of columns or constants, named by keyword. Text is a constant here, not a name."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """A large or nested constant. ``F.lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -11,7 +11,7 @@ from typing import Any, Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 
 
 def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:

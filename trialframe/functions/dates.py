@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 from trialframe.functions.text import is_filled
 
 # Spark's casts also accept '2020-3-5' and padded text, so the shape is checked first.

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 
 # Doubles hold every whole number up to here exactly.
 MAX_WHOLE_NUMBER = 10**15

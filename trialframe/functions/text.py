@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.errors import MissingInputError
+from trialframe.functions.basics import column
 from trialframe.functions.binary import is_utf8
 from trialframe.functions.codes import all_matches, any_of
-from trialframe.functions.names import column
 
 
 def require_columns(df: DataFrame, names: Iterable[str], table_name: str = "the table") -> None:

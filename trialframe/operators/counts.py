@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import ColumnOrName, column, struct_of
 from trialframe.functions.codes import bin_numeric
-from trialframe.functions.names import ColumnOrName, column, struct_of
 from trialframe.functions.numbers import is_finite
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.ordering import position, scan_groups, top_rows
@@ -30,12 +30,12 @@ def total_within(*names: str, count: ColumnOrName = "n") -> Column:
 
 def rank_counts(counts: DataFrame, name: str) -> DataFrame:
     """Number a frequency table by falling count (``count_rank``) and by value (``label_rank``)."""
-    ranked = checkpoint(counts)
-    hot = find_hot_keys(ranked, [])
+    ranked = checkpoint(counts.withColumn("_variable", F.lit(name)))
+    hot = find_hot_keys(ranked, ["_variable"])
     for rank, order in {"count_rank": [F.desc("n"), name], "label_rank": [name]}.items():
-        ranked = scan_groups(ranked, [], order, {rank: position()}, hot)
+        ranked = scan_groups(ranked, ["_variable"], order, {rank: position()}, hot)
         ranked = ranked.withColumn(rank, F.col(rank).cast("int"))
-    return ranked
+    return ranked.drop("_variable")
 
 
 def top_values(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 
 # A page is 64 consecutive days, so that a set of its days fits the bits of one long.
 _PAGE_BITS = 6

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import column, struct_of
+from trialframe.functions.basics import column, struct_of
 from trialframe.operators.columns import rename_columns
 from trialframe.operators.skew import salted_join
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.errors import KeyViolationError
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column
 from trialframe.operators import INPUT_ORDER
 
 EXAMPLES_IN_ERRORS = 5

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column, constant
 from trialframe.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from trialframe.workspace import checkpoint
 
@@ -32,6 +32,9 @@ class Measure:
     """The final value, from the value within the range and the one taken over."""
 
 
+Scan = Callable[[DataFrame, Mapping[str, Measure]], DataFrame]
+
+
 def running_sum(value: ColumnOrName) -> Measure:
     """The sum of a non-null ``value`` over the group's rows up to and including this one."""
     start = Window.unboundedPreceding
@@ -84,30 +87,48 @@ def scan_groups(
 
     ``order`` has to tell the rows of a group apart. Pass ``hot`` to reuse an earlier count.
     """
+    return scan_in_steps(df, group, order, lambda rows, scan: scan(rows, measures), hot)
+
+
+def scan_in_steps(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    steps: Callable[[DataFrame, Scan], DataFrame],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Like :func:`scan_groups`, where a later scan depends on the result of an earlier one.
+
+    ``steps`` gets whole groups' rows and the ``scan`` that suits them: once for the ordinary
+    groups, and once for the hot ones if there are any.
+    """
+    window = Window.partitionBy(*group).orderBy(*order)
+
+    def by_window(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        return rows.withColumns({name: m.over_rows(window) for name, m in measures.items()})
+
+    def by_range(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        return _scan_by_range(rows, group, order, measures)
+
     if hot is None:
         hot = find_hot_keys(df, group)
-    window = Window.partitionBy(*group).orderBy(*order)
-    ordinary = df.where(~hot.is_hot) if hot else df
-    scanned = ordinary.withColumns({name: m.over_rows(window) for name, m in measures.items()})
     if not hot:
-        return scanned
-    return scanned.unionByName(_scan_by_range(df.where(hot.is_hot), group, order, measures))
+        return steps(df, by_window)
+    ordinary = steps(df.where(~hot.is_hot), by_window)
+    return ordinary.unionByName(steps(df.where(hot.is_hot), by_range))
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort a whole table and put a gapless number from 1 in front, with a single shuffle."""
     ranged = _sorted_ranges(df, order)
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     # One row per shuffle partition.
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("n"), F.min("_index").alias("first_index"))
-        .select("_range", (rows_before - F.col("first_index") + 1).alias("_shift"))
-    )
-    return ranged.join(F.broadcast(shifts), "_range").select(
-        (F.col("_index") + F.col("_shift")).alias(name), *map(column, df.columns)
-    )
+    extents = ranged.groupBy("_range").agg(F.min("_index"), F.count("*")).collect()
+    shifts, next_number = [0] * shuffle_partitions(df), 1
+    for range_no, first_index, n_rows in sorted(extents):
+        shifts[range_no] = next_number - first_index
+        next_number += n_rows
+    number = F.col("_index") + constant(shifts, "array<long>")[F.col("_range")]
+    return ranged.select(number.alias(name), *map(column, df.columns))
 
 
 def top_rows(
@@ -117,9 +138,11 @@ def top_rows(
 
     Spark applies the limit before the shuffle too, so each task passes on ``k`` rows per group.
     """
-    candidates = df if by else df.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn(name, rank).where(F.col(name) <= k)
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn(name, rank).where(F.col(name) <= k)
+    first = df.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def _neighbour(
@@ -156,7 +179,7 @@ def _scan_by_range(
     measures: Mapping[str, Measure],
 ) -> DataFrame:
     # As a struct, a group with null key parts still matches itself in the join below.
-    ranged = _sorted_ranges(df, [*group, *order]).withColumn("_group", F.struct(F.lit(0), *group))
+    ranged = _sorted_ranges(df, [*group, *order]).withColumn("_group", F.struct(*group))
     ranges = Window.partitionBy("_group").orderBy("_range")
     rows = Window.partitionBy("_group", "_range").orderBy("_index")
     # At most one row per shuffle partition plus one per hot key.
@@ -175,8 +198,10 @@ def _scan_by_range(
         name: m.stitch(m.over_rows(rows), F.col("_carried")[name], rows)
         for name, m in measures.items()
     }
+    # Copies compress so well that adaptive execution would merge their ranges into one task again.
     return (
-        ranged.join(F.broadcast(carried), ["_group", "_range"])
+        ranged.repartitionById(shuffle_partitions(df), "_range")
+        .join(F.broadcast(carried), ["_group", "_range"])
         .withColumns(stitched)
         .drop("_group", "_range", "_index", "_carried")
     )

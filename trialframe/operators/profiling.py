@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.functions.basics import column
 from trialframe.functions.codes import any_of
-from trialframe.functions.names import column
 from trialframe.functions.numbers import field_value
 from trialframe.functions.text import is_blank
 from trialframe.operators.counts import value_counts

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.errors import DataError
+from trialframe.functions.basics import column
 from trialframe.functions.codes import first_match
-from trialframe.functions.names import column
 from trialframe.functions.numbers import cast_like, format_number, is_whole
 from trialframe.functions.text import has_content, is_filled
 from trialframe.operators import INPUT_ORDER

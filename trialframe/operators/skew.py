@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.names import column
+from trialframe.functions.basics import column
 from trialframe.operators import INPUT_ORDER
 
 HOT_KEY_ROWS_SETTING = "spark.trialframe.hotKeyRows"
@@ -112,4 +112,4 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *map(column, keys))
+    return F.xxhash64(*map(column, keys))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialframe.functions.names import column
+from trialframe.functions.basics import column
 from trialframe.functions.numbers import nan_to_null
 from trialframe.operators.ordering import overall, running_sum, scan_groups
 from trialframe.workspace import checkpoint

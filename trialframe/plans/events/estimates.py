@@ -77,6 +77,7 @@ def estimate_frequent_wordings(ae: DataFrame, min_share: float) -> DataFrame:
         )
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Unlike a global aggregate, a group does not try to merge when there is no sketch at all.
         .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(leading), "n_total")

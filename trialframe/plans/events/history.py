@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.keys import last_per_key
-from trialframe.operators.ordering import following, position, previous, scan_groups
-from trialframe.operators.skew import find_hot_keys
+from trialframe.operators.ordering import Scan, following, position, previous, scan_in_steps
 from trialframe.sources.stored import StoredTable
 
 RECORD_KEY = ("usubjid", "aeseq")
@@ -27,16 +26,15 @@ def has_key() -> Column:
 
 def trace_versions(ae: DataFrame) -> DataFrame:
     """One row per version of a record, with the period in which it was current."""
-    rows = ae.where(has_key()).select(*RECORD_KEY, *ARRIVAL_ORDER, *AUDITED_COLUMNS)
-    hot = find_hot_keys(rows, RECORD_KEY)
     content = F.struct(*AUDITED_COLUMNS)
-    changes = (
-        scan_groups(rows, RECORD_KEY, ARRIVAL_ORDER, {"before": previous(content)}, hot)
-        .where(~content.eqNullSafe(F.col("before")))
-        .drop("before")
-    )
-    measures = {"version_no": position(), "valid_to": following("loaded_at")}
-    return scan_groups(changes, RECORD_KEY, ARRIVAL_ORDER, measures, hot).select(
+
+    def number_changes(rows: DataFrame, scan: Scan) -> DataFrame:
+        compared = scan(rows, {"before": previous(content)})
+        changes = compared.where(~content.eqNullSafe(F.col("before"))).drop("before")
+        return scan(changes, {"version_no": position(), "valid_to": following("loaded_at")})
+
+    keyed = ae.where(has_key()).select(*RECORD_KEY, *ARRIVAL_ORDER, *AUDITED_COLUMNS)
+    return scan_in_steps(keyed, RECORD_KEY, ARRIVAL_ORDER, number_changes).select(
         *RECORD_KEY, F.col("version_no").cast("int"), INPUT_ORDER, *AUDITED_COLUMNS,
         F.col("loaded_at").alias("valid_from"),
         "valid_to",

@@ -56,7 +56,8 @@ def adae_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     output_dir = output_dir or fresh_folder(spark, "adae")
     ae, dm, ex = read_domains(spark, data_dir, "ae", "dm", "ex")
-    orphans = analysis.events_without_subject(ae, unique_subjects(dm))
+    identifiers = ae.select("rec_no", "studyid", "usubjid", "aeseq")
+    orphans = analysis.events_without_subject(identifiers, unique_subjects(dm))
     write_report(orphans, f"{output_dir}/no_subject", "events belong to no subject")
     return write_table(analysis.build_adae(ae, dm, ex), f"{output_dir}/adae")
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import struct_of
 from trialframe.functions.codes import first_match
 from trialframe.functions.dates import days_spanned
-from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import percent
 from trialframe.functions.text import filled_or, is_filled
 from trialframe.operators import INPUT_ORDER

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
+from trialframe.functions.basics import ColumnOrName
 from trialframe.functions.codes import recode
-from trialframe.functions.names import ColumnOrName
 from trialframe.plans.terminology import SEVERITIES
 
 _BY_GRADE = dict(enumerate(SEVERITIES, 1))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.functions.basics import struct_of
 from trialframe.functions.codes import first_match, recode
-from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import cast_like, format_number
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER

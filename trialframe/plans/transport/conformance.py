@@ -6,16 +6,15 @@ to the few keys that the rules across records need.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import constant, struct_of
 from trialframe.functions.codes import first_match, recode
 from trialframe.functions.dates import date_precision, parse_date
-from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import parse_number
 from trialframe.functions.text import has_content
 from trialframe.operators.reshape import stack
@@ -208,7 +207,7 @@ def _orphan_qualifiers(records: DataFrame) -> DataFrame:
 def _as_literal(variables: Sequence[Variable]) -> Column:
     fields = [asdict(variable) | {"name": variable.name.upper()} for variable in variables]
     schema = "array<struct<name string, core string, is_text boolean, terms array<string>>>"
-    return F.from_json(F.lit(json.dumps(fields)), schema)
+    return constant(fields, schema)
 
 
 def _named(pattern: str) -> Column:

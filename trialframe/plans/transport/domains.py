@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import struct_of
 from trialframe.functions.binary import once
 from trialframe.functions.codes import first_match
-from trialframe.functions.names import struct_of
 from trialframe.functions.numbers import parse_number
 from trialframe.operators.qualifiers import CLASH_SUFFIXES, WHOLE_SUBJECT, key_column_name
 from trialframe.operators.skew import find_hot_keys, hot_key_rows, salted_join

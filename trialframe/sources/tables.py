@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.errors import MissingInputError
-from trialframe.functions.names import column
+from trialframe.functions.basics import column
 from trialframe.functions.numbers import field_value
 from trialframe.operators.columns import require_columns
 from trialframe.sources import paths

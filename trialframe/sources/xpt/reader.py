@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.errors import DataError, MissingInputError
+from trialframe.functions.basics import column
 from trialframe.functions.binary import decode_code_page, equal_pieces, is_utf8, once
 from trialframe.functions.codes import first_match
-from trialframe.functions.names import column
 from trialframe.operators.keys import EXAMPLES_IN_ERRORS, last_per_key
 from trialframe.operators.skew import spread
 from trialframe.sources.xpt import cells, layout

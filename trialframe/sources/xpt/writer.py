@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.functions.basics import struct_of
 from trialframe.functions.codes import first_match
-from trialframe.functions.names import struct_of
 from trialframe.functions.text import is_filled
 from trialframe.operators.ordering import position, scan_groups
 from trialframe.operators.skew import find_hot_keys, salted_join
