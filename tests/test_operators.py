@@ -54,6 +54,13 @@ def test_salting_spreads_a_hot_key(skewed):
     assert largest_share(salted_join(skewed, lookup, ["key"]).where("last >= rec_no")) < 0.15
 
 
+def test_left_join_spreads_a_key_that_is_hot_on_the_right(spark, skewed):
+    left = spark.createDataFrame([(0,), (1,), (2,), (None,)], "key long")
+    joined = joins.left_join(left, skewed, ["key"])
+    assert_rows(joined, rows_of(left.join(skewed, "key", "left")))
+    assert largest_share(joined.where("rec_no >= 0")) < 0.2
+
+
 def test_scanning_spreads_a_hot_group(skewed):
     scanned = ordering.scan_groups(skewed, ["key"], ["rec_no"], {"no": ordering.position()})
     assert largest_share(scanned.where("no > 0")) < 0.2

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.basics import column, struct_of
 from trialframe.operators.columns import rename_columns
-from trialframe.operators.skew import salted_join
+from trialframe.operators.reshape import stack
+from trialframe.operators.skew import find_hot_keys, salted_join
 
 
 def left_join(
@@ -21,7 +22,7 @@ def left_join(
 ) -> DataFrame:
     """Add the columns of ``right`` to every row of ``left``, suffixing names found in both.
 
-    A null key matches nothing unless ``null_safe`` is set.
+    A key may be hot in either table. A null key matches nothing unless ``null_safe`` is set.
     """
     shared = set(left.columns) & set(right.columns) - set(keys)
     left = rename_columns(left, {name: name + suffixes[0] for name in shared})
@@ -32,7 +33,7 @@ def left_join(
         left = left.withColumn("_key", F.struct(*keys))
         right = right.withColumn("_key", F.struct(*keys)).drop(*keys)
         keys = ["_key"]
-    return salted_join(left, right, keys).select(*map(column, names))
+    return _many_to_many(left, right, keys).select(*map(column, names))
 
 
 def keep_members(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,3 +67,21 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
         .where(~before.eqNullSafe(after))
         .select(*keys, F.inline(changes))
     )
+
+
+def _many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that swaps the roles of the tables for the keys that are hot on the right."""
+    right = right.dropna(subset=list(keys))
+    hot = find_hot_keys(right, keys)
+    if not hot:
+        return salted_join(left, right, keys)
+    hot_left, hot_right = left.where(hot.is_hot), right.where(hot.is_hot)
+    # There are at most MAX_HOT_KEYS of these; a left key can share a hash without being one.
+    hot_keys = F.broadcast(hot_right.select(*keys).distinct())
+    return stack(
+        [
+            salted_join(left.where(~hot.is_hot), right.where(~hot.is_hot), keys),
+            salted_join(hot_right, hot_left, keys, "inner", hot),
+            hot_left.join(hot_keys, list(keys), "left_anti"),
+        ]
+    )

@@ -67,32 +67,18 @@ class MergedDomains:
         ``also`` are added as text columns of their own.
         """
         loaded = tables.where((F.col("status") == LOADED) & F.col("domain_code").isin(*domains))
-        parents = loaded.select(*TABLE, "keys", "parent.*")
-        named = [cells.cell_as_text(cells.place_of(n.upper())).alias(n) for n in ("usubjid", *also)]
-        by = F.col("by")
-        key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
-        own_cells = F.when(F.col("key_no") > 0, F.array()).otherwise(cells.all_cells())
-        # A record is looked up once per key column, and its own cells travel with the first.
-        lookups = (
-            self.files.only(*map(file_name, domains))
-            .raw_records(parents, [*TABLE, "n_rows", "keys", "places"])
-            .select("*", F.posexplode_outer("keys").alias("key_no", "by"))
-            .select(
-                *TABLE, "n_rows", "row_no", "key_no", "by.idvar", "by.qnams",
-                *named,
-                key.alias("key"),
-                own_cells.alias("own_cells"),
-            )
-        )
+        lookups = _lookups(self.files.only(*map(file_name, domains)), loaded, also)
         values = (
-            self.qualifiers.dropna(subset=["qnam", "qval"])
+            self.qualifiers.dropna(subset=["key", "qnam", "qval"])
             .groupBy(*_LINK)
             .agg(F.map_from_entries(F.collect_list(F.struct("qnam", "qval"))).alias("values"))
         )
+        in_long_files = lookups.where(F.col("n_rows") > hot_key_rows(lookups))
+        hot = find_hot_keys(in_long_files, _LINK)
+
         added = F.transform(F.coalesce("qnams", F.array()), lambda q: F.try_element_at("values", q))
         part = F.struct("key_no", F.concat("own_cells", added).alias("cells"))
         n_filled = F.coalesce(F.array_size(F.map_keys("values")), F.lit(0))
-        hot = find_hot_keys(lookups.where(F.col("n_rows") > hot_key_rows(lookups)), _LINK)
         return (
             salted_join(lookups, values, _LINK, hot=hot, spread_by=["row_no"])
             .groupBy(*TABLE, "row_no", *also)
@@ -112,6 +98,25 @@ def unpack(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     return records.select(F.col("row_no").alias("rec_no"), *values)
 
 
+def _lookups(files: TransportFiles, tables: DataFrame, also: Sequence[str]) -> DataFrame:
+    """One row per parent record and key column in use; its own cells travel with the first."""
+    by = F.col("by")
+    named = [cells.cell_as_text(cells.place_of(n.upper())).alias(n) for n in ("usubjid", *also)]
+    key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
+    own_cells = F.when(F.col("key_no") > 0, F.array()).otherwise(cells.all_cells())
+    parents = tables.select(*TABLE, "keys", "parent.*")
+    return (
+        files.raw_records(parents, [*TABLE, "n_rows", "keys", "places"])
+        .select("*", F.posexplode_outer("keys").alias("key_no", "by"))
+        .select(
+            *TABLE, "n_rows", "row_no", "key_no", "by.idvar", "by.qnams",
+            *named,
+            key.alias("key"),
+            own_cells.alias("own_cells"),
+        )
+    )
+
+
 def _read_qualifiers(files: TransportFiles, tables: DataFrame) -> DataFrame:
     """Spell each key as the parent's cell would be spelt; it is null if it cannot be used."""
     parent = F.col("parent.places")
@@ -139,20 +144,28 @@ def _read_qualifiers(files: TransportFiles, tables: DataFrame) -> DataFrame:
     )
 
 
-def _manifest(tables: DataFrame, qualifiers: DataFrame) -> DataFrame:
-    usage = (
-        qualifiers.groupBy(*TABLE, "idvar")
+def _key_usage(qualifiers: DataFrame) -> DataFrame:
+    """Per table: any ``bad_key``, and the ``idvars`` in order of appearance with their names.
+
+    What is gathered here is the table's list of added columns, and nothing that grows with rows.
+    """
+    usable = F.isnotnull("key")
+    column_name = F.when(usable & F.isnotnull("qval"), F.col("qnam"))
+    return (
+        qualifiers.groupBy(*TABLE, F.when(usable, F.col("idvar")).alias("idvar"))
         .agg(
-            F.min("row_no").alias("row_no"),
-            F.sort_array(F.collect_set(F.when(F.isnotnull("qval"), F.col("qnam")))).alias("qnams"),
-            F.bool_or(F.isnull("key")).alias("bad_key"),
+            F.min("row_no").alias("first_row"),
+            F.sort_array(F.collect_set(column_name)).alias("qnams"),
         )
         .groupBy(*TABLE)
         .agg(
-            F.sort_array(F.collect_list(F.struct("row_no", "idvar", "qnams"))).alias("idvars"),
-            F.bool_or("bad_key").alias("bad_key"),
+            F.sort_array(F.collect_list(F.struct("first_row", "idvar", "qnams"))).alias("idvars"),
+            F.bool_or(F.isnull("idvar")).alias("bad_key"),
         )
     )
+
+
+def _manifest(tables: DataFrame, qualifiers: DataFrame) -> DataFrame:
     parent, idvars = F.col("parent"), F.coalesce("idvars", F.array())
     status = first_match(
         [
@@ -174,29 +187,35 @@ def _manifest(tables: DataFrame, qualifiers: DataFrame) -> DataFrame:
         "columns": _column_list(parent.variables, added),
     }
     return (
-        tables.join(usage, list(TABLE), "left")
+        tables.join(_key_usage(qualifiers), list(TABLE), "left")
         .select(*TABLE, "parent", status.alias("status"), keys.alias("keys"))
         .withColumns({n: F.when(F.col("status") == LOADED, c) for n, c in if_loaded.items()})
     )
 
 
 def _column_list(variables: Column, added: Column) -> Column:
-    """The ``name`` and ``is_text`` of all columns, with suffixes on the names that clash."""
+    """The ``name`` and ``is_text`` of the parent's columns and then of the added ones."""
 
-    def describe(names: Column) -> Column:
-        def one(name: Column, i: Column) -> Column:
-            def namesakes(among: Column) -> Column:
-                return F.size(F.filter(among, lambda other: F.upper(other) == F.upper(name)))
+    def describe(name: Column, variable: Column) -> Column:
+        return struct_of(name=name, is_text=F.coalesce(variable.is_text, F.lit(True)))
 
-            number = namesakes(F.slice(names, 1, i + 1))
-            suffix = F.coalesce(
-                F.try_element_at(F.lit(list(CLASH_SUFFIXES)), number), F.concat(F.lit("_"), number)
-            )
-            return F.struct(
-                F.when(namesakes(names) > 1, F.concat(name, suffix)).otherwise(name).alias("name"),
-                F.coalesce(F.get(variables, i).is_text, F.lit(True)).alias("is_text"),
-            )
+    names = once(F.concat(variables["name"], added), _suffix_clashes)
+    return F.zip_with(names, variables, describe)
+
+
+def _suffix_clashes(names: Column) -> Column:
+    """Tell the equal names in an array apart as ``_x``, ``_y``, ``_3`` and so on."""
+
+    def count_in(among: Column, name: Column) -> Column:
+        return F.size(among) - F.size(F.array_remove(among, name))
+
+    def with_suffixes(folded: Column) -> Column:
+        def one(name: Column, i: Column) -> Column:
+            number = count_in(F.slice(folded, 1, i + 1), folded[i])
+            letter = F.try_element_at(F.lit(list(CLASH_SUFFIXES)), number)
+            suffix = F.coalesce(letter, F.format_string("_%d", number))
+            return F.when(count_in(folded, folded[i]) > 1, F.concat(name, suffix)).otherwise(name)
 
         return F.transform(names, one)
 
-    return once(F.concat(variables["name"], added), describe)
+    return once(F.transform(names, lambda name: F.upper(name)), with_suffixes)

@@ -31,13 +31,14 @@ class StudyFolders:
     def stage(cls, deliveries: Deliveries, datasets: Sequence[str]) -> StudyFolders:
         """Stage the lower-case ``datasets``. A folder with none of them still gets its row."""
         files = TransportFiles.stage(deliveries, [file_name(dataset) for dataset in datasets])
-        entry = F.struct(*[name for name in files.catalogue.columns if name != "folder"])
+        catalogue = files.inspect()
+        entry = F.struct(*[name for name in catalogue.columns if name != "folder"])
         latest = [
             F.max_by(entry, F.when(F.col("dataset") == file_name(d), F.col("file_id"))).alias(d)
             for d in datasets
         ]
         folders = deliveries.files.select("folder")
-        listed = files.catalogue.unionByName(folders, allowMissingColumns=True)
+        listed = catalogue.unionByName(folders, allowMissingColumns=True)
         return cls(files, checkpoint(listed.groupBy("folder").agg(*latest)))
 
     def read(

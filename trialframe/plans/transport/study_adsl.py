@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trialframe.functions.dates import parse_date
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.keys import repeated_keys
+from trialframe.operators.reshape import stack
 from trialframe.plans.subjects.adsl import AdslSources, build_adsl
 from trialframe.plans.subjects.spec import SOURCE_COLUMNS, AdslSpec
 from trialframe.plans.transport.domains import MergedDomains, datasets_of
@@ -36,20 +37,10 @@ class CheckedStudies:
         """Look for missing or unsound files, absent variables, bad keys and repeated subjects."""
         folders = StudyFolders.stage(deliveries, datasets_of(DOMAINS))
         merged = MergedDomains.plan(folders, DOMAINS)
-        bad_keys = merged.manifest.where(F.col("status") == "bad_key").select(
-            "folder", F.concat(F.lit("a qualifier has an unusable key in SUPP"), "domain_code")
-        )
-        repeats = repeated_keys(
-            folders.read(folders.studies, "dm", ["usubjid"]), ["folder", "usubjid"]
-        ).select("folder", F.concat(F.lit("dm.xpt repeats USUBJID "), "usubjid"))
-        flaws = (
-            bad_keys.union(repeats).toDF("folder", "flaw").groupBy("folder").agg(F.min("flaw"))
-        ).toDF("folder", "flaw")
         needs = SOURCE_COLUMNS | dict.fromkeys(OPTIONAL_DATASETS, SOURCE_COLUMNS["suppdm"])
-        verdicts = folders.studies.join(flaws, "folder", "left").withColumn(
-            "problem", F.coalesce(input_problem(needs, OPTIONAL_DATASETS), "flaw")
-        )
-        return cls(folders, merged, checkpoint(verdicts))
+        problem = F.coalesce(input_problem(needs, OPTIONAL_DATASETS), "flaw")
+        studies = folders.studies.join(_content_flaws(folders, merged), "folder", "left")
+        return cls(folders, merged, checkpoint(studies.withColumn("problem", problem)))
 
     @property
     def passed(self) -> DataFrame:
@@ -97,3 +88,15 @@ class CheckedStudies:
             .union(adsl.select(adsl_name, "folder", INPUT_ORDER, adsl_cells))
         )
         write_csv_per_group(headers, rows, ["dataset", "folder"], path)
+
+
+def _content_flaws(folders: StudyFolders, merged: MergedDomains) -> DataFrame:
+    """One ``flaw`` for each study whose qualifiers have a bad key or whose subjects repeat."""
+    bad_keys = merged.manifest.where(F.col("status") == "bad_key").withColumn(
+        "flaw", F.format_string("a qualifier has an unusable key in SUPP%s", "domain_code")
+    )
+    subjects = folders.read(folders.studies, "dm", ["usubjid"])
+    repeats = repeated_keys(subjects, ["folder", "usubjid"]).withColumn(
+        "flaw", F.format_string("dm.xpt repeats USUBJID %s", "usubjid")
+    )
+    return stack([bad_keys, repeats]).groupBy("folder").agg(F.min("flaw").alias("flaw"))

@@ -6,6 +6,7 @@ import codecs
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,12 @@ _STAGING_OPTIONS = {"parquet.block.row.count.limit": 512, "parquet.enable.dictio
 
 
 def inspect_files(deliveries: Deliveries) -> DataFrame:
-    """The catalogue of :class:`TransportFiles` alone, in one pass and without staging anything."""
+    """Catalogue the files in one pass, without staging anything.
+
+    Each has its ``dataset`` (the lower-case name), its ``status`` and, if that is 'ok', its
+    ``member_name``, ``variables``, their ``places`` and ``n_rows``. Otherwise the status is the
+    first that applies of 'not_v5', 'several_members', 'broken' and 'bad_text'.
+    """
     return _catalogue(_check(deliveries.blocks(), utf8=True))
 
 
@@ -47,10 +53,6 @@ class TransportFiles:
     Columns added to those rows can be carried over to their records with ``keep``.
     """
 
-    catalogue: DataFrame
-    """Per file: ``dataset`` (the lower-case name), ``status`` and, if that is 'ok', its
-    ``member_name``, ``variables``, their ``places`` and ``n_rows``. Otherwise the status is the
-    first that applies of 'not_v5', 'several_members', 'broken' and 'bad_text'."""
     blocks: DataFrame
 
     @classmethod
@@ -71,13 +73,20 @@ class TransportFiles:
         checked = _check(chosen.blocks(), utf8)
         writer = checked.write.options(**_STAGING_OPTIONS)
         writer.parquet(path, partitionBy=None if file_names is None else "dataset")
-        staged = spark.read.schema(checked.schema).parquet(path)
-        return cls(checkpoint(_catalogue(staged)), staged)
+        return cls(spark.read.schema(checked.schema).parquet(path))
+
+    def inspect(self) -> DataFrame:
+        """The catalogue, as :func:`inspect_files` describes it."""
+        return _catalogue(self.blocks)
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """The catalogue, computed once for repeated use."""
+        return checkpoint(self.inspect())
 
     def only(self, *datasets: str) -> TransportFiles:
         """Narrow down to some lower-case file names, so that no other blocks are scanned."""
-        wanted = F.col("dataset").isin(*datasets)
-        return TransportFiles(self.catalogue.where(wanted), self.blocks.where(wanted))
+        return TransportFiles(self.blocks.where(F.col("dataset").isin(*datasets)))
 
     def raw_records(self, files: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """One row per record: ``keep``, ``row_no`` from 1, and the bytes as ``record``."""

@@ -71,10 +71,17 @@ def stream_serious_windows(
 
 
 def stream_withdrawal_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_days_before: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_days_before: int = 30,
+    salts: int = 8,
 ) -> DataFrame:
-    """Match withdrawals and deaths with the events that preceded them, whichever arrives first."""
+    """Match withdrawals and deaths with the events that preceded them, whichever arrives first.
+
+    ``salts`` is the number of tasks that may share the events of one subject and month.
+    """
     ds, ae = (read_feed(spark, data_dir, name) for name in ("sdtm_ds", "sdtm_ae"))
-    pairs = monitors.match_withdrawals(ds, ae, max_days_before)
+    pairs = monitors.match_withdrawals(ds, ae, max_days_before, salts)
     output_dir = output_dir or fresh_folder(spark, "exit-stream")
     return run_available(pairs, TableSink(spark, f"{output_dir}/pairs"), output_dir, "append")

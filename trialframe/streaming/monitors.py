@@ -12,10 +12,6 @@ from trialframe.plans.subjects import facts
 from trialframe.plans.terminology import EVENT_RELATED_EXITS
 from trialframe.sources.tables import ARRIVAL_COLUMNS
 
-# The events of one subject and period are spread over this many join keys. It is part of the
-# stored state, so it cannot change while a checkpoint is in use.
-MATCH_SALTS = 16
-
 
 def first_sightings(records: DataFrame) -> DataFrame:
     """In update mode, each distinct content once: in the batch that first brings it.
@@ -67,12 +63,13 @@ def serious_event_windows(ae: DataFrame, weeks: int, late_after_days: int) -> Da
     )
 
 
-def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int) -> DataFrame:
+def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int, salts: int) -> DataFrame:
     """Pair each withdrawal or death with the subject's events that began shortly before it.
 
     The join key holds a period of the calendar and a salt besides the subject, so that one
     subject's events are never all in one partition of the state. An exit is copied to the two
     periods that it can reach and to every salt; an event has one key, so a pair appears once.
+    Both parameters shape the stored state and cannot change while a checkpoint is in use.
     """
 
     def period(date: str) -> Column:
@@ -83,7 +80,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int) -> Dat
         .where(is_filled("usubjid") & F.col("dsdecod").isin(*EVENT_RELATED_EXITS))
         .select(F.col(INPUT_ORDER).alias("ds_rec_no"), "usubjid", "dsdecod", "eosdt")
         .withColumn("period", F.explode(F.array(period("eosdt") - 1, period("eosdt"))))
-        .withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     events = (
         ae.where(is_filled("usubjid"))
@@ -91,7 +88,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int) -> Dat
         .select(
             F.col(INPUT_ORDER).alias("ae_rec_no"), "usubjid", "aedecod", "onset",
             period("onset").alias("period"),
-            F.pmod(F.hash(INPUT_ORDER), MATCH_SALTS).alias("salt"),
+            F.pmod(F.hash(INPUT_ORDER), salts).alias("salt"),
         )
     )
     days_before = F.datediff("eosdt", "onset")
