@@ -24,28 +24,44 @@ from trialframe.workspace import fresh_folder
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add all demographics to every event record, keeping the events that match no subject."""
+    """Add all demographics to every event record, keeping the events that match no subject.
+
+    A subject with several demographics rows repeats their events. Names in both tables end in
+    ``_x`` for the event and ``_y`` for the subject.
+    """
     return frequencies.add_demographics(*read_domains(spark, data_dir, "ae", "dm"))
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Preview the first events merged with demographics, in input order."""
+    """Preview the first events merged with demographics, in input order.
+
+    Only the ``n`` rows that are shown get merged, so it stays cheap on any amount of data.
+    """
     return frequencies.preview_merge(*read_domains(spark, data_dir, "ae", "dm"), n)
 
 
 def ae_merge_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the merge of events with demographics for unmatched and multiplied records."""
+    """Check the merge of events with demographics for unmatched and multiplied records.
+
+    One row of totals. Unknown subjects leave events unmatched, and repeated ones multiply them.
+    """
     return frequencies.summarise_merge(*read_domains(spark, data_dir, "ae", "dm"))
 
 
 def ae_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count event records per severity, ranked by frequency and by label."""
+    """Count event records per severity, ranked by frequency and by label.
+
+    These are records after the merge with demographics, not subjects; copies count.
+    """
     counts = frequencies.count_severities(*read_domains(spark, data_dir, "ae", "dm"))
     return rank_counts(counts, "aesev")
 
 
 def top_ae_by_arm(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Count the records of the most frequent terms per actual arm."""
+    """Count the records of the most frequent terms per actual arm.
+
+    The ``k`` terms are chosen over all arms together, so that every arm shows the same ones.
+    """
     return frequencies.count_top_terms(*read_domains(spark, data_dir, "ae", "dm"), k)
 
 
@@ -63,37 +79,62 @@ def adae_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def time_to_first_ae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the time-to-event table (ADTTE) for the first emergent and first serious event."""
+    """Derive the time-to-event table (ADTTE) for the first emergent and first serious event.
+
+    Two rows per treated subject, 'ANY' and 'SERIOUS'. ``aval`` counts the days from first dose to
+    the event or, where ``cnsr`` is 1, to the last date on which the subject was seen.
+    """
     return analysis.build_adtte(*read_domains(spark, data_dir, "ae", "dm", "ex", "ds"))
 
 
 def ae_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse a subject's overlapping or adjoining records of one term into episodes."""
+    """Collapse a subject's overlapping or adjoining records of one term into episodes.
+
+    Sites often report one illness as several records. One row per episode, with its dates, its
+    number of records and its worst severity.
+    """
     return analysis.collapse_episodes(read_domain(spark, data_dir, "ae"))
 
 
 def ae_dose_at_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dose that the subject was taking on the day each event began."""
+    """Find the dose that the subject was taking on the day each event began.
+
+    One row per event. A dosing interval without an end is still running, and of several that
+    cover the day, the one that started last counts.
+    """
     return analysis.add_dose_at_onset(*read_domains(spark, data_dir, "ae", "ex"))
 
 
 def teae_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subjects with treatment-emergent events per arm, body system and term."""
+    """Count subjects with treatment-emergent events per arm, body system and term.
+
+    An event is emergent if it began on or after the first dose. A subject counts once per row, so
+    the levels 'term', 'system' and 'any' do not add up; ``pct`` is of the arm's treated.
+    """
     return safety.tabulate_incidence(*read_domains(spark, data_dir, "ae", "dm", "ex"))
 
 
 def teae_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subjects with any, serious, severe, related or fatal emergent events per study."""
+    """Count subjects with any, serious, severe, related or fatal emergent events per study.
+
+    One row per study and actual arm, with its treated subjects as the denominator.
+    """
     return safety.tabulate_overview(*read_domains(spark, data_dir, "ae", "dm", "ex"))
 
 
 def ae_worst_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each subject once per term, at the worst severity of their emergent events."""
+    """Count each subject once per term, at the worst severity of their emergent events.
+
+    One row per actual arm and term, whose four severity counts add up to its subjects.
+    """
     return safety.tabulate_worst_severity(*read_domains(spark, data_dir, "ae", "dm", "ex"))
 
 
 def exposure_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each term's incidence per 100 subject-years, so that unequally exposed arms compare."""
+    """Give each term's incidence per 100 subject-years, so that unequally exposed arms compare.
+
+    A subject is at risk of a term from the first dose until its first onset or the last dose.
+    """
     return safety.tabulate_rates(*read_domains(spark, data_dir, "ae", "dm", "ex"))
 
 
@@ -103,63 +144,100 @@ def ae_risk_ratio(
     active_arms: Sequence[str] = ACTIVE_ARMS,
     control_arm: str = PLACEBO,
 ) -> DataFrame:
-    """Screen all terms for safety signals by their risk ratio to control, pooled over studies."""
+    """Screen all terms for safety signals by their risk ratio to control, pooled over studies.
+
+    Arms are compared only within a study (Mantel-Haenszel), so differences between studies cannot
+    pose as an effect. One row per active arm and term, with a 95% interval.
+    """
     tables = read_domains(spark, data_dir, "ae", "dm", "ex")
     return safety.estimate_risk_ratios(*tables, active_arms, control_arm)
 
 
 def ae_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per actual arm how many subjects have each number of event records."""
+    """Show per actual arm how many subjects have each number of event records.
+
+    Subjects without any are included, and ``pct_at_least`` is the share with that many or more.
+    """
     return patterns.tabulate_event_load(*read_domains(spark, data_dir, "ae", "dm"))
 
 
 def top_ae_by_subgroup(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find the terms that affect most subjects within each sex, race and age band."""
+    """Find the terms that affect most subjects within each sex, race and age band.
+
+    Up to ``k`` rows per subgroup, each with the share of the subgroup that had the term.
+    """
     return patterns.rank_terms_by_subgroup(*read_domains(spark, data_dir, "ae", "dm"), k)
 
 
 def site_ae_reporting(
     spark: SparkSession, data_dir: str, flag_below: float = patterns.UNDER_REPORTING_Z
 ) -> DataFrame:
-    """Flag the sites where far fewer subjects report events than in the rest of the study."""
+    """Flag the sites where far fewer subjects report events than in the rest of the study.
+
+    Under-reporting calls for a monitoring visit. One row per site, with a binomial z-score of its
+    treated subjects.
+    """
     tables = read_domains(spark, data_dir, "ae", "dm", "ex")
     return patterns.compare_site_reporting(*tables, flag_below)
 
 
 def ae_term_pairs(spark: SparkSession, data_dir: str, min_subjects: int = 5) -> DataFrame:
-    """Find the terms that occur in the same subjects, and how much more often than by chance."""
+    """Find the terms that occur in the same subjects, and how much more often than by chance.
+
+    One row per pair that at least ``min_subjects`` have. A ``lift`` well above 1 hints at a
+    syndrome that was reported as separate symptoms.
+    """
     return patterns.find_term_pairs(read_domain(spark, data_dir, "ae"), min_subjects)
 
 
 def ae_narrative_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all events of the subjects for whom a study report needs a safety narrative."""
+    """List all events of the subjects for whom a study report needs a safety narrative.
+
+    Those are the subjects who had a serious or fatal event, died, or left because of an event.
+    """
     return review.list_narrative_events(*read_domains(spark, data_dir, "ae", "ds"))
 
 
 def ae_coding_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the wordings that a study coded to different terms, for coders to reconcile."""
+    """Find the wordings that a study coded to different terms, for coders to reconcile.
+
+    One row per study, wording and minority term, next to the term that it usually gets.
+    """
     return review.find_coding_conflicts(read_domain(spark, data_dir, "ae"))
 
 
 def approx_subjects_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct subjects per term, per body system and overall."""
+    """Estimate the distinct subjects per term, per body system and overall.
+
+    For a quick look at a large pool: records are exact, and subjects are within about 1%.
+    """
     return estimates.estimate_subjects(read_domain(spark, data_dir, "ae"))
 
 
 def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of event duration for every term."""
+    """Estimate the quartiles of event duration for every term.
+
+    Only events with both dates count. Each quartile is a duration that occurs, and its rank is
+    off by at most 0.1% of the term's events.
+    """
     return estimates.estimate_duration_quartiles(read_domain(spark, data_dir, "ae"))
 
 
 def approx_frequent_verbatims(
     spark: SparkSession, data_dir: str, min_share: float = 0.002
 ) -> DataFrame:
-    """Find the most frequent reported wordings, as candidates for coding rules."""
+    """Find the most frequent reported wordings, as candidates for coding rules.
+
+    Case and surrounding spaces are ignored. Every wording on ``min_share`` of the rows appears.
+    """
     return estimates.estimate_frequent_wordings(read_domain(spark, data_dir, "ae"), min_share)
 
 
 def ae_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each event record's audit trail: its versions and when they were current."""
+    """Build each event record's audit trail: its versions and when they were current.
+
+    An unchanged copy starts no version. ``valid_to`` is null for the current one.
+    """
     return history.trace_versions(read_domain(spark, data_dir, "ae"))
 
 

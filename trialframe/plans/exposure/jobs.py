@@ -9,20 +9,33 @@ from trialframe.sources.tables import read_domain, read_domains
 
 
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each subject's days dosed and cumulative dose, counting no day twice."""
+    """Derive each subject's days dosed and cumulative dose, counting no day twice.
+
+    Open-ended and reversed intervals are ignored. Where records overlap, the later one in input
+    order is taken as the correction.
+    """
     return dosing.summarise_exposure(read_domain(spark, data_dir, "ex"))
 
 
 def exposure_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each study's extent-of-exposure table: days dosed and dose by actual arm."""
+    """Build each study's extent-of-exposure table: days dosed and dose by actual arm.
+
+    One row of summary statistics per study, arm and measure, over the subjects with a dosed day.
+    """
     return dosing.tabulate_exposure(*read_domains(spark, data_dir, "dm", "ex"))
 
 
 def dosing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every interruption in dosing with its dates and length."""
+    """List every interruption in dosing with its dates and length.
+
+    One row per subject and run of undosed days between two dosed ones, for compliance review.
+    """
     return dosing.list_gaps(read_domain(spark, data_dir, "ex"))
 
 
 def subjects_on_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each study day by day: subjects starting, started so far and on treatment."""
+    """Track each study day by day: subjects starting, started so far and on treatment.
+
+    One row per study and calendar day. A subject is on treatment from first to last dose.
+    """
     return dosing.count_daily_treatment(*read_domains(spark, data_dir, "dm", "ex"))

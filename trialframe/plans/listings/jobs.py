@@ -46,7 +46,11 @@ def decode_byte_columns(
 
 
 def parse_partial_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse onset texts of mixed precision, keeping times and completing partial dates."""
+    """Parse onset texts of mixed precision, keeping times and completing partial dates.
+
+    One row per event. ``strict_date`` needs a whole date, ``completed_date`` also takes the first
+    day of a month or year, and ``date_precision`` says which it was.
+    """
     return read_domain(spark, data_dir, "ae").select(
         INPUT_ORDER,
         "aestdtc",
@@ -64,18 +68,27 @@ def rename_and_fill(
     renames: Mapping[str, str] = DEFAULT_RENAMES,
     fill_value: str | None = "UNKNOWN",
 ) -> DataFrame:
-    """Rename demographics variables all at once, and fill the nulls in the target columns."""
+    """Rename demographics variables all at once, and fill the nulls in the target columns.
+
+    Names can be swapped, absent ones are ignored, and '' is not filled.
+    """
     return rename_columns(read_domain(spark, data_dir, "dm").select(*keep), renames, fill_value)
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove resent dosing records, keeping the first whole row of each record key."""
+    """Remove resent dosing records, keeping the first whole row of each record key.
+
+    The key is the subject and sequence number, and ``n_dropped`` counts the key's other rows.
+    """
     ex = read_domain(spark, data_dir, "ex").drop("domain", "loaded_at")
     return first_per_key(ex, ["usubjid", "exseq"], n_dropped=F.count("*") - 1)
 
 
 def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Produce the whole disposition listing, newest first, with a number on every line."""
+    """Produce the whole disposition listing, newest first, with a number on every line.
+
+    Undated records come last and ties keep their input order. The rows are returned in order.
+    """
     listing = read_domain(spark, data_dir, "ds").select(
         INPUT_ORDER, "usubjid", "dscat", "dsdecod", parse_date("dsstdtc").alias("eosdt")
     )
@@ -83,12 +96,19 @@ def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge doses, events and disposition into one ordered history per subject."""
+    """Merge doses, events and disposition into one ordered history per subject.
+
+    This is the basis of patient profiles: each entry has its study day and the days since the
+    entry before it.
+    """
     return build_timeline(*read_domains(spark, data_dir, "ex", "ae", "ds"))
 
 
 def ds_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the disposition table with its parsed date to ``ds_csv``, and read it back."""
+    """Export the disposition table with its parsed date to ``ds_csv``, and read it back.
+
+    Returning what the files hold lets a caller check that nothing was lost on the way.
+    """
     path = f"{output_dir or fresh_folder(spark, 'ds-export')}/ds_csv"
     ds = read_domain(spark, data_dir, "ds").drop("loaded_at")
     dated = ds.withColumn("eosdt", parse_date("dsstdtc"))

@@ -91,7 +91,11 @@ def merge_supp_mixed(
 
 
 def supp_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the qualifiers in each qualifier table, how they are keyed and how often filled."""
+    """List the qualifiers in each qualifier table, how they are keyed and how often filled.
+
+    One row per table, domain, key column and name. ``merge_mode`` tells in advance whether a
+    merge of that domain would go by subject or by record.
+    """
     supps = {
         domain_table(f"SUPP{code}"): read_domain(spark, data_dir, f"SUPP{code}")
         for code in RECORD_KEYS
@@ -100,7 +104,11 @@ def supp_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supp_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the qualifiers that are wrongly keyed or point to no parent record, with the reason."""
+    """List the qualifiers that are wrongly keyed or point to no parent record, with the reason.
+
+    A merge passes over such rows in silence. ``problem`` is the first that applies of
+    'wrong_domain', 'no_name', 'unknown_idvar', 'bad_key', 'no_subject' and 'no_record'.
+    """
     domains = {
         domain_table(f"SUPP{code}"): audit.QualifiedDomain(
             code, *read_domains(spark, data_dir, code, f"SUPP{code}"), keys
@@ -111,7 +119,11 @@ def supp_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supp_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the subjects whose demographics qualifiers were sent with different values."""
+    """Find the subjects whose demographics qualifiers were sent with different values.
+
+    A merge keeps the first value, so a later correction would go unseen. One row per subject and
+    name, with the value that is kept and the last one sent.
+    """
     return audit.find_conflicts(read_domain(spark, data_dir, "suppdm"), "DM")
 
 
@@ -138,7 +150,11 @@ def supp_split(
 
 
 def ae_full_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble long reported event texts from their numbered continuation qualifiers."""
+    """Reassemble long reported event texts from their numbered continuation qualifiers.
+
+    A transport file holds 200 bytes per value, so longer texts arrive in pieces. One row per
+    continued event; ``has_gap`` marks those with a piece missing.
+    """
     return reassemble_terms(*read_domains(spark, data_dir, "ae", "suppae"))
 
 

@@ -82,12 +82,18 @@ def frequency_table(
 def column_profile(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = POOLED_TABLES
 ) -> DataFrame:
-    """Profile every column of some tables: kind, nulls, blanks, distinct values, width."""
+    """Profile every column of some tables: kind, nulls, blanks, distinct values, width.
+
+    All counts are exact, and ``all_missing`` marks the columns that hold nothing at all.
+    """
     return profile_columns({name: read_table(spark, data_dir, name) for name in tables})
 
 
 def describe_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact summary statistics of age and dose for every study."""
+    """Give exact summary statistics of age and dose for every study.
+
+    Units are not converted and odd values stay in, so that a study with either stands out.
+    """
     measurements = {
         name: read_domain(spark, data_dir, domain).select("studyid", F.col(name).alias("value"))
         for name, domain in MEASUREMENT_DOMAINS.items()
@@ -97,12 +103,18 @@ def describe_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """Count ages in equal-width bins from the least to the greatest."""
+    """Count ages in equal-width bins from the least to the greatest.
+
+    One row per bin, empty ones included, ready to plot.
+    """
     return histogram(read_domain(spark, data_dir, "dm"), "age", bins)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of the category columns in order of first appearance, with their counts."""
+    """List the values of the category columns in order of first appearance, with their counts.
+
+    Null, '' and variants in case or spacing are listed apart, which shows what needs recoding.
+    """
     counts = stack(
         category_counts(read_domain(spark, data_dir, domain), names)
         for domain, names in CATEGORY_COLUMNS.items()
@@ -127,5 +139,9 @@ def unique_key_check(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 
 def cross_domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that contradict themselves or another domain, for data managers to query."""
+    """List the records that contradict themselves or another domain, for data managers to query.
+
+    One row per record and rule: 'unknown_subject', 'no_start_date', 'ends_before_start',
+    'after_death', 'dosed_screen_failure' or 'fatal_without_death'.
+    """
     return find_contradictions(*read_domains(spark, data_dir, "dm", "ex", "ds", "ae"))

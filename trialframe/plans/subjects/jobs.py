@@ -67,14 +67,21 @@ def adsl_core(
 
 
 def adsl_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put first and last dose dates on every demographics row, without checking the key."""
+    """Put first and last dose dates on every demographics row, without checking the key.
+
+    Repeated and null ids stay, which makes this the table for a first look at raw data.
+    """
     return adsl.build_minimal_adsl(*read_domains(spark, data_dir, "dm", "ex"))
 
 
 def adsl_rule_corrections(
     spark: SparkSession, data_dir: str, spec: AdslSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Show whose age band or treatment status changes under the corrected ADSL rules."""
+    """Show whose age band or treatment status changes under the corrected ADSL rules.
+
+    One row per affected subject, with the present and the corrected values side by side, for
+    deciding whether to build with ``AdslSpec.corrected()``.
+    """
     table = adsl.build_adsl(adsl.read_sources(spark, data_dir), spec)
     return adsl.changes_under(table, spec.corrected())
 
@@ -82,7 +89,11 @@ def adsl_rule_corrections(
 def adsl_cut_compare(
     spark: SparkSession, data_dir: str, cut: str = "2021-01-01", spec: AdslSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """List every subject and value in ADSL that changed since an interim data cut."""
+    """List every subject and value in ADSL that changed since an interim data cut.
+
+    The interim table is derived from the rows that arrived before ``cut``. A subject is 'added',
+    'removed', or has one 'changed' row per variable, with both values as text.
+    """
     sources = adsl.read_sources(spark, data_dir)
     interim = adsl.build_adsl(sources.where(loaded_before(cut)), spec)
     return compare_tables(interim, adsl.build_adsl(sources, spec), facts.SUBJECT)
@@ -110,41 +121,65 @@ def adsl_incremental_refresh(
 
 
 def demographics_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each study's baseline table by planned arm: age, sex and race."""
+    """Build each study's baseline table by planned arm: age, sex and race.
+
+    It shows whether the arms are comparable. Each arm has one row of statistics for ages given in
+    years, and one row per category of sex and race, missing ones included.
+    """
     return summaries.tabulate_demographics(read_domain(spark, data_dir, "dm"))
 
 
 def disposition_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each study's subjects by planned arm, end-of-study status and reason for leaving."""
+    """Count each study's subjects by planned arm, end-of-study status and reason for leaving.
+
+    Every subject counts once, by their latest disposition event; without one they are ongoing.
+    """
     return summaries.tabulate_disposition(*read_domains(spark, data_dir, "dm", "ds"))
 
 
 def population_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the analysis populations by study and planned arm, with study and overall totals."""
+    """Count the analysis populations by study and planned arm, with study and overall totals.
+
+    These are the denominators of the other tables. ``row_kind`` is 'arm', 'study' or 'all'.
+    """
     return summaries.tabulate_populations(*read_domains(spark, data_dir, "dm", "suppdm", "ex"))
 
 
 def planned_vs_actual_arm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-count planned and actual arm to show who got another treatment than assigned."""
+    """Cross-count planned and actual arm to show who got another treatment than assigned.
+
+    One row per study and combination, with its share of the planned arm.
+    """
     return summaries.tabulate_arm_changes(read_domain(spark, data_dir, "dm"))
 
 
 def age_group_counts(
     spark: SparkSession, data_dir: str, spec: AdslSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Count each study's subjects per age band, empty bands included."""
+    """Count each study's subjects per age band, empty bands included.
+
+    The bands are those of ADSL, and ``count_rank`` orders a study's bands by size.
+    """
     return summaries.tabulate_age_groups(read_domain(spark, data_dir, "dm"), spec)
 
 
 def review_sample(
     spark: SparkSession, data_dir: str, seed: str = "review-1", one_in: int = 10
 ) -> DataFrame:
-    """Draw a reproducible share of every site's subjects for source-data review."""
+    """Draw a reproducible share of every site's subjects for source-data review.
+
+    Each site gives one in ``one_in`` of its subjects and at least one. The same ``seed`` always
+    gives the same draw, so an auditor can repeat it.
+    """
     return draw_per_site(read_domain(spark, data_dir, "dm"), seed, one_in)
 
 
 def person_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the enrolments of one person across studies by their links to earlier ids."""
+    """Group the enrolments of one person across studies by their links to earlier ids.
+
+    Pooled analyses would otherwise count that person several times. One row per subject id, with
+    the person's smallest id as ``person_id``.
+    """
     return link_persons(*read_domains(spark, data_dir, "dm", "suppdm"))
 
 

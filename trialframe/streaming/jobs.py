@@ -20,7 +20,11 @@ from trialframe.workspace import checkpoint, fresh_folder
 def stream_xpt_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest transport files as they arrive, setting bad ones aside, and return the ledger."""
+    """Ingest transport files as they arrive, setting bad ones aside, and return the ledger.
+
+    A later sound delivery replaces a data set whole, while a bad one leaves it in place. Get the
+    records with ``IngestedFiles(spark, output_dir).table(folder, file_name)``.
+    """
     ingested = IngestedFiles(spark, output_dir or fresh_folder(spark, "xpt-ingest"))
     return run_available(read_feed(spark, data_dir, "xpt_files"), ingested, ingested.path, "append")
 
@@ -28,7 +32,10 @@ def stream_xpt_ingest(
 def stream_severity_by_arm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep running counts of event records by study, actual arm and severity."""
+    """Keep running counts of event records by study, actual arm and severity.
+
+    Demographics is read once per run. Events that belong to no subject go to ``quarantine``.
+    """
     output_dir = output_dir or fresh_folder(spark, "severity-stream")
     dm = read_domain(spark, data_dir, "dm").select("usubjid", "studyid", "actarm")
     stored = SeverityCounts(checkpoint(unique_subjects(dm)), output_dir)
@@ -38,7 +45,10 @@ def stream_severity_by_arm(
 def stream_ae_dedupe(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each event record on once, dropping resent copies but keeping corrections."""
+    """Pass each event record on once, dropping resent copies but keeping corrections.
+
+    Rows are copies if they differ only in record number and arrival, however far apart.
+    """
     new_records = monitors.first_sightings(read_feed(spark, data_dir, "sdtm_ae"))
     output_dir = output_dir or fresh_folder(spark, "dedupe-stream")
     stored = TableSink(spark, f"{output_dir}/events")
@@ -48,7 +58,10 @@ def stream_ae_dedupe(
 def stream_end_of_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each subject's end-of-study status current as records arrive late and out of order."""
+    """Keep each subject's end-of-study status current as records arrive late and out of order.
+
+    The rule is that of ADSL, so a late record with an older date changes nothing.
+    """
     status = monitors.end_of_study_status(read_feed(spark, data_dir, "sdtm_ds"))
     output_dir = output_dir or fresh_folder(spark, "status-stream")
     stored = TableSink(spark, f"{output_dir}/status", keys=["usubjid"])
@@ -62,7 +75,11 @@ def stream_serious_windows(
     weeks: int = 4,
     late_after_days: int = 15,
 ) -> DataFrame:
-    """Monitor serious events per study in sliding windows of onset date, late reports included."""
+    """Monitor serious events per study in sliding windows of onset date, late reports included.
+
+    One row per study and window that holds a serious event. ``n_late_serious`` counts those that
+    arrived more than ``late_after_days`` after onset, the deadline for reporting them.
+    """
     ae = read_feed(spark, data_dir, "sdtm_ae")
     windows = monitors.serious_event_windows(ae, weeks, late_after_days)
     output_dir = output_dir or fresh_folder(spark, "serious-stream")
