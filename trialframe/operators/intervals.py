@@ -102,8 +102,8 @@ def holds_day(days: ColumnOrName, date: ColumnOrName) -> Column:
 
 def first_day_in(page: ColumnOrName, days: ColumnOrName) -> Column:
     """The earliest date in a page's bit set, which must not be empty."""
-    bits_after = F.length(F.rtrim(F.bin(column(days)), F.lit("0"))) - 1
-    return F.date_sub(last_day_in(page, days), bits_after)
+    lowest_bit = F.instr(F.reverse(F.bin(column(days))), "1") - 1
+    return F.date_from_unix_date(F.shiftleft(column(page), _PAGE_BITS) + lowest_bit)
 
 
 def last_day_in(page: ColumnOrName, days: ColumnOrName) -> Column:

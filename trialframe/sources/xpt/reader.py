@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.errors import DataError, MissingInputError
-from trialframe.functions.basics import column
+from trialframe.functions.basics import column, struct_of
 from trialframe.functions.binary import decode_code_page, equal_pieces, is_utf8, once
 from trialframe.functions.codes import first_match
 from trialframe.operators.keys import EXAMPLES_IN_ERRORS, last_per_key
@@ -121,14 +121,24 @@ class TransportFiles:
         Those in ``numbers`` are doubles and the others text. A variable that a file lacks is
         null, and so is one that it stores in the other type, unless ``convert`` is set.
         """
-        places = [cells.place_of(name.upper()).alias(f"_place{i}") for i, name in enumerate(names)]
-        as_text = cells.cell_as_text if convert else cells.text_cell
-        as_number = cells.cell_as_number if convert else cells.number_cell
-        values = [
-            (as_number if name in numbers else as_text)(F.col(f"_place{i}")).alias(name)
-            for i, name in enumerate(names)
-        ]
-        return self.raw_records(files, [*keep, *places]).select(*keep, "row_no", *values)
+        readers = {
+            "_texts": cells.cell_as_text if convert else cells.text_cell,
+            "_numbers": cells.cell_as_number if convert else cells.number_cell,
+        }
+        wanted, values = {kind: [] for kind in readers}, []
+        for name in names:
+            kind = "_numbers" if name in numbers else "_texts"
+            values.append(F.get(kind, len(wanted[kind])).alias(name))
+            wanted[kind].append(name.upper())
+        places = [cells.places_of(wanted[kind]).alias(kind) for kind in readers]
+        # Code generated per variable would soon outgrow the JIT compiler, so each type is a loop.
+        # Filters stop at the generator; below it, each of them would decode the record again.
+        decoded = struct_of(**{kind: F.transform(kind, read) for kind, read in readers.items()})
+        return (
+            self.raw_records(files, [*keep, *places])
+            .select(*keep, "row_no", F.inline(F.array(decoded)))
+            .select(*keep, "row_no", *values)
+        )
 
     def cells(self, files: DataFrame) -> DataFrame:
         """One row per file, record and variable, with ``text_value`` or ``number_value``."""

@@ -110,8 +110,8 @@ def _encode_blocks(df: DataFrame, files: DataFrame, by: str, order: Sequence[str
     # These names are too long for variables, so they cannot clash with any.
     layouts = files.select(by, "file", "widths").toDF(by, "target_file", "target_widths")
     reason = unwritable_reason(df, by)
-    values = [_encode(field, F.col("target_widths")[i]) for i, field in enumerate(df.schema)]
-    record = F.when(reason.isNull(), F.concat(*values)).otherwise(F.raise_error(reason))
+    values = F.zip_with(F.array(*map(_stored_value, df.schema)), "target_widths", _encode)
+    record = F.when(reason.isNull(), _join_bytes(values)).otherwise(F.raise_error(reason))
     return (
         salted_join(numbered, layouts, [by], hot=hot, spread_by=["row_number"])
         .select(
@@ -134,15 +134,21 @@ def _folder_name(by: str) -> Column:
     return F.when(safe == F.col(by), safe).otherwise(F.concat_ws("~", safe, F.sha2(by, 256)))
 
 
-def _encode(field: T.StructField, width: Column) -> Column:
+def _stored_value(field: T.StructField) -> Column:
+    """A column as the format sees it: either ``text``, which is never null, or a ``number``."""
     value = F.col(field.name)
     if _is_text(field):
-        return F.rpad(F.coalesce(value, F.lit("")).cast("binary"), width, F.lit(b" "))
+        return struct_of(text=F.coalesce(value, F.lit("")), number=None)
     if isinstance(field.dataType, T.DateType):
         value = F.unix_date(value) + SAS_EPOCH_OFFSET
     elif not isinstance(field.dataType, T.NumericType):
         raise ValueError(f"{field.name} is neither text, a number nor a date")
-    return cells.encode_number(value.cast("double"))
+    return struct_of(text=None, number=value.cast("double"))
+
+
+def _encode(value: Column, width: Column) -> Column:
+    padded = F.rpad(value.text.cast("binary"), width, F.lit(b" "))
+    return F.coalesce(padded, cells.encode_number(value.number.cast("double")))
 
 
 def _join_bytes(parts: Column) -> Column:
