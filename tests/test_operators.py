@@ -44,16 +44,27 @@ def test_salting_does_not_change_a_join(spark, how):
     lookup = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, v int"
     )
-    assert len(find_hot_keys(facts, ["key"]).hashes) == 3
+    assert len(find_hot_keys(facts, ["key"]).weights) == 3
     assert_rows(salted_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
+def test_keys_that_would_hash_differently_are_refused(spark, skewed):
+    with pytest.raises(ValueError, match="bigint.*int"):
+        salted_join(skewed, spark.createDataFrame([(0,)], "key int"), ["key"])
+
+
 def test_salting_spreads_a_hot_key(skewed):
     lookup = skewed.groupBy("key").agg(F.max("rec_no").alias("last"))
     assert largest_share(skewed.join(lookup, "key").where("last >= rec_no")) > 0.5
     assert largest_share(salted_join(skewed, lookup, ["key"]).where("last >= rec_no")) < 0.15
 
 
+def test_many_hot_keys_share_one_budget_of_copies(spark):
+    facts = spark.range(3_000).select((F.col("id") % 300).alias("key"))
+    n_salts = find_hot_keys(facts, ["key"]).n_salts(budget=500)
+    assert 500 <= facts.distinct().agg(F.sum(n_salts)).first()[0] <= 500 + 300
+
+
 def test_left_join_spreads_a_key_that_is_hot_on_the_right(spark, skewed):
     left = spark.createDataFrame([(0,), (1,), (2,), (None,)], "key long")
     joined = joins.left_join(left, skewed, ["key"])
@@ -224,6 +235,11 @@ def test_components_of_chains_cycles_and_hubs(spark):
     )
 
 
+def test_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(10_000).withColumn("next", F.col("id") + 1)
+    assert_rows(connected_components(chain, "id", "next").groupBy("root").count(), [(0, 10_000)])
+
+
 @pytest.mark.parametrize("min_groups", [1, 3])
 def test_frequent_pairs_lose_nothing_to_tiles_or_wide_groups(spark, min_groups):
     random, baskets = Random(2), defaultdict(set, everything=set(range(30)))

@@ -8,12 +8,14 @@ more edges than it started with.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.operators.skew import HotKeys, find_hot_keys, salted_join
-from trialframe.workspace import checkpoint
+from trialframe.sources.tables import write_table
+from trialframe.workspace import checkpoint, scratch_folder
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -22,18 +24,17 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     Links have no direction. Roots themselves, and nodes without a link, get no row.
     """
     # Every edge points from its larger end, the child, to its smaller end, the parent.
-    edges = checkpoint(
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(
-            F.greatest(one_end, other_end).alias("child"),
-            F.least(one_end, other_end).alias("parent"),
-        )
-        .distinct()
-    )
-    while not _is_stars(edges):
-        hubs = find_hot_keys(_ends(edges), ["node"])
-        edges = checkpoint(_small_star(_large_star(edges, hubs), hubs))
-    return edges.toDF("node", "root")
+    ends = F.greatest(one_end, other_end), F.least(one_end, other_end)
+    edges = links.where(F.col(one_end) != F.col(other_end)).select(*ends).toDF("child", "parent")
+    # Each pass is written as a table. A checkpoint would keep the plan's size estimate, which the
+    # joins multiply pass by pass until the optimiser does nothing but compute that number.
+    with scratch_folder(links.sparkSession, "components") as folder:
+        for pass_no in count():
+            edges = write_table(edges.distinct(), f"{folder}/{pass_no}")
+            if _is_stars(edges):
+                return checkpoint(edges.toDF("node", "root"))
+            hubs = find_hot_keys(_ends(edges), ["node"])
+            edges = _small_star(_large_star(edges, hubs), hubs)
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -62,8 +63,6 @@ def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
 def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Leave each child its lowest parent, and hang its other parents below that one."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    return (
-        _with_lowest_parent(edges, "child", hubs)
-        .select(moved.alias("child"), F.col("lowest").alias("parent"))
-        .distinct()
+    return _with_lowest_parent(edges, "child", hubs).select(
+        moved.alias("child"), F.col("lowest").alias("parent")
     )

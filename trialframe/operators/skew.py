@@ -7,14 +7,16 @@ straight from a shuffle, which rules out the usual join against a per-subject ag
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions.basics import column
+from trialframe.functions.basics import column, constant
 from trialframe.operators import INPUT_ORDER
 
 HOT_KEY_ROWS_SETTING = "spark.trialframe.hotKeyRows"
@@ -22,6 +24,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Any key beyond this many heavier ones holds under 1/2000 of the rows and needs no help.
 MAX_HOT_KEYS = 2_000
+# Salts are hashed to partitions, so several per partition even out the load.
+SALTS_PER_PARTITION = 4
 # Counting this many of a key's rows gives its size to within about 5%.
 _COUNTED_ROWS_PER_HOT_KEY = 500
 
@@ -30,18 +34,31 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's heaviest keys. They steer where rows go, never the result."""
+    """A table's heaviest keys. They steer where rows go, never the result.
+
+    The columns made here work in any table with the same key columns and types.
+    """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    weights: Mapping[int, int]
+    """The relative number of rows, by the hash of each hot key."""
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.weights)
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
-        """True on the rows of a hot key, in any table with the same key columns and types."""
-        return _key_hash(self.keys).isin(*self.hashes)
+        """True on the rows of a hot key."""
+        return _key_hash(self.keys).isin(*self.weights)
+
+    def n_salts(self, budget: int) -> Column:
+        """A hot key's share of ``budget`` salts, by weight and rounded up; 1 for other keys."""
+        total = sum(self.weights.values())
+        shares = [math.ceil(budget * weight / total) for weight in self.weights.values()]
+        by_hash = F.map_from_arrays(
+            constant(list(self.weights), "array<long>"), constant(shares, "array<int>")
+        )
+        return F.when(self.is_hot, by_hash[_key_hash(self.keys)]).otherwise(1)
 
 
 def hot_key_rows(df: DataFrame) -> int:
@@ -65,7 +82,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("count"), "key_hash")
         .limit(MAX_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), tuple(row.key_hash for row in heaviest.collect()))
+    return HotKeys(tuple(keys), dict(heaviest.collect()))
 
 
 def salted_join(
@@ -78,24 +95,27 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join in which one key may hold any share of ``facts``.
 
-    The rows of each hot key are spread over all shuffle partitions, and only those keys'
-    ``lookup`` rows are copied to meet them. The salt is a hash of ``spread_by`` (by default the
-    record number, or else the whole row), so a retried task sends every row to the same place.
+    The rows of the hot keys are spread over all shuffle partitions, and only those keys'
+    ``lookup`` rows are copied to meet them: a few copies per partition in all, however many keys
+    are hot. The salt is a hash of ``spread_by`` (by default the record number, or else the whole
+    row), so a retried task sends every row to the same place.
+
     Pass ``hot`` to reuse an earlier count, or one taken from a cheaper table than ``facts``.
     """
+    key_types = [[dict(side.dtypes).get(key) for key in keys] for side in (facts, lookup)]
+    if key_types[0] != key_types[1]:
+        raise ValueError(f"the keys {list(keys)} must hash alike, but their types are {key_types}")
     if hot is None:
         hot = find_hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    n_salts = 4 * shuffle_partitions(facts)
     if spread_by is None:
         spread_by = [INPUT_ORDER] if INPUT_ORDER in facts.columns else facts.columns
-    own_salt = F.pmod(F.hash(*map(column, spread_by)), n_salts)
-    last_salt = F.when(hot.is_hot, n_salts - 1).otherwise(0)
-    spread = facts.withColumn("_salt", F.when(hot.is_hot, own_salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    n_salts = hot.n_salts(SALTS_PER_PARTITION * shuffle_partitions(facts))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(column, spread_by)), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,6 @@ from trialframe.operators import INPUT_ORDER
 from trialframe.operators.counts import top_values, value_counts
 from trialframe.operators.joins import left_join
 from trialframe.operators.ordering import top_rows
-from trialframe.workspace import checkpoint
 
 
 def add_demographics(ae: DataFrame, dm: DataFrame) -> DataFrame:
@@ -52,39 +51,43 @@ def summarise_merge(ae: DataFrame, dm: DataFrame) -> DataFrame:
         "n_unmatched": F.sum(F.when(matches.isNull(), events)),
         "n_multiplied": F.sum(F.when(matches > 1, events)),
     }
-    return _merged_counts(ae, dm, [], [], []).agg(
+    return _per_subject(ae, dm, [], [], []).agg(
         *[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()]
     )
 
 
-def count_severities(ae: DataFrame, dm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Merged records per severity, separately for each value of the ``within`` columns."""
-    merged = _merged_counts(ae, dm, within, ["aesev"], [])
-    return value_counts(merged, *within, "aesev", weight="n_merged")
+def count_merged(
+    ae: DataFrame, dm: DataFrame, event_columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Merged records (``n``) by some event columns and actual arm, nulls included.
+
+    Subject ids are matched, and records counted, separately per value of the ``within`` columns.
+    """
+    return (
+        _per_subject(ae, dm, within, event_columns, ["actarm"])
+        .groupBy(*within, *event_columns, "actarm")
+        .agg(F.sum("n_merged").alias("n"))
+    )
 
 
-def count_top_terms(ae: DataFrame, dm: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
-    """Merged records per actual arm for the ``k`` terms that are most frequent over all arms.
+def count_severities(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """From :func:`count_merged`, the records per severity."""
+    return value_counts(counts, *within, "aesev", weight="n")
+
+
+def count_top_terms(counts: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """From :func:`count_merged`, the records per arm of the ``k`` terms most frequent overall.
 
     Records without an arm count toward choosing the terms but get no row.
     """
     term = [*within, "aedecod"]
-    cells = checkpoint(
-        _merged_counts(ae.dropna(subset=["aedecod"]), dm, within, ["aedecod"], ["actarm"])
-        .groupBy(*term, "actarm")
-        .agg(F.sum("n_merged").alias("n"))
-    )
-    chosen = top_values(cells, "aedecod", k, within, weight="n").select(
+    chosen = top_values(counts, "aedecod", k, within, weight="n").select(
         *term, F.col("rank").alias("term_rank"), F.col("n").alias("term_total")
     )
-    return (
-        cells.dropna(subset=["actarm"])
-        .join(chosen, term)
-        .select(*term, "term_rank", "term_total", "actarm", "n")
-    )
+    return chosen.join(value_counts(counts, *term, "actarm", weight="n"), term)
 
 
-def _merged_counts(
+def _per_subject(
     ae: DataFrame,
     dm: DataFrame,
     within: Sequence[str],

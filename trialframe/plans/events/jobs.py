@@ -20,7 +20,7 @@ from trialframe.plans.events import (
 from trialframe.plans.subjects.facts import unique_subjects
 from trialframe.plans.terminology import ACTIVE_ARMS, PLACEBO
 from trialframe.sources.tables import read_domain, read_domains, write_report, write_table
-from trialframe.workspace import fresh_folder
+from trialframe.workspace import checkpoint, fresh_folder
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def ae_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are records after the merge with demographics, not subjects; copies count.
     """
-    counts = frequencies.count_severities(*read_domains(spark, data_dir, "ae", "dm"))
-    return rank_counts(counts, "aesev")
+    counts = frequencies.count_merged(*read_domains(spark, data_dir, "ae", "dm"), ["aesev"])
+    return rank_counts(frequencies.count_severities(counts), "aesev")
 
 
 def top_ae_by_arm(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -62,7 +62,8 @@ def top_ae_by_arm(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
     The ``k`` terms are chosen over all arms together, so that every arm shows the same ones.
     """
-    return frequencies.count_top_terms(*read_domains(spark, data_dir, "ae", "dm"), k)
+    counts = frequencies.count_merged(*read_domains(spark, data_dir, "ae", "dm"), ["aedecod"])
+    return frequencies.count_top_terms(checkpoint(counts), k)
 
 
 def adae_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,9 @@ class LoadedStudies:
         domains = [domain.upper() for domain in domains]
         merged = MergedDomains.plan(StudyFolders.stage(deliveries, datasets_of(domains)), domains)
         records = merged.records(merged.manifest, domains)
-        records = write_table(records, f"{path}/records", partition_by=["domain_code"])
+        # Sorted files let a reader of one study skip the row groups of the others.
+        by_study = records.sortWithinPartitions("domain_code", "folder", "row_no")
+        records = write_table(by_study, f"{path}/records", partition_by=["domain_code"])
         filled = records.groupBy(*TABLE).agg(F.sum("n_filled").alias("n_filled"))
         n_filled = F.when(F.col("status") == LOADED, F.coalesce("n_filled", F.lit(0)))
         manifest = merged.manifest.join(filled, list(TABLE), "left").select(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.operators.reshape import stack_named
-from trialframe.plans.events.frequencies import count_severities, count_top_terms
+from trialframe.plans.events.frequencies import count_merged, count_severities, count_top_terms
 from trialframe.plans.transport.folders import StudyFolders
+from trialframe.workspace import checkpoint
 
 ANALYSIS_NEEDS = {"ae": ("usubjid", "aesev", "aedecod"), "dm": ("usubjid", "actarm")}
 
@@ -15,8 +16,9 @@ ANALYSIS_NEEDS = {"ae": ("usubjid", "aesev", "aedecod"), "dm": ("usubjid", "acta
 def analyse_events(folders: StudyFolders, studies: DataFrame, k: int) -> DataFrame:
     """Each study's records per severity, and per arm for its ``k`` most frequent terms."""
     ae, dm = (folders.read(studies, name, needed) for name, needed in ANALYSIS_NEEDS.items())
-    severities = count_severities(ae, dm, within=["folder"]).withColumn("actarm", F.lit(""))
-    top_terms = count_top_terms(ae, dm, k, within=["folder"])
+    counts = checkpoint(count_merged(ae, dm, ["aesev", "aedecod"], within=["folder"]))
+    severities = count_severities(counts, within=["folder"]).withColumn("actarm", F.lit(""))
+    top_terms = count_top_terms(counts, k, within=["folder"])
     reports = {
         "severity": severities.withColumnRenamed("aesev", "category"),
         "top_terms": top_terms.withColumnRenamed("aedecod", "category"),

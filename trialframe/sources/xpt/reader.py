@@ -100,10 +100,11 @@ class TransportFiles:
             F.col("file_id").alias("_file"), F.col("block_no").alias("_block"),
             "data", "row_width", "rows_before", "n_block_rows",
         )
-        # Joining block by block keeps a large file spread over the cluster.
+        # Joining block by block keeps a large file spread over the cluster. Both sides are far
+        # larger than Spark estimates, so neither may be broadcast.
         return (
             spread(blocks, "_file", "_block")
-            .join(wanted.hint("shuffle_hash"), ["_file", "_block"])
+            .join(wanted.hint("merge"), ["_file", "_block"])
             .select(*kept, "rows_before", F.posexplode(_block_records()).alias("_index", "record"))
             .select(*kept, (F.col("rows_before") + F.col("_index") + 1).alias("row_no"), "record")
         )
