@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from tests.support import awkward
 from tests.support.compare import assert_matches_statement
+from tests.support.tables import write_tables
 from trialframe.catalogue import JOBS
 from trialframe.cli import build_parser, main
 
@@ -44,3 +46,12 @@ def test_options_reach_the_job(spark, sample_dir, tmp_path):
 def test_bad_input_ends_with_a_message(awkward_dir, tmp_path, capsys):
     assert main(["adsl_core", awkward_dir, str(tmp_path), "--strict"]) == 1
     assert "usubjid does not identify subjects" in capsys.readouterr().err
+
+
+def test_later_input_is_applied_under_the_next_delivery_number(spark, tmp_path):
+    events, output = awkward.tables()["sdtm_ae"], str(tmp_path / "out")
+    for number, rows in [(1, events[::2]), (2, events[1::2])]:
+        delivery = write_tables(tmp_path / f"delivery-{number}", sdtm_ae=rows)
+        main(["ae_upsert", delivery, output, "--cuts", "--first-delivery", str(number)])
+    everything = write_tables(tmp_path / "all", sdtm_ae=events)
+    assert_matches_statement(spark.read.parquet(f"{output}/result"), "ae_upsert", everything)

@@ -1,5 +1,5 @@
 SELECT rec_no, try(decode(studyid)) AS studyid, try(decode(usubjid)) AS usubjid,
-  nullif(aeseq, 'NaN'::DOUBLE) AS aeseq, try(decode(aeterm)) AS aeterm,
+  if(isnan(aeseq), NULL, aeseq) AS aeseq, try(decode(aeterm)) AS aeterm,
   try(decode(aedecod)) AS aedecod, try(decode(aesev)) AS aesev, try(decode(aestdtc)) AS aestdtc
 FROM ae_undecoded raw
 WHERE NOT list_bool_or(list_transform(

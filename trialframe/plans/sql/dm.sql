@@ -1,2 +1,2 @@
 -- Demographics, with NaN read as null.
-SELECT * REPLACE (nullif(age, 'NaN'::DOUBLE) AS age) FROM sdtm_dm
+SELECT * REPLACE (if(isnan(age), NULL, age) AS age) FROM sdtm_dm
