@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 from weakref import WeakSet
 
@@ -60,13 +61,21 @@ def map_arrow(function: Callable[[pa.Array], pa.Array], values: Column, result_t
             for part in _slices(batch):
                 yield function(part).cast(arrow_type)
 
-    return F.arrow_udf(in_slices, data_type)(values)
+    # Otherwise the optimiser copies the call into every filter on its result, and runs it twice.
+    return F.arrow_udf(in_slices, data_type).asNondeterministic()(values)
 
 
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
-    names = df.select(fields).schema[0].dataType.names
-    return df.withColumns({name: fields[name] for name in names})
+    holder = unused_name(df)
+    held = df.withColumn(holder, fields)
+    names = held.schema[holder].dataType.names
+    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
+
+
+def unused_name(df: DataFrame) -> str:
+    """A name for a working column that clashes with none of a table's own."""
+    return next(name for n in count() if (name := f"_{n}") not in df.columns)
 
 
 def sample_rows(df: DataFrame, size: int) -> DataFrame:
