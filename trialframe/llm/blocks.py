@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from trialframe.llm.arrays import Texts, owners, runs
 from trialframe.llm.tasks import ship_library
@@ -175,18 +175,23 @@ class Blocks:
         received = reduce(DataFrame.unionByName, labelled).groupBy("receiver")
         return grouped.cogroup(received).applyInArrow(call, schema)
 
-    def add_columns(
-        self, function: Callable[..., dict], schema: str, *packets: DataFrame
+    def with_columns(
+        self, function: Callable[..., dict], schema: str | StructType, *packets: DataFrame
     ) -> DataFrame:
-        """The documents with the columns that ``function`` makes for each block's rows."""
-        added = StructType.fromDDL(schema)
-        kept = {key: name for key, name in self._names.items() if name.lower() not in added.names}
+        """The documents with the columns that ``function`` makes, added or in place of their own."""
+        made = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        new = {field.name.lower(): field for field in made}
+        own = {name.lower() for name in self._names.values()}
+        sources = [new.get(name.lower(), self._rows.schema[key]) for key, name in self._names.items()]
+        sources += [field for field in made if field.name.lower() not in own]
+        names = [field.name if field in made.fields else self._names[field.name] for field in sources]
+        numbered = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(sources)])
 
         def widen(block: Block, *shares: pa.Table) -> pa.Table:
-            return pa.table({key: block.rows[key] for key in kept} | function(block, *shares))
+            columns = dict(zip(block.rows.column_names, block.rows.columns)) | function(block, *shares)
+            return pa.table([columns[field.name] for field in sources], numbered.names)
 
-        fields = [*(self._rows.schema[key] for key in kept), *added]
-        return self.apply(widen, StructType(fields), *packets).toDF(*kept.values(), *added.names)
+        return self.apply(widen, numbered, *packets).toDF(*names)
 
     def look_up(self, find: Callable[..., Occurrences], *packets: DataFrame) -> DataFrame:
         """Pool the hashes that ``find`` picks from each block, for :meth:`Occurrences.firsts`."""

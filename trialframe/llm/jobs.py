@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import struct_of
 from trialframe.llm.bpe import ByteLevelBpe
+from trialframe.llm.decontamination import flag_contaminated
+from trialframe.llm.html_extraction import extract_main_text
+from trialframe.llm.licenses import NO_LICENSE, scan_licenses, train_classifier
+from trialframe.llm.minhash import near_duplicate_groups
+from trialframe.llm.quality import judge_quality
+from trialframe.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
 from trialframe.llm.substring_dedup import remove_repeated_words
 from trialframe.llm.suffix_dedup import remove_repeated_bytes
 from trialframe.llm.token_counts import count_section_tokens, prose_sections
@@ -45,6 +52,35 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str = "") ->
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Give every document the smallest id among its near duplicates, by five-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir), threshold)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence families that it states, with the evidence for the likeliest."""
+    docs = _documents(spark, data_dir)
+    scanned = scan_licenses(docs, train_classifier(docs))
+    by_probability = F.transform(
+        "license_findings", lambda found: struct_of(order=found["probability"], found=found)
+    )
+    likeliest = F.array_max(by_probability)["found"]
+    return scanned.select(
+        "doc_id",
+        F.coalesce(likeliest["family"], F.lit(NO_LICENSE)).alias("license"),
+        F.round(likeliest["probability"], 3).alias("probability"),
+        F.round(likeliest["similarity"], 3).alias("template_similarity"),
+        F.array_join("licenses", ",").alias("all_licenses"),
+        F.size("license_findings").cast("long").alias("n_license_paragraphs"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, and count its code points."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Per document, what is removed as byte strings of an earlier one, and a digest of the rest."""
     return remove_repeated_bytes(_documents(spark, data_dir), length).select(
@@ -67,6 +103,25 @@ def repeated_words(spark: SparkSession, data_dir: str, window: int = 50) -> Data
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether, and how much, it holds of the benchmark's items."""
+    benchmark = read_table(spark, data_dir, "benchmark", ["item_id", "text"])
+    return flag_contaminated(_documents(spark, data_dir), benchmark).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its basic measures and whether the quality rules keep it.
+
+    ``base_failed`` marks those that are too short or too repetitive, which are never kept.
+    """
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    n_words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
+    return judge_quality(_documents(spark, data_dir), measures=measures).select(
+        "doc_id", *measures, ((n_words < MIN_WORDS) | repetitive).alias("base_failed"), "kept"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
 

@@ -58,7 +58,7 @@ def remove_repeated_words(
     blocks = Blocks(docs, id_column, text_column)
     seeds = blocks.look_up(lambda block: _Matcher(block, window).anchors)
     rivals = blocks.look_up(lambda block, found: _Matcher(block, window).extend(found)[1], seeds)
-    return blocks.add_columns(
+    return blocks.with_columns(
         lambda block, *found: _Matcher(block, window).remove(*found), _RESULT, seeds, rivals
     )
 

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialframe.llm.arrays import (
     Texts,
@@ -68,21 +69,37 @@ def remove_repeated_bytes(
     document stay. Rows with the same id do not count against each other, and a row without an id
     counts as later than all that have one. An empty table gives an empty table.
     """
+    blocks = Blocks(docs, id_column, text_column)
+    return blocks.with_columns(partial(_remove, length=length), _RESULT, *_search(blocks, length))
+
+
+def cut_repeated_bytes(
+    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The same rows and columns, with the ``kept_text`` of :func:`remove_repeated_bytes` as text."""
+
+    def cut(block: Block, verdicts: pa.Table, rivals: pa.Table) -> dict:
+        return {text_column: _remove(block, verdicts, rivals, length)["kept_text"]}
+
+    blocks = Blocks(docs, id_column, text_column)
+    return blocks.with_columns(cut, StructType().add(text_column, "string"), *_search(blocks, length))
+
+
+def _search(blocks: Blocks, length: int) -> tuple[DataFrame, DataFrame]:
+    """Packets with the verdicts of the suffix arrays, and with the rivals of undecided strings."""
     if not SHORTEST_LENGTH <= length <= _STRIP_BYTES:
         raise ValueError(f"length must be from {SHORTEST_LENGTH} to {_STRIP_BYTES}, not {length}")
-    blocks = Blocks(docs, id_column, text_column)
     anchors = _Anchors(length, hash_bits=min(64, 30 + blocks.count.bit_length()))
     homes = blocks.look_up(lambda block: anchors.find(block)[0])
-    n_shards = math.ceil(blocks.count / _BLOCKS_PER_SHARD)
-    n_shards = max(n_shards, docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = homes.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil(blocks.count / _BLOCKS_PER_SHARD), n_cores)
     verdicts = (
         blocks.apply(anchors.cut_passages, _PASSAGES, homes)
         .withColumn("shard", F.pmod("bundle", F.lit(n_shards)))
         .groupBy("shard")
         .applyInArrow(lambda passages: _judge_shard(passages, length), PACKETS)
     )
-    rivals = blocks.look_up(partial(_undecided, length=length), verdicts)
-    return blocks.add_columns(partial(_remove, length=length), _RESULT, verdicts, rivals)
+    return verdicts, blocks.look_up(partial(_undecided, length=length), verdicts)
 
 
 @dataclass(frozen=True)
