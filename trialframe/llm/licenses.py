@@ -183,7 +183,10 @@ def _examples(
     def statement(names: Sequence[str], notices: Sequence[str] = ()) -> str:
         if names and not (notices and draw.random() < 0.3):
             return draw.choice(GRANTS).format(draw.choice(names) + draw.choice(VERSIONS))
-        return draw.choice(notices)
+        words = draw.choice(notices).split()
+        length = min(len(words), draw.randint(8, 30))
+        start = draw.randint(0, len(words) - length)
+        return " ".join(words[start : start + length])
 
     for _ in range(per_class):
         for label, family in enumerate([*FAMILIES.values(), (others,)]):
