@@ -32,6 +32,9 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# Python refuses to convert numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -59,7 +62,7 @@ class Leaf(NamedTuple):
 def read_leaves(html: str) -> list[Leaf]:
     """The non-empty leaves of a page in order. Any text is accepted, however broken its markup."""
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD", html))
     reader.close()
     return reader.leaves
 
@@ -110,8 +113,14 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if top.linked else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the standard parser raises on keywords it lacks."""
+        return self.parse_bogus_comment(i)
+
     def close(self) -> None:
-        super().close()
+        # What is left over at the end is text, unless the page was cut off within a tag.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_leaf()
         while len(self._stack) > 1:
             self._pop()
