@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
+from tests.support.tables import frame
 from trialframe.errors import KeyViolationError, MissingInputError
 from trialframe.operators import columns, counts, intervals, joins, keys, ordering, reshape
 from trialframe.operators.components import connected_components
@@ -20,6 +21,8 @@ from trialframe.operators.cooccurrence import frequent_pairs
 from trialframe.operators.profiling import profile_columns
 from trialframe.operators.skew import find_hot_keys, salted_join
 from trialframe.operators.statistics import describe
+from trialframe.plans.events.analysis import add_dose_at_onset
+from trialframe.plans.exposure.dosing import dosing_intervals, summarise_exposure
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -197,7 +200,7 @@ def test_any_table_can_be_profiled(spark):
     )
 
 
-@given(st.lists(st.tuples(st.integers(-200, 200), st.integers(0, 130)), min_size=4))
+@given(st.lists(st.tuples(st.integers(-200, 200), st.integers(0, 130) | st.just(900)), min_size=4))
 def test_intervals_agree_with_a_walk_over_the_days(spark, spans):
     def day(number):
         return date(1970, 1, 1) + timedelta(number)
@@ -218,11 +221,39 @@ def test_intervals_agree_with_a_walk_over_the_days(spark, spans):
     )
     assigned = intervals.assign_days(df, ["k"], F.col("n")).collect()
     days = [
-        (r.page * 64 + bit, r.winner) for r in assigned for bit in range(64) if r.days >> bit & 1
+        (page * 64 + bit, r.winner)
+        for r in assigned
+        for page in range(r.page, r.page + r.n_pages)
+        for bit in range(64)
+        if r.days >> bit & 1
     ]
     assert sorted(days) == sorted(winners.items())
 
 
+def test_an_interval_to_the_end_of_time_costs_a_handful_of_rows(spark):
+    doses = [("2020-01-01", "9999-12-31", 2.0), ("3000-01-01", "3000-01-10", 5.0)]
+    ex = frame(
+        spark, "ex", [dict(zip(["exstdtc", "exendtc", "exdose"], d), usubjid="s") for d in doses]
+    )
+    assert intervals.assign_days(dosing_intervals(ex), ["usubjid"], F.col("rec_no")).count() <= 8
+
+    n_days = (date.max - date(2020, 1, 1)).days + 1
+    total = 2.0 * (n_days - 10) + 5.0 * 10
+    expected = ("s", date(2020, 1, 1), date.max, n_days, total, total / n_days)
+    assert_rows(summarise_exposure(ex), [expected])
+    onsets = ["2019-12-31", "3000-01-10", "3000-01-11", "9999-12-31"]
+    ae = frame(spark, "ae", [{"usubjid": "s", "aestdtc": onset} for onset in onsets])
+    found = add_dose_at_onset(ae, ex).select("rec_no", "exdose")
+    assert_rows(found, [(1, None), (2, 5.0), (3, 2.0), (4, 2.0)])
+
+
+def test_as_many_keys_count_as_hot_as_the_cluster_can_use(spark, configure):
+    keys = spark.range(1000).select((F.col("id") % 100).alias("k"))
+    for partitions, n_hot in [(2, 8), (50, 100)]:
+        configure({"spark.trialframe.hotKeyRows": 3, "spark.sql.shuffle.partitions": partitions})
+        assert len(find_hot_keys(keys, ["k"]).weights) == n_hot
+
+
 def test_components_of_chains_cycles_and_hubs(spark):
     shuffled = Random(1).sample(range(1000, 1200), 200)
     groups = [list(range(150)), shuffled + shuffled[:1], [500, 500]]

@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialframe.functions.basics import ColumnOrName, column
+from trialframe.functions.basics import ColumnOrName, column, struct_of
+from trialframe.operators.skew import salted_join
 
 # A page is 64 consecutive days, so that a set of its days fits the bits of one long.
 _PAGE_BITS = 6
@@ -62,10 +63,53 @@ def assign_days(intervals: DataFrame, keys: Sequence[str], priority: Column) ->
     """Give each covered day to the one interval with the highest ``priority``.
 
     Returns the keys, a calendar ``page``, the ``winner`` (its priority, typically a struct that
-    also carries values) and ``days``, the bit set of the page's days that it won. Count them
-    with ``F.bit_count`` and look one up with :func:`page_of` and :func:`holds_day`. A key has at
-    most 2,080 distinct spans per page before the window and 64 rows per page after it.
+    also carries values) and ``days``, the bit set of the page's days that it won. Pages on which
+    none of a key's intervals starts or ends are alike, so a row stands for ``n_pages`` consecutive
+    ones, and an interval of any length costs only a few rows.
     """
+    first, last = page_of("start_date"), page_of("end_date")
+    changes = intervals.select(*keys, F.explode(F.array(first, first + 1, last, last + 1)))
+    return _assign_on_pages(intervals, keys, priority, changes.toDF(*keys, "page"))
+
+
+def find_covering(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], date: str, priority: Column
+) -> DataFrame:
+    """Add as ``winner`` the highest ``priority`` among the intervals that cover a row's ``date``.
+
+    Overlaps are settled first, and only on the pages that some point falls on. A point then looks
+    at no more than the 64 days of its page, however many intervals its key has.
+    """
+    paged = points.withColumn("page", page_of(date))
+    pages = (
+        _assign_on_pages(intervals, keys, priority, paged)
+        .groupBy(*keys, "page")
+        .agg(F.collect_list(F.struct("days", "winner")).alias("_winners"))
+    )
+    covering = F.filter("_winners", lambda entry: holds_day(entry.days, date))
+    joined = salted_join(paged, pages, [*keys, "page"])
+    return joined.select(*map(column, points.columns), F.get(covering, 0).winner.alias("winner"))
+
+
+def _assign_on_pages(
+    intervals: DataFrame, keys: Sequence[str], priority: Column, wanted: DataFrame
+) -> DataFrame:
+    """Settle the ``wanted`` pages of each key; ``n_pages`` is the distance to its next one.
+
+    A key has at most 2,080 distinct spans per page before the window and 64 rows per page after it.
+    """
+    pages = F.col("_pages")
+    with_distance = F.transform(
+        pages, lambda page, i: struct_of(page=page, n_pages=F.get(pages, i + 1) - page)
+    )
+    per_key = (
+        wanted.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("page")).alias("_pages"))
+        .select(*keys, with_distance.alias("_pages"))
+    )
+    own = F.filter(pages, lambda p: p.page.between(page_of("start_date"), page_of("end_date")))
+    claims = intervals.select(*keys, "start_date", "end_date", priority.alias("winner"))
+
     page_start = F.shiftleft("page", _PAGE_BITS)
     first_bit = F.greatest(F.unix_date("start_date") - page_start, F.lit(0))
     last_bit = F.least(F.unix_date("end_date") - page_start, F.lit(_LAST_BIT))
@@ -80,12 +124,11 @@ def assign_days(intervals: DataFrame, keys: Sequence[str], priority: Column) ->
     )
     free = F.bitwise_not(F.coalesce(F.bit_or("span").over(stronger), F.lit(0)))
     return (
-        intervals.withColumn(
-            "page", F.explode(F.sequence(page_of("start_date"), page_of("end_date")))
-        )
-        .groupBy(*keys, "page", span.alias("span"))
-        .agg(F.max(priority).alias("winner"))
-        .select(*keys, "page", "winner", F.col("span").bitwiseAND(free).alias("days"))
+        salted_join(claims, per_key, keys, "inner")
+        .select(*claims.columns, F.inline(own))
+        .groupBy(*keys, "page", "n_pages", span.alias("span"))
+        .agg(F.max("winner").alias("winner"))
+        .select(*keys, "page", "n_pages", "winner", F.col("span").bitwiseAND(free).alias("days"))
         .where(F.col("days") != 0)
     )
 

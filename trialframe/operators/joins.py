@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions.basics import column, struct_of
@@ -76,7 +76,7 @@ def _many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     if not hot:
         return salted_join(left, right, keys)
     hot_left, hot_right = left.where(hot.is_hot), right.where(hot.is_hot)
-    # There are at most MAX_HOT_KEYS of these; a left key can share a hash without being one.
+    # There are a few of these per partition; a left key can share a hash without being one.
     hot_keys = F.broadcast(hot_right.select(*keys).distinct())
     return stack(
         [

@@ -22,8 +22,6 @@ from trialframe.operators import INPUT_ORDER
 HOT_KEY_ROWS_SETTING = "spark.trialframe.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key beyond this many heavier ones holds under 1/2000 of the rows and needs no help.
-MAX_HOT_KEYS = 2_000
 # Salts are hashed to partitions, so several per partition even out the load.
 SALTS_PER_PARTITION = 4
 # Counting this many of a key's rows gives its size to within about 5%.
@@ -51,12 +49,16 @@ class HotKeys:
         """True on the rows of a hot key."""
         return _key_hash(self.keys).isin(*self.weights)
 
-    def n_salts(self, budget: int) -> Column:
-        """A hot key's share of ``budget`` salts, by weight and rounded up; 1 for other keys."""
+    def shares(self, budget: int) -> dict[int, int]:
+        """Each hot key's share of ``budget`` salts, by weight and rounded up."""
         total = sum(self.weights.values())
-        shares = [math.ceil(budget * weight / total) for weight in self.weights.values()]
+        return {key: math.ceil(budget * weight / total) for key, weight in self.weights.items()}
+
+    def n_salts(self, budget: int) -> Column:
+        """A row's key's :meth:`shares` of the salts, or 1 if it is not hot."""
+        shares = self.shares(budget)
         by_hash = F.map_from_arrays(
-            constant(list(self.weights), "array<long>"), constant(shares, "array<int>")
+            constant([*shares], "array<long>"), constant([*shares.values()], "array<int>")
         )
         return F.when(self.is_hot, by_hash[_key_hash(self.keys)]).otherwise(1)
 
@@ -70,6 +72,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate the rows per key, reading only the key columns, and return the hot keys.
 
     A key near the threshold may fall on either side of it, which affects only where its rows go.
+    Of very many hot keys, only as many as there are salts are returned: any lighter one holds under
+    a quarter of a partition's share of the rows.
     """
     threshold = hot_key_rows(df)
     share = _COUNTED_ROWS_PER_HOT_KEY / max(threshold, _COUNTED_ROWS_PER_HOT_KEY)
@@ -80,7 +84,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") > share * threshold)
         .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
+        .limit(salt_budget(df))
     )
     return HotKeys(tuple(keys), dict(heaviest.collect()))
 
@@ -112,7 +116,7 @@ def salted_join(
 
     if spread_by is None:
         spread_by = [INPUT_ORDER] if INPUT_ORDER in facts.columns else facts.columns
-    n_salts = hot.n_salts(SALTS_PER_PARTITION * shuffle_partitions(facts))
+    n_salts = hot.n_salts(salt_budget(facts))
     salted = facts.withColumn("_salt", F.pmod(F.hash(*map(column, spread_by)), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -126,6 +130,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), *keys)
 
 
+def salt_budget(df: DataFrame) -> int:
+    """The number of salts that a table's hot keys share, which grows with the cluster."""
+    return SALTS_PER_PARTITION * shuffle_partitions(df)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session shares a shuffle among."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

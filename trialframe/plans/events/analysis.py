@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.codes import yes_no
 from trialframe.functions.dates import days_spanned, parse_date, study_day
-from trialframe.functions.text import is_filled
+from trialframe.functions.text import filled_or, is_filled
 from trialframe.operators import INPUT_ORDER
-from trialframe.operators.intervals import assign_days, holds_day, merge_intervals, page_of
-from trialframe.operators.skew import salted_join
+from trialframe.operators.intervals import find_covering, merge_intervals
+from trialframe.operators.skew import HotKeys, salted_join
 from trialframe.plans.events.severity import severity_grade, severity_name
 from trialframe.plans.exposure.dosing import dosing_intervals
 from trialframe.plans.subjects import facts
 
+_LAST_DATE = "9999-12-31"
+
 
 def is_emergent(onset: str = "astdt") -> Column:
     """Whether an event began on or after the subject's first dose."""
@@ -26,13 +28,17 @@ def with_onset(ae: DataFrame) -> DataFrame:
     return ae.withColumn("astdt", parse_date("aestdtc"))
 
 
-def events_without_subject(ae: DataFrame, subjects: DataFrame) -> DataFrame:
+def events_without_subject(
+    ae: DataFrame, subjects: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The events whose id is null or none of the ``subjects``."""
-    orphans = salted_join(ae, subjects.select("usubjid"), facts.SUBJECT, "left_anti")
+    orphans = salted_join(ae, subjects.select("usubjid"), facts.SUBJECT, "left_anti", hot)
     return orphans.select(*ae.columns)
 
 
-def build_adae(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
+def build_adae(
+    ae: DataFrame, dm: DataFrame, ex: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per event of a subject, with arm, dates, study day, duration and flags.
 
     The first occurrences are found by aggregation and joined back by record number, so no
@@ -43,7 +49,7 @@ def build_adae(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame:
         .join(facts.treatment_dates(ex), "usubjid", "left")
         .select("usubjid", F.col("actarm").alias("trta"), "trtsdt")
     )
-    events = salted_join(with_onset(ae), subjects, facts.SUBJECT, "inner")
+    events = salted_join(with_onset(ae), subjects, facts.SUBJECT, "inner", hot)
     first = F.col("first")
     first_of_term = (
         events.where(is_emergent())
@@ -135,47 +141,15 @@ def collapse_episodes(ae: DataFrame) -> DataFrame:
 def add_dose_at_onset(ae: DataFrame, ex: DataFrame) -> DataFrame:
     """For each event, the dosing record that covers its onset and started latest.
 
-    Overlaps are settled on the dosing side first. An event then looks at no more than the 64
-    days of one calendar page, however many dosing records its subject has.
+    A record without an end date covers every day from its start on.
     """
-    events = with_onset(ae).select(INPUT_ORDER, "usubjid", "astdt", page_of("astdt").alias("page"))
-    record = F.struct("start_date", INPUT_ORDER, "extrt", "exdose").alias("record")
-    intervals = dosing_intervals(ex).select("usubjid", "start_date", "end_date", record)
-    pages = (
-        assign_days(
-            intervals.unionByName(_close_open_intervals(ex, events, record)),
-            facts.SUBJECT,
-            F.col("record"),
-        )
-        .groupBy("usubjid", "page")
-        .agg(F.collect_list(F.struct("days", "winner")).alias("doses"))
-    )
-    covering = F.get(F.filter("doses", lambda dose: holds_day(dose.days, "astdt")), 0).winner
-    dose = F.col("dose")
-    return (
-        salted_join(events, pages, ["usubjid", "page"])
-        .withColumn("dose", covering)
-        .select(
-            INPUT_ORDER, "usubjid", "astdt",
-            dose[INPUT_ORDER].alias("ex_rec_no"),
-            dose.extrt.alias("extrt"),
-            dose.exdose.alias("exdose"),
-            days_spanned(dose.start_date, "astdt").alias("interval_day"),
-        )
-    )
-
-
-def _close_open_intervals(ex: DataFrame, events: DataFrame, record: Column) -> DataFrame:
-    """End an open interval where the next open one takes over, or else at the last onset."""
-    last_onsets = events.groupBy("usubjid").agg(F.max("astdt").alias("last_onset"))
-    next_start = F.lead("start_date").over(Window.partitionBy("usubjid").orderBy("start_date"))
-    return (
-        ex.where(is_filled("usubjid") & ~is_filled("exendtc"))
-        .withColumn("start_date", parse_date("exstdtc"))
-        .groupBy("usubjid", "start_date")
-        .agg(F.max(record).alias("record"))
-        .join(last_onsets, "usubjid")
-        .where(F.col("start_date") <= F.col("last_onset"))
-        .withColumn("end_date", F.coalesce(F.date_sub(next_start, 1), "last_onset"))
-        .drop("last_onset")
+    events = with_onset(ae).select(INPUT_ORDER, "usubjid", "astdt")
+    intervals = dosing_intervals(ex.withColumn("exendtc", filled_or("exendtc", _LAST_DATE)))
+    record, dose = F.struct("start_date", INPUT_ORDER, "extrt", "exdose"), F.col("winner")
+    return find_covering(events, intervals, facts.SUBJECT, "astdt", record).select(
+        INPUT_ORDER, "usubjid", "astdt",
+        dose[INPUT_ORDER].alias("ex_rec_no"),
+        dose.extrt.alias("extrt"),
+        dose.exdose.alias("exdose"),
+        days_spanned(dose.start_date, "astdt").alias("interval_day"),
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.operators.counts import rank_counts
+from trialframe.operators.skew import find_hot_keys
 from trialframe.plans.deliveries import DEFAULT_CUTS, delivery_periods
 from trialframe.plans.events import (
     analysis,
@@ -74,9 +75,10 @@ def adae_build(spark: SparkSession, data_dir: str, output_dir: str | None = None
     output_dir = output_dir or fresh_folder(spark, "adae")
     ae, dm, ex = read_domains(spark, data_dir, "ae", "dm", "ex")
     identifiers = ae.select("rec_no", "studyid", "usubjid", "aeseq")
-    orphans = analysis.events_without_subject(identifiers, unique_subjects(dm))
+    hot = find_hot_keys(ae, ["usubjid"])
+    orphans = analysis.events_without_subject(identifiers, unique_subjects(dm), hot)
     write_report(orphans, f"{output_dir}/no_subject", "events belong to no subject")
-    return write_table(analysis.build_adae(ae, dm, ex), f"{output_dir}/adae")
+    return write_table(analysis.build_adae(ae, dm, ex, hot), f"{output_dir}/adae")
 
 
 def time_to_first_ae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +254,8 @@ def ae_upsert(
     """Merge deliveries of new and corrected events into a stored table of latest versions.
 
     ``cuts`` divide the input by arrival time into deliveries, numbered from ``first_delivery``.
-    Numbers that ``output_dir`` already holds are skipped, so a rerun goes on where it stopped,
-    and later input needs the next free number.
+    A delivery that ``output_dir`` already holds with the same rows is skipped, and no row ever
+    counts twice. So a rerun goes on where it stopped, also with more input or with other cuts.
     """
     stored = history.StoredEvents(spark, output_dir or fresh_folder(spark, "ae-upsert"))
     ae = read_domain(spark, data_dir, "ae")

@@ -26,13 +26,13 @@ def dosing_intervals(ex: DataFrame) -> DataFrame:
 def summarise_exposure(ex: DataFrame) -> DataFrame:
     """Days dosed and cumulative dose per subject. Where records overlap, the last one counts."""
     dose = F.coalesce(nan_to_null("exdose"), F.lit(0.0)).alias("dose")
-    n_days = F.bit_count("days")
+    n_days = F.bit_count("days") * F.col("n_pages")
     return (
         assign_days(dosing_intervals(ex), SUBJECT, F.struct(INPUT_ORDER, dose))
         .groupBy("usubjid")
         .agg(
             F.min(first_day_in("page", "days")).alias("first_day"),
-            F.max(last_day_in("page", "days")).alias("last_day"),
+            F.max(last_day_in(F.col("page") + F.col("n_pages") - 1, "days")).alias("last_day"),
             F.sum(n_days).alias("dosed_days"),
             F.sum(n_days * F.col("winner.dose")).alias("total_dose"),
         )
