@@ -1,6 +1,7 @@
 """CSV, stored tables, the shared folder, and the reports that jobs leave."""
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,9 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.support import awkward
 from tests.support.compare import assert_matches_statement, assert_rows, query, rows_of
+from tests.support.tables import write_tables
 from trialframe.catalogue import JOBS
 from trialframe.errors import ConfigurationError, DataError, KeyViolationError, MissingInputError
 from trialframe.plans.deliveries import delivery_periods
@@ -106,6 +109,48 @@ def test_upserts_survive_any_order_repeats_and_a_stop(spark, awkward_dir, tmp_pa
     assert n_received + stored.quarantine.read().count() == ae.count()
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], snapshot_every=3)
+    table.write("large", spark.range(50_000).withColumn("keep", F.lit(True)), keep_column="keep")
+    for key in range(6):
+        table.write(key, spark.range(key, key + 1).withColumn("keep", F.lit(False)), "keep")
+    assert not list(tmp_path.glob("*-snapshot-*"))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert_rows(table.read().agg(F.min("id"), F.count("*")), [(6, 49_994)])
+
+
+def test_a_growing_table_is_merged_and_pruned(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), snapshot_every=2)
+    for batch in range(5):
+        table.write(batch, spark.range(batch, batch + 1), prune=lambda rows: rows.where("id > 0"))
+    assert_rows(table.read(), [(1,), (2,), (3,), (4,)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
+def test_looking_up_a_few_keys_reads_a_small_part_of_the_table(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.write("large", spark.range(400_000, numPartitions=2))
+    found = table.read(only=spark.range(3))
+    assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+@pytest.mark.parametrize("name", ["ae_upsert", "adsl_incremental_refresh"])
+def test_a_rerun_takes_in_new_rows_and_other_cuts(spark, tmp_path, name):
+    tables, output = awkward.tables(), str(tmp_path / "out")
+    one_cut, two_cuts = ["2021-01-01"], ["2019-06-01", "2021-01-01"]
+    for half, cuts in [(0, one_cut), (1, one_cut), (None, two_cuts)]:
+        if half is not None:
+            data_dir = write_tables(tmp_path / "in", **{n: t[half::2] for n, t in tables.items()})
+        stored = JOBS[name](spark, data_dir, output, cuts).drop("last_changed")
+        if name == "ae_upsert":
+            assert_matches_statement(stored, name, data_dir)
+        else:
+            assert_rows(stored, rows_of(JOBS["adsl_build"](spark, data_dir)))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert fresh_folder(spark, "x").startswith(shared_folder(spark))
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import column
+from trialframe.operators.reshape import stack
+
 DEFAULT_CUTS = ("2019-01-01", "2022-01-01")
 
 
@@ -23,3 +26,13 @@ def delivery_periods(cuts: Sequence[str], first_no: int = 1) -> dict[int, Column
     ordered = sorted(cuts, key=datetime.fromisoformat)
     before = [F.lit(False), *map(loaded_before, ordered), F.lit(True)]
     return {no: ~start & end for no, (start, end) in enumerate(pairwise(before), first_no)}
+
+
+def batch_name(delivery: int | str, *tables: DataFrame) -> str:
+    """Name a delivery by its number and its rows, so that it is not skipped if those changed."""
+    hashes = stack(
+        table.select(F.xxhash64(F.lit(number), *map(column, table.columns)).alias("hash"))
+        for number, table in enumerate(tables)
+    )
+    n_rows, total = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))).first()
+    return f"{delivery}.{n_rows}.{int(total or 0) % 2**64:016x}"

@@ -11,7 +11,9 @@ from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.keys import last_per_key
 from trialframe.operators.ordering import Scan, following, position, previous, scan_in_steps
+from trialframe.plans.deliveries import batch_name
 from trialframe.sources.stored import StoredTable
+from trialframe.workspace import checkpoint
 
 RECORD_KEY = ("usubjid", "aeseq")
 ARRIVAL_ORDER = ("loaded_at", INPUT_ORDER)
@@ -56,28 +58,31 @@ class StoredEvents:
     @property
     def quarantine(self) -> StoredTable:
         """The delivered rows that have no key."""
-        return StoredTable(self.spark, f"{self.path}/quarantine")
+        return StoredTable(self.spark, f"{self.path}/quarantine", ARRIVAL_ORDER)
 
     def apply(self, delivery: int | str, rows: DataFrame) -> None:
-        """Merge a delivery, once. Deliveries may be applied in any order."""
-        if self.latest.has_batch(delivery):
+        """Merge a delivery. Deliveries may be applied in any order, repeatedly, and may overlap.
+
+        A row is known by its record key, arrival time and record number, and counts once.
+        """
+        batch = batch_name(delivery, rows)
+        if self.latest.has_batch(batch):
             return
-        self.quarantine.write(delivery, rows.where(~has_key()))
+        self.quarantine.write(batch, rows.where(~has_key()))
         values = [name for name in rows.columns if name not in (*RECORD_KEY, "domain")]
-        versions = rows.where(has_key()).select(
-            *RECORD_KEY,
-            *values,
-            F.col("loaded_at").alias("first_loaded_at"),
-            F.lit(1).cast("long").alias("n_received"),
+        versions = rows.where(has_key()).select(*RECORD_KEY, *values)
+        touched = checkpoint(versions.select(*RECORD_KEY).distinct())
+
+        receipts = StoredTable(self.spark, f"{self.path}/receipts", RECORD_KEY, unique=False)
+        identities = versions.select(*RECORD_KEY, *ARRIVAL_ORDER)
+        receipts.write(batch, identities, prune=DataFrame.distinct)
+        totals = (
+            receipts.read(only=touched)
+            .distinct()
+            .groupBy(*RECORD_KEY)
+            .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("n_received"))
         )
         if self.latest.exists():
-            touched = versions.select(*RECORD_KEY).distinct()
-            versions = versions.unionByName(self.latest.read(only=touched))
-        merged = last_per_key(
-            versions,
-            RECORD_KEY,
-            ARRIVAL_ORDER,
-            first_loaded_at=F.min("first_loaded_at"),
-            n_received=F.sum("n_received"),
-        )
-        self.latest.write(delivery, merged)
+            versions = versions.union(self.latest.read(only=touched).select(*versions.columns))
+        merged = last_per_key(versions, RECORD_KEY, ARRIVAL_ORDER)
+        self.latest.write(batch, merged.join(totals, list(RECORD_KEY)))

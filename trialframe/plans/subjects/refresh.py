@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.reshape import stack
+from trialframe.plans.deliveries import batch_name
 from trialframe.plans.subjects import facts
 from trialframe.plans.subjects.adsl import AdslSources, derive_variables
 from trialframe.plans.subjects.spec import DEFAULT_SPEC, SOURCE_COLUMNS, AdslSpec
@@ -36,15 +37,17 @@ class StoredAdsl:
     def apply(self, delivery_no: int, delivery: AdslSources) -> None:
         """Insert, update and remove the subjects that a delivery affects.
 
-        A finished delivery is skipped, and one that was interrupted is completed.
+        A finished delivery is skipped unless its rows have changed, and one that was interrupted is
+        completed. Rows that came before, under any number, change nothing.
         """
         known, adsl = self._table("facts"), self._table("adsl")
-        if adsl.has_batch(delivery_no):
+        batch = batch_name(delivery_no, *delivery)
+        if adsl.has_batch(batch):
             return
         touched = checkpoint(self._merge(self._facts_in(delivery)))
         if known.exists():
             touched = checkpoint(self._merge(stack([touched, known.read(only=touched)])))
-        known.write(delivery_no, touched)
+        known.write(batch, touched)
 
         rows = self._derive(touched).withColumn("last_changed", F.lit(delivery_no))
         if adsl.exists():
@@ -54,7 +57,7 @@ class StoredAdsl:
         else:
             rows = rows.where("_is_subject")
         rows = rows.select(*self.spec.columns, "last_changed", "_is_subject")
-        adsl.write(delivery_no, rows, keep_column="_is_subject")
+        adsl.write(batch, rows, keep_column="_is_subject")
 
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", facts.SUBJECT)

@@ -19,6 +19,12 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = resolve(spark, location)

@@ -8,10 +8,10 @@ of a write follows the batch and not the table. One process writes a table at a
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.errors import MissingInputError
@@ -19,21 +19,29 @@ from trialframe.operators.keys import last_per_key
 from trialframe.sources import paths
 
 _MARKER = "_COMMITTED"
-_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>changes|snapshot)-(?P<batch>[\w.-]+)")
+# A folder holds one batch's changes, or also those since an earlier folder, or the whole table.
+_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>changes|since\d+|snapshot)-(?P<batch>[\w.-]+)")
+
+# Files are sorted by a hash of the key and cut into small pages. A lookup of up to so many hashes
+# reads only the pages that can hold them; a larger one would touch most pages in any case.
+_LOOKUP_HASHES = 2_000
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": 1_000}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. With ``keys`` it takes upserts; without, it only grows.
+    """A table at ``path``. With ``unique`` ``keys`` it takes upserts; otherwise it only grows.
 
-    After ``snapshot_every`` batches a keyed table is written out whole, so that readers never
-    merge a long history. Earlier folders stay as the audit trail.
+    Once ``snapshot_every`` folders are in use, the next batch is merged with the recent, small
+    ones, and with an older one only if they have grown to half its size. So readers never face a
+    long history, and a row is rewritten only a few times. Merged folders stay as the audit trail.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     snapshot_every: int = 20
+    unique: bool = True
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -51,20 +59,31 @@ class StoredTable:
         folders = self._live_folders()
         if not folders:
             raise MissingInputError(f"nothing has been stored at {self.path} yet")
-        history = self.spark.read.parquet(*folders)
+        history = self._load(folders)
         if only is not None:
-            history = history.join(only.select(*self.keys), list(self.keys), "left_semi").select(
-                *history.columns
-            )
+            hashes = only.select(self._key_hash()).distinct().take(_LOOKUP_HASHES + 1)
+            if len(hashes) <= _LOOKUP_HASHES:
+                history = history.where(F.col("_key_hash").isin([value for (value,) in hashes]))
+            matching = history.join(only.select(*self.keys), list(self.keys), "left_semi")
+            history = matching.select(*history.columns)
         current = self._current(history) if len(folders) > 1 else history
-        return current.where("_keep").drop("_batch_no", "_keep")
-
-    def write(self, batch: int | str, rows: DataFrame, keep_column: str | None = None) -> None:
+        return current.where("_keep").drop("_batch_no", "_keep", "_key_hash")
+
+    def write(
+        self,
+        batch: int | str,
+        rows: DataFrame,
+        keep_column: str | None = None,
+        prune: Callable[[DataFrame], DataFrame] = lambda earlier: earlier,
+    ) -> None:
         """Store a batch, unless it is stored already.
 
-        In a keyed table, ``rows`` has at most one row per key and replaces that key's row.
-        Where the boolean ``keep_column`` is false, the key is removed instead.
+        With unique keys, ``rows`` has at most one row per key and replaces that key's row. Where
+        the boolean ``keep_column`` is false, the key is removed instead. When earlier batches are
+        merged into this one, ``prune`` may drop those of their rows that nobody needs any more.
         """
+        if not _FOLDER.fullmatch(f"0-changes-{batch}"):
+            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
         if self.has_batch(batch):
             return
         number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
@@ -72,32 +91,60 @@ class StoredTable:
             rows = rows.withColumn("_keep", F.lit(True))
         else:
             rows = rows.withColumnRenamed(keep_column, "_keep")
-        rows = rows.withColumn("_batch_no", F.lit(number))
-        kind, earlier = "changes", self._live_folders() if self.keys else []
-        if len(earlier) >= self.snapshot_every:
-            history = self.spark.read.parquet(*earlier).unionByName(rows)
-            kind, rows = "snapshot", self._current(history).where("_keep")
-        name = f"{number:09d}-{kind}-{batch}"
-        if not _FOLDER.fullmatch(name):
-            raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
-        rows.write.parquet(f"{self.path}/{name}")
-        paths.create_marker(self.spark, f"{self.path}/{name}/{_MARKER}")
+        rows = rows.withColumns({"_batch_no": F.lit(number), "_key_hash": self._key_hash()})
+
+        kind, live = "changes", self._live_folders()
+        if merged := self._due_for_merging(live):
+            rows = self._current(prune(self._load(merged)).unionByName(rows)).select(*rows.columns)
+            kind = f"since{_first_number(merged[-1])}"
+            if len(merged) == len(live):
+                kind, rows = "snapshot", rows.where("_keep")
+        if self.keys:
+            rows = rows.sortWithinPartitions("_key_hash")
+        folder = f"{self.path}/{number:09d}-{kind}-{batch}"
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        paths.create_marker(self.spark, f"{folder}/{_MARKER}")
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
 
     def _current(self, history: DataFrame) -> DataFrame:
-        return last_per_key(history, self.keys, ["_batch_no"]) if self.keys else history
+        replaces = self.keys and self.unique
+        return last_per_key(history, self.keys, ["_batch_no"]) if replaces else history
+
+    def _load(self, folders: Sequence[re.Match[str]]) -> DataFrame:
+        return self.spark.read.parquet(*map(self._location, folders))
+
+    def _location(self, folder: re.Match[str]) -> str:
+        return f"{self.path}/{folder.string}"
 
     def _folders(self) -> list[re.Match[str]]:
         matches = map(_FOLDER.fullmatch, paths.child_names(self.spark, self.path))
         return [match for match in matches if match]
 
     def _is_complete(self, folder: re.Match[str]) -> bool:
-        return paths.exists(self.spark, f"{self.path}/{folder.string}/{_MARKER}")
+        return paths.exists(self.spark, f"{self._location(folder)}/{_MARKER}")
 
-    def _live_folders(self) -> list[str]:
-        """The complete batches from the latest snapshot on."""
+    def _live_folders(self) -> list[re.Match[str]]:
+        """The complete folders that no later one has absorbed, newest first."""
         live = []
-        for folder in filter(self._is_complete, reversed(self._folders())):
-            live.append(f"{self.path}/{folder.string}")
-            if folder["kind"] == "snapshot":
-                break
+        for folder in reversed(self._folders()):
+            absorbed = live and int(folder["number"]) >= _first_number(live[-1])
+            if not absorbed and self._is_complete(folder):
+                live.append(folder)
         return live
+
+    def _due_for_merging(self, live: list[re.Match[str]]) -> list[re.Match[str]]:
+        if len(live) < self.snapshot_every:
+            return []
+        sizes = [paths.total_bytes(self.spark, self._location(folder)) for folder in live]
+        count = len(live) // 2 + 1
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return live[:count]
+
+
+def _first_number(folder: re.Match[str]) -> int:
+    """The number of the earliest batch that a folder covers."""
+    by_kind = {"changes": folder["number"], "snapshot": "0"}
+    return int(by_kind.get(folder["kind"], folder["kind"].removeprefix("since")))
