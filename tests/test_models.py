@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import assert_rows, query, rows_of
 from tests.support.tables import frame
+from trialframe.errors import ConvergenceError
 from trialframe.plans.models import jobs
 from trialframe.plans.models.autocode import TermCoder
 from trialframe.plans.models.clusters import cluster_subjects
@@ -186,3 +187,23 @@ def test_models_of_no_data(spark, empty_dir):
     assert_rows(
         jobs.dropout_cox_model(spark, empty_dir), [(c, None, None, 0, 0) for c in COVARIATES]
     )
+
+
+def test_clusters_take_any_number_of_body_systems(spark):
+    pairs = [(f"s{n % 40}", f"system {n}") for n in range(5_001)]
+    clustering = cluster_subjects(spark.createDataFrame(pairs, ["usubjid", "aebodsys"]), 5, seed=1)
+    found = rows_of(clustering.subjects)
+    assert len(found) == 40 and {row[2] for row in found} == {1, 2, 3, 4, 5}
+
+
+def test_running_out_of_iterations_is_an_error_and_no_finding(spark, sample_dir):
+    days = [("s", day, True, float(day % 2)) for day in range(1, 8)]
+    followed = spark.createDataFrame(days, "study string, day_no int, dropout boolean, x double")
+    assert fit_cox(followed, ["x"], "study").converged
+    with pytest.raises(ConvergenceError):
+        fit_cox(followed, ["x"], "study", max_iterations=2)
+    dm, ds, ae = read_domains(spark, sample_dir, "dm", "ds", "ae")
+    with pytest.raises(ConvergenceError):
+        fit_dropout_model(label_subjects(dm, ds), max_iterations=1)
+    with pytest.raises(ConvergenceError):
+        cluster_subjects(ae, 5, seed=1, max_iterations=1)

@@ -19,3 +19,7 @@ class KeyViolationError(DataError):
 
 class ConfigurationError(TrialFrameError):
     """The Spark session lacks a setting that a job depends on."""
+
+
+class ConvergenceError(TrialFrameError):
+    """A model was still changing when its iterations ran out, so nothing is known about it."""

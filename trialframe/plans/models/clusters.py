@@ -1,26 +1,29 @@
-"""Grouping subjects by the body systems in which their adverse events occur (k-means)."""
+"""Grouping subjects by the body systems in which their adverse events occur (k-means).
+
+Profiles are sparse, so the work follows the events and not the number of body systems.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trialframe.errors import DataError
+from trialframe.errors import ConvergenceError, DataError
+from trialframe.functions.basics import struct_of
 from trialframe.functions.text import is_filled
 from trialframe.operators.counts import value_counts
-from trialframe.operators.ordering import top_rows
+from trialframe.operators.ordering import number_rows, top_rows
 from trialframe.operators.skew import salted_join
 from trialframe.workspace import checkpoint
 
-# Medical dictionaries have a few dozen body systems; far more means the column is something else.
-MAX_BODY_SYSTEMS = 5_000
 # Centres that move less than this leave no subject nearer to another by more than twice as much.
 CENTRE_TOLERANCE = 1e-4
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 10_000
 MAX_RESTARTS = 20
 PROFILES_PER_PARTITION = 200_000
 
@@ -35,61 +38,52 @@ class Clustering:
     """Each cluster's ``n_subjects`` and ``mean_share`` of events per body system."""
 
 
-def cluster_subjects(ae: DataFrame, k: int, seed: int) -> Clustering:
+def cluster_subjects(
+    ae: DataFrame, k: int, seed: int, max_iterations: int = MAX_ITERATIONS
+) -> Clustering:
     """Cluster the subjects' shares of events per body system; a rerun gives the same clusters.
 
     Subjects with equal profiles are one weighted point, which keeps them together and makes the
-    common profiles free.
+    common profiles free. Centres that still move after ``max_iterations`` are an error.
     """
     counts = checkpoint(
         value_counts(ae.where(is_filled("usubjid") & is_filled("aebodsys")), "usubjid", "aebodsys")
     )
-    systems = F.lit(_body_systems(counts)).cast("array<string>")
-    by_system = F.map_from_entries(F.collect_list(F.struct("aebodsys", "n")))
+    systems = number_rows(counts.select("aebodsys").distinct(), ["aebodsys"], "axis")
+    systems = systems.withColumn("axis", (F.col("axis") - 1).cast("int"))
 
-    def share(system: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_system", system), F.lit(0)) / F.col("n_events")
+    def share(entry: Column) -> Column:
+        return struct_of(axis=entry.axis, share=entry.n / F.col("n_events"))
 
     subjects = checkpoint(
-        counts.groupBy("usubjid")
-        .agg(F.sum("n").alias("n_events"), by_system.alias("by_system"))
-        .select("usubjid", "n_events", F.transform(systems, share).alias("profile"))
-    )
-    points = _assign(checkpoint(value_counts(subjects, "profile")), k, seed)
-
-    means = checkpoint(
-        points.select("cluster_no", "n", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("cluster_no", "axis")
-        .agg(
-            F.sum("n").alias("n_subjects"),
-            (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("mean_share"),
-        )
+        salted_join(counts, systems, ["aebodsys"], "inner")
+        .groupBy("usubjid")
+        .agg(F.sum("n").alias("n_events"), F.collect_list(F.struct("axis", "n")).alias("entries"))
+        .select("usubjid", "n_events", F.transform(F.sort_array("entries"), share).alias("profile"))
     )
-    centres = means.groupBy("cluster_no").agg(
-        F.sort_array(F.collect_list(F.struct("axis", "mean_share"))).mean_share.alias("centre")
+    points = checkpoint(value_counts(subjects, "profile"))
+    points = checkpoint(_assign(points, systems.count(), k, seed, max_iterations))
+    means = checkpoint(_mean_profiles(points))
+
+    # There are k clusters.
+    sizes = F.broadcast(means.select("cluster_no", "n_subjects").distinct())
+    clusters = (
+        systems.withColumn("cluster_no", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .join(sizes, "cluster_no")
+        .join(means.drop("n_subjects"), ["cluster_no", "axis"], "left")
+        .fillna(0.0, ["mean_share"])
+        .select("cluster_no", "n_subjects", "aebodsys", "mean_share")
     )
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There are k centres.
-    placed = points.join(F.broadcast(centres), "cluster_no").select(
-        "profile", "cluster_no", distance.alias("distance")
+    placed = salted_join(
+        subjects.select("usubjid", "n_events", _point_id()),
+        _distances(points, means),
+        ["point_id"],
+        "inner",
     )
-    return Clustering(
-        subjects=salted_join(subjects, placed, ["profile"], "inner").drop("profile"),
-        clusters=means.select(
-            "cluster_no", "n_subjects", F.get(systems, "axis").alias("aebodsys"), "mean_share"
-        ),
-    )
-
+    return Clustering(placed.drop("point_id"), clusters)
 
-def _body_systems(counts: DataFrame) -> list[str]:
-    found = counts.select("aebodsys").distinct().take(MAX_BODY_SYSTEMS + 1)
-    if len(found) > MAX_BODY_SYSTEMS:
-        raise DataError(f"aebodsys has more than {MAX_BODY_SYSTEMS} values, so it is not coded")
-    return sorted(row.aebodsys for row in found)
 
-
-def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
+def _assign(points: DataFrame, n_axes: int, k: int, seed: int, max_iterations: int) -> DataFrame:
     """Add ``cluster_no`` from 1 to ``k``, leaving no cluster empty."""
     n_points = points.count()
     if n_points <= k:
@@ -98,12 +92,51 @@ def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     arranged = checkpoint(
         points.repartition(1 + n_points // PROFILES_PER_PARTITION, "profile")
         .sortWithinPartitions("profile")
-        .withColumn("features", array_to_vector(F.col("profile")))
+        .withColumn("features", _sparse_vector(F.col("profile"), n_axes))
     )
-    k_means = KMeans(k=k, weightCol="n", tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
+    k_means = KMeans(k=k, weightCol="n", tol=CENTRE_TOLERANCE, maxIter=max_iterations + 1)
     for restart in range(MAX_RESTARTS):
         model = k_means.setSeed(seed + restart).fit(arranged)
+        if model.summary.numIter > max_iterations:
+            raise ConvergenceError(f"k-means has not settled after {max_iterations} iterations")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             cluster_no = (F.col("prediction") + 1).alias("cluster_no")
             return model.transform(arranged).select("profile", "n", cluster_no)
     raise DataError(f"k-means left a cluster empty in each of {MAX_RESTARTS} starts")
+
+
+def _sparse_vector(profile: Column, size: int) -> Column:
+    """No SQL function makes a sparse vector, but the JSON reader accepts its stored form."""
+    stored = struct_of(type=0, size=size, indices=profile.axis, values=profile.share)
+    schema = T.StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(struct_of(vector=stored)), schema).vector
+
+
+def _point_id() -> Column:
+    return F.md5(F.to_json("profile")).alias("point_id")
+
+
+def _mean_profiles(points: DataFrame) -> DataFrame:
+    """Each cluster's ``n_subjects``, and its ``mean_share`` on every axis where that is not 0."""
+    sizes = points.groupBy("cluster_no").agg(F.sum("n").alias("n_subjects"))
+    return (
+        points.select("cluster_no", "n", F.inline("profile"))
+        .join(F.broadcast(sizes), "cluster_no")
+        .groupBy("cluster_no", "n_subjects", "axis")
+        .agg((F.sum(F.col("n") * F.col("share")) / F.col("n_subjects")).alias("mean_share"))
+    )
+
+
+def _distances(points: DataFrame, means: DataFrame) -> DataFrame:
+    """A point is as far from its centre as the origin is, but for the axes that it has."""
+    share, mean = F.col("share"), F.col("mean_share")
+    from_origin = means.groupBy("cluster_no").agg(F.sum(mean**2).alias("squares"))
+    entries = points.select(_point_id(), "cluster_no", "profile").select("*", F.inline("profile"))
+    squares = F.greatest(F.col("squares") + F.col("change"), F.lit(0.0))
+    return (
+        salted_join(entries.drop("profile"), means, ["cluster_no", "axis"], "inner")
+        .groupBy("point_id", "cluster_no")
+        .agg(F.sum((share - mean) ** 2 - mean**2).alias("change"))
+        .join(F.broadcast(from_origin), "cluster_no")
+        .select("point_id", "cluster_no", F.sqrt(squares).alias("distance"))
+    )

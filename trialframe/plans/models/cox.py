@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.errors import ConvergenceError
 from trialframe.operators.reshape import literal_table
 from trialframe.plans.models.retention import still_followed
 from trialframe.workspace import checkpoint
 
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 500
 STEP_TOLERANCE = 1e-9
 # Covariates are scaled to a range of 1, so larger coefficients would overflow exp().
 _MAX_COEFFICIENT_SUM = 500.0
@@ -69,8 +70,17 @@ class _Likelihood(NamedTuple):
     information: np.ndarray
 
 
-def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> CoxFit:
-    """Fit the hazard of ``dropout`` over ``day_no``, with risk sets formed within each stratum."""
+def fit_cox(
+    followed: DataFrame,
+    covariates: Sequence[str],
+    stratum: str,
+    max_iterations: int = MAX_ITERATIONS,
+) -> CoxFit:
+    """Fit the hazard of ``dropout`` over ``day_no``, with risk sets formed within each stratum.
+
+    The fit ends at the maximum, or without estimates once the likelihood is flat in some
+    direction. If neither has happened after ``max_iterations``, that is an error.
+    """
     patterns = checkpoint(
         followed.groupBy(F.col(stratum).alias("stratum"), "day_no", *covariates).agg(
             F.count("*").alias("n"), F.count_if("dropout").alias("events")
@@ -93,7 +103,7 @@ def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> Cox
     patterns = patterns.withColumns(scaled)
 
     beta, step, best = np.zeros(len(covariates)), np.zeros(len(covariates)), -np.inf
-    for iteration in range(1, MAX_ITERATIONS + 1):
+    for iteration in range(1, max_iterations + 1):
         while np.abs(beta + step).sum() > _MAX_COEFFICIENT_SUM:
             step /= 2
         at = _evaluate(patterns, covariates, beta + step)
@@ -102,14 +112,14 @@ def fit_cox(followed: DataFrame, covariates: Sequence[str], stratum: str) -> Cox
             continue
         beta, best = beta + step, at.value
         if np.linalg.eigvalsh(at.information).min() < _MIN_INFORMATION * n_events:
-            break
+            return CoxFit(covariates, n_subjects, n_events, iteration)
         covariance = np.linalg.inv(at.information)
         step = covariance @ at.gradient
         if np.abs(step).max() < STEP_TOLERANCE:
             ratios = np.exp((beta + step) / ranges).tolist()
             errors = (np.sqrt(np.diag(covariance)) / ranges).tolist()
             return CoxFit(covariates, n_subjects, n_events, iteration, ratios, errors)
-    return CoxFit(covariates, n_subjects, n_events, iteration)
+    raise ConvergenceError(f"the Cox model has not settled after {max_iterations} iterations")
 
 
 def _evaluate(patterns: DataFrame, covariates: Sequence[str], beta: np.ndarray) -> _Likelihood:
