@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -17,8 +19,27 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_scalable(df: DataFrame) -> None:
+@contextmanager
+def plans_run() -> Iterator[list[str]]:
+    """Gather the plan of everything that is written, checkpointed or collected in the block."""
+    plans = []
+
+    def recording(action):
+        def record_and_run(df, *arguments, **options):
+            plans.append(plan_of(df))
+            return action(df, *arguments, **options)
+
+        return record_and_run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        for name in ("checkpoint", "collect"):
+            patch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+        yield plans
+
+
+def assert_scalable(df: DataFrame, *earlier_plans: str) -> None:
     """No join without a key, no window without a partition, and no Python on the rows."""
-    plan = plan_of(df)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    assert not [operator for operator in _UNSCALABLE if operator in plan]
+    for plan in (*earlier_plans, plan_of(df)):
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+        assert not [operator for operator in _UNSCALABLE if operator in plan]

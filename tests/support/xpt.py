@@ -83,6 +83,17 @@ def make_xpt(
     return b"".join([*parts, _padded(descriptors), _marker("OBS"), _padded(body)])
 
 
+def table_xpt(member: str, names: str, *rows: Sequence) -> bytes:
+    """A file whose variables get their types and widths from the rows."""
+    variables = [
+        Var(name, True, max(len(value.encode()) for value in values) or 1, name.title())
+        if isinstance(values[0], str)
+        else Var(name, False, 8, name.title())
+        for name, values in zip(names.split(), zip(*rows), strict=True)
+    ]
+    return make_xpt(member, variables, rows)
+
+
 def parse_xpt(data: bytes) -> ParsedFile:
     """Rows are dictionaries by upper-case variable name."""
     records = [data[i : i + 80] for i in range(0, len(data) - 79, 80)]

@@ -1,8 +1,11 @@
 """The conformance report finds planted faults, and nothing in a clean study. Both are made up."""
 
+from pyspark.sql import functions as F
+
 from tests.support.compare import assert_rows
 from tests.support.tables import write_tables
-from tests.support.xpt import Var, make_xpt
+from tests.support.xpt import Var, make_xpt, table_xpt
+from trialframe.functions.dates import is_iso_8601
 from trialframe.plans.transport.conformance import ERRORS, WARNINGS
 from trialframe.plans.transport.jobs import sdtm_conformance_report
 from trialframe.plans.transport.standard import DATASET_VARIABLES
@@ -73,3 +76,67 @@ def test_planted_faults_are_found(spark, tmp_path):
     assert_rows(report.drop("severity", "message"), [("faulty", *finding) for finding in expected])
     for row in report.collect():
         assert row.message == {"error": ERRORS, "warning": WARNINGS}[row.severity][row.rule_name]
+
+
+def handwritten_study(onset: str = "2020-03-05T10:30", sponsor_id: str = "007") -> dict[str, bytes]:
+    """A study written out by hand, not generated from the library's copy of the standard."""
+    event = ("headache", "Headache", "Nervous system", "N", "POSSIBLE", onset, "2020-04")
+    return {
+        "dm": table_xpt(
+            "DM",
+            "STUDYID DOMAIN USUBJID SUBJID SITEID AGE AGEU SEX RACE ARM ACTARM",
+            ("T1", "DM", "T1-01", "01", "A", 54.0, "YEARS", "F", "ASIAN", "Placebo", "Placebo"),
+        ),
+        "ex": table_xpt(
+            "EX",
+            "STUDYID DOMAIN USUBJID EXSEQ EXTRT EXDOSE EXDOSU EXSTDTC EXENDTC",
+            ("T1", "EX", "T1-01", 1.0, "PLACEBO", 0.0, "mg", "2020-03-01", "2020---15"),
+        ),
+        "ds": table_xpt(
+            "DS",
+            "STUDYID DOMAIN USUBJID DSSEQ DSTERM DSDECOD DSCAT DSSTDTC",
+            ("T1", "DS", "T1-01", 1.0, "Done", "COMPLETED", "DISPOSITION EVENT", "2020"),
+        ),
+        "ae": table_xpt(
+            "AE",
+            "STUDYID DOMAIN USUBJID AESEQ AESPID AETERM AEDECOD AEBODSYS AESER AEREL AESTDTC"
+            " AEENDTC",
+            ("T1", "AE", "T1-01", 1.0, "007", *event),
+        ),
+        "suppae": table_xpt(
+            "SUPPAE",
+            "STUDYID RDOMAIN USUBJID IDVAR IDVARVAL QNAM QLABEL QVAL",
+            ("T1", "AE", "T1-01", "AESPID", sponsor_id, "AESI", "Of special interest", "N"),
+            ("T1", "AE", "T1-01", "AESEQ", "1.0", "AETRTEM", "Treatment emergent", "Y"),
+        ),
+        "vs": table_xpt("VS", "USUBJID VSSEQ VSDTC", ("T1-01", 1.0, onset)),
+    }
+
+
+def test_a_handwritten_study_and_its_faulty_twin(spark, tmp_path):
+    faulty = handwritten_study("2020-03-05T99:99", sponsor_id="7") | {"lb": b"garbage"}
+    files = [
+        {"folder": folder, "file_name": f"{name}.xpt", "file_bytes": data}
+        for folder, study in {"clean": handwritten_study(), "faulty": faulty}.items()
+        for name, data in study.items()
+    ]
+    report = sdtm_conformance_report(spark, write_tables(tmp_path, xpt_files=files))
+    assert_rows(
+        report.select("folder", "dataset", "variable_name", "rule_name"),
+        [
+            ("faulty", "AE", "AESTDTC", "date_not_iso8601"),
+            ("faulty", "VS", "VSDTC", "date_not_iso8601"),
+            ("faulty", "SUPPAE", "IDVARVAL", "parent_record_missing"),
+            ("faulty", "LB", "", "file_unsound"),
+        ],
+    )
+
+
+def test_only_whole_texts_are_iso_8601(spark):
+    day = "2020-03-05"
+    valid = ["2020", "2020-03", day, "2020---15", "--03-05", f"{day}T10", f"{day}T-:30"]
+    valid += [f"{day}T23:59:59.5", f"{day}T10:30+01:00"]
+    invalid = [f"{day}T99:99", f"{day} junk", f"{day}T", f"{day}\n", "2020---99", "2020-02-30"]
+    invalid += ["2020-3-5", "0000", "-", "2020--"]
+    texts = spark.createDataFrame([(text,) for text in valid + invalid], "t string")
+    assert_rows(texts.where(is_iso_8601(F.col("t"))), [(text,) for text in valid])

@@ -1,9 +1,12 @@
 """The rules of the qualifier merge, and what the qualifier jobs deliver besides their result."""
 
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, query, rows_of
+from tests.support.tables import write_tables
 from trialframe.errors import DataError, MissingInputError
 from trialframe.operators.qualifiers import attach_qualifiers, suffix_clashes
 from trialframe.plans.qualifiers import jobs
@@ -96,18 +99,32 @@ def test_unusable_keys_are_set_aside_or_fail(parent, supp):
         attach_qualifiers(parent, qualifiers, "DS", strict=True)
 
 
-def test_too_many_names_fail_instead_of_being_cut(parent, supp, configure):
-    configure({"spark.sql.pivotMaxValues": 2})
-    with pytest.raises(DataError, match="pivotMaxValues"):
-        attach_qualifiers(parent, supp(*[("", "", name, "x") for name in "ABC"]), "DS")
+def test_both_merges_take_any_number_of_names(spark, tmp_path):
+    names = [f"Q{n:05d}" for n in range(10_000)] + ["SAFETY", "DSNOTE"]
+    link = {"usubjid": "a", "idvar": "DSSEQ", "idvarval": "1"}
+    parents = [{"usubjid": "a", "dsseq": 1.0}, {"usubjid": "b", "dsseq": 1.0}]
+    supps = {
+        f"sdtm_supp{code.lower()}": [link | {"rdomain": code, "qnam": q, "qval": q} for q in names]
+        for code in ("DM", "DS")
+    }
+    data_dir = write_tables(tmp_path / "in", sdtm_dm=parents, sdtm_ds=parents, **supps)
+    by_subject = jobs.merge_supp_subject(spark, data_dir, str(tmp_path))
+    assert_rows(by_subject.select("usubjid", "safety"), [("a", "SAFETY"), ("b", None)])
+    by_record = jobs.merge_supp_record(spark, data_dir, str(tmp_path))
+    assert_rows(by_record.select("usubjid", "dsnote"), [("a", "DSNOTE"), ("b", None)])
+    for export in ("dm_csv", "ds_csv"):
+        texts = [path.read_text() for path in (tmp_path / export).glob("*.csv")]
+        rows = {row["usubjid"]: row for text in texts for row in csv.DictReader(text.splitlines())}
+        assert [rows["a"][name.lower()] for name in names] == names
+        assert {rows["b"][name.lower()] for name in names} == {""}
 
 
 def test_a_domain_must_exist_but_its_qualifiers_need_not(spark, sample_dir):
     assert "safety" in read_merged_domain(spark, sample_dir, "DM").columns
     ex = read_merged_domain(spark, sample_dir, "EX")
     assert ex.columns == read_domain(spark, sample_dir, "EX").columns
-    with pytest.raises(MissingInputError, match="sdtm_lb"):
-        read_merged_domain(spark, sample_dir, "LB")
+    with pytest.raises(MissingInputError, match="sdtm_vs"):
+        read_merged_domain(spark, sample_dir, "VS")
 
 
 def test_demographics_are_exported_with_sorted_qualifiers(spark, sample_dir, tmp_path):

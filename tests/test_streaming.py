@@ -14,7 +14,7 @@ from trialframe.session import RECOMMENDED_SETTINGS
 from trialframe.sources.stored import StoredTable
 from trialframe.statements import statement
 from trialframe.streaming.ingest import IngestedFiles
-from trialframe.streaming.runner import BATCH_BYTES_SETTING
+from trialframe.streaming.runner import BATCH_BYTES_SETTING, pin_hot_salts
 
 FEEDS = {
     "stream_severity_by_arm": ["sdtm_ae"],
@@ -71,6 +71,21 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path, con
     assert len(list(tmp_path.glob("*/*-changes-*"))) == 3
 
 
+def test_a_hot_subject_gets_salts_for_the_cluster_and_keeps_them(
+    spark, awkward_dir, tmp_path, configure
+):
+    for partitions in (50, 2):
+        configure({"spark.trialframe.hotKeyRows": 100, "spark.sql.shuffle.partitions": partitions})
+        salts = pin_hot_salts(spark, awkward_dir, "sdtm_ae", ["usubjid"], str(tmp_path))
+        assert list(salts.weights.values()) == [200]
+
+
+def test_ingest_stores_no_file_that_is_already_replaced(spark, awkward_dir, tmp_path):
+    ledger = JOBS["stream_xpt_ingest"](spark, awkward_dir, str(tmp_path))
+    stored = StoredTable(spark, f"{tmp_path}/records").read().groupBy("file_id").count()
+    assert_rows(stored, ledger.where("n_rows > 0").select("loaded_file_id", "n_rows").collect())
+
+
 def test_ingest_keeps_the_latest_sound_delivery(spark, run_with_mishaps):
     ledger, data_dir, output = run_with_mishaps("stream_xpt_ingest", ["xpt_files"])
     files, by_name = delivered_files(data_dir), defaultdict(list)

@@ -51,7 +51,7 @@ def expected_adsl(studies, scratch):
 
 
 def read_csv_files(folder: Path) -> list[list[str]]:
-    (file,) = folder.glob("part-*")
+    (file,) = folder.glob("part-*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         return list(csv.reader(lines))
 
@@ -281,6 +281,8 @@ def test_export_writes_one_valid_file_per_study(spark, sample_dir, awkward_dir,
     "job",
     [
         jobs.adsl_from_xpt,
+        jobs.adsl_basic_from_xpt,
+        jobs.ae_merge_from_xpt,
         jobs.ae_analysis_from_xpt,
         jobs.study_load,
         jobs.xpt_scan,

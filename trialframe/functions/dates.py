@@ -15,6 +15,14 @@ _WHOLE_TIME = _DAY_PREFIX + r"T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 _WHOLE_MONTH = _YEAR + r"-(0[1-9]|1[0-2])\z"
 _WHOLE_YEAR = _YEAR + r"(---[0-9]{2})?\z"
 
+# SDTM's form of ISO 8601: it may stop after any part, and a hyphen stands for an unknown one.
+_HOUR, _MINUTE = "([01][0-9]|2[0-3])", "[0-5][0-9]"
+_ISO_8601 = (
+    r"^((?!0000)[0-9]{4}|-)(-(0[1-9]|1[0-2]|-)(-(0[1-9]|[12][0-9]|3[01]|-)"
+    rf"(T({_HOUR}|-)(:({_MINUTE}|-)(:{_MINUTE}(\.[0-9]+)?)?)?(Z|[+-]{_HOUR}(:{_MINUTE})?)?)?)?)?"
+    r"(?<!-)\z"
+)
+
 
 def parse_date(text: ColumnOrName) -> Column:
     """Return the yyyy-MM-dd date that the text starts with; partial or impossible ones are null."""
@@ -37,6 +45,12 @@ def complete_date(text: ColumnOrName) -> Column:
     return F.coalesce(parse_date(value), period.try_cast("date"))
 
 
+def is_iso_8601(text: ColumnOrName) -> Column:
+    """Whether the whole text is a possible date or time, in full or in part."""
+    value = column(text)
+    return value.rlike(_ISO_8601) & (~value.rlike(_DAY_PREFIX) | parse_date(value).isNotNull())
+
+
 def date_precision(text: ColumnOrName) -> Column:
     """Classify a text as 'missing', 'time', 'day', 'month', 'year' or 'invalid'."""
     value = column(text)

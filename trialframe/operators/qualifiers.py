@@ -10,20 +10,22 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.errors import DataError
-from trialframe.functions.basics import column
+from trialframe.functions.basics import column, constant
+from trialframe.functions.binary import once
 from trialframe.functions.codes import first_match
 from trialframe.functions.numbers import cast_like, format_number, is_whole
 from trialframe.functions.text import has_content, is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.columns import require_columns
 from trialframe.operators.keys import EXAMPLES_IN_ERRORS, first_per_key
-from trialframe.operators.reshape import pivot_first
+from trialframe.operators.reshape import first_values
 from trialframe.operators.skew import find_hot_keys, salted_join
 
 log = logging.getLogger(__name__)
@@ -39,25 +41,61 @@ Level = Literal["auto", "subject", "both"]
 class QualifierMerge:
     """The outcome of :func:`attach_qualifiers`."""
 
-    table: DataFrame
-    """The parent's rows and columns, followed by the qualifier columns."""
-    idvars: tuple[str, ...]
-    """The key columns in use, in order of first appearance."""
-    columns: Mapping[tuple[str, str], str]
-    """The column of ``table`` that holds each ``(idvar, qnam)``."""
-    parent_columns: Mapping[str, str]
-    """The column of ``table`` that holds each column of the parent."""
+    packed: DataFrame
+    """The parent's rows and columns, and per key column a map of its qualifiers' values."""
+    parent_columns: Sequence[str]
+    names: Mapping[str, Sequence[str]]
+    """The qualifier names of each key column in use, those in order of first appearance."""
     rejected: DataFrame
     """The qualifiers whose key cannot be used, each with its ``problem``."""
+    coalesce_clashes: bool = False
+
+    @property
+    def idvars(self) -> tuple[str, ...]:
+        """The key columns in use."""
+        return tuple(self.names)
+
+    @cached_property
+    def labels(self) -> list[str]:
+        """The name in :attr:`table` of each column of the parent and then of each qualifier."""
+        added = [qnam.lower() or "unnamed" for qnams in self.names.values() for qnam in qnams]
+        labels = [*self.parent_columns, *added]
+        return labels if self.coalesce_clashes else suffix_clashes(labels)
+
+    @cached_property
+    def columns(self) -> dict[tuple[str, str], str]:
+        """The column of :attr:`table` that holds each ``(idvar, qnam)``."""
+        pairs = [(idvar, qnam) for idvar, qnams in self.names.items() for qnam in qnams]
+        return dict(zip(pairs, self.labels[len(self.parent_columns) :]))
+
+    @property
+    def table(self) -> DataFrame:
+        """The parent's rows and columns, followed by one column per qualifier."""
+        values = [*map(column, self.parent_columns), *(self.value(*pair) for pair in self.columns)]
+        grouped: dict[str, list[Column]] = {}
+        for label, value in zip(self.labels, values):
+            grouped.setdefault(label, []).append(value)
+        merged = {
+            label: parts[0] if len(parts) == 1 else F.coalesce(*[p.cast("string") for p in parts])
+            for label, parts in grouped.items()
+        }
+        return self.packed.select(*[value.alias(label) for label, value in merged.items()])
 
     def value(self, idvar: str, qnam: str) -> Column:
-        """The column of one qualifier, or nulls if the data does not have it."""
-        name = self.columns.get((idvar, qnam))
-        return F.lit(None).cast("string") if name is None else column(name)
+        """One qualifier, as a column of :attr:`packed`; nulls if the data does not have it."""
+        if (idvar, qnam) not in self.columns:
+            return F.lit(None).cast("string")
+        return column(_map_column(idvar))[qnam].alias(self.columns[idvar, qnam])
 
-    def parent_values(self, *names: str) -> list[Column]:
-        """Columns of the parent under their own names, even where a clash gave them a suffix."""
-        return [column(self.parent_columns[name]).alias(name) for name in names]
+    def cells(self) -> Column:
+        """The values under :attr:`labels` as one array of text, at any number of qualifiers."""
+
+        def look_up(idvar: str) -> Column:
+            qnams = constant(list(self.names[idvar]), "array<string>")
+            return F.transform(qnams, lambda qnam: column(_map_column(idvar))[qnam])
+
+        own = F.array(*[column(name).cast("string") for name in self.parent_columns])
+        return F.concat(own, *[look_up(idvar) for idvar, qnams in self.names.items() if qnams])
 
 
 def key_column_name() -> Column:
@@ -94,6 +132,7 @@ def attach_qualifiers(
     if strict and (examples := rejected.take(EXAMPLES_IN_ERRORS)):
         raise DataError(f"qualifiers of {domain} have unusable keys, such as {examples}")
 
+    chosen, hot_subjects = names is not None, find_hot_keys(parent, ["usubjid"])
     if names is None:
         names = _discover(rows)
         if level == "auto" and len(names) > 1 and (dropped := names.pop(WHOLE_SUBJECT, None)):
@@ -102,10 +141,8 @@ def attach_qualifiers(
     elif unknown := set(names) - {WHOLE_SUBJECT, *key_fields}:
         raise ValueError(f"{domain} has no key column {', '.join(sorted(unknown))}")
 
-    pairs = [(idvar, qnam) for idvar, qnams in names.items() for qnam in qnams]
-    slots = {pair: f"_qualifier{number}" for number, pair in enumerate(pairs)}
-    wide = parent
-    for idvar in dict.fromkeys(idvar for idvar, _ in pairs):
+    packed = parent
+    for idvar in filter(names.get, names):
         keys = {"usubjid": F.col("usubjid")}
         own = rows.where(F.col("idvar") == idvar)
         if idvar == "USUBJID":
@@ -113,26 +150,19 @@ def attach_qualifiers(
         elif idvar != WHOLE_SUBJECT:
             keys[key_fields[idvar].name] = cast_like("idvarval", key_fields[idvar].dataType)
         own = own.withColumns({**keys, "_order": F.col(INPUT_ORDER)})
-        targets = {qnam: slots[idvar, qnam] for qnam in names[idvar]}
-        pivot = pivot_first(own, list(keys), "qnam", "qval", targets, "_order")
-        wide = salted_join(wide, pivot, list(keys), hot=find_hot_keys(parent, list(keys)))
-
-    sources = [*parent.columns, *slots.values()]
-    labels = [*parent.columns, *(qnam.lower() or "unnamed" for _, qnam in pairs)]
-    if not coalesce_clashes:
-        labels = suffix_clashes(labels)
-    label_of = dict(zip(sources, labels))
-    return QualifierMerge(
-        table=_label(wide, label_of),
-        idvars=tuple(names),
-        columns={pair: label_of[slot] for pair, slot in slots.items()},
-        parent_columns={name: label_of[name] for name in parent.columns},
-        rejected=rejected,
-    )
+        if chosen:
+            own = own.where(F.col("qnam").isin(*names[idvar]))
+        values = first_values(own, list(keys), "qnam", "qval", names[idvar], "_order")
+        values = values.withColumnRenamed("_firsts", _map_column(idvar))
+        packed = salted_join(packed, values, list(keys), hot=hot_subjects)
+    return QualifierMerge(packed, parent.columns, names, rejected, coalesce_clashes)
 
 
-def suffix_clashes(names: Sequence[str]) -> list[str]:
-    """Tell equal names apart as ``_x``, ``_y``, ``_3`` and so on, ignoring case as Spark does."""
+def suffix_clashes(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """Tell equal names apart as ``_x``, ``_y``, ``_3`` and so on, ignoring case as Spark does.
+
+    A name that is ``reserved``, or that a suffix would turn into another one, gets underscores.
+    """
     totals, seen = Counter(name.lower() for name in names), Counter()
     distinct = []
     for name in names:
@@ -141,12 +171,44 @@ def suffix_clashes(names: Sequence[str]) -> list[str]:
             seen[folded] += 1
             number = seen[folded]
             name += CLASH_SUFFIXES[number - 1] if number <= len(CLASH_SUFFIXES) else f"_{number}"
-            while name.lower() in totals:
+        if totals[folded] > 1 or folded in reserved:
+            while name.lower() in totals or name.lower() in reserved:
                 name += "_"
         distinct.append(name)
     return distinct
 
 
+def suffix_clashes_in(names: Column, reserved: Sequence[str] = ()) -> Column:
+    """:func:`suffix_clashes` for an array of names in each row."""
+    reserved_names = constant(list(reserved), "array<string>")
+
+    def count_in(among: Column, name: Column) -> Column:
+        return F.size(among) - F.size(F.array_remove(among, name))
+
+    def step_aside(name: Column, other: Column) -> Column:
+        return F.when(F.lower(name) == other, F.concat(name, F.lit("_"))).otherwise(name)
+
+    def rename(names: Column, folded: Column) -> Column:
+        # In sorted order a name comes before all that it can turn into, so one pass is enough.
+        taken = F.sort_array(F.concat(folded, reserved_names))
+
+        def one(name: Column, i: Column) -> Column:
+            number = count_in(F.slice(folded, 1, i + 1), folded[i])
+            letter = F.try_element_at(F.lit(list(CLASH_SUFFIXES)), number)
+            suffix = F.coalesce(letter, F.format_string("_%d", number))
+            wish = F.when(count_in(folded, folded[i]) > 1, F.concat(name, suffix))
+            wish = wish.when(F.array_contains(reserved_names, folded[i]), name)
+            return F.when(wish.isNull(), name).otherwise(F.aggregate(taken, wish, step_aside))
+
+        clash = F.size(F.array_distinct(taken)) < F.size(taken)
+        return F.when(clash, F.transform(names, one)).otherwise(names)
+
+    def fold(names: Column) -> Column:
+        return once(F.transform(names, lambda name: F.lower(name)), lambda low: rename(names, low))
+
+    return once(names, fold)
+
+
 def has_record_key(sequence_column: str) -> Column:
     """Whether a qualifier could point to this row: it needs a subject and a whole number."""
     number = F.col(sequence_column)
@@ -202,16 +264,13 @@ def _unusable(rows: DataFrame, key_fields: Mapping) -> DataFrame:
 
 
 def _discover(rows: DataFrame) -> dict[str, list[str]]:
-    """The sorted names that have a value, per ``idvar`` in order of first appearance."""
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    """The sorted names that have a value, per ``idvar`` in order of first appearance.
+
+    They are the header of the merged table, which has to be known in one place.
+    """
     named = F.when(F.col("qval").isNotNull(), F.col("qnam")).alias("qnam")
     found = rows.groupBy("idvar", named).agg(F.min(INPUT_ORDER).alias("first"))
-    pairs = found.orderBy("first").limit(limit + 1).collect()
-    if len(pairs) > limit:
-        raise DataError(
-            f"more than {limit} qualifiers (spark.sql.pivotMaxValues) cannot become columns of "
-            "one table; pass the names that you need"
-        )
+    pairs = sorted(found.collect(), key=lambda pair: pair.first)
     names = {pair.idvar: [] for pair in pairs}
     for pair in pairs:
         if pair.qnam is not None:
@@ -219,13 +278,5 @@ def _discover(rows: DataFrame) -> dict[str, list[str]]:
     return {idvar: sorted(qnams) for idvar, qnams in names.items()}
 
 
-def _label(df: DataFrame, label_of: Mapping[str, str]) -> DataFrame:
-    """Select columns under their labels, merging as text those that share one."""
-    grouped: dict[str, list[Column]] = {}
-    for source, label in label_of.items():
-        grouped.setdefault(label, []).append(column(source))
-    merged = {
-        label: parts[0] if len(parts) == 1 else F.coalesce(*[p.cast("string") for p in parts])
-        for label, parts in grouped.items()
-    }
-    return df.select(*[value.alias(label) for label, value in merged.items()])
+def _map_column(idvar: str) -> str:
+    return f"_qualifiers_{idvar.lower()}"

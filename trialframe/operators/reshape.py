@@ -36,21 +36,35 @@ def pivot_first(
 
     ``columns`` maps the names found in ``name_column`` to the columns they become.
     """
+    named = df.where(F.col(name_column).isin(*columns))
+    firsts = first_values(named, keys, name_column, value_column, list(columns), order)
+    return firsts.select(*keys, *[F.col("_firsts")[name].alias(to) for name, to in columns.items()])
+
+
+def first_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    name_column: str,
+    value_column: str,
+    names: Sequence[str],
+    order: str = INPUT_ORDER,
+) -> DataFrame:
+    """Make one row per non-null key, with the map ``_firsts`` of each name's first non-null value.
+
+    The map covers at least ``names``, of which there may be any number.
+    """
     name = F.col(name_column)
-    usable = df.dropna(subset=[*keys, value_column]).where(name.isin(*columns))
-    if len(columns) <= NARROW_PIVOT_COLUMNS:
-        firsts = [
-            F.min_by(value_column, F.when(name == found, F.col(order))).alias(target)
-            for found, target in columns.items()
-        ]
-        return usable.groupBy(*keys).agg(*firsts)
-    # With an aggregate per column every row pays for all columns; a second shuffle is cheaper.
+    usable = df.dropna(subset=[*keys, name_column, value_column])
+    if 0 < len(names) <= NARROW_PIVOT_COLUMNS:
+        firsts = [F.min_by(value_column, F.when(name == found, F.col(order))) for found in names]
+        entries = [part for pair in zip(map(F.lit, names), firsts) for part in pair]
+        return usable.groupBy(*keys).agg(F.create_map(*entries).alias("_firsts"))
+    # With an aggregate per name every row pays for all names; a second shuffle is cheaper.
     return (
         usable.groupBy(*keys, name)
         .agg(F.min_by(value_column, order).alias("_first"))
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct(name, "_first"))).alias("_firsts"))
-        .select(*keys, *[F.col("_firsts")[found].alias(to) for found, to in columns.items()])
     )
 
 

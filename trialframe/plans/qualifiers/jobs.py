@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trialframe.functions.basics import column
 from trialframe.operators.qualifiers import (
     WHOLE_SUBJECT,
     QualifierMerge,
@@ -17,7 +20,7 @@ from trialframe.operators.qualifiers import (
 from trialframe.plans.qualifiers import audit
 from trialframe.plans.qualifiers.continuations import reassemble_terms
 from trialframe.plans.terminology import POPULATION_FLAGS
-from trialframe.sources.csv import write_csv
+from trialframe.sources.csv import write_csv, write_csv_rows
 from trialframe.sources.tables import (
     domain_table,
     read_domain,
@@ -38,14 +41,13 @@ def merge_supp_subject(
 ) -> DataFrame:
     """Turn subject-level qualifiers into columns of the demographics table.
 
-    Writes ``dm`` and ``dm_csv`` with every qualifier in the data, and returns the standard ones.
+    Writes ``dm`` and ``dm_csv`` with a column for every qualifier in the data, and returns the
+    standard ones. Beyond ``spark.sql.pivotMaxValues`` qualifiers, ``dm`` holds them in a map.
     """
     output_dir = output_dir or fresh_folder(spark, "dm-merged")
     merge = attach_qualifiers(*read_domains(spark, data_dir, "dm", "suppdm"), "DM", level="subject")
-    table = write_table(merge.table, f"{output_dir}/dm")
-    write_csv(table, f"{output_dir}/dm_csv")
-    standard = [merge.value(WHOLE_SUBJECT, q).alias(q.lower()) for q in DEMOGRAPHICS_QUALIFIERS]
-    return table.select(*merge.parent_values("rec_no", "usubjid"), *standard)
+    standard = {name.lower(): (WHOLE_SUBJECT, name) for name in DEMOGRAPHICS_QUALIFIERS}
+    return _deliver(merge, f"{output_dir}/dm", ["rec_no", "usubjid"], standard, as_csv=True)
 
 
 def merge_supp_record(
@@ -54,21 +56,22 @@ def merge_supp_record(
     """Attach record-level and group-level qualifiers to the disposition table.
 
     Writes ``ds`` with every qualifier found in the data, and returns the standard ones. Those
-    with an unusable key go to ``quarantine``, or fail the run with ``strict``.
+    with an unusable key go to ``quarantine``, or fail the run with ``strict``. Beyond
+    ``spark.sql.pivotMaxValues`` qualifiers, ``ds`` holds them in maps and ``ds_csv`` in columns.
     """
     output_dir = output_dir or fresh_folder(spark, "ds-merged")
     merge = attach_qualifiers(*read_domains(spark, data_dir, "ds", "suppds"), "DS", strict=strict)
     _quarantine(merge, output_dir)
     keys = ["DSSEQ", "DSGRPID"]
     first_key, second_key = sorted(keys, key=[*merge.idvars, *keys].index)
-    return write_table(merge.table, f"{output_dir}/ds").select(
-        *merge.parent_values("rec_no", "usubjid", "dsseq", "dsgrpid"),
-        merge.value("DSSEQ", "CRITNUM").alias("critnum"),
-        merge.value("DSSEQ", "DSNOTE").alias("dsnote"),
-        merge.value("DSGRPID", "SIGNROLE").alias("signrole"),
-        merge.value(first_key, "VERIFIED").alias("verified_x"),
-        merge.value(second_key, "VERIFIED").alias("verified_y"),
-    )
+    standard = {
+        "critnum": ("DSSEQ", "CRITNUM"),
+        "dsnote": ("DSSEQ", "DSNOTE"),
+        "signrole": ("DSGRPID", "SIGNROLE"),
+        "verified_x": (first_key, "VERIFIED"),
+        "verified_y": (second_key, "VERIFIED"),
+    }
+    return _deliver(merge, f"{output_dir}/ds", ["rec_no", "usubjid", "dsseq", "dsgrpid"], standard)
 
 
 def merge_supp_mixed(
@@ -86,8 +89,8 @@ def merge_supp_mixed(
     ae, suppae = read_domains(spark, data_dir, "ae", "suppae")
     merge = attach_qualifiers(ae, suppae, "AE", names=names, level="both", strict=strict)
     _quarantine(merge, output_dir or fresh_folder(spark, "ae-merged"))
-    event = merge.parent_values("rec_no", "usubjid", "aeseq", "aedecod")
-    return merge.table.select(*event, *[merge.value(*qualifier) for qualifier in merge.columns])
+    qualifiers = [merge.value(*qualifier) for qualifier in merge.columns]
+    return merge.packed.select("rec_no", "usubjid", "aeseq", "aedecod", *qualifiers)
 
 
 def supp_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +161,28 @@ def ae_full_verbatim(spark: SparkSession, data_dir: str) -> DataFrame:
     return reassemble_terms(*read_domains(spark, data_dir, "ae", "suppae"))
 
 
+def _deliver(
+    merge: QualifierMerge,
+    path: str,
+    own: Sequence[str],
+    qualifiers: Mapping[str, tuple[str, str]],
+    as_csv: bool = False,
+) -> DataFrame:
+    """Write the whole merged table, and read back some of its ``own`` columns and qualifiers."""
+    if len(merge.columns) > int(merge.packed.sparkSession.conf.get("spark.sql.pivotMaxValues")):
+        stored = replace(merge, packed=write_table(merge.packed, path))
+        write_csv_rows(stored.labels, stored.packed.select(stored.cells()), f"{path}_csv")
+        values = [stored.value(*pair).alias(name) for name, pair in qualifiers.items()]
+        return stored.packed.select(*own, *values)
+
+    table = write_table(merge.table, path)
+    if as_csv:
+        write_csv(table, f"{path}_csv")
+    labels = [merge.labels[merge.parent_columns.index(name)] for name in own]
+    labels += map(merge.columns.get, qualifiers.values())
+    values = [column(label) if label else F.lit(None).cast("string") for label in labels]
+    return table.select(*values).toDF(*own, *qualifiers)
+
+
 def _quarantine(merge: QualifierMerge, output_dir: str) -> None:
     write_report(merge.rejected, f"{output_dir}/quarantine", "qualifiers have an unusable key")

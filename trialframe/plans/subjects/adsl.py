@@ -19,6 +19,11 @@ from trialframe.plans.terminology import COMPLETED, DISCONTINUED, ONGOING
 from trialframe.sources.tables import domain_table, read_table
 
 MINIMAL_DEMOGRAPHICS = ("studyid", "usubjid", "subjid", "ageu", "age", "sex", "race")
+MINIMAL_COLUMNS = (*MINIMAL_DEMOGRAPHICS, "trtsdt", "trtedt")
+CORE_COLUMNS = (
+    "studyid", "usubjid", "subjid", "ageu", "age", "agegrp1", "sex", "race",
+    "trtsdt", "trtedt", "trt01p", "trt01a", "fasfl",
+)
 
 
 class AdslSources(NamedTuple):
@@ -105,17 +110,17 @@ def build_core_adsl(dm: DataFrame, ex: DataFrame, spec: AdslSpec = DEFAULT_SPEC)
         facts.unique_subjects(dm)
         .join(facts.treatment_dates(ex), "usubjid", "left")
         .withColumns(baseline_columns(spec))
-        .select(
-            "studyid", "usubjid", "subjid", "ageu", "age", "agegrp1", "sex", "race",
-            "trtsdt", "trtedt", "trt01p", "trt01a", "fasfl",
-        )
+        .select(*CORE_COLUMNS)
     )
 
 
-def build_minimal_adsl(dm: DataFrame, ex: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def build_minimal_adsl(
+    dm: DataFrame, ex: DataFrame, also: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Put treatment dates on every demographics row, without a key check."""
-    dated = salted_join(dm, facts.treatment_dates(ex), facts.SUBJECT)
-    return dated.select(*MINIMAL_DEMOGRAPHICS, "trtsdt", "trtedt", *also)
+    keys = [*within, "usubjid"]
+    dated = salted_join(dm, facts.treatment_dates(ex, keys), keys)
+    return dated.select(*within, *MINIMAL_COLUMNS, *also)
 
 
 def changes_under(adsl: DataFrame, spec: AdslSpec) -> DataFrame:

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.basics import constant, struct_of
 from trialframe.functions.codes import first_match, recode
-from trialframe.functions.dates import date_precision, parse_date
+from trialframe.functions.dates import is_iso_8601, parse_date
 from trialframe.functions.numbers import parse_number
 from trialframe.functions.text import has_content
 from trialframe.operators.reshape import stack
-from trialframe.plans.transport.folders import StudyFolders
 from trialframe.plans.transport.standard import DATASET_VARIABLES, DOMAIN_VARIABLES, Variable
-from trialframe.sources.xpt import TransportFiles, cells, layout
-from trialframe.sources.xpt.reader import SOUND
+from trialframe.sources.xpt import Deliveries, TransportFiles, cells, layout
+from trialframe.sources.xpt.reader import SOUND, current_files
 from trialframe.workspace import checkpoint
 
 ERRORS = {
@@ -51,22 +50,27 @@ _SUBJECT = (*_FILE, "usubjid")
 _KEYS = {
     "usubjid": "USUBJID",
     "seq": "--SEQ",
-    "group_id": "--GRPID",
     "idvar": "IDVAR",
     "idvarval": "IDVARVAL",
     "qnam": "QNAM",
 }
+_VARIABLE = "struct<name string, core string, is_text boolean, terms array<string>>"
 _DATES = {"start": "--STDTC", "end": "--ENDTC"}
 
 
-def check_conformance(folders: StudyFolders) -> DataFrame:
-    """One row per study, data set, rule and variable with findings.
+def check_conformance(deliveries: Deliveries, staging: str) -> DataFrame:
+    """One row per study, data set, rule and variable with findings; files go through ``staging``.
 
     ``n_records`` and ``first_row_no`` are null for findings about a file as a whole, and
     ``example`` is the value on the first offending record.
     """
-    files = _expected_files(folders.studies)
-    records = checkpoint(_check_values(folders.files, files))
+    staged = TransportFiles.stage(deliveries.data_sets(), path=staging, current_only=True)
+    files = checkpoint(_expected_files(current_files(staged.catalogue), deliveries.folders))
+    # Qualifiers come first, because they say by which variables their parents are looked up.
+    is_supp = F.col("dataset").startswith("SUPP")
+    qualifiers = checkpoint(_check_values(staged, files.where(is_supp), F.array()))
+    parents = files.where(~is_supp).join(_key_variables(qualifiers, files), list(_FILE), "left")
+    records = qualifiers.union(checkpoint(_check_values(staged, parents, F.col("idvars"))))
     findings = [
         _check_headers(files),
         records.select(*_FILE, "row_no", F.lit(1).alias("n_records"), F.inline("findings")),
@@ -87,19 +91,29 @@ def check_conformance(folders: StudyFolders) -> DataFrame:
     )
 
 
-def _expected_files(studies: DataFrame) -> DataFrame:
-    """One row per study and standard data set: its catalogue entry, if any, and its standard."""
-    datasets = [
-        struct_of(
-            dataset=dataset.upper(),
-            entry=F.col(dataset).dropFields("dataset"),
-            standard=_as_literal(variables),
-            has_dm=F.col("dm").status == SOUND,
-            has_parent=F.col(dataset.removeprefix("supp")).status == SOUND,
-        )
-        for dataset, variables in DATASET_VARIABLES.items()
-    ]
-    return studies.select("folder", F.inline(F.array(*datasets))).select("*", "entry.*")
+def _expected_files(current: DataFrame, folders: DataFrame) -> DataFrame:
+    """One row per study and data set that it has or should have, with that data set's standard."""
+    dataset = F.col("dataset")
+    delivered = current.withColumn("dataset", F.upper(F.regexp_replace(dataset, r"\.xpt\z", "")))
+    required = F.explode(F.lit([domain.upper() for domain in DOMAIN_VARIABLES]))
+    files = delivered.join(folders.distinct().withColumn("dataset", required), list(_FILE), "full")
+
+    sound = delivered.where(F.col("status") == SOUND).select("folder", dataset.alias("other"))
+    others = {"has_dm": F.lit("DM"), "has_parent": F.regexp_extract(dataset, "^SUPP(.+)", 1)}
+    for flag, other in others.items():
+        present = sound.withColumn(flag, F.lit(True))
+        files = files.withColumn("other", other).join(present, ["folder", "other"], "left")
+    standards = {name.upper(): [*map(_fields, vs)] for name, vs in DATASET_VARIABLES.items()}
+    standard = constant(standards, f"map<string,array<{_VARIABLE}>>")[dataset]
+    return files.drop("other").withColumn("standard", F.coalesce(standard, F.array()))
+
+
+def _key_variables(qualifiers: DataFrame, files: DataFrame) -> DataFrame:
+    """Per parent file, as ``idvars``, those of its variables that its qualifiers are keyed by."""
+    used = qualifiers.select("folder", F.substr("dataset", F.lit(5)).alias("dataset"), "idvar")
+    offered = files.select(*_FILE, F.explode(F.map_keys("places")).alias("idvar"))
+    found = offered.join(used.distinct(), used.columns, "left_semi")
+    return found.groupBy(*_FILE).agg(F.collect_set("idvar").alias("idvars"))
 
 
 def _check_headers(files: DataFrame) -> DataFrame:
@@ -133,10 +147,24 @@ def _check_headers(files: DataFrame) -> DataFrame:
     return files.select(*_FILE, F.inline(F.concat(about_file, F.flatten(about_variables))))
 
 
-def _check_values(staged: TransportFiles, files: DataFrame) -> DataFrame:
-    """Each record's keys, and its ``findings`` under the rules that need no other record."""
-    located = F.transform("standard", lambda v: v.withField("place", cells.place_of(v["name"])))
+def _check_values(staged: TransportFiles, files: DataFrame, idvars: Column) -> DataFrame:
+    """Each record's keys, its values of the ``idvars`` as ``targets``, and its ``findings`` under
+    the rules that need no other record."""
+
+    def other_date(name: Column) -> Column:
+        return constant(_fields(Variable("", "permissible")), _VARIABLE).withField("name", name)
+
+    def target(by: Column) -> Column:
+        return struct_of(idvar=by.idvar, is_text=by.place.is_text, key=cells.cell_as_text(by.place))
+
+    others = F.array_except(F.map_keys("places"), F.col("standard.name"))
+    dates = F.transform(F.filter(others, lambda name: name.endswith("DTC")), other_date)
+    wanted = F.concat("standard", dates)
+    located = F.transform(wanted, lambda v: v.withField("place", cells.place_of(v["name"])))
     present = F.filter(located, lambda v: v.place.isNotNull()).alias("present")
+    ways = F.transform(
+        idvars.cast("array<string>"), lambda name: struct_of(idvar=name, place=cells.place_of(name))
+    )
     places = [cells.place_of(_named(name)).alias(role) for role, name in (_KEYS | _DATES).items()]
     per_file = [*_FILE, "has_dm", "has_parent"]
 
@@ -150,15 +178,17 @@ def _check_values(staged: TransportFiles, files: DataFrame) -> DataFrame:
         _those_found((parse_date(end) < parse_date(start), reversal)),
     )
     keys = [value_of[role].alias(role) for role in _KEYS]
-    return staged.raw_records(files, [*per_file, present, *places]).select(
-        *per_file, "row_no", *keys, findings.alias("findings")
+    return staged.raw_records(files, [*per_file, present, *places, ways.alias("ways")]).select(
+        *per_file, "row_no", *keys,
+        F.transform("ways", target).alias("targets"),
+        findings.alias("findings"),
     )
 
 
 def _judge_value(wanted: Column, value: Column) -> Column:
     """A finding whose rule is null if the value is fine."""
     is_uncontrolled = (F.size(wanted.terms) > 0) & ~F.array_contains(wanted.terms, value)
-    is_bad_date = wanted["name"].endswith("DTC") & (date_precision(value) == "invalid")
+    is_bad_date = wanted["name"].endswith("DTC") & ~is_iso_8601(value)
     rule = first_match(
         [
             (~has_content(value), F.when(wanted.core == "required", "required_value_missing")),
@@ -171,10 +201,9 @@ def _judge_value(wanted: Column, value: Column) -> Column:
 
 
 def _repeated_keys(records: DataFrame) -> DataFrame:
-    key = [role for role in _KEYS if role != "group_id"]
-    has_key = (F.col("dataset") == "DM") | F.coalesce("seq", "qnam").isNotNull()
-    repeats = _tally(records.where(has_content("usubjid") & has_key), [*_FILE, *key])
-    finding = _finding("key_repeated", example=F.concat_ws(" / ", *key))
+    has_key = (F.col("dataset") == "DM") | has_content("seq") | F.col("qnam").isNotNull()
+    repeats = _tally(records.where(has_content("usubjid") & has_key), [*_FILE, *_KEYS])
+    finding = _finding("key_repeated", example=F.concat_ws(" / ", *_KEYS))
     return _report(repeats.where(F.col("n_records") > 1), finding)
 
 
@@ -187,27 +216,22 @@ def _unknown_subjects(records: DataFrame) -> DataFrame:
 
 
 def _orphan_qualifiers(records: DataFrame) -> DataFrame:
-    """The standard lets a qualifier pick records by sequence number or by group id."""
+    """A qualifier may pick records by any variable of its parent, compared in that one's type."""
     link = [*_SUBJECT, "idvar", "key"]
-    ways = [struct_of(idvar=_named(_KEYS[role]), key=F.col(role)) for role in ("seq", "group_id")]
-    targets = (
-        records.select(*_SUBJECT, F.inline(F.array(*ways)))
-        .withColumn("dataset", F.concat(F.lit("SUPP"), "dataset"))
-        .dropna()
-        .distinct()
-    )
-    number = cells.number_as_text(parse_number("idvarval"))
-    key = F.when(F.col("idvar").endswith("SEQ"), number).otherwise(F.col("idvarval"))
-    keyed = records.where(F.col("has_parent") & has_content("idvar")).withColumn("key", key)
-    orphans = _tally(keyed, [*link, "idvarval"]).join(targets, link, "left_anti")
+    targets = records.select(*_SUBJECT, F.inline("targets"))
+    targets = targets.withColumn("dataset", F.concat(F.lit("SUPP"), "dataset"))
+    keyed = records.where(F.col("has_parent") & has_content("idvar"))
+    orphans = _tally(keyed, [*_SUBJECT, "idvar", "idvarval"])
+    spellings = {True: F.col("idvarval"), False: cells.number_as_text(parse_number("idvarval"))}
+    for is_text, key in spellings.items():
+        found = targets.where(F.col("is_text") == is_text).select(*link).distinct()
+        orphans = orphans.withColumn("key", key).join(found, link, "left_anti")
     example = F.concat_ws(" / ", "usubjid", "idvar", "idvarval")
     return _report(orphans, _finding("parent_record_missing", "IDVARVAL", example))
 
 
-def _as_literal(variables: Sequence[Variable]) -> Column:
-    fields = [asdict(variable) | {"name": variable.name.upper()} for variable in variables]
-    schema = "array<struct<name string, core string, is_text boolean, terms array<string>>>"
-    return constant(fields, schema)
+def _fields(variable: Variable) -> dict:
+    return asdict(variable) | {"name": variable.name.upper()}
 
 
 def _named(pattern: str) -> Column:

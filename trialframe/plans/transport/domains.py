@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialframe.functions.basics import struct_of
-from trialframe.functions.binary import once
 from trialframe.functions.codes import first_match
 from trialframe.functions.numbers import parse_number
-from trialframe.operators.qualifiers import CLASH_SUFFIXES, WHOLE_SUBJECT, key_column_name
-from trialframe.operators.skew import find_hot_keys, hot_key_rows, salted_join
+from trialframe.operators import INPUT_ORDER
+from trialframe.operators.qualifiers import (
+    WHOLE_SUBJECT,
+    key_column_name,
+    suffix_clashes,
+    suffix_clashes_in,
+)
+from trialframe.operators.reshape import stack
+from trialframe.operators.skew import HotKeys, find_hot_keys, hot_key_rows, salted_join
 from trialframe.plans.transport.folders import StudyFolders, file_name
 from trialframe.sources.xpt import TransportFiles, cells
 from trialframe.sources.xpt.reader import SOUND
@@ -26,6 +32,7 @@ from trialframe.workspace import checkpoint
 
 TABLE = ("folder", "domain_code")
 LOADED = "loaded"
+RESERVED_NAMES = (INPUT_ORDER,)
 
 _LINK = (*TABLE, "usubjid", "idvar", "key")
 
@@ -58,63 +65,85 @@ class MergedDomains:
         qualifiers = checkpoint(_read_qualifiers(supp_files, tables))
         return cls(folders.files, checkpoint(_manifest(tables, qualifiers)), qualifiers)
 
-    def records(
-        self, tables: DataFrame, domains: Sequence[str], also: Sequence[str] = ()
+    def parents(
+        self,
+        domains: Sequence[str],
+        names: Sequence[str] = ("usubjid",),
+        numbers: Sequence[str] = (),
+        whole: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The ``row_no`` and ``cells`` of every record in these rows of the manifest.
+        """Decode the loaded tables of some domains, with the variables ``names`` as columns.
 
-        ``n_filled`` counts a record's qualifier values. The parent's variables listed in
-        ``also`` are added as text columns of their own.
+        Records of the ``whole`` domains, by default all, also have what :meth:`widen` needs.
+        """
+
+        def link(by: Column) -> Column:
+            key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
+            return struct_of(idvar=by.idvar, qnams=by.qnams, key=key)
+
+        code = F.col("domain_code")
+        loaded = self.manifest.where((F.col("status") == LOADED) & code.isin(*domains))
+        derived = {"cells": cells.all_cells(), "links": F.transform("keys", link)}
+        return self.files.only(*map(file_name, domains)).records(
+            loaded.select(*TABLE, "keys", F.size("keys").alias("n_keys"), "parent.*"),
+            names,
+            numbers,
+            keep=[*TABLE, "n_rows", "n_keys"],
+            convert=True,
+            derived={n: F.when(code.isin(*(whole or domains)), c) for n, c in derived.items()},
+            using=["keys", "places"],
+        )
+
+    def widen(self, parents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """Each record's ``row_no``, its ``cells`` with its qualifiers', and how many those fill.
+
+        Only the tables that have qualifiers are shuffled, and twice only if they use several keys.
         """
-        loaded = tables.where((F.col("status") == LOADED) & F.col("domain_code").isin(*domains))
-        lookups = _lookups(self.files.only(*map(file_name, domains)), loaded, also)
         values = (
             self.qualifiers.dropna(subset=["key", "qnam", "qval"])
             .groupBy(*_LINK)
             .agg(F.map_from_entries(F.collect_list(F.struct("qnam", "qval"))).alias("values"))
         )
-        in_long_files = lookups.where(F.col("n_rows") > hot_key_rows(lookups))
-        hot = find_hot_keys(in_long_files, _LINK)
-
-        added = F.transform(F.coalesce("qnams", F.array()), lambda q: F.try_element_at("values", q))
-        part = F.struct("key_no", F.concat("own_cells", added).alias("cells"))
-        n_filled = F.coalesce(F.array_size(F.map_keys("values")), F.lit(0))
-        return (
-            salted_join(lookups, values, _LINK, hot=hot, spread_by=["row_no"])
-            .groupBy(*TABLE, "row_no", *also)
-            .agg(
-                F.flatten(F.sort_array(F.collect_list(part)).cells).alias("cells"),
-                F.sum(n_filled).alias("n_filled"),
+        record, n_keys = [*TABLE, "row_no", *also], F.col("n_keys")
+        linked = parents.select("*", F.posexplode("links").alias("key_no", "by"))
+        linked, threshold = linked.select("*", "by.*"), hot_key_rows(parents)
+        hot = HotKeys(_LINK, {})
+        if self.files.most_rows > threshold:
+            hot = find_hot_keys(linked.where(F.col("n_rows") > threshold), _LINK)
+
+        def attach(lookups: DataFrame) -> DataFrame:
+            own = F.when(F.col("key_no") == 0, F.col("cells")).otherwise(F.array())
+            added = F.transform("qnams", lambda qnam: F.try_element_at("values", qnam))
+            lookups = lookups.withColumn("cells", own)
+            joined = salted_join(lookups, values, _LINK, hot=hot, spread_by=["row_no"])
+            return joined.select(
+                *record,
+                "key_no",
+                F.concat("cells", added).alias("cells"),
+                F.coalesce(F.array_size(F.map_keys("values")), F.lit(0)).alias("n_filled"),
             )
+
+        in_key_order = F.sort_array(F.collect_list(F.struct("key_no", "cells")))
+        return stack(
+            [
+                parents.where(n_keys == 0).select(*record, "cells", F.lit(0).alias("n_filled")),
+                attach(linked.where(n_keys == 1)).drop("key_no"),
+                attach(linked.where(n_keys > 1))
+                .groupBy(*record)
+                .agg(
+                    F.flatten(in_key_order.cells).alias("cells"),
+                    F.sum("n_filled").alias("n_filled"),
+                ),
+            ]
         )
 
 
 def unpack(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     """Turn one table's packed records into ``rec_no`` and typed, lower-case columns."""
-    values = [
-        F.col("cells")[i].cast("string" if c.is_text else "double").alias(c["name"].lower())
-        for i, c in enumerate(columns)
-    ]
-    return records.select(F.col("row_no").alias("rec_no"), *values)
-
-
-def _lookups(files: TransportFiles, tables: DataFrame, also: Sequence[str]) -> DataFrame:
-    """One row per parent record and key column in use; its own cells travel with the first."""
-    by = F.col("by")
-    named = [cells.cell_as_text(cells.place_of(n.upper())).alias(n) for n in ("usubjid", *also)]
-    key = F.when(by.idvar == WHOLE_SUBJECT, "").otherwise(cells.cell_as_text(by.place))
-    own_cells = F.when(F.col("key_no") > 0, F.array()).otherwise(cells.all_cells())
-    parents = tables.select(*TABLE, "keys", "parent.*")
-    return (
-        files.raw_records(parents, [*TABLE, "n_rows", "keys", "places"])
-        .select("*", F.posexplode_outer("keys").alias("key_no", "by"))
-        .select(
-            *TABLE, "n_rows", "row_no", "key_no", "by.idvar", "by.qnams",
-            *named,
-            key.alias("key"),
-            own_cells.alias("own_cells"),
-        )
-    )
+    names = suffix_clashes([c["name"].lower() for c in columns], RESERVED_NAMES)
+    types = ["string" if c.is_text else "double" for c in columns]
+    values = [F.col("cells")[i].cast(data_type) for i, data_type in enumerate(types)]
+    return records.select("row_no", *values).toDF(INPUT_ORDER, *names)
 
 
 def _read_qualifiers(files: TransportFiles, tables: DataFrame) -> DataFrame:
@@ -199,23 +228,5 @@ def _column_list(variables: Column, added: Column) -> Column:
     def describe(name: Column, variable: Column) -> Column:
         return struct_of(name=name, is_text=F.coalesce(variable.is_text, F.lit(True)))
 
-    names = once(F.concat(variables["name"], added), _suffix_clashes)
+    names = suffix_clashes_in(F.concat(variables["name"], added), RESERVED_NAMES)
     return F.zip_with(names, variables, describe)
-
-
-def _suffix_clashes(names: Column) -> Column:
-    """Tell the equal names in an array apart as ``_x``, ``_y``, ``_3`` and so on."""
-
-    def count_in(among: Column, name: Column) -> Column:
-        return F.size(among) - F.size(F.array_remove(among, name))
-
-    def with_suffixes(folded: Column) -> Column:
-        def one(name: Column, i: Column) -> Column:
-            number = count_in(F.slice(folded, 1, i + 1), folded[i])
-            letter = F.try_element_at(F.lit(list(CLASH_SUFFIXES)), number)
-            suffix = F.coalesce(letter, F.format_string("_%d", number))
-            return F.when(count_in(folded, folded[i]) > 1, F.concat(name, suffix)).otherwise(name)
-
-        return F.transform(names, one)
-
-    return once(F.transform(names, lambda name: F.upper(name)), with_suffixes)

@@ -28,17 +28,17 @@ class StudyFolders:
     """One row per ``folder``, and per data set a column with its current file's catalogue row."""
 
     @classmethod
-    def stage(cls, deliveries: Deliveries, datasets: Sequence[str]) -> StudyFolders:
-        """Stage the lower-case ``datasets``. A folder with none of them still gets its row."""
-        files = TransportFiles.stage(deliveries, [file_name(dataset) for dataset in datasets])
+    def stage(cls, deliveries: Deliveries, datasets: Sequence[str], path: str) -> StudyFolders:
+        """Stage the lower-case ``datasets`` in ``path``. A folder with none still gets its row."""
+        names = [file_name(dataset) for dataset in datasets]
+        files = TransportFiles.stage(deliveries, names, path=path, current_only=True)
         catalogue = files.inspect()
         entry = F.struct(*[name for name in catalogue.columns if name != "folder"])
         latest = [
             F.max_by(entry, F.when(F.col("dataset") == file_name(d), F.col("file_id"))).alias(d)
             for d in datasets
         ]
-        folders = deliveries.files.select("folder")
-        listed = catalogue.unionByName(folders, allowMissingColumns=True)
+        listed = catalogue.unionByName(deliveries.folders, allowMissingColumns=True)
         return cls(files, checkpoint(listed.groupBy("folder").agg(*latest)))
 
     def read(

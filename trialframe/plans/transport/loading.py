@@ -13,7 +13,7 @@ from trialframe.plans.transport.domains import LOADED, TABLE, MergedDomains, dat
 from trialframe.plans.transport.folders import StudyFolders
 from trialframe.sources.tables import write_table
 from trialframe.sources.xpt import Deliveries
-from trialframe.workspace import fresh_folder
+from trialframe.workspace import fresh_folder, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,13 @@ class LoadedStudies:
     def load(cls, deliveries: Deliveries, domains: Sequence[str], path: str) -> LoadedStudies:
         """Load the domains of every study into ``path``, replacing an earlier load."""
         domains = [domain.upper() for domain in domains]
-        merged = MergedDomains.plan(StudyFolders.stage(deliveries, datasets_of(domains)), domains)
-        records = merged.records(merged.manifest, domains)
-        # Sorted files let a reader of one study skip the row groups of the others.
-        by_study = records.sortWithinPartitions("domain_code", "folder", "row_no")
-        records = write_table(by_study, f"{path}/records", partition_by=["domain_code"])
+        with scratch_folder(deliveries.files.sparkSession, "xpt-blocks") as staging:
+            folders = StudyFolders.stage(deliveries, datasets_of(domains), staging)
+            merged = MergedDomains.plan(folders, domains)
+            records = merged.widen(merged.parents(domains))
+            # Sorted files let a reader of one study skip the row groups of the others.
+            by_study = records.sortWithinPartitions("domain_code", "folder", "row_no")
+            records = write_table(by_study, f"{path}/records", partition_by=["domain_code"])
         filled = records.groupBy(*TABLE).agg(F.sum("n_filled").alias("n_filled"))
         n_filled = F.when(F.col("status") == LOADED, F.coalesce("n_filled", F.lit(0)))
         manifest = merged.manifest.join(filled, list(TABLE), "left").select(
@@ -58,7 +60,7 @@ class LoadedStudies:
 def load_study(spark: SparkSession, folder: str, domains: Sequence[str]) -> dict[str, DataFrame]:
     """Load the one study in ``folder``. A domain must be there; its qualifier file need not."""
     deliveries = Deliveries.at(spark, folder)
-    names = [row.folder for row in deliveries.files.select("folder").distinct().take(2)]
+    names = [row.folder for row in deliveries.folders.distinct().take(2)]
     if len(names) != 1:
         raise MissingInputError(f"{folder} must hold the transport files of exactly one study")
     loaded = LoadedStudies.load(deliveries, domains, fresh_folder(spark, "study"))

@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import constant
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.ordering import running_sum, scan_groups
+from trialframe.operators.skew import salted_join
 from trialframe.plans.transport.folders import file_name
 from trialframe.plans.transport.standard import DATASET_VARIABLES
+from trialframe.sources import paths
+from trialframe.sources.tables import write_table
 from trialframe.sources.xpt import Deliveries, TransportFiles
 from trialframe.sources.xpt.reader import current_files
 from trialframe.workspace import checkpoint
 
+# A pool is stored in so many shards of studies, and a run rewrites only those that it touches.
+POOL_SHARDS = 16
+
 
 def line_up(files: TransportFiles, deliveries: Deliveries) -> DataFrame:
     """The current files with their arrival time and the ``earlier_rows`` of their data set."""
@@ -39,3 +46,33 @@ def pool_dataset(files: TransportFiles, lined_up: DataFrame, dataset: str) -> Da
     )
     rec_no = F.col("earlier_rows") + F.col("row_no")
     return records.select(rec_no.alias(INPUT_ORDER), *names, "loaded_at")
+
+
+def list_left_out(deliveries: Deliveries, lined_up: DataFrame) -> DataFrame:
+    """The data sets, and each ``variable_name`` in the others, that are not in the standard."""
+    standard = {file_name(d): [v.name.upper() for v in vs] for d, vs in DATASET_VARIABLES.items()}
+    names = deliveries.data_sets().files.select("folder", F.lower("file_name").alias("dataset"))
+    known = constant(standard, "map<string,array<string>>")[F.col("dataset")]
+    extra = F.explode(F.array_except(F.map_keys("places"), known)).alias("variable_name")
+    return lined_up.select("folder", "dataset", extra).unionByName(
+        names.where(~F.col("dataset").isin(*standard)).distinct(), allowMissingColumns=True
+    )
+
+
+def replace_studies(rows: DataFrame, folders: DataFrame, path: str) -> DataFrame:
+    """Put ``rows`` in place of all that a pool has of some ``folders``; return the whole pool."""
+    spark, shard = rows.sparkSession, F.pmod(F.hash("folder"), F.lit(POOL_SHARDS)).alias("shard")
+    folders = checkpoint(folders.distinct())
+    touched = {row.shard for row in folders.select(shard).distinct().collect()}
+    rows = rows.select("*", shard)
+    reader, emptied = spark.read.schema(rows.schema), set()
+    if paths.exists(spark, path):
+        neighbours = reader.parquet(path).where(F.col("shard").isin(*touched))
+        neighbours = salted_join(neighbours, folders, ["folder"], "left_anti")
+        rows = checkpoint(rows.unionByName(neighbours))
+        emptied = touched - {row.shard for row in rows.select("shard").distinct().collect()}
+    writer = rows.hint("rebalance", "shard").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="shard")
+    for number in emptied:
+        write_table(rows.drop("shard").limit(0), f"{path}/shard={number}")
+    return reader.parquet(path).drop("shard")

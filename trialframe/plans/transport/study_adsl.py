@@ -1,74 +1,88 @@
-"""The whole subject-level job, from transport files to CSV, for every study at once."""
+"""The subject-level jobs, from transport files to CSV, for every study at once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.functions.basics import constant, struct_of
+from trialframe.functions.codes import recode
 from trialframe.functions.dates import parse_date
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.keys import repeated_keys
 from trialframe.operators.reshape import stack
-from trialframe.plans.subjects.adsl import AdslSources, build_adsl
+from trialframe.plans.subjects import adsl
 from trialframe.plans.subjects.spec import SOURCE_COLUMNS, AdslSpec
 from trialframe.plans.transport.domains import MergedDomains, datasets_of
 from trialframe.plans.transport.folders import StudyFolders, input_problem
 from trialframe.sources.csv import write_csv_per_group
+from trialframe.sources.tables import write_table
 from trialframe.sources.xpt import Deliveries
-from trialframe.workspace import checkpoint
 
 DOMAINS = ("DM", "EX", "DS")
+EXPORTED_DOMAINS = ("DM", "DS")
 OPTIONAL_DATASETS = ("suppex", "suppds")
 
+# The smaller subject tables, and the variables that each needs from each file.
+LAYOUT_COLUMNS = {"minimal": adsl.MINIMAL_COLUMNS, "core": adsl.CORE_COLUMNS}
+LAYOUT_NEEDS = {
+    "minimal": {"dm": adsl.MINIMAL_DEMOGRAPHICS, "ex": SOURCE_COLUMNS["ex"]},
+    "core": {"dm": SOURCE_COLUMNS["dm"], "ex": SOURCE_COLUMNS["ex"]},
+}
+
 
 @dataclass(frozen=True)
-class CheckedStudies:
-    """Every study's input, checked before anything is derived or written."""
+class DecodedStudies:
+    """Every study's input to the full ADSL, decoded once for the checks, the table and the CSV."""
 
     folders: StudyFolders
     merged: MergedDomains
-    verdicts: DataFrame
-    """The rows of ``folders.studies`` with the ``problem`` that fails the study, if any."""
+    parents: DataFrame
 
     @classmethod
-    def check(cls, deliveries: Deliveries) -> CheckedStudies:
-        """Look for missing or unsound files, absent variables, bad keys and repeated subjects."""
-        folders = StudyFolders.stage(deliveries, datasets_of(DOMAINS))
+    def decode(cls, deliveries: Deliveries, scratch: str) -> DecodedStudies:
+        """Read all studies' files into the folder ``scratch``."""
+        folders = StudyFolders.stage(deliveries, datasets_of(DOMAINS), f"{scratch}/blocks")
         merged = MergedDomains.plan(folders, DOMAINS)
+        names = dict.fromkeys(name for d in DOMAINS for name in SOURCE_COLUMNS[d.lower()])
+        parents = merged.parents(DOMAINS, list(names), ["age"], whole=EXPORTED_DOMAINS)
+        return cls(folders, merged, write_table(parents, f"{scratch}/parents"))
+
+    def failures(self) -> DataFrame:
+        """The first ``problem`` of each study with bad files, bad keys or repeated subjects."""
         needs = SOURCE_COLUMNS | dict.fromkeys(OPTIONAL_DATASETS, SOURCE_COLUMNS["suppdm"])
-        problem = F.coalesce(input_problem(needs, OPTIONAL_DATASETS), "flaw")
-        studies = folders.studies.join(_content_flaws(folders, merged), "folder", "left")
-        return cls(folders, merged, checkpoint(studies.withColumn("problem", problem)))
-
-    @property
-    def passed(self) -> DataFrame:
-        """The studies that can be run."""
-        return self.verdicts.where(F.col("problem").isNull())
-
-    @property
-    def failed(self) -> DataFrame:
-        """The other studies, with their reason."""
-        return self.verdicts.dropna(subset=["problem"]).select("folder", "problem")
-
-    def derive_adsl(self, spec: AdslSpec) -> DataFrame:
-        """ADSL of all passed studies, with ``folder`` first and the row of dm.xpt last."""
-        dm, ex, ds = (
-            self.folders.read(self.passed, name, SOURCE_COLUMNS[name], numbers=["age"])
-            for name in ("dm", "ex", "ds")
+        bad_key = F.format_string("a qualifier has an unusable key in SUPP%s", "domain_code")
+        kinds = [
+            self.folders.studies.withColumn("problem", input_problem(needs, OPTIONAL_DATASETS)),
+            self.merged.manifest.where(F.col("status") == "bad_key").withColumn("problem", bad_key),
+            _repeated_subjects(self._domain("DM")),
+        ]
+        ranked = stack(
+            kind.select("folder", "problem", F.lit(rank).alias("rank"))
+            for rank, kind in enumerate(kinds)
         )
+        first = F.min(F.struct("rank", "problem")).problem.alias("problem")
+        return ranked.dropna().groupBy("folder").agg(first)
+
+    def derive_adsl(self, spec: AdslSpec, failed: DataFrame) -> DataFrame:
+        """ADSL of the studies not ``failed``, with ``folder`` first and the row of dm.xpt last."""
+        dm, ex, ds = map(self._domain, DOMAINS)
         suppdm = self.merged.qualifiers.withColumnRenamed("domain_code", "rdomain")
         sources = (table.withColumnRenamed("row_no", INPUT_ORDER) for table in (dm, suppdm, ex, ds))
-        return build_adsl(AdslSources(*sources), spec, within=["folder"], also=[INPUT_ORDER])
+        subjects = adsl.build_adsl(adsl.AdslSources(*sources), spec, ["folder"], [INPUT_ORDER])
+        return subjects.join(failed, "folder", "left_anti")
 
-    def export(self, adsl: DataFrame, spec: AdslSpec, path: str) -> None:
+    def export(self, subjects: DataFrame, spec: AdslSpec, failed: DataFrame, path: str) -> None:
         """Write ``adsl``, ``dm`` and ``ds`` of every passed study as CSV, with its own columns.
 
         Both domains carry their qualifiers, and disposition also the parsed date on every row.
         """
-        tables = self.merged.manifest.where(F.col("domain_code") != "EX").join(
-            self.passed, "folder", "left_semi"
+        tables, parents = (
+            rows.where(F.col("domain_code").isin(*EXPORTED_DOMAINS)).join(failed, "folder", "anti")
+            for rows in (self.merged.manifest, self.parents)
         )
         dataset, is_ds = F.lower("domain_code").alias("dataset"), F.col("domain_code") == "DS"
         names, cells = F.col("columns.name"), F.col("cells")
@@ -76,27 +90,79 @@ class CheckedStudies:
         eosdt = parse_date("dsstdtc").cast("string")
         cells = F.when(is_ds, F.array_append(cells, eosdt)).otherwise(cells)
 
-        adsl_name = F.lit("adsl").alias("dataset")
-        adsl_names = F.lit([name.upper() for name in spec.columns])
-        adsl_cells = F.array(*[F.col(name).cast("string") for name in spec.columns])
         headers = tables.select(dataset, "folder", names.alias("names"), "n_rows").union(
-            tables.where(~is_ds).select(adsl_name, "folder", adsl_names, "n_rows")
+            tables.where(~is_ds).select(F.lit("adsl"), "folder", _header(spec.columns), "n_rows")
         )
         rows = (
-            self.merged.records(tables, ["DM", "DS"], also=["dsstdtc"])
+            self.merged.widen(parents, also=["dsstdtc"])
             .select(dataset, "folder", "row_no", cells.alias("cells"))
-            .union(adsl.select(adsl_name, "folder", INPUT_ORDER, adsl_cells))
+            .union(subjects.select(F.lit("adsl"), "folder", INPUT_ORDER, _cells(spec.columns)))
         )
         write_csv_per_group(headers, rows, ["dataset", "folder"], path)
 
+    def _domain(self, code: str) -> DataFrame:
+        own = self.parents.where(F.col("domain_code") == code)
+        return own.select("folder", "row_no", *SOURCE_COLUMNS[code.lower()])
+
+
+@dataclass(frozen=True)
+class BasicStudies:
+    """Every study's demographics with treatment dates: the input of the two smaller layouts."""
+
+    rows: DataFrame
+    tables: DataFrame
+    """Per ``folder`` and ``layout``: ``n_rows``, and the ``problem`` that fails it, if any."""
+
+    @classmethod
+    def decode(cls, deliveries: Deliveries, scratch: str) -> BasicStudies:
+        """Read all studies' dm.xpt and ex.xpt into the folder ``scratch``, and check them."""
+        folders = StudyFolders.stage(deliveries, ["dm", "ex"], f"{scratch}/blocks")
+        usable = folders.studies.where(input_problem(LAYOUT_NEEDS["minimal"]).isNull())
+        dm, ex = (folders.read(usable, d, SOURCE_COLUMNS[d], ["age"]) for d in ("dm", "ex"))
+        rows = adsl.build_minimal_adsl(dm, ex, ["row_no", "arm", "actarm"], within=["folder"])
+        rows = write_table(rows, f"{scratch}/rows")
+
+        repeats = _repeated_subjects(rows).groupBy("folder").agg(F.min("problem").alias("repeat"))
+        problems = {layout: input_problem(needs) for layout, needs in LAYOUT_NEEDS.items()}
+        problems["core"] = F.coalesce(problems["core"], "repeat")
+        layouts = F.array(*[struct_of(layout=name, problem=why) for name, why in problems.items()])
+        studies = folders.studies.join(repeats, "folder", "left")
+        tables = studies.select("folder", "dm.n_rows", F.inline(layouts))
+        return cls(rows, write_table(tables, f"{scratch}/tables"))
+
+    def failures(self) -> DataFrame:
+        """The studies and layouts that cannot be built, with their ``problem``."""
+        return self.tables.select("folder", "layout", "problem").dropna()
+
+    def derive(self, spec: AdslSpec) -> DataFrame:
+        """One row per passed layout and record; what only the core layout has is otherwise null."""
+        is_core = F.col("layout") == "core"
+        return (
+            self.rows.withColumn("layout", F.explode(F.lit([*LAYOUT_COLUMNS])))
+            .join(self.failures(), ["folder", "layout"], "left_anti")
+            .withColumns({n: F.when(is_core, c) for n, c in adsl.baseline_columns(spec).items()})
+            .select("folder", "layout", "row_no", *adsl.CORE_COLUMNS)
+        )
+
+    def export(self, subjects: DataFrame, path: str) -> None:
+        """Write each passed study and layout as CSV with that layout's columns."""
+        names, cells = (
+            recode("layout", {layout: part(columns) for layout, columns in LAYOUT_COLUMNS.items()})
+            for part in (_header, _cells)
+        )
+        headers = self.tables.where(F.isnull("problem")).withColumn("names", names)
+        rows = subjects.withColumn("cells", cells)
+        write_csv_per_group(headers, rows, ["layout", "folder"], path)
+
+
+def _repeated_subjects(dm: DataFrame) -> DataFrame:
+    problem = F.format_string("dm.xpt repeats USUBJID %s", "usubjid")
+    return repeated_keys(dm, ["folder", "usubjid"]).withColumn("problem", problem)
+
+
+def _header(columns: Sequence[str]) -> Column:
+    return constant([name.upper() for name in columns], "array<string>")
+
 
-def _content_flaws(folders: StudyFolders, merged: MergedDomains) -> DataFrame:
-    """One ``flaw`` for each study whose qualifiers have a bad key or whose subjects repeat."""
-    bad_keys = merged.manifest.where(F.col("status") == "bad_key").withColumn(
-        "flaw", F.format_string("a qualifier has an unusable key in SUPP%s", "domain_code")
-    )
-    subjects = folders.read(folders.studies, "dm", ["usubjid"])
-    repeats = repeated_keys(subjects, ["folder", "usubjid"]).withColumn(
-        "flaw", F.format_string("dm.xpt repeats USUBJID %s", "usubjid")
-    )
-    return stack([bad_keys, repeats]).groupBy("folder").agg(F.min("flaw").alias("flaw"))
+def _cells(columns: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("string") for name in columns])

@@ -7,15 +7,22 @@ line breaks and surrounding spaces, which Spark's default options would mangle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialframe.operators.skew import spread
+from trialframe.functions.basics import constant
+from trialframe.operators.skew import shuffle_partitions, spread
+from trialframe.sources import paths, storage
 
 ROWS_PER_FILE = 250_000
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The characters that Spark escapes in the name of a partition folder.
+_UNSAFE_IN_PATHS = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -60,23 +67,46 @@ def write_csv_per_group(
     def part_of(row_no: str) -> Column:
         return F.floor(F.greatest(F.col(row_no) - 1, F.lit(0)) / rows_per_file)
 
-    header_lines = headers.select(
-        *group,
-        F.explode(F.sequence(F.lit(0), part_of("n_rows"))).alias("part"),
-        F.lit(0).alias("row_no"),
-        _line("names").alias("line"),
-    )
-    data_lines = rows.select(
-        *group, part_of("row_no").alias("part"), "row_no", _line("cells").alias("line")
-    )
-    lines = (
-        spread(header_lines.unionByName(data_lines), *group, "part")
-        .sortWithinPartitions(*group, "part", "row_no")
-        .select(*group, "line")
-    )
-    # Only a table's last part is short, so files end exactly where parts do.
-    options = {"maxRecordsPerFile": rows_per_file + 1, "partitionOverwriteMode": "static"}
-    lines.write.mode("overwrite").options(**options).partitionBy(*group).text(path)
+    parts = headers.withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_rows"))))
+    _write_parts(parts, rows.withColumn("part", part_of("row_no")), group, path)
+
+
+def write_csv_rows(names: Sequence[str], rows: DataFrame, path: str) -> None:
+    """Like :func:`write_csv` for a table of any width, whose one column is an array of cells."""
+    n_parts = shuffle_partitions(rows)
+    parts = rows.sparkSession.range(n_parts).toDF("part")
+    placed = {"part": F.pmod(F.xxhash64("cells"), F.lit(n_parts)), "row_no": F.lit(1)}
+    header = constant(list(names), "array<string>")
+    rows = rows.toDF("cells").withColumns(placed)
+    _write_parts(parts.withColumn("names", header), rows, [], path)
+
+
+def _write_parts(parts: DataFrame, rows: DataFrame, group: Sequence[str], path: str) -> None:
+    """Write one file per group and ``part``. Spark's own writers have one header per job."""
+    spark = rows.sparkSession
+    file_system, base = storage.open_file_system(paths.qualified_uri(spark, path))
+    folders = [F.concat(F.lit(f"{name}="), _path_safe(F.col(name))) for name in group]
+    file = F.concat_ws("/", F.lit(base), *folders, F.format_string("part-%05d.csv", "part"))
+    header_lines = parts.select(*group, "part", F.lit(0), _line("names"), file)
+    data_lines = rows.select(*group, "part", "row_no", _line("cells"), F.lit(None))
+    lines = header_lines.union(data_lines).toDF(*group, "part", "row_no", "bytes", "path")
+    ordered = spread(lines, *group, "part").sortWithinPartitions(*group, "part", "row_no")
+
+    # Overwriting with no rows leaves an empty folder, which is marked once all files are in it.
+    options = {"partitionOverwriteMode": "static", _MARK_SUCCESS: False}
+    parts.limit(0).write.mode("overwrite").options(**options).partitionBy("part").json(path)
+    write = partial(storage.write_files, file_system)
+    written = ordered.select("path", "bytes").mapInArrow(write, "path string")
+    written.write.format("noop").mode("overwrite").save()
+    paths.create_marker(spark, f"{path}/_SUCCESS")
+
+
+def _path_safe(text: Column) -> Column:
+    def escape(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_UNSAFE_IN_PATHS), code).otherwise(character)
+
+    return F.array_join(F.transform(F.split(text, ""), escape), "")
 
 
 def _line(cells: str) -> Column:
@@ -84,4 +114,5 @@ def _line(cells: str) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
 
-    return F.array_join(F.transform(cells, field), ",", null_replacement="")
+    line = F.array_join(F.transform(cells, field), ",", null_replacement="")
+    return F.concat(line, F.lit("\n")).cast("binary")

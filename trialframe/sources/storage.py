@@ -6,10 +6,11 @@ therefore import nothing from the package.
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 from posixpath import dirname
 
@@ -21,7 +22,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-ENTRY_SCHEMA = "path string, is_file boolean, n_bytes long, modified long"
+ENTRY_SCHEMA = "path string, kind string, n_bytes long, modified long"
+FILE, FOLDER, EMPTY_FOLDER = "file", "folder", "empty folder"
+
+# What file systems and writers leave beside the data: markers, checksums and unfinished parts.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_COMMITTED|\.DS_Store|\._.*|\..*\.(crc|part)")
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -31,22 +36,25 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def list_entries(file_system: FileSystem, folders: Batches) -> Batches:
-    """Yield what is in each ``path``, or the file itself, except hidden names like ``_SUCCESS``."""
+    """Yield what is in each ``path``, or the path itself if it is a file or an empty folder."""
     for folder in _rows(folders):
         itself = file_system.get_file_info(folder["path"])
         found = [itself] if itself.is_file else file_system.get_file_info(FileSelector(itself.path))
+        kinds = [
+            (entry, FILE if entry.is_file else FOLDER)
+            for entry in found
+            if not (entry.is_file and _BOOKKEEPING.fullmatch(entry.base_name))
+        ]
         entries = [
             {
                 "path": entry.path,
-                "is_file": entry.is_file,
+                "kind": kind,
                 "n_bytes": entry.size or 0,
                 "modified": (entry.mtime_ns or 0) // 1000,
             }
-            for entry in found
-            if not entry.base_name.startswith((".", "_"))
+            for entry, kind in kinds or [(itself, EMPTY_FOLDER)]
         ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
+        yield pa.RecordBatch.from_pylist(entries)
 
 
 def read_ranges(file_system: FileSystem, requests: Batches) -> Batches:
@@ -65,14 +73,17 @@ def read_ranges(file_system: FileSystem, requests: Batches) -> Batches:
 def write_files(file_system: FileSystem, pieces: Batches) -> Batches:
     """Stream each ``path``'s consecutive ``bytes`` into that file, and yield the finished paths.
 
-    A file gets its name only when it is complete, so a lost or repeated task does no harm.
+    A null path continues the file before it. A file gets its name only when it is complete, so a
+    lost or repeated task does no harm.
     """
-    for path, rows in groupby(_rows(pieces), itemgetter("path")):
+    rows = (row for b in pieces for row in zip(b["path"].to_pylist(), b["bytes"].to_pylist()))
+    named = accumulate(rows, lambda before, row: (row[0] or before[0], row[1]))
+    for path, own in groupby(named, itemgetter(0)):
         file_system.create_dir(dirname(path))
         unfinished = f"{dirname(path)}/.{uuid.uuid4().hex}.part"
-        with file_system.open_output_stream(unfinished, compression=None) as file:
-            for row in rows:
-                file.write(row["bytes"])
+        with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
+            for _, data in own:
+                file.write(data)
         file_system.move(unfinished, path)
         yield pa.RecordBatch.from_pydict({"path": [path]})
 

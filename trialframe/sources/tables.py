@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialframe.errors import MissingInputError
 from trialframe.functions.basics import column
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 # Columns that say where and when a record arrived; they are no part of its content.
 ARRIVAL_COLUMNS = ("rec_no", "loaded_at")
 
+# Spark reads 4,096 rows of a column at once, which is gigabytes if each is a whole file.
+_LARGE_VALUES_PER_BATCH = 4
+
 
 def domain_table(domain: str) -> str:
     """The name of the table that pools a domain such as 'DM' or 'SUPPAE'."""
@@ -50,6 +54,23 @@ def read_table(
     return table
 
 
+def read_large_values(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for a table whose single values can be megabytes."""
+    table = read_table(session_for_large_values(spark), data_dir, name)
+    # A scan keeps the settings of the session that made it, and a union belongs to its left side.
+    nothing = spark.range(0).select(*[F.lit(None).alias(name) for name in table.columns]).limit(0)
+    return nothing.union(table)
+
+
+def session_for_large_values(spark: SparkSession) -> SparkSession:
+    """A copy of a session that reads Parquet a few rows at a time. The original is unchanged."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set("spark.sql.parquet.columnarReaderBatchSize", _LARGE_VALUES_PER_BATCH)
+    return copy
+
+
 def read_domain(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
     """Read the pooled table of one domain."""
     return read_table(spark, data_dir, domain_table(domain))
@@ -72,9 +93,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
 
 
-def write_report(rows: DataFrame, path: str, what: str) -> int:
-    """Store rows that a job set aside, warn if there are any, and return their number."""
-    count = write_table(rows, path).count()
-    if count:
+def write_report(rows: DataFrame, path: str, what: str) -> DataFrame:
+    """Store rows that a job set aside, warn if there are any, and return the stored table."""
+    stored = write_table(rows, path)
+    if count := stored.count():
         log.warning("%d %s; see %s", count, what, path)
-    return count
+    return stored

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import codecs
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from trialframe.functions.basics import column, struct_of
 from trialframe.functions.binary import decode_code_page, equal_pieces, is_utf8, once
 from trialframe.functions.codes import first_match
 from trialframe.operators.keys import EXAMPLES_IN_ERRORS, last_per_key
+from trialframe.operators.qualifiers import suffix_clashes
 from trialframe.operators.skew import spread
 from trialframe.sources.xpt import cells, layout
 from trialframe.sources.xpt.deliveries import FILE_COLUMNS, Deliveries
@@ -26,6 +28,11 @@ log = logging.getLogger(__name__)
 SOUND = "ok"
 MAX_VARIABLES = 9_999
 
+# Headers of up to so many files and variables, some tens of megabytes, are sent to every task.
+BROADCAST_FILES_SETTING = "spark.trialframe.broadcastFiles"
+DEFAULT_BROADCAST_FILES = 20_000
+_BROADCAST_VARIABLES = 500_000
+
 # Small row groups keep a vectorised batch of blocks at a few dozen megabytes.
 _STAGING_OPTIONS = {"parquet.block.row.count.limit": 512, "parquet.enable.dictionary#data": False}
 
@@ -51,9 +58,15 @@ class TransportFiles:
 
     The methods take ``files``, any rows of the catalogue, and decode the sound ones among them.
     Columns added to those rows can be carried over to their records with ``keep``.
+
+    The bytes cross one shuffle, which spreads large files over the cluster. With few files it comes
+    before the check, and their headers are then broadcast. With many it is the join to the headers.
     """
 
     blocks: DataFrame
+    has_few_headers: bool = False
+    most_rows: float = math.inf
+    """No file has more records than this."""
 
     @classmethod
     def stage(
@@ -62,18 +75,32 @@ class TransportFiles:
         file_names: Sequence[str] | None = None,
         utf8: bool = True,
         path: str | None = None,
+        current_only: bool = False,
     ) -> TransportFiles:
         """Read and check the files, or just those of the given names, in a single pass.
 
         The blocks go to ``path``, which must be new. Without ``utf8``, any text bytes are sound.
+        With ``current_only``, files that a later delivery has replaced may be left out.
         """
         spark = deliveries.files.sparkSession
         chosen = deliveries if file_names is None else deliveries.named(file_names)
+        limit = int(spark.conf.get(BROADCAST_FILES_SETTING, str(DEFAULT_BROADCAST_FILES)))
+        listing = chosen.files.select("file_id", "folder", F.lower("file_name")).take(limit + 1)
+        few_files = len(listing) <= limit
+        if few_files and current_only and (replaced := _replaced(listing)):
+            chosen = chosen.where(F.expr(f"file_id NOT IN ({', '.join(map(str, replaced))})"))
+
         path = path or fresh_folder(spark, "xpt-blocks")
-        checked = _check(chosen.blocks(), utf8)
+        checked = _check(chosen.blocks(shuffle=few_files), utf8)
         writer = checked.write.options(**_STAGING_OPTIONS)
         writer.parquet(path, partitionBy=None if file_names is None else "dataset")
-        return cls(spark.read.schema(checked.schema).parquet(path))
+        blocks = spark.read.schema(checked.schema).parquet(path)
+        if not few_files:
+            return cls(blocks)
+        member = F.col("file.header.member")
+        sizes = blocks.where(member.isNotNull()).select(F.size(member.variables), member.n_rows)
+        n_variables, n_rows = zip((0, 0), *sizes.collect())
+        return cls(blocks, sum(n_variables) <= _BROADCAST_VARIABLES, max(n_rows))
 
     def inspect(self) -> DataFrame:
         """The catalogue, as :func:`inspect_files` describes it."""
@@ -86,28 +113,26 @@ class TransportFiles:
 
     def only(self, *datasets: str) -> TransportFiles:
         """Narrow down to some lower-case file names, so that no other blocks are scanned."""
-        return TransportFiles(self.blocks.where(F.col("dataset").isin(*datasets)))
+        return replace(self, blocks=self.blocks.where(F.col("dataset").isin(*datasets)))
 
     def raw_records(self, files: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
         """One row per record: ``keep``, ``row_no`` from 1, and the bytes as ``record``."""
         kept = files.select(*keep).columns
-        wanted = files.where(F.col("n_rows") > 0).select(
-            *keep,
-            F.col("file_id").alias("_file"),
-            F.explode(F.sequence(F.lit(0), "last_block")).alias("_block"),
-        )
+        wanted = files.where(F.col("n_rows") > 0).withColumn("_file", F.col("file_id"))
         blocks = self.blocks.select(
             F.col("file_id").alias("_file"), F.col("block_no").alias("_block"),
             "data", "row_width", "rows_before", "n_block_rows",
         )
-        # Joining block by block keeps a large file spread over the cluster. Both sides are far
-        # larger than Spark estimates, so neither may be broadcast.
-        return (
-            spread(blocks, "_file", "_block")
-            .join(wanted.hint("merge"), ["_file", "_block"])
-            .select(*kept, "rows_before", F.posexplode(_block_records()).alias("_index", "record"))
-            .select(*kept, (F.col("rows_before") + F.col("_index") + 1).alias("row_no"), "record")
-        )
+        if self.has_few_headers:
+            joined = blocks.join(F.broadcast(wanted.select(*keep, "_file")), "_file")
+        else:
+            # Both sides are far larger than Spark estimates, so neither may be broadcast.
+            each_block = F.explode(F.sequence(F.lit(0), "last_block")).alias("_block")
+            wanted = wanted.select(*keep, "_file", each_block).hint("merge")
+            joined = spread(blocks, "_file", "_block").join(wanted, ["_file", "_block"])
+        records = F.posexplode(_block_records()).alias("_i", "record")
+        cut = joined.select(*kept, "rows_before", records)
+        return cut.select(*kept, (F.col("rows_before") + F.col("_i") + 1).alias("row_no"), "record")
 
     def records(
         self,
@@ -116,12 +141,16 @@ class TransportFiles:
         numbers: Sequence[str] = (),
         keep: Sequence[str] = ("folder",),
         convert: bool = False,
+        derived: Mapping[str, Column] | None = None,
+        using: Sequence[str] = (),
     ) -> DataFrame:
         """One row per record with the variables ``names`` as columns, wherever they stand.
 
         Those in ``numbers`` are doubles and the others text. A variable that a file lacks is
-        null, and so is one that it stores in the other type, unless ``convert`` is set.
+        null, and so is one that it stores in the other type, unless ``convert`` is set. Further
+        columns can be ``derived`` from the ``record``, ``using`` some columns of ``files``.
         """
+        derived = derived or {}
         readers = {
             "_texts": cells.cell_as_text if convert else cells.text_cell,
             "_numbers": cells.cell_as_number if convert else cells.number_cell,
@@ -134,11 +163,11 @@ class TransportFiles:
         places = [cells.places_of(wanted[kind]).alias(kind) for kind in readers]
         # Code generated per variable would soon outgrow the JIT compiler, so each type is a loop.
         # Filters stop at the generator; below it, each of them would decode the record again.
-        decoded = struct_of(**{kind: F.transform(kind, read) for kind, read in readers.items()})
+        decoded = {kind: F.transform(kind, read) for kind, read in readers.items()}
         return (
-            self.raw_records(files, [*keep, *places])
-            .select(*keep, "row_no", F.inline(F.array(decoded)))
-            .select(*keep, "row_no", *values)
+            self.raw_records(files, [*keep, *using, *places])
+            .select(*keep, "row_no", F.inline(F.array(struct_of(**decoded, **derived))))
+            .select(*keep, "row_no", *values, *derived)
         )
 
     def cells(self, files: DataFrame) -> DataFrame:
@@ -164,20 +193,22 @@ def read_xpt(
     file_name: str | None = None,
     encoding: str | None = "utf-8",
     skip_unsound: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read one file, or the current ``file_name`` of every study in a folder, as a typed table.
+    """Read a file, all ``.xpt`` files in a folder, or each study's ``file_name``, as a typed table.
 
-    The columns are ``folder``, ``row_no`` and every variable in the files' headers, in lower
-    case. A variable that some files store as text and others as a number becomes text.
+    The columns are ``folder``, the ``file_name`` if all files are read, ``row_no``, and the
+    variables in the files' headers. Those are in lower case, with an underscore added to one that
+    has a name of the former. One that some files store as text and others as a number becomes text.
 
     :param encoding: UTF-8, a single-byte code page, or ``None`` to get text as raw bytes.
     :param skip_unsound: warn about unsound files and leave them out, instead of failing.
+    :param columns: the variables to read; by default, all.
     """
-    if file_name is None and not location.lower().endswith(".xpt"):
-        raise ValueError(f"say which file of each study in {location} to read")
     utf8 = encoding is not None and codecs.lookup(encoding).name == "utf-8"
-    names = None if file_name is None else [file_name]
-    staged = TransportFiles.stage(Deliveries.at(spark, location), names, utf8)
+    deliveries = Deliveries.at(spark, location)
+    chosen = deliveries.named([file_name]) if file_name else deliveries.data_sets()
+    staged = TransportFiles.stage(chosen, utf8=utf8, current_only=True)
     files = current_files(staged.catalogue)
     unsound = files.where(F.col("status") != SOUND).select("folder", "file_name", "status")
     if examples := unsound.take(EXAMPLES_IN_ERRORS):
@@ -185,31 +216,47 @@ def read_xpt(
             raise DataError(f"some files cannot be read, such as {examples}")
         log.warning("%d unsound files are skipped, such as %s", unsound.count(), examples)
 
-    is_text = _pooled_variables(files)
+    is_text = _pooled_variables(files, columns)
     if not is_text:
         raise MissingInputError(f"there is no readable {file_name or 'file'} at {location}")
+    one_name = file_name or location.lower().endswith(".xpt")
+    origin = ["folder"] if one_name else ["folder", "file_name"]
+    labels = suffix_clashes(list(is_text), reserved=[*origin, "row_no"])
     numbers = [name for name, text in is_text.items() if not text]
-    table = staged.records(files, list(is_text), numbers, convert=True)
+    table = staged.records(files, list(is_text), numbers, keep=origin, convert=True)
+    table = table.toDF(*origin, "row_no", *labels)
     if utf8:
         return table
-    raw = {name: column(name).cast("binary") for name, text in is_text.items() if text}
+    texts = [label for label, text in zip(labels, is_text.values()) if text]
+    raw = {name: column(name).cast("binary") for name in texts}
     if encoding is None:
         return table.withColumns(raw)
     return table.withColumns({name: decode_code_page(data, encoding) for name, data in raw.items()})
 
 
-def _pooled_variables(files: DataFrame) -> dict[str, bool]:
-    """The lower-case variable names in header order, and whether any file stores them as text."""
+def _replaced(listing: Sequence[tuple[int, str, str]]) -> list[int]:
+    """The ids of those files, given with their folder and name, that a later one has replaced."""
+    latest = {(folder, name): file_id for file_id, folder, name in sorted(listing)}
+    return [file_id for file_id, folder, name in listing if latest[folder, name] != file_id]
+
+
+def _pooled_variables(files: DataFrame, columns: Sequence[str] | None) -> dict[str, bool]:
+    """The lower-case variable names in order, and whether any file stores them as text."""
+    name, wanted = F.lower("variable.name"), [name.lower() for name in columns or ()]
     found = (
         files.select(F.posexplode("variables").alias("position", "variable"))
-        .groupBy(F.lower("variable.name").alias("name"))
+        .where(name.isin(wanted) if wanted else F.lit(True))
+        .groupBy(name.alias("name"))
         .agg(F.min("position").alias("position"), F.bool_or("variable.is_text").alias("is_text"))
         .orderBy("position", "name")
-        .take(MAX_VARIABLES + 1)
+        .take(len(wanted) or MAX_VARIABLES + 1)
     )
-    if len(found) > MAX_VARIABLES:
-        raise DataError(f"the files have more than {MAX_VARIABLES} different variables")
-    return {row["name"]: row.is_text for row in found}
+    is_text = {row["name"]: row.is_text for row in found}
+    if absent := [name for name in wanted if name not in is_text]:
+        raise MissingInputError(f"no readable file has the variable(s) {', '.join(absent)}")
+    if len(is_text) > MAX_VARIABLES and not wanted:
+        raise DataError(f"the files have over {MAX_VARIABLES} variables; choose some with columns")
+    return {name: is_text[name] for name in wanted or is_text}
 
 
 def _block_records() -> Column:

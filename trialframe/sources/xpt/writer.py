@@ -21,9 +21,9 @@ from trialframe.functions.codes import first_match
 from trialframe.functions.text import is_filled
 from trialframe.operators.ordering import position, scan_groups
 from trialframe.operators.skew import find_hot_keys, salted_join
-from trialframe.sources import paths
+from trialframe.sources import paths, storage
 from trialframe.sources.csv import write_csv
-from trialframe.sources.xpt import cells, layout, storage
+from trialframe.sources.xpt import cells, layout
 from trialframe.workspace import checkpoint
 
 ROWS_PER_BLOCK = 500

@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.errors import MissingInputError
+from trialframe.operators.reshape import literal_table
 from trialframe.operators.skew import salted_join
 from trialframe.plans.transport.domains import unpack
 from trialframe.sources.stored import StoredTable
 from trialframe.sources.xpt import Deliveries, TransportFiles, cells
 from trialframe.sources.xpt.reader import SOUND
-from trialframe.workspace import scratch_folder
+from trialframe.workspace import checkpoint, scratch_folder
 
 _DATASET = ("folder", "file_name")
+_DATASET_SCHEMA = "folder string, file_name string"
 
 
 @dataclass(frozen=True)
 class IngestedFiles:
     """The records, ledger and quarantine below ``path``.
 
-    Records are stored under their file's id, and the ledger names the file that is current. It
-    is written last, so a redelivery replaces the earlier records whole and in one step.
+    Records are stored by study and data set with their file's id, and the ledger names the file
+    that is current. It is written last, so a redelivery replaces the earlier records whole and in
+    one step. Those are dropped when the batches that hold them are next merged.
     """
 
     spark: SparkSession
@@ -50,17 +53,15 @@ class IngestedFiles:
 
     def current_records(self) -> DataFrame:
         """The packed records of every data set's latest sound delivery."""
-        current = self._ledger.read().select("loaded.file_id")
-        stored = self._records.read()
-        return salted_join(stored, current, ["file_id"], "left_semi", spread_by=["row_no"])
+        return self._only_loaded(self._records.read())
 
     def table(self, folder: str, file_name: str) -> DataFrame:
         """One study's current data set as a typed table."""
-        chosen = (F.col("folder") == folder) & (F.col("file_name") == file_name.lower())
-        entry = self._ledger.read().where(chosen).first()
+        key = literal_table(self.spark, [(folder, file_name.lower())], _DATASET_SCHEMA)
+        entry = self._ledger.read(only=key).first()
         if entry is None or entry.loaded is None:
             raise MissingInputError(f"study {folder} has had no sound delivery of {file_name}")
-        records = self._records.read().where(F.col("file_id") == entry.loaded.file_id)
+        records = self._records.read(only=key).where(F.col("file_id") == entry.loaded.file_id)
         return unpack(records, entry.loaded.variables)
 
     def add(self, deliveries: DataFrame, batch_id: int | str) -> None:
@@ -71,12 +72,20 @@ class IngestedFiles:
             files = TransportFiles.stage(Deliveries.from_table(deliveries), path=staging)
             catalogue = files.catalogue.withColumn("file_name", F.col("dataset"))
             unsound = catalogue.where(F.col("status") != SOUND).select("file_id", "status")
+            # Left to itself, Spark would go by their compressed size and broadcast the files.
+            unsound = unsound.hint("broadcast" if files.has_few_headers else "merge")
             self.quarantine.write(batch_id, deliveries.join(unsound, "file_id"))
 
-            records = files.raw_records(catalogue, [*_DATASET, "file_id", "places"])
+            entries = checkpoint(self._book(files, catalogue))
+            winners = catalogue.join(entries.select("loaded.file_id"), "file_id", "left_semi")
+            records = files.raw_records(winners, [*_DATASET, "file_id", "places"])
             packed = records.withColumn("cells", cells.all_cells()).drop("places", "record")
-            self._records.write(batch_id, packed)
-            self._ledger.write(batch_id, self._book(files, catalogue))
+            self._records.write(batch_id, packed, prune=self._only_loaded)
+            self._ledger.write(batch_id, entries)
+
+    def _only_loaded(self, records: DataFrame) -> DataFrame:
+        current = self._ledger.read().select("loaded.file_id")
+        return salted_join(records, current, ["file_id"], "left_semi", spread_by=["row_no"])
 
     def _book(self, files: TransportFiles, catalogue: DataFrame) -> DataFrame:
         """The new ledger rows of the data sets that these files belong to."""
@@ -112,4 +121,4 @@ class IngestedFiles:
 
     @property
     def _records(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/records")
+        return StoredTable(self.spark, f"{self.path}/records", _DATASET, unique=False)

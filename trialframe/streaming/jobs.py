@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.plans.subjects.facts import unique_subjects
-from trialframe.sources.tables import read_domain
+from trialframe.sources.tables import read_domain, session_for_large_values
 from trialframe.streaming import monitors
 from trialframe.streaming.ingest import IngestedFiles
-from trialframe.streaming.runner import TableSink, read_feed, run_available
+from trialframe.streaming.runner import TableSink, pin_hot_salts, read_feed, run_available
 from trialframe.streaming.severity import SeverityCounts
 from trialframe.workspace import checkpoint, fresh_folder
 
@@ -26,7 +26,8 @@ def stream_xpt_ingest(
     records with ``IngestedFiles(spark, output_dir).table(folder, file_name)``.
     """
     ingested = IngestedFiles(spark, output_dir or fresh_folder(spark, "xpt-ingest"))
-    return run_available(read_feed(spark, data_dir, "xpt_files"), ingested, ingested.path, "append")
+    deliveries = read_feed(session_for_large_values(spark), data_dir, "xpt_files")
+    return run_available(deliveries, ingested, ingested.path, "append")
 
 
 def stream_severity_by_arm(
@@ -96,9 +97,11 @@ def stream_withdrawal_match(
 ) -> DataFrame:
     """Match withdrawals and deaths with the events that preceded them, whichever arrives first.
 
-    ``salts`` is the number of tasks that may share the events of one subject and month.
+    ``salts`` is the number of tasks that may share the events of one subject and month. Subjects
+    that are hot at the first run get more, in proportion to the shuffle partitions.
     """
     ds, ae = (read_feed(spark, data_dir, name) for name in ("sdtm_ds", "sdtm_ae"))
-    pairs = monitors.match_withdrawals(ds, ae, max_days_before, salts)
     output_dir = output_dir or fresh_folder(spark, "exit-stream")
+    hot_salts = pin_hot_salts(spark, data_dir, "sdtm_ae", ["usubjid"], f"{output_dir}/salts")
+    pairs = monitors.match_withdrawals(ds, ae, max_days_before, salts, hot_salts)
     return run_available(pairs, TableSink(spark, f"{output_dir}/pairs"), output_dir, "append")

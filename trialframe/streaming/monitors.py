@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialframe.functions.dates import parse_date
 from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
+from trialframe.operators.skew import HotKeys
 from trialframe.plans.subjects import facts
 from trialframe.plans.terminology import EVENT_RELATED_EXITS
 from trialframe.sources.tables import ARRIVAL_COLUMNS
@@ -63,14 +64,20 @@ def serious_event_windows(ae: DataFrame, weeks: int, late_after_days: int) -> Da
     )
 
 
-def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int, salts: int) -> DataFrame:
+def match_withdrawals(
+    ds: DataFrame, ae: DataFrame, max_days_before: int, salts: int, hot_salts: HotKeys
+) -> DataFrame:
     """Pair each withdrawal or death with the subject's events that began shortly before it.
 
     The join key holds a period of the calendar and a salt besides the subject, so that one
     subject's events are never all in one partition of the state. An exit is copied to the two
     periods that it can reach and to every salt; an event has one key, so a pair appears once.
-    Both parameters shape the stored state and cannot change while a checkpoint is in use.
+    A subject has ``salts`` salts, or its weight in ``hot_salts`` if that is more. All parameters
+    shape the stored state and cannot change while a checkpoint is in use.
     """
+    n_salts = F.lit(salts)
+    if hot_salts:
+        n_salts = F.greatest(n_salts, hot_salts.n_salts(sum(hot_salts.weights.values())))
 
     def period(date: str) -> Column:
         return F.floor(F.unix_date(date) / (max_days_before + 1))
@@ -80,7 +87,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int, salts:
         .where(is_filled("usubjid") & F.col("dsdecod").isin(*EVENT_RELATED_EXITS))
         .select(F.col(INPUT_ORDER).alias("ds_rec_no"), "usubjid", "dsdecod", "eosdt")
         .withColumn("period", F.explode(F.array(period("eosdt") - 1, period("eosdt"))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     events = (
         ae.where(is_filled("usubjid"))
@@ -88,7 +95,7 @@ def match_withdrawals(ds: DataFrame, ae: DataFrame, max_days_before: int, salts:
         .select(
             F.col(INPUT_ORDER).alias("ae_rec_no"), "usubjid", "aedecod", "onset",
             period("onset").alias("period"),
-            F.pmod(F.hash(INPUT_ORDER), salts).alias("salt"),
+            F.pmod(F.hash(INPUT_ORDER), n_salts).alias("salt"),
         )
     )
     days_before = F.datediff("eosdt", "onset")

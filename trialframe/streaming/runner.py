@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialframe.functions.basics import constant
+from trialframe.operators.skew import HotKeys, find_hot_keys, salt_budget
+from trialframe.sources import paths
 from trialframe.sources.stored import StoredTable
-from trialframe.sources.tables import require_table, standardise, table_path
+from trialframe.sources.tables import require_table, standardise, table_path, write_table
 
 FEED_SCHEMAS = {
     "sdtm_ae": """
@@ -37,6 +41,22 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return standardise(reader.parquet(table_path(folder, f"{{{name}}}")))
 
 
+def pin_hot_salts(
+    spark: SparkSession, data_dir: str, name: str, keys: Sequence[str], path: str
+) -> HotKeys:
+    """The number of salts of each key that is hot in a feed, as the first run found and stored it.
+
+    A stream's state is laid out by these numbers, so later runs must not count again.
+    """
+    if not paths.exists(spark, f"{path}/_PINNED"):
+        so_far = spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(data_dir, name))
+        shares = find_hot_keys(so_far, keys).shares(salt_budget(so_far))
+        stored = constant([*shares.items()], "array<array<long>>").alias("shares")
+        write_table(spark.range(1, numPartitions=1).select(stored), path)
+        paths.create_marker(spark, f"{path}/_PINNED")
+    return HotKeys(tuple(keys), dict(spark.read.parquet(path).first().shares))
+
+
 class Sink(Protocol):
     """Where a stream's batches go."""
 
