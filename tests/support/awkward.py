@@ -107,6 +107,19 @@ class _Maker(Random):
             "aeendtc": self.day(onset - 2, onset + 12),
         }
 
+    def lb(self) -> dict:
+        return {
+            "usubjid": self.subject(),
+            "lbseq": self.seq(),
+            "lbtestcd": self.pick(
+                ["ALT", "ALT", "AST", "BILI", "ALP"], [None, "", " ", "alt"], 0.05
+            ),
+            "lbstresn": self.pick([4.0, 5.0, 12.5, 20.0, 31.0, 40.0, 60.0, 75.0], [None, NAN, 0.0]),
+            "lbstnrlo": self.pick([5.0], [None, NAN, 30.0]),
+            "lbstnrhi": self.pick([20.0], [None, NAN, 0.0, -1.0]),
+            "lbdtc": self.day(*[self.randrange(-80, 300, 10)] * 2),
+        }
+
     def supp(self, domain: str, keyed: dict[str, list[str]]) -> dict:
         idvar = self.choice(list(keyed))
         qnam = self.pick(keyed[idvar], [None, "", "itt", "USUBJID", "REC_NO", "a.b`c", "AETERM01"])
@@ -246,4 +259,5 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             {"file_id": 2 * n, "folder": folder, "file_name": name, "file_bytes": data}
             for n, (folder, name, data) in enumerate(files)
         ],
+        "sdtm_lb": make.pooled("LB", [make.lb() for _ in range(2500)]),
     }

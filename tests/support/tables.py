@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 _TYPES = {
     **dict.fromkeys(["rec_no", "file_id"], pa.int64()),
     **dict.fromkeys(["age", "exseq", "exdose", "dsseq", "aeseq"], pa.float64()),
+    **dict.fromkeys(["lbseq", "lbstresn", "lbstnrlo", "lbstnrhi"], pa.float64()),
     **dict.fromkeys(["loaded_at", "received_at"], pa.timestamp("us")),
     "file_bytes": pa.binary(),
 }
@@ -31,6 +32,9 @@ SCHEMAS = {
     "sdtm_ae": _schema(
         f"{_HEAD} aeseq aeterm aedecod aebodsys aesev aeser aerel aeout aestdtc aeendtc loaded_at"
     ),
+    "sdtm_lb": _schema(
+        f"{_HEAD} lbseq lbtestcd lbstresn lbstresu lbstnrlo lbstnrhi visit lbdtc loaded_at"
+    ),
     "sdtm_suppdm": _SUPP,
     "sdtm_suppds": _SUPP,
     "sdtm_suppae": _SUPP,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from trialframe.plans.events import jobs as events
 from trialframe.plans.exposure import jobs as exposure
+from trialframe.plans.laboratory import jobs as laboratory
 from trialframe.plans.listings import jobs as listings
 from trialframe.plans.models import jobs as models
 from trialframe.plans.qualifiers import jobs as qualifiers
@@ -19,7 +20,10 @@ from trialframe.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_AREAS = (transport, qualifiers, subjects, exposure, events, quality, listings, models, streaming)
+_AREAS = (
+    transport, qualifiers, subjects, exposure, events, laboratory,
+    quality, listings, models, streaming,
+)
 
 JOBS: dict[str, Job] = {
     name: job
