@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_statement
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, plans_run
 from trialframe.catalogue import JOBS
 from trialframe.statements import has_statement
 
@@ -17,8 +17,9 @@ def test_on_realistic_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_odd_rows_with_hot_keys(spark, awkward_dir, at_scale, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_scalable(result)
+    with plans_run() as plans:
+        result = JOBS[name](spark, awkward_dir)
+    assert_scalable(result, *plans)
     assert_matches_statement(result, name, awkward_dir)
 
 
