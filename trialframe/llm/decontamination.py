@@ -180,12 +180,12 @@ def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 def _keyed(windows: DataFrame, window: int) -> DataFrame:
     """Cut out each window, and key it by its template or, if that says too little, its words."""
-    cut = windows.withColumns(
-        {
-            "template": F.slice("template", "position", "width"),
-            "words": F.transform(F.slice("words", "position", "width"), lambda word: F.lower(word)),
-        }
-    )
+    arrays = ("template", "words")
+    pieces = struct_of(**{name: F.slice(name, "position", "width") for name in arrays})
+    # Rows are buffered before the first lambda function sees them. Without a generator in between,
+    # the slices would be taken after that, and each window would hold a copy of its whole text.
+    cut = windows.select(*windows.drop(*arrays).columns, F.inline(F.array(pieces)))
+    cut = cut.withColumn("words", F.transform("words", lambda word: F.lower(word)))
     n_slots = F.size(F.filter("template", _is_slot))
     telling = (F.col("width") == window) & (2 * n_slots <= window)
     return cut.withColumn("key", F.when(telling, F.col("shape")).otherwise(F.xxhash64("words")))
