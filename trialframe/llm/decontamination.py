@@ -152,13 +152,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     titled = F.initcap(F.array_join(_words(text), " "))
     spellings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text), titled)))
     items = spellings.select("item_id", _words("col").alias("words")).distinct()
-    sized = _with_template(items.where(F.size("words") >= SHORTEST_ITEM)).withColumns(
-        {
-            "spelling": F.xxhash64("words"),
-            "item_words": F.size("words"),
-            "width": F.least(F.size("words"), F.lit(window)),
-        }
-    )
+    sizes = {"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))}
+    sized = _with_template(items.where(F.size("words") >= SHORTEST_ITEM)).withColumns(sizes)
     return _windows(sized)
 
 
@@ -196,8 +191,8 @@ def _passages(matches: DataFrame, min_consistency: float) -> DataFrame:
     pairs = F.arrays_zip("template", "words", "doc_words")
     numbers = F.sequence("position", F.col("position") + F.col("width") - 1)
     shift = (F.col("doc_position") - F.col("position")).alias("shift")
-    # An alignment has at most as many distinct windows as the item has words.
-    aligned = matches.groupBy(*_ROW, "item_id", "item_words", "spelling", shift).agg(
+    # An alignment has at most one window per word and spelling of the item.
+    aligned = matches.groupBy(*_ROW, "item_id", "item_words", shift).agg(
         _union(F.filter(pairs, lambda pair: _is_slot(pair["template"]))).alias("slots"),
         _union(numbers).alias("by_template"),
         _union(F.when(F.col("words") == F.col("doc_words"), numbers)).alias("verbatim"),
