@@ -166,7 +166,7 @@ def _windows(rows: DataFrame) -> DataFrame:
 
 def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Drop windows that no item has before they are shuffled, by a bitmap of a fixed size."""
-    cell = F.pmod(F.shiftright("shape", 6), F.lit(_BITMAP_WORDS)).alias("cell")
+    cell = F.shiftright("shape", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("cell")
     bit = F.expr("shiftleft(1L, int(shape & 63))")
     bitmap = items.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     probed = windows.withColumn("cell", cell).join(F.broadcast(bitmap), "cell")
