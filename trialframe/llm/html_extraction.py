@@ -43,13 +43,13 @@ def extract_main_text(
 
 
 @cache
-def standard_labeller(n_pages: int = 1500) -> BlockLabeller:
+def standard_labeller(n_pages: int = 2500) -> BlockLabeller:
     """A labeller trained on so many generated pages; this takes some seconds, once per process."""
     return train_labeller(generate_pages(n_pages))
 
 
-def train_labeller(pages: Iterable[str], n_steps: int = 500) -> BlockLabeller:
-    """Train on a sample of pages in which ``data-main`` attributes of 1 and 0 mark the main text."""
+def train_labeller(pages: Iterable[str], n_steps: int = 800) -> BlockLabeller:
+    """Train on some pages in which ``data-main`` attributes of 1 and 0 mark the main text."""
     read = [leaves for leaves in map(read_leaves, pages) if leaves]
     if not read:
         raise ValueError("none of the training pages has any text")

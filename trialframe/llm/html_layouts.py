@@ -43,7 +43,8 @@ PHRASES = {
 def generate_pages(count: int, seed: int = 0) -> Iterator[str]:
     """Pages whose main text is marked with :data:`LABEL_ATTRIBUTE`."""
     draw = random.Random(seed)
-    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(1, 9))) for _ in range(5000)]
+    letters = string.ascii_lowercase
+    words = ["".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(5000)]
     for _ in range(count):
         yield _Page(draw, draw.sample(words, draw.choice([30, 300]))).html()
 
@@ -55,6 +56,7 @@ class _Page:
         self.draw, self.words = draw, words
         self.semantic = draw.choice([0.0, 0.5, 1.0])
         self.named = draw.choice([0.0, 0.9, 1.0, 1.0])
+        self.in_table = not self.semantic and self._chance(0.35)
         self.paragraph_tag = draw.choices(["p", "div"], [9, 1])[0]
 
     def html(self) -> str:
@@ -66,6 +68,10 @@ class _Page:
         middle = self.draw.choice(
             [article + beside, _tag(main, article + beside), _tag(main, article) + beside]
         )
+        if self.in_table:
+            cells = before + article + beside + after
+            rows = self.draw.choice([cells, _tag("tr", cells), _tag("tbody", cells)])
+            return _tag("body", _tag("table", rows))
         return _tag("body", self._wrapped(before + middle + after))
 
     def _article(self) -> str:
@@ -74,6 +80,10 @@ class _Page:
         passages = [self._passage() for _ in range(self.draw.choice([0, 1, 2, 4, 6, 9, 14, 30]))]
         inserts = self._some(True, advert=0.25, form=0.15, sidebar=0.15, notice=0.05, menu=0.08)
         passages.insert(self.draw.randint(0, len(passages)), inserts)
+        if self.paragraph_tag == "p" and self._chance(0.15):
+            slogan = self.draw.choice(["{}", '<a href="/">{}</a>']).format(self._text(1, 15))
+            advert = _tag("div", slogan, f' {LABEL_ATTRIBUTE}="0"')
+            passages.insert(self.draw.randint(0, len(passages)), advert)
         body = _tag(self.paragraph_tag, self._text(1, 120)) + "".join(passages)
         if self._chance(0.3):
             body = _tag("div", body, self._attribute("article"))
@@ -83,7 +93,7 @@ class _Page:
     def _passage(self) -> str:
         draw, text = self.draw, self._text
         if self._chance(0.75):
-            link = f' <a href="/">{text(1, 5)}</a> {text(1, 30)}' * self._chance(0.2)
+            link = f' <a href="/">{text(1, 7)}</a> {text(0, 12)}' * self._chance(0.2)
             return _tag(self.paragraph_tag, text(1, draw.choice([3, 20, 80, 150])) + link)
         makers = (
             lambda: _tag(draw.choice(["h2", "h3", "h4", "pre", "blockquote"]), text(1, 12)),
@@ -91,11 +101,21 @@ class _Page:
             lambda: _tag("blockquote", _tag("p", text(5, 50))),
             lambda: _tag("figure", _tag("figcaption", text(2, 20))),
             lambda: _tag(draw.choice(["ul", "ol"]), self._several(lambda: _tag("li", text(1, 25)))),
-            lambda: _tag("table", _tag("tr", self._several(lambda: _tag("td", text(1, 9))))),
+            self._data_table,
             lambda: _tag("dl", _tag("dt", text(1, 3)) + _tag("dd", text(3, 30))),
         )
         return draw.choice(makers)()
 
+    def _data_table(self) -> str:
+        longest = self.draw.choice([1, 3, 9])
+
+        def row(cell: str) -> str:
+            return _tag("tr", "".join(_tag(cell, self._text(1, longest)) for _ in range(2)))
+
+        head, body = row("th") * self._chance(0.6), self._several(lambda: row("td"))
+        grouped = _tag("thead", head) + _tag("tbody", body)
+        return _tag("table", self.draw.choice([head + body, grouped]))
+
     def _some(self, marked: bool = False, **chances: float) -> str:
         """Some pieces of furniture in any order; if ``marked``, none without a telling mark."""
         kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
@@ -128,9 +148,14 @@ class _Page:
 
     def _part(self, kind: str, content: str, marked: bool = False) -> str:
         label = f' {LABEL_ATTRIBUTE}="{int(kind == "article")}"'
-        if PARTS[kind][0] and self._chance(self.semantic / (1 + 3 * (kind in ("advert", "notice")))):
-            return _tag(PARTS[kind][0], content, label + self._attribute(kind) * self._chance(0.3))
-        tags = ["div", "div", "div", "section", "td" if "<" in content else "p"]
+        semantic = self.semantic / 4 if kind in ("advert", "notice") else self.semantic
+        if PARTS[kind][0] and self._chance(semantic):
+            tag = "main" if kind == "article" and self._chance(0.3) else PARTS[kind][0]
+            return _tag(tag, content, label + self._attribute(kind) * self._chance(0.3))
+        if self.in_table and not marked:
+            cell = _tag("td", content, label + self._attribute(kind) * self._chance(0.4))
+            return self.draw.choice([cell, _tag("tr", cell), _tag("tr", cell)])
+        tags = ["div", "div", "div", "section", "div" if "<" in content else "p"]
         return _tag(self.draw.choice(tags), content, label + self._attribute(kind, marked))
 
     def _attribute(self, kind: str, marked: bool = False) -> str:
