@@ -153,10 +153,7 @@ class Codec:
         The split pattern always starts afresh at the last white space before a word. So texts are
         cut into chunks there, and the library sees each distinct chunk once.
         """
-        spaces = np.frombuffer(texts.raw.translate(_IS_SPACE), bool)
-        no_spaces = np.frombuffer(texts.raw.translate(_IS_NO_SPACE), bool)
-        is_cut = np.zeros(len(texts.raw) + 1, bool)
-        is_cut[:-2] = spaces[:-1] & no_spaces[1:]
+        is_cut = _fresh_starts(texts)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Texts(texts.raw, cuts).to_arrow().dictionary_encode()
@@ -187,20 +184,35 @@ class Codec:
             self._remembered.clear()
         encoded = list(map(self._remembered.get, chunks))
         new = [number for number, ids in enumerate(encoded) if ids is None]
-        edges = offsets_of(np.array([len(chunks[number]) for number in new], np.int64))
-        for start, count in zip(*runs(edges[:-1] // _BYTES_PER_CALL)):
-            numbers = new[start : start + count]
-            words = [chunks[number].decode() for number in numbers]
-            ids = np.array(self.tokenizer.encode(words, is_pretokenized=True).ids, np.int32)
-            chunk_edges = edges[start : start + count + 1] - edges[start]
-            cuts = 4 * offsets_of(self._token_lengths[ids]).searchsorted(chunk_edges)
-            packed = ids.tobytes()
-            for number, (begin, end) in zip(numbers, pairwise(cuts.tolist())):
-                encoded[number] = packed[begin:end]
-                if len(chunks[number]) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunks[number]] = encoded[number]
+        unknown = Texts.from_arrow(pa.array([chunks[number] for number in new], pa.binary()))
+        ids = self._tokenize(unknown)
+        packed, cuts = ids.tobytes(), offsets_of(self._token_lengths[ids]).searchsorted(unknown.offsets)
+        for number, (begin, end) in zip(new, pairwise((4 * cuts).tolist())):
+            encoded[number] = packed[begin:end]
+            if len(chunks[number]) <= _LONGEST_REMEMBERED:
+                self._remembered[chunks[number]] = encoded[number]
         return encoded
 
+    def _tokenize(self, chunks: Texts) -> np.ndarray:
+        """The library's ids for all chunks, which it gets run together wherever that is safe."""
+        starts = chunks.offsets[:-1]
+        apart = ~_fresh_starts(chunks)[starts]
+        apart[runs(starts // _BYTES_PER_CALL)[0]] = True
+        ids = []
+        for start, end in pairwise([*starts[apart], len(chunks.raw)]):
+            ids += self.tokenizer.encode_batch_fast([chunks.raw[start:end].decode()])[0].ids
+        return np.array(ids, np.int32)
+
+
+def _fresh_starts(texts: Texts) -> np.ndarray:
+    """For each position and the end, whether it is the last white space before a word of its text."""
+    spaces = np.frombuffer(texts.raw.translate(_IS_SPACE), bool)
+    no_spaces = np.frombuffer(texts.raw.translate(_IS_NO_SPACE), bool)
+    fresh = np.zeros(len(texts.raw) + 1, bool)
+    fresh[:-2] = spaces[:-1] & no_spaces[1:]
+    fresh[texts.offsets - 1] = False
+    return fresh
+
 
 @lru_cache(maxsize=2)
 def _codec(ranks: bytes) -> Codec:
