@@ -84,6 +84,15 @@ class ByteLevelBpe:
 
         return map_arrow(encode, text_of(text), "array<int>")
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """The ``ids`` of each text and the bytes ``decoded`` from them, in one Python process."""
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            encoded = self.codec.encode(Texts.from_arrow(texts))
+            return as_structs(ids=as_lists(*encoded), decoded=self.codec.decode(*encoded).to_arrow())
+
+        return map_arrow(encode_and_decode, text_of(text), "struct<ids:array<int>,decoded:binary>")
+
     def encode_with_offsets(self, text: ColumnOrName) -> Column:
         """Each token's ``id`` and its half-open span, ``start`` and ``end``, in code points.
 

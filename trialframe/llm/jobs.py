@@ -18,6 +18,7 @@ from trialframe.llm.quality import judge_quality
 from trialframe.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
 from trialframe.llm.substring_dedup import remove_repeated_words
 from trialframe.llm.suffix_dedup import remove_repeated_bytes
+from trialframe.llm.tasks import with_fields
 from trialframe.llm.token_counts import count_section_tokens, prose_sections
 from trialframe.sources.tables import read_table
 
@@ -42,13 +43,12 @@ def section_token_counts(spark: SparkSession, data_dir: str, ranks_path: str = "
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str = "") -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the bytes."""
-    vocabulary = ByteLevelBpe.load(ranks_path)
-    encoded = _documents(spark, data_dir).select("doc_id", vocabulary.encode("text").alias("ids"))
-    return encoded.select(
+    docs, vocabulary = _documents(spark, data_dir), ByteLevelBpe.load(ranks_path)
+    return with_fields(docs, vocabulary.round_trip("text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
