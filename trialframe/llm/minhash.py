@@ -50,7 +50,7 @@ def near_duplicate_groups(
     threshold: float = 0.85,
     shingle_words: int = 5,
     sketch_size: int = 128,
-    group_size: int = 400,
+    group_size: int = 150,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
