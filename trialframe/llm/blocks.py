@@ -3,7 +3,9 @@
 Deduplication looks at far more hashes than there are documents, too many to give each a Spark
 row. So documents are grouped into blocks of a few megabytes, a task reduces a block's hashes to
 the distinct ones, and those travel through the shuffle packed into one row per destination.
-However frequent a hash is, it costs one entry per block.
+With many blocks, hashes reach their bucket by way of relays that merge them again. So at any size
+a task exchanges packets with a bounded number of others, and gets one entry from each for a hash,
+however frequent that is.
 
 A block's content and order depend only on its rows, so a repeated task repeats its output. All
 passes over the blocks within one query read the same shuffle.
@@ -33,6 +35,9 @@ BLOCK_BYTES_SETTING = "spark.trialframe.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 3 << 20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+# The most destinations that one block or relay splits its hashes among.
+FAN_OUT_SETTING = "spark.trialframe.llm.fanOut"
+DEFAULT_FAN_OUT = 8192
 
 PACKETS = "receiver long, sender long, content binary"
 
@@ -106,12 +111,10 @@ class Occurrences:
     """Picks each hash's bucket. If it is a second, independent hash, two things are confused only
     when they collide within a block or bucket, which gets no likelier as the corpus grows."""
 
-    def offer(self, n_buckets: int) -> pa.Table:
-        """Packets that tell each distinct hash's bucket about its occurrences in this block."""
-        entries, entry_of = self._distinct()
-        buckets = np.empty(entries.shape[1], np.int64)
-        buckets[entry_of] = self.routes % np.uint64(n_buckets)
-        return pack(entries, buckets, self.block.number)
+    def offer(self, n_buckets: int, modulus: int) -> pa.Table:
+        """Packets that start each distinct hash of this block on the way to its bucket."""
+        buckets = (self.routes % np.uint64(n_buckets)).astype(np.int64)
+        return _send(*self._distinct(), buckets, self.block.number, modulus)
 
     def firsts(self, answers: pa.Table) -> Firsts:
         """Combine the block's own knowledge with its packets from :meth:`Blocks.look_up`."""
@@ -120,11 +123,7 @@ class Occurrences:
         some_row[entry_of] = self.rows
         shared = np.zeros(entries.shape[1], bool)
         shared[entry_of[some_row[entry_of] != self.rows]] = True
-
-        elsewhere, _ = unpack(answers, len(entries))
-        at = entries[0].searchsorted(elsewhere[0])
-        entries[:, at] = elsewhere
-        shared[at] = True
+        shared[_update(entries, answers)] = True
         return Firsts(*(values[entry_of] for values in (*entries[1:], shared)))
 
     def _distinct(self) -> tuple[np.ndarray, np.ndarray]:
@@ -178,26 +177,32 @@ class Blocks:
     def with_columns(
         self, function: Callable[..., dict], schema: str | StructType, *packets: DataFrame
     ) -> DataFrame:
-        """The documents with the columns that ``function`` makes, added or in place of their own."""
+        """The documents with the columns that ``function`` makes added, or put in place."""
         made = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         new = {field.name.lower(): field for field in made}
         own = {name.lower() for name in self._names.values()}
-        sources = [new.get(name.lower(), self._rows.schema[key]) for key, name in self._names.items()]
-        sources += [field for field in made if field.name.lower() not in own]
-        names = [field.name if field in made.fields else self._names[field.name] for field in sources]
+        sources = [new.get(self._names[f.name].lower(), f) for f in self._rows.schema[:-1]]
+        sources += [field for name, field in new.items() if name not in own]
+        names = [f.name if f in made.fields else self._names[f.name] for f in sources]
+        # Tasks see numbered columns, so the caller's names may be odd or even repeat.
         numbered = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(sources)])
 
         def widen(block: Block, *shares: pa.Table) -> pa.Table:
-            columns = dict(zip(block.rows.column_names, block.rows.columns)) | function(block, *shares)
+            columns = dict(zip(block.rows.column_names, block.rows.columns))
+            columns |= function(block, *shares)
             return pa.table([columns[field.name] for field in sources], numbered.names)
 
         return self.apply(widen, numbered, *packets).toDF(*names)
 
     def look_up(self, find: Callable[..., Occurrences], *packets: DataFrame) -> DataFrame:
         """Pool the hashes that ``find`` picks from each block, for :meth:`Occurrences.firsts`."""
+        fan_out = int(self._rows.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
         n_buckets = self.count
-        offers = self.apply(lambda *given: find(*given).offer(n_buckets), PACKETS, *packets)
-        return offers.groupBy("receiver").applyInArrow(_answer, PACKETS)
+        n_hops = max(math.ceil(math.log(n_buckets, fan_out)), 1)
+        base = int(n_buckets ** (1 / n_hops)) + 1
+        first, *later = (base**hop for hop in range(1, n_hops + 1))
+        offers = self.apply(lambda *given: find(*given).offer(n_buckets, first), PACKETS, *packets)
+        return _settle(offers, later)
 
 
 def _as_block(rows: pa.Table, id_name: str, text_name: str) -> Block:
@@ -212,12 +217,45 @@ def _as_block(rows: pa.Table, id_name: str, text_name: str) -> Block:
     )
 
 
-def _answer(offers: pa.Table) -> pa.Table:
-    """Tell the blocks about those of their hashes in one bucket that other blocks have too."""
-    offered, senders = unpack(offers, 4)
+def _settle(offers: DataFrame, moduli: Sequence[int]) -> DataFrame:
+    """Answer some offers, after passing them on for one more hop per modulus."""
+    grouped = offers.groupBy("receiver")
+    if not moduli:
+        return grouped.applyInArrow(lambda received: _answer(received, received[:0]), PACKETS)
+    onward = grouped.applyInArrow(lambda received: _relay(received, moduli[0]), PACKETS)
+    answers = _settle(onward, moduli[1:]).groupBy("receiver")
+    return grouped.cogroup(answers).applyInArrow(_answer, PACKETS)
+
+
+def _send(
+    entries: np.ndarray, entry_of: np.ndarray, buckets: np.ndarray, sender: int, modulus: int
+) -> pa.Table:
+    """Each hop replaces more low digits of the sender's number by those of the bucket's."""
+    bucket = np.empty(entries.shape[1], np.int64)
+    bucket[entry_of] = buckets
+    return pack([*entries, bucket], sender - sender % modulus + bucket % modulus, sender)
+
+
+def _relay(offers: pa.Table, modulus: int) -> pa.Table:
+    (*offered, buckets), _ = unpack(offers, 5)
+    return _send(*_merge(*offered), buckets, offers["receiver"][0].as_py(), modulus)
+
+
+def _answer(offers: pa.Table, answers: pa.Table) -> pa.Table:
+    """Tell the senders about those of their hashes that others have too, here or further on."""
+    (*offered, _), senders = unpack(offers, 5)
     entries, entry_of = _merge(*offered)
-    elsewhere = np.bincount(entry_of)[entry_of] > 1
-    return pack(entries[:, entry_of[elsewhere]], senders[elsewhere])
+    shared = np.bincount(entry_of) > 1
+    shared[_update(entries, answers)] = True
+    return pack(entries[:, entry_of[shared[entry_of]]], senders[shared[entry_of]])
+
+
+def _update(entries: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Overwrite the entries that some packets answer, and return their indexes."""
+    answered, _ = unpack(answers, len(entries))
+    at = entries[0].searchsorted(answered[0])
+    entries[:, at] = answered
+    return at
 
 
 def _merge(
