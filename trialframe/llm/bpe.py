@@ -89,7 +89,8 @@ class ByteLevelBpe:
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             encoded = self.codec.encode(Texts.from_arrow(texts))
-            return as_structs(ids=as_lists(*encoded), decoded=self.codec.decode(*encoded).to_arrow())
+            decoded = self.codec.decode(*encoded).to_arrow()
+            return as_structs(ids=as_lists(*encoded), decoded=decoded)
 
         return map_arrow(encode_and_decode, text_of(text), "struct<ids:array<int>,decoded:binary>")
 
@@ -195,7 +196,8 @@ class Codec:
         new = [number for number, ids in enumerate(encoded) if ids is None]
         unknown = Texts.from_arrow(pa.array([chunks[number] for number in new], pa.binary()))
         ids = self._tokenize(unknown)
-        packed, cuts = ids.tobytes(), offsets_of(self._token_lengths[ids]).searchsorted(unknown.offsets)
+        packed = ids.tobytes()
+        cuts = offsets_of(self._token_lengths[ids]).searchsorted(unknown.offsets)
         for number, (begin, end) in zip(new, pairwise((4 * cuts).tolist())):
             encoded[number] = packed[begin:end]
             if len(chunks[number]) <= _LONGEST_REMEMBERED:
@@ -214,7 +216,7 @@ class Codec:
 
 
 def _fresh_starts(texts: Texts) -> np.ndarray:
-    """For each position and the end, whether it is the last white space before a word of its text."""
+    """For each position and the end, whether it is the last white space before a word."""
     spaces = np.frombuffer(texts.raw.translate(_IS_SPACE), bool)
     no_spaces = np.frombuffer(texts.raw.translate(_IS_NO_SPACE), bool)
     fresh = np.zeros(len(texts.raw) + 1, bool)

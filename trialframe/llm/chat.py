@@ -41,7 +41,7 @@ _DIGESTS = (
 
 
 def fold_events(events: DataFrame) -> DataFrame:
-    """Replay a log into its final messages: ``conv_id``, ``message_id``, ``seq``, ``role``, ``text``.
+    """Replay a log into rows of ``conv_id``, ``message_id``, ``seq``, ``role`` and ``text``.
 
     A message keeps the ``seq`` of its first event and the last role it was given. A null text or
     role counts as empty, a null ``seq`` sorts first, and a null id is an id like any other. An

@@ -119,7 +119,7 @@ def drop_contaminated(
 
 
 def template_word(word: Column) -> Column:
-    """The slot that a word fills, or else the word in lower case. A name is any capitalised word."""
+    """The slot that a word fills, or else the word in lower case. Names are capitalised words."""
     lower = F.lower(word)
     return (
         F.when(lower.isin(UNITS), UNIT)

@@ -119,7 +119,9 @@ OTHER_LICENSES = (
     "CDDL",
 )
 
-VERSIONS = ("", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 2", ", version 3")
+VERSIONS = (
+    "", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 2", ", version 3"
+)
 
 # Sentences that grant a licence.
 GRANTS = (

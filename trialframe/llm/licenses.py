@@ -66,7 +66,10 @@ def scan_licenses(
 
 
 def train_classifier(
-    docs: DataFrame, sample_size: int = 1000, examples_per_class: int = 200, text_column: str = "text"
+    docs: DataFrame,
+    sample_size: int = 1000,
+    examples_per_class: int = 200,
+    text_column: str = "text",
 ) -> LicenseClassifier:
     """Fit on generated licence statements, set against ordinary paragraphs of the corpus.
 
@@ -197,9 +200,10 @@ def _examples(
             yield mention, CLASSES.index(NO_LICENSE)
             yield draw.choice(prose), CLASSES.index(NO_LICENSE)
             # Any long text has some words of a statement, though not in their order.
-            words = " ".join(statement(*draw.choice([*FAMILIES.values()])) for _ in range(9)).split()
+            several = [statement(*draw.choice([*FAMILIES.values()])) for _ in range(9)]
+            words = " ".join(several).split()
             scattered = draw.sample(words, draw.randint(1, len(words) // 3))
-            yield " … ".join(word for word in scattered if word.isalpha()), CLASSES.index(NO_LICENSE)
+            yield " … ".join(filter(str.isalpha, scattered)), CLASSES.index(NO_LICENSE)
 
 
 def _fit(

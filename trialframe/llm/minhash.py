@@ -104,7 +104,8 @@ class _Search:
 
     def put_on_lists(self, docs: DataFrame, full_sets: bool) -> DataFrame:
         """Each document's set size and digest, its ``homes``, and its text if it has any homes."""
-        similarity, blocks = self.similarity, Blocks(docs.select("doc_id", "text"), "doc_id", "text")
+        similarity = self.similarity
+        blocks = Blocks(docs.select("doc_id", "text"), "doc_id", "text")
         counts = blocks.look_up(lambda block: _Lister(block, similarity, full_sets).values)
         listed = blocks.apply(
             lambda block, found: _Lister(block, similarity, full_sets).rows(found), _LISTED, counts

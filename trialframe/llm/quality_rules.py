@@ -112,7 +112,8 @@ class Measures:
     @property
     def n_insults(self) -> int:
         """The words that are among :data:`INSULTS`, whatever their case and punctuation."""
-        return sum(map(INSULTS.__contains__, self.text.lower().translate(None, _PUNCTUATION).split()))
+        plain = self.text.lower().translate(None, _PUNCTUATION)
+        return sum(map(INSULTS.__contains__, plain.split()))
 
 
 class Rule(NamedTuple):

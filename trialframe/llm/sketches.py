@@ -111,7 +111,8 @@ class _Group:
         """Estimate the similarity as the share of the union's sketch that is in both sketches."""
         k = self.similarity.sketch_size
         own, lengths = self._set(member)[:k], np.minimum(self.sizes[others], k)
-        values, first = self.shingles[ranges(self.starts[others], lengths)], offsets_of(lengths)[:-1]
+        values = self.shingles[ranges(self.starts[others], lengths)]
+        first = offsets_of(lengths)[:-1]
         common = self._among(values, own)
         n_foreign = offsets_of(~common)
         union_rank = own.searchsorted(values) + n_foreign[:-1] - n_foreign[first].repeat(lengths)

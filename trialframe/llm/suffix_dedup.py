@@ -76,13 +76,14 @@ def remove_repeated_bytes(
 def cut_repeated_bytes(
     docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The same rows and columns, with the ``kept_text`` of :func:`remove_repeated_bytes` as text."""
+    """The same rows and columns, with each text as :func:`remove_repeated_bytes` keeps it."""
 
     def cut(block: Block, verdicts: pa.Table, rivals: pa.Table) -> dict:
         return {text_column: _remove(block, verdicts, rivals, length)["kept_text"]}
 
     blocks = Blocks(docs, id_column, text_column)
-    return blocks.with_columns(cut, StructType().add(text_column, "string"), *_search(blocks, length))
+    schema = StructType().add(text_column, "string")
+    return blocks.with_columns(cut, schema, *_search(blocks, length))
 
 
 def _search(blocks: Blocks, length: int) -> tuple[DataFrame, DataFrame]:
