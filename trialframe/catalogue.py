@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +21,18 @@ from trialframe.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_AREAS = (
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
     transport, qualifiers, subjects, exposure, events, laboratory,
     quality, listings, models, streaming,
 )
-
-JOBS: dict[str, Job] = {
-    name: job
-    for area in _AREAS
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
-}

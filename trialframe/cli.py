@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
-from trialframe.catalogue import JOBS
+from trialframe.catalogue import JOBS, Job
 from trialframe.errors import TrialFrameError
 from trialframe.plans.subjects.spec import AdslSpec
 from trialframe.session import create_session
@@ -27,18 +27,18 @@ _WRITERS = {"parquet": write_table, "csv": write_csv}
 _POSITIONAL = ("spark", "data_dir", "output_dir")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and write its result to ``OUTPUT_DIR/result``; return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_format = arguments.pop("job"), arguments.pop("format")
     result_path = f"{arguments['output_dir']}/result"
-    accepted = inspect.signature(JOBS[name]).parameters
+    accepted = inspect.signature(jobs[name]).parameters
     options = {key: value for key, value in arguments.items() if key in accepted}
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("trialframe").setLevel(logging.INFO)
     try:
-        _WRITERS[result_format](JOBS[name](create_session(name), **options), result_path)
+        _WRITERS[result_format](jobs[name](create_session(name), **options), result_path)
     except TrialFrameError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -46,11 +46,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser("trialframe", description="Clinical-trial data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder with the input")
