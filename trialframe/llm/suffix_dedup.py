@@ -157,13 +157,15 @@ class _Anchors:
         home = anchors.firsts(homes)
         shared = np.flatnonzero(home.shared)
         starts, counts = starts[shared], counts[shared]
-        doc_ids = block.doc_ids[anchors.rows[shared]]
+        rows = anchors.rows[shared]
 
         # A power of two, so that neighbouring anchors of about the same frequency stay together.
         doublings = np.ceil(np.log2(home.counts[shared] / _COPIES_PER_BUNDLE)).clip(min=0)
         n_salts = np.uint64(1) << doublings.astype(np.uint64)
         pages = home.positions[shared]
-        salts = mix(doc_ids, (anchors.positions[shared] - pages + 2) // 4) % n_salts
+        # Along one copy the distance to the first occurrence barely changes, and so its salt holds.
+        distances = (anchors.positions[shared] - pages + 2) // 4
+        salts = mix(np.full_like(rows, block.number), rows, distances) % n_salts
         bundles = mix(home.doc_ids[shared], pages, n_salts, salts).view(np.int64)
 
         first, _ = runs(bundles, starts - offsets_of(counts)[:-1])
@@ -173,7 +175,7 @@ class _Anchors:
             {
                 "bundle": bundles[first],
                 "split": n_salts[first] > 1,
-                "doc_id": doc_ids[first],
+                "doc_id": block.doc_ids[rows[first]],
                 "block": np.full(len(first), block.number),
                 "start": starts[first],
                 "bytes": Texts(content, offsets_of(lengths)).to_arrow(),
