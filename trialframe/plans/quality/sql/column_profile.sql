@@ -13,7 +13,7 @@ WITH texts AS (
   SELECT table_name, column_name, ordinal_position::INT AS column_no,
     CASE data_type WHEN 'VARCHAR' THEN 'text' WHEN 'BIGINT' THEN 'integer'
       WHEN 'DOUBLE' THEN 'number' ELSE 'timestamp' END AS data_kind
-  FROM information_schema.columns WHERE starts_with(table_name, 'sdtm_')
+  FROM information_schema.columns WHERE table_name SIMILAR TO 'sdtm_(supp)?(dm|ex|ds|ae)'
 ), valued AS (
   SELECT *, CASE WHEN data_kind = 'number'
     THEN (nullif(try_cast(cell AS DOUBLE), 'NaN'::DOUBLE) + 0.0)::VARCHAR ELSE cell END AS val
