@@ -19,7 +19,7 @@ from trialframe.llm.decontamination import drop_contaminated
 from trialframe.llm.minhash import drop_near_duplicates
 from trialframe.llm.quality import drop_low_quality
 from trialframe.llm.suffix_dedup import cut_repeated_bytes
-from trialframe.llm.tasks import text_of
+from trialframe.llm.tasks import text_of, with_fields
 from trialframe.session import create_session
 from trialframe.sources.tables import read_table, write_table
 from trialframe.workspace import fresh_folder
@@ -53,17 +53,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each ``doc_id`` its ``token_ids``, ``n_tokens`` and whether they decode to its text."""
-    vocabulary = ByteLevelBpe.load()
-    encoded = docs.select(
+    return with_fields(docs, ByteLevelBpe.load().round_trip("text")).select(
         "doc_id",
-        F.sha2(text_of("text"), 256).alias("digest"),
-        vocabulary.encode("text").alias("token_ids"),
-    )
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.sha2(vocabulary.decode_bytes("token_ids"), 256) == F.col("digest")).alias("round_trips"),
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
     )
 
 
