@@ -18,7 +18,7 @@ from trialframe.llm.quality import judge_quality
 from trialframe.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS
 from trialframe.llm.substring_dedup import remove_repeated_words
 from trialframe.llm.suffix_dedup import remove_repeated_bytes
-from trialframe.llm.tasks import with_fields
+from trialframe.llm.tasks import read_texts, with_fields
 from trialframe.llm.token_counts import count_section_tokens, prose_sections
 from trialframe.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page, and count its code points."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    pages = extract_main_text(read_texts(spark, data_dir, "pages", "page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -123,7 +123,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    return read_texts(spark, data_dir, "documents", "doc_id", "text").select("doc_id", "text")
 
 
 def _total_length(spans: str) -> Column:

@@ -18,11 +18,13 @@ from pyspark.sql.types import DataType
 
 from trialframe.functions.basics import ColumnOrName, column
 from trialframe.sources import paths
+from trialframe.sources.tables import read_table, table_path
 from trialframe.workspace import fresh_folder
 
 # The input that a function sees at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 2 << 20
 
+_SMALL_TABLE_BYTES = 128 << 20
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -45,6 +47,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str, key: str, *others: str) -> DataFrame:
+    """Read a table of texts that must have the column ``key`` and some ``others``.
+
+    The work per byte is high here, so a table of a few small files is dealt out to all cores.
+    """
+    table = read_table(spark, data_dir, name, [key, *others])
+    n_cores = spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= n_cores:
+        return table
+    is_small = paths.total_bytes(spark, table_path(data_dir, name)) < _SMALL_TABLE_BYTES
+    return table.repartition(n_cores, key) if is_small else table
+
+
 def text_of(text: ColumnOrName) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(column(text).cast("string"), F.lit(""))
