@@ -19,7 +19,7 @@ from trialframe.llm.decontamination import drop_contaminated
 from trialframe.llm.minhash import drop_near_duplicates
 from trialframe.llm.quality import drop_low_quality
 from trialframe.llm.suffix_dedup import cut_repeated_bytes
-from trialframe.llm.tasks import text_of, with_fields
+from trialframe.llm.tasks import read_texts, text_of, with_fields
 from trialframe.session import create_session
 from trialframe.sources.tables import read_table, write_table
 from trialframe.workspace import fresh_folder
@@ -77,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     a new folder in the shared one, and is read from there by the next stage.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    docs = read_texts(spark, sf_dir, "documents", "doc_id", "text")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
