@@ -188,7 +188,7 @@ def _keyed(windows: DataFrame, window: int) -> DataFrame:
 
 def _passages(matches: DataFrame, min_consistency: float) -> DataFrame:
     """The item's words that count as matched, in each place where a document aligns with it."""
-    pairs = F.arrays_zip("template", "words", "doc_words")
+    pairs = F.when(F.col("key") == F.col("shape"), F.arrays_zip("template", "words", "doc_words"))
     numbers = F.sequence("position", F.col("position") + F.col("width") - 1)
     shift = (F.col("doc_position") - F.col("position")).alias("shift")
     # An alignment has at most one window per word and spelling of the item.
