@@ -34,7 +34,11 @@ DEFAULT_BROADCAST_FILES = 20_000
 _BROADCAST_VARIABLES = 500_000
 
 # Small row groups keep a vectorised batch of blocks at a few dozen megabytes.
-_STAGING_OPTIONS = {"parquet.block.row.count.limit": 512, "parquet.enable.dictionary#data": False}
+_STAGING_OPTIONS = {
+    "parquet.block.row.count.limit": 512,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.enable.dictionary#data": False,
+}
 
 
 def inspect_files(deliveries: Deliveries) -> DataFrame:
