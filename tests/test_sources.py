@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import awkward
@@ -18,7 +19,7 @@ from trialframe.plans.deliveries import delivery_periods
 from trialframe.plans.events.history import StoredEvents
 from trialframe.sources.csv import export_csv, read_csv, write_csv_per_group
 from trialframe.sources.stored import StoredTable
-from trialframe.sources.tables import read_domain, read_table
+from trialframe.sources.tables import read_domain, read_table, session_for_large_values
 from trialframe.workspace import fresh_folder, shared_folder
 
 TROUBLESOME = [None, "", "a\rb", "a\r\n", '""', '\\"', *' \r\n"\\#\ufeff\0\t']
@@ -67,6 +68,13 @@ def test_tables_are_read_with_lower_case_names_and_without_nan(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "t", ["age"]).first().asDict() == {"age": None}
 
 
+def test_large_values_are_read_with_the_callers_settings_which_stay_unchanged(spark):
+    SparkSession.builder.config("spark.executor.memory", "2g").config("own.key", "1").getOrCreate()
+    batch_size, copy = "spark.sql.parquet.columnarReaderBatchSize", session_for_large_values(spark)
+    assert (copy.conf.get("own.key"), copy.conf.get(batch_size)) == ("1", "4")
+    assert spark.conf.get(batch_size) == SparkSession.active().conf.get(batch_size) == "4096"
+
+
 def test_stored_table_follows_upserts_and_removals_across_snapshots(spark, tmp_path):
     table, state = StoredTable(spark, str(tmp_path), ["k"], snapshot_every=2), {}
     with pytest.raises(MissingInputError):

@@ -64,11 +64,11 @@ def read_large_values(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def session_for_large_values(spark: SparkSession) -> SparkSession:
     """A copy of a session that reads Parquet a few rows at a time. The original is unchanged."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
-    copy.conf.set("spark.sql.parquet.columnarReaderBatchSize", _LARGE_VALUES_PER_BATCH)
-    return copy
+    fresh = spark.newSession()
+    settings = dict(spark.conf.getAll.items() - fresh.conf.getAll.items())
+    settings["spark.sql.parquet.columnarReaderBatchSize"] = str(_LARGE_VALUES_PER_BATCH)
+    # Unlike ``conf.set``, the constructor also takes the start-up settings that a builder has left.
+    return SparkSession(spark.sparkContext, fresh._jsparkSession, settings)
 
 
 def read_domain(spark: SparkSession, data_dir: str, domain: str) -> DataFrame:
