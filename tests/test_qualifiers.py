@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, query, rows_of
-from tests.support.tables import write_tables
+from tests.support.plans import plan_of
+from tests.support.tables import frame, write_tables
 from trialframe.errors import DataError, MissingInputError
 from trialframe.operators.qualifiers import attach_qualifiers, suffix_clashes
 from trialframe.plans.qualifiers import jobs
@@ -154,6 +155,18 @@ def test_discovered_event_qualifiers_include_the_standard_ones(spark, larger_sam
     assert_rows(everything.select(*standard.columns), rows_of(standard))
 
 
+@pytest.mark.parametrize("n_records", [40, 1])
+def test_record_qualifiers_are_copied_only_for_hot_records(spark, configure, n_records):
+    configure({"spark.trialframe.hotKeyRows": 10})
+    ae = frame(spark, "ae", [{"usubjid": "a", "aeseq": n % n_records} for n in range(40)])
+    link = {"rdomain": "AE", "usubjid": "a", "idvar": "AESEQ", "qnam": "Q"}
+    values = [{**link, "idvarval": f"{n}", "qval": f"{n}"} for n in range(40)]
+    merged = attach_qualifiers(ae, frame(spark, "suppae", values), "AE").table.select("rec_no", "q")
+    assert ("explode" in plan_of(merged)) == (n_records == 1)
+    assert "Broadcast" not in plan_of(merged)
+    assert_rows(merged, [(n + 1, f"{n % n_records}") for n in range(40)])
+
+
 def test_merging_split_qualifiers_restores_the_values(spark, awkward_dir, tmp_path):
     qualifiers = jobs.supp_split(spark, awkward_dir, str(tmp_path)).withColumn("rec_no", F.lit(1))
     narrow = spark.read.parquet(f"{tmp_path}/ae")

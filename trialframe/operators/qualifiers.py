@@ -154,7 +154,13 @@ def attach_qualifiers(
             own = own.where(F.col("qnam").isin(*names[idvar]))
         values = first_values(own, list(keys), "qnam", "qval", names[idvar], "_order")
         values = values.withColumnRenamed("_firsts", _map_column(idvar))
-        packed = salted_join(packed, values, list(keys), hot=hot_subjects)
+        hot = hot_subjects
+        if len(keys) > 1:
+            # Salting by subject would copy the values of all a hot subject's records to every salt.
+            hot = hot_subjects and find_hot_keys(parent, list(keys))
+            # A map per record is too much to broadcast, however well its files are compressed.
+            values = values.hint("merge")
+        packed = salted_join(packed, values, list(keys), hot=hot)
     return QualifierMerge(packed, parent.columns, names, rejected, coalesce_clashes)
 
 
