@@ -19,6 +19,18 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run a query and count the rows that its shuffles write. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def plans_run() -> Iterator[list[str]]:
     """Gather the plan of everything that is written, checkpointed or collected in the block."""

@@ -17,7 +17,7 @@ from trialframe.functions.dates import days_spanned
 from trialframe.functions.numbers import percent
 from trialframe.functions.text import filled_or, is_filled
 from trialframe.operators import INPUT_ORDER
-from trialframe.operators.skew import salted_join
+from trialframe.operators.skew import HotKeys, find_hot_keys, reduce_per_key, salted_join, spread
 from trialframe.plans.events.analysis import is_emergent, with_onset
 from trialframe.plans.subjects.facts import SUBJECT, arm_comparisons, treated_subjects
 from trialframe.plans.terminology import ACTIVE_ARMS, FATAL, PLACEBO, RELATED, SEVERITIES
@@ -37,13 +37,21 @@ def tabulate_incidence(ae: DataFrame, dm: DataFrame, ex: DataFrame) -> DataFrame
         struct_of(row_kind="term", aebodsys=system, aedecod=term),
     ]
     row = ["actarm", "row_kind", "aebodsys", "aedecod"]
+    n_rows = ae.count()
+
+    def count_per_subject(records: DataFrame, hot: HotKeys) -> DataFrame:
+        subjects = treated.where(hot.is_hot) if hot else spread(treated, *SUBJECT, n_rows=n_rows)
+        return (
+            salted_join(records, subjects.hint("shuffle_hash"), SUBJECT, "inner", hot)
+            .where(is_emergent())
+            .select("actarm", "usubjid", "aeseq", F.inline(F.array(*levels)))
+            .distinct()
+            .groupBy(*row, "usubjid")
+            .agg(F.count("*").alias("n_events"))
+        )
+
     counts = (
-        salted_join(events, treated, SUBJECT, "inner")
-        .where(is_emergent())
-        .select("actarm", "usubjid", "aeseq", F.inline(F.array(*levels)))
-        .distinct()
-        .groupBy(*row, "usubjid")
-        .agg(F.count("*").alias("n_events"))
+        reduce_per_key(events, find_hot_keys(ae, SUBJECT), n_rows, count_per_subject)
         .groupBy(*row)
         .agg(F.count("*").alias("n_subjects"), F.sum("n_events").alias("n_events"))
     )
