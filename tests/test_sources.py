@@ -1,6 +1,7 @@
 """CSV, stored tables, the shared folder, and the reports that jobs leave."""
 
 import csv
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.compare import assert_matches_statement, assert_rows, query, rows_of
+from tests.support.plans import shuffled_rows
 from tests.support.tables import write_tables
 from trialframe.catalogue import JOBS
 from trialframe.errors import ConfigurationError, DataError, KeyViolationError, MissingInputError
@@ -145,6 +147,35 @@ def test_looking_up_a_few_keys_reads_a_small_part_of_the_table(spark, tmp_path,
     assert scan.metrics().apply("numOutputRows").value() < 20_000
 
 
+def test_stored_rows_that_no_later_batch_touches_are_not_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table, later = StoredTable(spark, str(tmp_path), ["id"]), spark.range(59_990, 70_000)
+    table.write("first", spark.range(60_000).withColumn("v", F.lit(1)))
+    found = table.read(only=later)
+    assert shuffled_rows(found) <= 20
+    assert_rows(found, [(n, 1) for n in range(59_990, 60_000)])
+    table.write("second", later.withColumn("v", F.lit(2)))
+    assert shuffled_rows(table.read()) <= 20
+    assert_rows(table.read().groupBy("v").count(), [(1, 59_990), (2, 10_010)])
+
+
+@pytest.mark.parametrize("most_hashes", [0, 1_000])
+def test_upserts_are_exact_with_colliding_or_too_many_hashes(
+    spark, tmp_path, at_scale, monkeypatch, most_hashes
+):
+    limits = {"_LOOKUP_HASHES": 0, "_SMALL_TABLE_ROWS": 0, "_BROADCAST_HASHES": most_hashes}
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"trialframe.sources.stored.{name}", limit)
+    monkeypatch.setattr(StoredTable, "_key_hash", lambda table: F.xxhash64(*table.keys) % 20)
+    keys = [(f"s{n % 10}", n % 7) for n in range(100)] + [("hot", 1)] * 20
+    rows = [
+        {"usubjid": s, "aeseq": no, "aeterm": f"T{n}", "loaded_at": datetime(2018 + n % 6, 1, 1)}
+        for n, (s, no) in enumerate(keys)
+    ]
+    data_dir = write_tables(tmp_path, sdtm_ae=rows)
+    assert_matches_statement(JOBS["ae_upsert"](spark, data_dir), "ae_upsert", data_dir)
+
+
 @pytest.mark.parametrize("name", ["ae_upsert", "adsl_incremental_refresh"])
 def test_a_rerun_takes_in_new_rows_and_other_cuts(spark, tmp_path, name):
     tables, output = awkward.tables(), str(tmp_path / "out")

@@ -11,9 +11,10 @@ from trialframe.functions.text import is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.keys import last_per_key
 from trialframe.operators.ordering import Scan, following, position, previous, scan_in_steps
+from trialframe.operators.reshape import stack
+from trialframe.operators.skew import find_hot_keys, reduce_per_key
 from trialframe.plans.deliveries import batch_name
 from trialframe.sources.stored import StoredTable
-from trialframe.workspace import checkpoint
 
 RECORD_KEY = ("usubjid", "aeseq")
 ARRIVAL_ORDER = ("loaded_at", INPUT_ORDER)
@@ -71,18 +72,30 @@ class StoredEvents:
         self.quarantine.write(batch, rows.where(~has_key()))
         values = [name for name in rows.columns if name not in (*RECORD_KEY, "domain")]
         versions = rows.where(has_key()).select(*RECORD_KEY, *values)
-        touched = checkpoint(versions.select(*RECORD_KEY).distinct())
+        touched = versions.select(*RECORD_KEY)
 
+        known = versions
+        if self.latest.exists():
+            known = known.union(self.latest.read(only=touched).select(*versions.columns))
+        known = known.withColumn("_has_values", F.lit(True))
         receipts = StoredTable(self.spark, f"{self.path}/receipts", RECORD_KEY, unique=False)
+        if receipts.exists():
+            earlier = receipts.read(only=touched).withColumn("_has_values", F.lit(False))
+            known = stack([known, earlier])
+
         identities = versions.select(*RECORD_KEY, *ARRIVAL_ORDER)
         receipts.write(batch, identities, prune=DataFrame.distinct)
-        totals = (
-            receipts.read(only=touched)
-            .distinct()
-            .groupBy(*RECORD_KEY)
-            .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("n_received"))
-        )
-        if self.latest.exists():
-            versions = versions.union(self.latest.read(only=touched).select(*versions.columns))
-        merged = last_per_key(versions, RECORD_KEY, ARRIVAL_ORDER)
-        self.latest.write(batch, merged.join(totals, list(RECORD_KEY)))
+        hot = find_hot_keys(touched, RECORD_KEY)
+        merged = reduce_per_key(known, hot, touched.count(), lambda part, _: _merge_versions(part))
+        self.latest.write(batch, merged)
+
+
+def _merge_versions(known: DataFrame) -> DataFrame:
+    """Each record's latest row with values, and its totals over those rows and bare receipts."""
+    return last_per_key(
+        known,
+        RECORD_KEY,
+        ["_has_values", *ARRIVAL_ORDER],
+        first_loaded_at=F.min("loaded_at"),
+        n_received=F.count_distinct(F.struct(*ARRIVAL_ORDER)),
+    ).drop("_has_values")

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.errors import MissingInputError
-from trialframe.operators.keys import last_per_key
+from trialframe.operators.keys import last_per_key, repeated_keys
+from trialframe.operators.skew import spread
 from trialframe.sources import paths
+from trialframe.workspace import checkpoint
 
 _MARKER = "_COMMITTED"
 # A folder holds one batch's changes, or also those since an earlier folder, or the whole table.
@@ -26,6 +28,10 @@ _FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>changes|since\d+|snapshot)-(?P<b
 # reads only the pages that can hold them; a larger one would touch most pages in any case.
 _LOOKUP_HASHES = 2_000
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": 1_000}
+# Up to so many key hashes are sent to every task, to pick out the rows that need a shuffle.
+_BROADCAST_HASHES = 1_000_000
+# Up to so many rows, shuffling all of them costs less than finding those hashes.
+_SMALL_TABLE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,19 +61,16 @@ class StoredTable:
         )
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Return the current rows; with ``only``, a table of distinct keys, just those keys'."""
+        """Return the current rows; with ``only``, a table of keys, just those keys'."""
         folders = self._live_folders()
         if not folders:
             raise MissingInputError(f"nothing has been stored at {self.path} yet")
         history = self._load(folders)
         if only is not None:
-            hashes = only.select(self._key_hash()).distinct().take(_LOOKUP_HASHES + 1)
-            if len(hashes) <= _LOOKUP_HASHES:
-                history = history.where(F.col("_key_hash").isin([value for (value,) in hashes]))
-            matching = history.join(only.select(*self.keys), list(self.keys), "left_semi")
-            history = matching.select(*history.columns)
-        current = self._current(history) if len(folders) > 1 else history
-        return current.where("_keep").drop("_batch_no", "_keep", "_key_hash")
+            history = self._look_up(history, only.select(*self.keys))
+        if len(folders) > 1:
+            history = self._all_current(history) if only is None else self._current(history)
+        return history.where("_keep").drop("_batch_no", "_keep", "_key_hash")
 
     def write(
         self,
@@ -112,6 +115,31 @@ class StoredTable:
         replaces = self.keys and self.unique
         return last_per_key(history, self.keys, ["_batch_no"]) if replaces else history
 
+    def _all_current(self, history: DataFrame) -> DataFrame:
+        """Like :meth:`_current`, but a row whose key was written only once is not shuffled."""
+        if not (self.keys and self.unique) or (n_rows := history.count()) <= _SMALL_TABLE_ROWS:
+            return self._current(history)
+        hashes = spread(history.select("_key_hash"), "_key_hash", n_rows=n_rows)
+        rewritten = _broadcast_if_few(repeated_keys(hashes, ["_key_hash"]).select("_key_hash"))
+        if rewritten is None:
+            return self._current(history)
+        settled = history.join(rewritten, "_key_hash", "left_anti")
+        return settled.unionByName(self._current(history.join(rewritten, "_key_hash", "left_semi")))
+
+    def _look_up(self, history: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows of the ``wanted`` keys. Hashes narrow the search, and the keys decide."""
+        wanted, names = wanted.withColumn("_key_hash", self._key_hash()), history.columns
+        hashes = wanted.select("_key_hash")
+        if len(first := hashes.take(_LOOKUP_HASHES + 1)) <= _LOOKUP_HASHES:
+            history = history.where(F.col("_key_hash").isin([value for (value,) in first]))
+        elif (n_rows := history.count()) > _SMALL_TABLE_ROWS:
+            stored = spread(history.select("_key_hash"), "_key_hash", n_rows=n_rows)
+            in_both = stored.join(hashes.hint("merge"), "_key_hash", "left_semi").distinct()
+            if (shared := _broadcast_if_few(in_both)) is not None:
+                history = history.join(shared, "_key_hash", "left_semi")
+                wanted = wanted.join(shared, "_key_hash", "left_semi")
+        return history.join(wanted.drop("_key_hash"), list(self.keys), "left_semi").select(*names)
+
     def _load(self, folders: Sequence[re.Match[str]]) -> DataFrame:
         return self.spark.read.parquet(*map(self._location, folders))
 
@@ -144,6 +172,11 @@ class StoredTable:
         return live[:count]
 
 
+def _broadcast_if_few(hashes: DataFrame) -> DataFrame | None:
+    found = checkpoint(hashes)
+    return F.broadcast(found) if found.count() <= _BROADCAST_HASHES else None
+
+
 def _first_number(folder: re.Match[str]) -> int:
     """The number of the earliest batch that a folder covers."""
     by_kind = {"changes": folder["number"], "snapshot": "0"}
