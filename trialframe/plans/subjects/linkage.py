@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.operators.components import connected_components
-from trialframe.operators.skew import find_hot_keys, salted_join
+from trialframe.operators.skew import find_hot_keys, salted_join, spread
 
 EARLIER_ID_QUALIFIER = "PREVSUBJ"
 
@@ -16,7 +16,9 @@ def link_persons(dm: DataFrame, suppdm: DataFrame) -> DataFrame:
 
     A person is named after their smallest id. A link from or to an unknown id connects nothing.
     """
-    known = dm.select("usubjid").dropna().distinct()
+    # Ids compress so well that millions of them look small enough to broadcast to every task.
+    ids = spread(dm.select("usubjid").dropna(), "usubjid", n_rows=dm.count())
+    known = ids.distinct().hint("merge")
     claimed = suppdm.where(
         (F.col("rdomain") == "DM") & (F.col("qnam") == EARLIER_ID_QUALIFIER)
     ).select("usubjid", "qval")
