@@ -15,6 +15,7 @@ from trialframe.operators.reshape import stack
 from trialframe.operators.skew import find_hot_keys, reduce_per_key
 from trialframe.plans.deliveries import batch_name
 from trialframe.sources.stored import StoredTable
+from trialframe.workspace import checkpoint
 
 RECORD_KEY = ("usubjid", "aeseq")
 ARRIVAL_ORDER = ("loaded_at", INPUT_ORDER)
@@ -72,19 +73,24 @@ class StoredEvents:
         self.quarantine.write(batch, rows.where(~has_key()))
         values = [name for name in rows.columns if name not in (*RECORD_KEY, "domain")]
         versions = rows.where(has_key()).select(*RECORD_KEY, *values)
-        touched = versions.select(*RECORD_KEY)
 
-        known = versions
-        if self.latest.exists():
-            known = known.union(self.latest.read(only=touched).select(*versions.columns))
-        known = known.withColumn("_has_values", F.lit(True))
         receipts = StoredTable(self.spark, f"{self.path}/receipts", RECORD_KEY, unique=False)
-        if receipts.exists():
-            earlier = receipts.read(only=touched).withColumn("_has_values", F.lit(False))
-            known = stack([known, earlier])
-
+        is_first = not receipts.exists()
         identities = versions.select(*RECORD_KEY, *ARRIVAL_ORDER)
         receipts.write(batch, identities, prune=DataFrame.distinct)
+        # The steps that need only keys read these receipts, and leave the source alone.
+        touched = receipts.read_batch(batch).select(*RECORD_KEY)
+
+        known = versions.withColumn("_has_values", F.lit(True))
+        if not is_first:
+            earlier = checkpoint(receipts.read(only=touched, except_batch=batch))
+            if self.latest.exists():
+                # Receipts are written first, so only a record that has one can be stored.
+                recurring = checkpoint(earlier.select(*RECORD_KEY).distinct())
+                stored = self.latest.read(only=recurring, mostly_stored=True)
+                known = known.union(stored.select(*versions.columns, F.lit(True)))
+            known = stack([known, earlier.withColumn("_has_values", F.lit(False))])
+
         hot = find_hot_keys(touched, RECORD_KEY)
         merged = reduce_per_key(known, hot, touched.count(), lambda part, _: _merge_versions(part))
         self.latest.write(batch, merged)

@@ -55,22 +55,36 @@ class StoredTable:
 
     def has_batch(self, batch: int | str) -> bool:
         """Whether this batch has been stored completely."""
-        return any(
-            folder["batch"] == str(batch) and self._is_complete(folder)
-            for folder in self._folders()
-        )
+        return self._folder_of(batch) is not None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """Return the current rows; with ``only``, a table of keys, just those keys'."""
+    def read(
+        self,
+        only: DataFrame | None = None,
+        mostly_stored: bool = False,
+        except_batch: int | str | None = None,
+    ) -> DataFrame:
+        """Return the current rows; with ``only``, a table of keys, just those keys'.
+
+        ``mostly_stored`` says that few of those keys are new, which saves the search for the stored
+        ones and never changes the result. The rows that ``except_batch`` wrote are left out.
+        """
         folders = self._live_folders()
         if not folders:
             raise MissingInputError(f"nothing has been stored at {self.path} yet")
         history = self._load(folders)
+        if except_batch is not None and (folder := self._folder_of(except_batch)):
+            history = history.where(F.col("_batch_no") != int(folder["number"]))
         if only is not None:
-            history = self._look_up(history, only.select(*self.keys))
+            history = self._look_up(history, only.select(*self.keys), mostly_stored)
         if len(folders) > 1:
             history = self._all_current(history) if only is None else self._current(history)
-        return history.where("_keep").drop("_batch_no", "_keep", "_key_hash")
+        return _kept(history)
+
+    def read_batch(self, batch: int | str) -> DataFrame:
+        """Return the rows that one batch wrote, whether or not they are still current."""
+        if (folder := self._folder_of(batch)) is None:
+            raise MissingInputError(f"the batch {batch} has not been stored at {self.path}")
+        return _kept(self._load([folder]).where(F.col("_batch_no") == int(folder["number"])))
 
     def write(
         self,
@@ -126,12 +140,15 @@ class StoredTable:
         settled = history.join(rewritten, "_key_hash", "left_anti")
         return settled.unionByName(self._current(history.join(rewritten, "_key_hash", "left_semi")))
 
-    def _look_up(self, history: DataFrame, wanted: DataFrame) -> DataFrame:
+    def _look_up(self, history: DataFrame, wanted: DataFrame, mostly_stored: bool) -> DataFrame:
         """The rows of the ``wanted`` keys. Hashes narrow the search, and the keys decide."""
         wanted, names = wanted.withColumn("_key_hash", self._key_hash()), history.columns
         hashes = wanted.select("_key_hash")
         if len(first := hashes.take(_LOOKUP_HASHES + 1)) <= _LOOKUP_HASHES:
             history = history.where(F.col("_key_hash").isin([value for (value,) in first]))
+        elif mostly_stored:
+            if hashes.count() <= _BROADCAST_HASHES:
+                history = history.join(F.broadcast(hashes), "_key_hash", "left_semi")
         elif (n_rows := history.count()) > _SMALL_TABLE_ROWS:
             stored = spread(history.select("_key_hash"), "_key_hash", n_rows=n_rows)
             in_both = stored.join(hashes.hint("merge"), "_key_hash", "left_semi").distinct()
@@ -150,6 +167,10 @@ class StoredTable:
         matches = map(_FOLDER.fullmatch, paths.child_names(self.spark, self.path))
         return [match for match in matches if match]
 
+    def _folder_of(self, batch: int | str) -> re.Match[str] | None:
+        named = (folder for folder in self._folders() if folder["batch"] == str(batch))
+        return next(filter(self._is_complete, named), None)
+
     def _is_complete(self, folder: re.Match[str]) -> bool:
         return paths.exists(self.spark, f"{self._location(folder)}/{_MARKER}")
 
@@ -172,6 +193,10 @@ class StoredTable:
         return live[:count]
 
 
+def _kept(history: DataFrame) -> DataFrame:
+    return history.where("_keep").drop("_batch_no", "_keep", "_key_hash")
+
+
 def _broadcast_if_few(hashes: DataFrame) -> DataFrame | None:
     found = checkpoint(hashes)
     return F.broadcast(found) if found.count() <= _BROADCAST_HASHES else None
