@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_statement, assert_rows, rows_of
 from tests.support.plans import plans_run
 from tests.support.tables import write_tables
 from trialframe.catalogue import JOBS
@@ -85,3 +85,32 @@ def test_a_batch_is_told_from_the_others_after_a_merge(spark, tmp_path):
         assert_rows(table.read(only=own, except_batch=batch), [(shared,)])
     with pytest.raises(MissingInputError):
         table.read_batch(3)
+
+
+def test_refresh_reads_a_delivery_once_and_searches_once(spark, awkward_dir, large_store):
+    with plans_run() as plans:
+        stored = JOBS["adsl_incremental_refresh"](spark, awkward_dir)
+    assert_matches_statement(stored, "adsl_incremental_refresh", awkward_dir)
+    for domain in ("dm", "suppdm", "ex", "ds"):
+        assert "".join(plans).count(f"sdtm_{domain}.parquet") == 3
+    assert key_searches(plans) == 2
+
+
+def test_refresh_skips_the_same_odd_rows_but_not_a_value_in_another_column(spark, tmp_path):
+    def refresh(folder: str, qnam: str, n_files: int) -> list[tuple]:
+        flag = {"rec_no": 1, "rdomain": "DM", "usubjid": "a", "qnam": qnam, "qval": "Y"}
+        data_dir = write_tables(
+            tmp_path / folder,
+            n_files,
+            sdtm_dm=[{"usubjid": subject} for subject in ("a", "", None, "twice", "twice")],
+            sdtm_suppdm=[flag, flag],
+            sdtm_ex=[{"usubjid": None, "exstdtc": "2020-01-01"}, {"usubjid": "unknown"}],
+            sdtm_ds=[],
+        )
+        stored = JOBS["adsl_incremental_refresh"](spark, data_dir, str(tmp_path / "out"), cuts=[])
+        return rows_of(stored.select("usubjid", "saffl"))
+
+    for n_files in (1, 2):
+        assert_rows(refresh(f"in-{n_files}", "ITT", n_files), [("a", "N"), ("", "N")])
+        assert len(list(tmp_path.glob("out/adsl/*"))) == 1
+    assert_rows(refresh("corrected", "SAFETY", 1), [("a", "Y"), ("", "N")])

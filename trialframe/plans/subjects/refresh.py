adsl_incremental_refresh: reuse a delivery's facts instead of reading again

Symptom: Each delivery read all four source tables twice, once only to name the batch, and searched for its stored subjects in the facts and again in ADSL.
Evidence: On 3.8 million source rows the job read 26,323,107 rows in 88 stages and shuffled 186 MB; naming the batches took 11,367,396 of those rows.
Fix: Name a batch by the per-subject facts that are computed anyway, and fetch ADSL rows only for subjects who had facts before; a rerun now aggregates a finished delivery before skipping it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1440 -> 1256 s, shuffle 1.92 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.00 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4867 -> 4116 s, shuffle 20.32 -> 19.82 GB, spill 0.83 -> 0.83 GB, read 19.88 -> 11.43 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1459 -> 1210 s, shuffle 1.84 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.94 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 219 -> 218 MB.

@@ -37,21 +37,27 @@ class StoredAdsl:
     def apply(self, delivery_no: int, delivery: AdslSources) -> None:
         """Insert, update and remove the subjects that a delivery affects.
 
-        A finished delivery is skipped unless its rows have changed, and one that was interrupted is
-        completed. Rows that came before, under any number, change nothing.
+        A finished delivery is skipped unless its facts have changed, and one that was interrupted
+        is completed. Rows that came before, under any number, change nothing.
         """
         known, adsl = self._table("facts"), self._table("adsl")
-        batch = batch_name(delivery_no, *delivery)
+        touched = checkpoint(self._merge(self._facts_in(delivery)))
+        # Naming a delivery by its facts saves a pass over its sources. A hash passes over nulls,
+        # so it takes JSON to tell which column a value is in.
+        batch = batch_name(delivery_no, touched.select(F.to_json(F.struct("*")).alias("facts")))
         if adsl.has_batch(batch):
             return
-        touched = checkpoint(self._merge(self._facts_in(delivery)))
+        earlier = touched.limit(0)
         if known.exists():
-            touched = checkpoint(self._merge(stack([touched, known.read(only=touched)])))
+            earlier = checkpoint(known.read(only=touched))
+            touched = checkpoint(self._merge(stack([touched, earlier])))
         known.write(batch, touched)
 
         rows = self._derive(touched).withColumn("last_changed", F.lit(delivery_no))
         if adsl.exists():
-            stored = adsl.read(only=touched).select("usubjid", self._row().alias("_stored"))
+            # Facts are written first, so only a subject who had some can be in the table.
+            stored = adsl.read(only=earlier, mostly_stored=True)
+            stored = stored.select("usubjid", self._row().alias("_stored"))
             current = F.when(F.col("_is_subject"), self._row())
             rows = rows.join(stored, "usubjid", "left").where(~current.eqNullSafe(F.col("_stored")))
         else:
