adae_build: flag first occurrences where the events are joined

Symptom: All events were shuffled twice to meet their subjects, and once more by record number to pick up their first-occurrence flags.
Evidence: On 2.0 million events (0.05 GB of input) the job wrote 407 MB of shuffle and read 412 MB, with 75 MB in the largest task and 0.40 GB of disk.
Fix: Shuffle an ordinary subject's events once, with parsed dates, and flag them there by windows; only hot subjects keep the aggregate and join back, and only their few subject rows are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1245 -> 1080 s, shuffle 3.67 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 478 -> 470 MB; at 6 GB of input CPU 5608 -> 3892 s, shuffle 24.87 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 7.47 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1212 -> 880 s, shuffle 3.51 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.23 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,10 +10,11 @@ from trialframe.functions.dates import days_spanned, parse_date, study_day
 from trialframe.functions.text import filled_or, is_filled
 from trialframe.operators import INPUT_ORDER
 from trialframe.operators.intervals import find_covering, merge_intervals
-from trialframe.operators.skew import HotKeys, salted_join
+from trialframe.operators.skew import HotKeys, find_hot_keys, reduce_per_key, salted_join, spread
 from trialframe.plans.events.severity import severity_grade, severity_name
 from trialframe.plans.exposure.dosing import dosing_intervals
 from trialframe.plans.subjects import facts
+from trialframe.workspace import checkpoint
 
 _LAST_DATE = "9999-12-31"
 
@@ -41,39 +42,67 @@ def build_adae(
 ) -> DataFrame:
     """One row per event of a subject, with arm, dates, study day, duration and flags.
 
-    The first occurrences are found by aggregation and joined back by record number, so no
-    subject's events are ever sorted in one task.
+    An ordinary subject's events are shuffled once, and are joined and flagged where they land.
+    A hot subject's events stay spread over many tasks.
     """
-    subjects = (
+    subjects = checkpoint(
         facts.unique_subjects(dm)
         .join(facts.treatment_dates(ex), "usubjid", "left")
         .select("usubjid", F.col("actarm").alias("trta"), "trtsdt")
     )
-    events = salted_join(with_onset(ae), subjects, facts.SUBJECT, "inner", hot)
+    copied = [INPUT_ORDER, "usubjid", "aeseq", "aedecod", "aesev"]
+    dated = with_onset(ae).select(*copied, "astdt", parse_date("aeendtc").alias("aendt"))
+    if hot is None:
+        hot = find_hot_keys(ae, facts.SUBJECT)
+    # A task holds its subjects in memory, so the tasks must grow with either table.
+    n_rows = max(ae.count(), subjects.count())
+
+    def join_and_flag(records: DataFrame, hot: HotKeys) -> DataFrame:
+        if hot:
+            # There are at most a few hot keys per shuffle partition, however large the tables are.
+            lookup = F.broadcast(subjects.where(hot.is_hot))
+        else:
+            lookup = spread(subjects, *facts.SUBJECT, n_rows=n_rows).hint("shuffle_hash")
+        events = salted_join(records, lookup, facts.SUBJECT, "inner", hot)
+        return _flag_firsts_in_steps(events) if hot else _flag_firsts_in_place(events)
+
+    duration = days_spanned("astdt", "aendt")
+    return reduce_per_key(dated, hot, n_rows, join_and_flag).select(
+        *copied, "trta", "trtsdt", "astdt", "aendt",
+        study_day("astdt", "trtsdt").alias("astdy"),
+        F.when(duration >= 1, duration).alias("adurn"),
+        yes_no(is_emergent()).alias("trtemfl"),
+        yes_no(F.col("first_of_subject")).alias("aoccfl"),
+        yes_no(F.col("first_of_term")).alias("aoccpfl"),
+    )
+
+
+def _flag_firsts_in_place(events: DataFrame) -> DataFrame:
+    """Mark the first emergent events as ``first_of_term`` and ``first_of_subject``."""
+    first = F.min(F.when(is_emergent(), F.struct("astdt", INPUT_ORDER)))
+
+    def is_first(*keys: str) -> Column:
+        return F.col(INPUT_ORDER) == first.over(Window.partitionBy(*keys))[INPUT_ORDER]
+
+    # In this order, one sort serves both windows.
+    by_term = events.withColumn("first_of_term", is_first("usubjid", "aedecod"))
+    return by_term.withColumn("first_of_subject", is_first("usubjid"))
+
+
+def _flag_firsts_in_steps(events: DataFrame) -> DataFrame:
+    """Like :func:`_flag_firsts_in_place`, but no subject's events ever meet in one task."""
     first = F.col("first")
-    first_of_term = (
+    firsts = (
         events.where(is_emergent())
         .groupBy("usubjid", "aedecod")
         .agg(F.min(F.struct("astdt", INPUT_ORDER)).alias("first"))
         .select(
             first[INPUT_ORDER].alias(INPUT_ORDER),
+            F.lit(True).alias("first_of_term"),
             (first == F.min(first).over(Window.partitionBy("usubjid"))).alias("first_of_subject"),
         )
     )
-    duration = days_spanned("astdt", "aendt")
-    return (
-        events.join(first_of_term, INPUT_ORDER, "left")
-        .withColumn("aendt", parse_date("aeendtc"))
-        .select(
-            INPUT_ORDER, "usubjid", "aeseq", "aedecod", "aesev",
-            "trta", "trtsdt", "astdt", "aendt",
-            study_day("astdt", "trtsdt").alias("astdy"),
-            F.when(duration >= 1, duration).alias("adurn"),
-            yes_no(is_emergent()).alias("trtemfl"),
-            yes_no(F.col("first_of_subject")).alias("aoccfl"),
-            yes_no(F.col("first_of_subject").isNotNull()).alias("aoccpfl"),
-        )
-    )
+    return events.join(firsts, INPUT_ORDER, "left")
 
 
 def build_adtte(ae: DataFrame, dm: DataFrame, ex: DataFrame, ds: DataFrame) -> DataFrame:
