@@ -32,15 +32,15 @@ def test_events_are_shuffled_once_and_a_hot_subject_stays_spread(spark, configur
     assert len({row.task for row in placed if row.usubjid == "hot"}) == 8
 
 
+@pytest.mark.parametrize("copies", [1, 2])
 @pytest.mark.parametrize("hot_key_rows", [3, 1_000])
-def test_flags_on_ties_copies_and_nulls(spark, configure, tmp_path, hot_key_rows):
+def test_flags_on_ties_copies_and_nulls(spark, configure, tmp_path, hot_key_rows, copies):
     configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
     events = [
         (1, "a", "RASH", "2019-12-31", "NNN"),
         (2, "a", "RASH", None, "NNN"),
         (3, "a", "RASH", "2020-01-03", "YNN"),
-        (4, "a", "RASH", "2020-01-01", "YYY"),
-        (4, "a", "RASH", "2020-01-01", "YYY"),
+        *[(4, "a", "RASH", "2020-01-01", "YYY")] * copies,
         (5, "a", None, "2020-01-01", "YNY"),
         (6, "a", None, "2020-01-01", "YNN"),
         (7, "a", "", "2020-01-09", "YNY"),
@@ -65,3 +65,26 @@ def test_flags_on_ties_copies_and_nulls(spark, configure, tmp_path, hot_key_rows
         spark.read.parquet(f"{tmp_path}/out/no_subject").select("rec_no"),
         [(rec_no,) for rec_no, *_, flags in events if not flags],
     )
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, 1_000])
+def test_flags_follow_a_shared_record_number(spark, configure, tmp_path, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    events = [
+        (1, "a", "RASH", "2020-01-01", ["YY"]),
+        (2, "a", "COUGH", "2020-01-02", ["NY", "YY"]),
+        (3, "a", "COUGH", "2020-01-03", ["NN"]),
+        (1, "b", "RASH", "2020-01-05", ["YY"]),
+        (2, "b", "RASH", "2020-01-04", ["NY", "YY"]),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        sdtm_dm=[{"usubjid": s} for s in "ab"],
+        sdtm_ex=[{"usubjid": s, "exstdtc": "2020-01-01"} for s in "ab"],
+        sdtm_ae=[dict(zip(["rec_no", "usubjid", "aedecod", "aestdtc"], row)) for row in events],
+    )
+    adae = build_adae(*read_domains(spark, data_dir, "ae", "dm", "ex"))
+    assert_rows(
+        adae.select("rec_no", "usubjid", "aoccfl", "aoccpfl"),
+        [(rec_no, subject, *flags) for rec_no, subject, *_, found in events for flags in found],
+    )

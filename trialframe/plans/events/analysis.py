@@ -43,7 +43,8 @@ def build_adae(
     """One row per event of a subject, with arm, dates, study day, duration and flags.
 
     An ordinary subject's events are shuffled once, and are joined and flagged where they land.
-    A hot subject's events stay spread over many tasks.
+    A hot subject's events stay spread over many tasks. Flags belong to a record number, so if any
+    number repeats, they are joined back to all events by number instead.
     """
     subjects = checkpoint(
         facts.unique_subjects(dm)
@@ -66,8 +67,12 @@ def build_adae(
         events = salted_join(records, lookup, facts.SUBJECT, "inner", hot)
         return _flag_firsts_in_steps(events) if hot else _flag_firsts_in_place(events)
 
+    if _has_repeated_numbers(ae, n_rows):
+        flagged = _flag_firsts_in_steps(salted_join(dated, subjects, facts.SUBJECT, "inner", hot))
+    else:
+        flagged = reduce_per_key(dated, hot, n_rows, join_and_flag)
     duration = days_spanned("astdt", "aendt")
-    return reduce_per_key(dated, hot, n_rows, join_and_flag).select(
+    return flagged.select(
         *copied, "trta", "trtsdt", "astdt", "aendt",
         study_day("astdt", "trtsdt").alias("astdy"),
         F.when(duration >= 1, duration).alias("adurn"),
@@ -77,6 +82,13 @@ def build_adae(
     )
 
 
+def _has_repeated_numbers(ae: DataFrame, n_rows: int) -> bool:
+    """Whether two of the about ``n_rows`` events have the same record number."""
+    # Nearly unique numbers would only fill memory if they were counted before the shuffle.
+    numbers = spread(ae.select(INPUT_ORDER).dropna(), INPUT_ORDER, n_rows=n_rows)
+    return not numbers.groupBy(INPUT_ORDER).count().where(F.col("count") > 1).isEmpty()
+
+
 def _flag_firsts_in_place(events: DataFrame) -> DataFrame:
     """Mark the first emergent events as ``first_of_term`` and ``first_of_subject``."""
     first = F.min(F.when(is_emergent(), F.struct("astdt", INPUT_ORDER)))
